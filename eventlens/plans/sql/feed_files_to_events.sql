@@ -1,0 +1,6 @@
+WITH topic_log AS (
+    SELECT 0 AS partition_id, line_id AS record_offset, received_at AS appended_at,
+           encode(line_text) AS record_value
+    FROM event_feed
+)
+SELECT * EXCLUDE (partition_id, record_offset, appended_at) FROM {{topic_events}}

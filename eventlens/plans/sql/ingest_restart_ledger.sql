@@ -1,0 +1,7 @@
+SELECT partition_id, min(record_offset) AS first_offset, max(record_offset) AS last_offset,
+       count(*) AS records,
+       count(judged.appended_at) - count(reason) AS accepted,
+       count(*) - count(judged.appended_at) AS skipped,
+       count(reason) AS quarantined
+FROM topic_log LEFT JOIN {{judged_records}} judged USING (partition_id, record_offset)
+GROUP BY partition_id

@@ -1,0 +1,12 @@
+WITH cutoff AS (SELECT max(ingested_at) - INTERVAL 7 DAY FROM customer_events),
+first_delivery AS (
+    WITH taken AS (FROM customer_events WHERE ingested_at <= (FROM cutoff)),
+         dim_user AS (FROM main.dim_user WHERE (updated_at > (FROM cutoff)) IS NOT TRUE),
+         dim_session AS (FROM main.dim_session WHERE (updated_at > (FROM cutoff)) IS NOT TRUE),
+         dim_product AS (FROM main.dim_product WHERE (updated_at > (FROM cutoff)) IS NOT TRUE)
+    SELECT * FROM {{enriched}}
+), second_delivery AS (
+    WITH taken AS (FROM customer_events WHERE ingested_at > (FROM cutoff))
+    SELECT * FROM {{enriched}}
+)
+SELECT * FROM first_delivery UNION ALL SELECT * FROM second_delivery
