@@ -28,6 +28,9 @@ TIME_PATTERN = r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
 BLANK = "blank"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Variants keep each member's JSON type; a typed schema would turn a number into text unnoticed.
+_VARIANT_MEMBERS = ", ".join(f"{name} variant" for name in MESSAGE.names)
+_SEALED_SCHEMA = f"array<struct<{_VARIANT_MEMBERS}, seal string>>"
 
 
 def encode_message() -> Column:
@@ -56,10 +59,14 @@ def decode_messages(rows: DataFrame, column: str) -> DataFrame:
     - `bad_purchase`: a purchase lacks an integer quantity, a finite amount or a payment method
     """
     text = F.col(column).cast("string")
-    # Each step goes through a one-element generator: Spark would otherwise copy the parser into
-    # every later filter on a decoded column and run it once for each copy.
-    parsed = rows.select("*", F.explode(F.array(_sole_object(text))).alias("_object"))
-    typed = parsed.select("*", F.explode(F.array(_typed_members())).alias("_message"))
+    # Spark stops reading after the first JSON value, so trailing junk would go unnoticed. The text
+    # is therefore parsed inside an array, followed by a seal that it cannot supply itself.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parsed = _computed_once(rows, "_values", F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON))
+    is_sealed = F.get("_values", 1)["seal"] == seal
+    objects = parsed.withColumn("_object", F.when(is_sealed, F.get("_values", 0)))
+    typed = _computed_once(objects, "_message", _typed_members())
 
     purchase = F.col("_message.action_type") == PURCHASE
     bad_campaign = F.expr(
@@ -98,34 +105,18 @@ def is_rejected() -> Column:
     return F.col("reason") != BLANK
 
 
-def _sole_object(text: Column) -> Column:
-    """The message members as variants, or null unless `text` is exactly one JSON object.
-
-    Spark stops reading after the first JSON value, so trailing junk would go unnoticed. The text
-    is therefore parsed inside an array, followed by a seal that it cannot supply itself: its hash.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    members = ", ".join(f"{name} variant" for name in [*MESSAGE.names, "seal"])
-    values = F.from_json(sealed, f"array<struct<{members}>>", _STRICT_JSON)
-
-    def first_if_sealed(found: Column) -> Column:
-        return F.when(F.get(found, 1)["seal"].try_cast("long") == seal, F.get(found, 0))
-
-    return F.transform(F.array(values), first_if_sealed)[0]
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, so that Spark cannot copy it into later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def _typed_members() -> Column:
-    """Each member as its declared type, or null if it has any other JSON type."""
-
-    def of_type(name: str, json_type: str, target: str) -> Column:
-        member = f"_object.{name}"
-        return F.expr(
-            f"IF(schema_of_variant({member}) = '{json_type}', try_cast({member} AS {target}), NULL)"
-        )
-
-    members = {name: of_type(name, "STRING", "string") for name in MESSAGE.names}
-    members["quantity"] = of_type("quantity", "BIGINT", "int")
+    """Each member of `_object` as its declared type, or null if it has any other JSON type."""
+    # Any variant casts to text, but only a string casts to bytes.
+    members = {name: F.expr(f"string(try_cast(_object.{name} AS binary))") for name in MESSAGE.names}
+    members["quantity"] = F.expr(
+        "IF(schema_of_variant(_object.quantity) = 'BIGINT', try_cast(_object.quantity AS int), NULL)"
+    )
     # Of all JSON texts only that of a finite number reads as a double.
     members["total_price"] = F.expr("try_cast(to_json(_object.total_price) AS double)")
     written_time = F.regexp_extract(members["timestamp"], TIME_PATTERN, 1)

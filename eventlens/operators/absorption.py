@@ -1,142 +1,151 @@
 """The chance that a random walk over observed moves ends in success.
 
-Value iteration runs as repeated joins. After k steps each state knows `won`, the chance of success
+Value iteration runs as repeated joins. After k steps each node knows `won`, the chance of success
 within k moves, and `open`, the chance that the walk is still going. The true value lies between
 `won` and `won + open`, so the iteration stops on a proven error bound rather than on a guess.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from eventlens.operators.hot_keys import HotKeys
-from eventlens.operators.joins import lookup
+from eventlens.operators.joins import lookup, salted_join
+from eventlens.operators.sizing import is_small
 from eventlens.workspace import materialize
 
-_STEPS_PER_PASS = 8
-_MOST_PASSES = 2_000
+_STEPS_PER_PASS = 4
+_MOST_PASSES = 5_000
 
-# A state is sticky if walks almost never end there. The busiest sticky states are solved directly.
-_STICKY_MOVES_PER_ENDING = 25
-_MOST_STATES_SOLVED_DIRECTLY = 500
+# A node is sticky if walks almost never end there. The busiest sticky nodes are solved directly.
+_STICKY_VISITS_PER_ENDING = 25
+_MOST_NODES_SOLVED_DIRECTLY = 500
 
 
 def success_chances(moves: DataFrame, tolerance: float) -> DataFrame:
     """Per `state`, its number of `visits` and its `chance` of success, within a relative error.
 
-    `moves` has one row per observed move: the text `state`, the `target` state, and `success`.
-    A null target ends the walk, successfully if `success`. Every target must also be a state.
+    `moves` has one row per observed move: its `state`, the `target` state, and `success`. A null
+    target ends the walk, successfully if `success`. Every target must also occur as a state.
     """
-    tallies = materialize(_tally(moves), "moves")
-    states = materialize(
-        tallies.groupBy("state").agg(
-            F.sum(F.col("onward") + F.col("endings")).alias("visits"),
-            F.sum("endings").alias("endings"),
-        ),
-        "states",
-    )
-    steps = materialize(_step_chances(_bypass_sticky_states(tallies, states)), "steps")
-    values = _iterate(steps, tolerance).where("NOT leaving")
-    chance = F.expr("IF(won = 0, 0D, least(1D, won + open * won))")
-    return states.join(values, "state").select("state", "visits", chance.alias("chance"))
-
-
-def _tally(moves: DataFrame) -> DataFrame:
-    """Count moves per pair of states. Endings are kept on the row that links a state to itself."""
     ends = F.isnull("target")
-    return moves.groupBy("state", F.coalesce("target", "state").alias("target")).agg(
+    # Endings are counted on the row that links a state to itself.
+    tallies = moves.groupBy("state", F.coalesce("target", "state").alias("target")).agg(
         F.count("target").alias("onward"),
         F.count_if(ends).alias("endings"),
         F.count_if(ends & F.col("success")).alias("successes"),
     )
+    tallies = materialize(tallies, "moves")
+    states = tallies.groupBy("state").agg(
+        F.expr("sum(onward + endings) AS visits"), F.expr("sum(endings) AS endings")
+    )
+    states = materialize(states.withColumn("node", F.monotonically_increasing_id()), "states")
+
+    links = lookup(tallies, states.selectExpr("state", "node AS origin"), ["state"])
+    links = lookup(links, states.selectExpr("state AS target", "node"), ["target"])
+    links = _bypass_sticky_nodes(links.drop("state", "target"), states)
+    chances = _iterate(materialize(_step_chances(links), "steps"), tolerance)
+    return states.join(chances, "node").select("state", "visits", "chance")
 
 
-def _bypass_sticky_states(tallies: DataFrame, states: DataFrame) -> DataFrame:
-    """An equivalent chain in which no walk circles among the busiest sticky states.
+def _bypass_sticky_nodes(links: DataFrame, states: DataFrame) -> DataFrame:
+    """An equivalent chain in which no walk circles among the busiest sticky nodes.
 
     A kiosk that shows the same few pages a million times would need millions of steps. Instead
-    each such state gets a `leaving` twin that takes over its moves out of the sticky set, and the
-    state itself jumps straight to the twin through which the walk will leave. Sticky states beyond
-    the busiest are left to the iteration, which is slower but just as exact.
+    each such node gets a twin, numbered `~node`, that takes over its moves out of the sticky set,
+    and the node itself jumps straight to the twin through which the walk will leave. Sticky nodes
+    beyond the busiest are left to the iteration, which is slower but just as exact.
     """
     busiest = (
-        states.where(F.col("visits") > (F.col("endings") + 1) * _STICKY_MOVES_PER_ENDING)
-        .orderBy(F.desc("visits"), "state")
-        .take(_MOST_STATES_SOLVED_DIRECTLY)
+        states.where(F.col("visits") > (F.col("endings") + 1) * _STICKY_VISITS_PER_ENDING)
+        .orderBy(F.desc("visits"))
+        .take(_MOST_NODES_SOLVED_DIRECTLY)
     )
-    visits = {row.state: row.visits for row in busiest}
-    from_sticky = F.col("state").isin(list(visits))
-    inside = from_sticky & F.col("target").isin(list(visits))
-    outward = tallies.withColumns(
+    visits = {row.node: row.visits for row in busiest}
+    if not visits:
+        return links
+    from_sticky = F.col("origin").isin(list(visits))
+    inside = from_sticky & F.col("node").isin(list(visits))
+    outward = links.withColumns(
         {
-            "onward": F.when(inside, 0).otherwise(F.col("onward")).cast("double"),
-            "leaving": from_sticky,
-            "target_leaving": F.lit(False),
+            "origin": F.when(from_sticky, F.bitwise_not("origin")).otherwise(F.col("origin")),
+            "onward": F.when(inside, 0).otherwise(F.col("onward")),
         }
     )
-    if not visits:
-        return outward
-    inner_moves = tallies.where(inside).select("state", "target", "onward").collect()
-    jumps = tallies.sparkSession.createDataFrame(
-        _leaving_chances(visits, inner_moves), "state string, target string, onward double"
-    ).selectExpr("*", "0 AS endings", "0 AS successes", "false AS leaving", "true AS target_leaving")
-    return outward.where("onward + endings > 0").unionByName(jumps)
-
-
-def _leaving_chances(visits: dict[str, int], inner_moves: list) -> list[tuple[str, str, float]]:
-    """For each pair of sticky states, the chance that a walk from one leaves through the other."""
-    names = list(visits)
-    index = {name: number for number, name in enumerate(names)}
+    jumps = links.sparkSession.createDataFrame(
+        _leaving_chances(visits, links.where(inside).collect()),
+        "origin long, node long, onward double",
+    )
+    return outward.unionByName(jumps, allowMissingColumns=True).fillna(0)
+
+
+def _leaving_chances(visits: dict[int, int], inner_links: list[Row]) -> list[tuple]:
+    """The chance that a walk from each sticky node leaves the set through each node's twin."""
+    nodes = list(visits)
+    index = {node: number for number, node in enumerate(nodes)}
     balance = np.diag(np.array(list(visits.values()), dtype=float))
-    for state, target, onward in inner_moves:
-        balance[index[state], index[target]] -= onward
+    for link in inner_links:
+        balance[index[link.origin], index[link.node]] -= link.onward
     chances = np.linalg.solve(balance, np.diag(balance.sum(axis=1)))
-    # Rounding must not invent a way between states that have none.
+    # Rounding must not invent a way between nodes that have none.
     reachable = (balance != 0).astype(float)
-    for _ in range(len(names).bit_length()):
+    for _ in range(len(nodes).bit_length()):
         reachable = np.sign(reachable @ reachable)
     ways = zip(*np.nonzero(chances * reachable > 0))
-    return [(names[start], names[end], float(chances[start, end])) for start, end in ways]
+    return [(nodes[start], ~nodes[end], float(chances[start, end])) for start, end in ways]
 
 
-def _step_chances(tallies: DataFrame) -> DataFrame:
-    """Turn counts into the chances to `move` from `origin` to `node` and to `win` at once."""
-    weights = tallies.selectExpr(
-        "struct(state, leaving) AS origin",
-        "struct(target AS state, target_leaving AS leaving) AS node",
-        "onward",
-        "endings",
-        "successes",
-    )
+def _step_chances(links: DataFrame) -> DataFrame:
+    """Turn counts into the chances to `move` from `origin` to `node` and to `win` at once.
+
+    A move from a node to itself only delays the outcome, so it is left out.
+    """
+    weights = links.withColumn("onward", F.expr("IF(origin = node, 0, onward)"))
+    weights = weights.where("onward + endings > 0")
     totals = weights.groupBy("origin").agg(F.expr("sum(onward + endings) AS total"))
     return lookup(weights, totals, ["origin"]).selectExpr(
-        "origin.state AS origin",
-        "origin.leaving AS origin_leaving",
-        "node.*",
-        "onward / total AS move",
-        "successes / total AS win",
+        "origin", "node", "onward / total AS move", "successes / total AS win"
     )
 
 
 def _iterate(steps: DataFrame, tolerance: float) -> DataFrame:
-    node = ["state", "leaving"]
-    origin = [F.col("origin").alias("state"), F.col("origin_leaving").alias("leaving")]
-    hot = HotKeys(steps, node)
-    values = steps.groupBy(*origin).agg(F.sum("win").alias("won"), F.sum("move").alias("open"))
-    hopeful_before = None
+    """Each node's `chance`, found by taking a few steps per pass until the bounds meet."""
+    origin = F.col("origin").alias("node")
+    one_more_step = [F.expr("sum(win + move * won) AS won"), F.expr("sum(move * open) AS open")]
+    first_step = steps.groupBy(origin).agg(F.sum("win").alias("won"), F.sum("move").alias("open"))
+    values = materialize(first_step, "chances")
+    few_nodes, hot = is_small(values), HotKeys(steps, ["node"])
+
     for _ in range(_MOST_PASSES):
+        before = values.selectExpr("node", "won AS won_before", "open AS open_before")
         for _ in range(_STEPS_PER_PASS):
-            values = (
-                lookup(steps, values, node, "inner", hot)
-                .groupBy(*origin)
-                .agg(F.expr("sum(win + move * won) AS won"), F.expr("sum(move * open) AS open"))
-            )
-        values = materialize(values, "chances")
-        hopeful, unsettled = values.selectExpr(
-            "count_if(won > 0)", f"count_if(won > 0 AND open > won * {tolerance}D)"
-        ).first()
-        # Once no further state gains a way to success, the remaining zeros are exact.
-        if hopeful == hopeful_before and not unsettled:
-            return values
-        hopeful_before = hopeful
+            if few_nodes:
+                reached = steps.join(F.broadcast(values), "node")
+            else:
+                reached = salted_join(steps, values, ["node"], "inner", hot)
+            values = reached.groupBy(origin).agg(*one_more_step)
+        values = materialize(values.join(before, "node"), "chances")
+        share = _settled_share(values, tolerance)
+        if share is not None:
+            return values.selectExpr("node", f"IF(won = 0, 0, least(1, won + open * {share}D)) chance")
     raise RuntimeError(f"walks have not ended after {_MOST_PASSES * _STEPS_PER_PASS} steps")
+
+
+def _settled_share(values: DataFrame, tolerance: float) -> float | None:
+    """The share of open walks to count as won, or None while that is too uncertain.
+
+    Of the walks that ended in the last pass, a share between `low` and `high` succeeded, whichever
+    node they began at. Later passes only mix these outcomes, so the same holds for all open walks.
+    """
+    share = "(won - won_before) / (open_before - open)"
+    low, high, doubt, newly_hopeful = values.selectExpr(
+        f"coalesce(min({share}) FILTER (WHERE open < open_before), 0)",
+        f"coalesce(max({share}) FILTER (WHERE open < open_before), 1)",
+        "coalesce(max(try_divide(open, won)), 0)",
+        "count_if(won > 0 AND won_before = 0)",
+    ).first()
+    low, high = max(low, 0), min(high, 1)
+    # Zeros are exact only once no further node finds a way to success.
+    if newly_hopeful or doubt * (high - low) > tolerance:
+        return None
+    return (low + high) / 2

@@ -19,24 +19,30 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
-    A table within the session's broadcast threshold is broadcast. Otherwise both sides are
-    shuffled, with each hot key of `rows` split into pieces that get their own copy of its table
-    row. Spark's adaptive skew handling cannot be relied on here: it leaves a join alone when the
-    other side comes straight from an aggregation, as most lookup tables do.
-
-    `how` is `left`, `inner`, `left_semi` or `left_anti`. `hot` may cover only some of the keys.
+    A table within the session's broadcast threshold is broadcast; a larger one takes a
+    `salted_join`. `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
-    keys = list(keys)
     if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
-    pieces = (hot or HotKeys(rows, keys)).pieces
-    if pieces is None:
-        return rows.join(table, keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, hot or HotKeys(rows, keys))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: HotKeys
+) -> DataFrame:
+    """A shuffle join that splits each hot key into pieces, each with a copy of its table row.
+
+    Spark's adaptive skew handling cannot be relied on for this: it leaves a join alone when the
+    other side comes straight from an aggregation, as most lookup tables do. `hot` may cover only
+    some of the keys.
+    """
+    if hot.pieces is None:
+        return rows.join(table, list(keys), how)
     # The input partition spreads even exact copies of a row. Unlike a random number or a row
     # counter, it is the same when a lost task is run again.
     times = [field.name for field in rows.schema if field.dataType == TIME]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *times), pieces))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *times), hot.pieces))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
