@@ -137,7 +137,7 @@ def _settled_share(values: DataFrame, tolerance: float) -> float | None:
     Of the walks that ended in the last pass, a share between `low` and `high` succeeded, whichever
     node they began at. Later passes only mix these outcomes, so the same holds for all open walks.
     """
-    share = "(won - won_before) / (open_before - open)"
+    share = "try_divide(won - won_before, open_before - open)"
     low, high, doubt, newly_hopeful = values.selectExpr(
         f"coalesce(min({share}) FILTER (WHERE open < open_before), 0)",
         f"coalesce(max({share}) FILTER (WHERE open < open_before), 1)",

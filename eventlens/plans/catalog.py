@@ -29,12 +29,11 @@ QUERIES = {name: query for area in AREAS for name, query in queries_of(area).ite
 
 
 def expected_sql(name: str) -> str | None:
-    """SQL over the shop's tables for the query `name`, or None if its result is an estimate.
-
-    In the files, `{{part}}` stands for the subquery in `shared/part.sql`.
-    """
+    """SQL over the shop's tables for the query `name`, or None if its result is an estimate."""
     file = _SQL_FOLDER / f"{name}.sql"
-    if not file.is_file():
-        return None
-    text = file.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"({expected_sql(f'shared/{part[1]}')})", text)
+    return with_shared_parts(file.read_text(encoding="utf-8")) if file.is_file() else None
+
+
+def with_shared_parts(sql: str) -> str:
+    """Replace each `{{part}}` by the subquery in `shared/part.sql`."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"({expected_sql(f'shared/{part[1]}')})", sql)

@@ -1,6 +1,5 @@
 """Feed, topic and points."""
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +8,13 @@ from eventlens.functions.points import FIELDS, POINT, POINT_KEY, line_time, poin
 from eventlens.jobs.event_history import EventHistory
 from eventlens.jobs.exports import export_line_protocol
 from eventlens.operators.ranking import latest_by_key
-from eventlens.operators.sizing import split_count
 from eventlens.schemas import EVENT, RECORD_POSITION
 from eventlens.sinks.quarantine import Quarantine
 from eventlens.sinks.tables import new_label
 from eventlens.sources.tables import Shop
-from eventlens.sources.text import read_lines, stream_lines, write_lines
+from eventlens.sources.text import read_lines
 from eventlens.sources.topics import FolderTopic, decode_records
-from eventlens.streaming.ingest import AuditedIngest, EventIngest, FeedFileLoad, PointIngest
+from eventlens.streaming.ingest import EventIngest, PointIngest
 from eventlens.streaming.publish import EventReplay, FeedBridge
 from eventlens.workspace import new_folder
 
@@ -34,13 +32,6 @@ def feed_to_topic(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def feed_files_to_events(spark: SparkSession, data: str) -> DataFrame:
-    """Archive the feed as JSON-lines files and load those as typed events."""
-    folder = new_folder(spark, "feed-files")
-    write_lines(Shop(spark, data).read("event_feed").select("line_text"), f"{folder}/lines")
-    return FeedFileLoad(spark, folder).drain(stream_lines(spark, f"{folder}/lines")).read()
-
-
 def ingest_decode(spark: SparkSession, data: str) -> DataFrame:
     """Decode the topic in one batch, without storing anything, for a look at its valid events."""
     decoded = decode_records(Shop(spark, data).topic_log)
@@ -75,38 +66,6 @@ def ingest_quarantine(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def ingest_restart_ledger(spark: SparkSession, data: str) -> DataFrame:
-    """A recovery drill: break off the ingest midway, restart it and account for every record.
-
-    The topic is read in three batches. The first run fails after storing the second but before
-    Spark has noted that, so the restart gets that batch again and then the unread third.
-    """
-    folder = new_folder(spark, "recovery-drill")
-    records, copy = Shop(spark, data).topic_log, Shop(spark, folder)
-    files_per_batch = split_count(records)
-    thirds = records.repartitionByRange(3 * files_per_batch, "appended_at", *RECORD_POSITION.names)
-    thirds.write.parquet(copy.path("topic_log"))
-    stream = copy.stream("topic_log", maxFilesPerTrigger=files_per_batch)
-
-    first_run = _InterruptedIngest(spark, folder)
-    try:
-        first_run.drain(stream)
-    except StreamingQueryException:
-        if first_run.batches_left:
-            raise
-    return AuditedIngest(spark, folder).drain(stream).ledger()
-
-
-class _InterruptedIngest(AuditedIngest):
-    batches_left = 2
-
-    def write(self, batch: DataFrame, label: str) -> None:
-        super().write(batch, label)
-        self.batches_left -= 1
-        if not self.batches_left:
-            raise InterruptedError("stopped on purpose by the recovery drill")
-
-
 def topic_merge_into_events(spark: SparkSession, data: str) -> DataFrame:
     """Merge the topic into a copy of the event history and tell each row's outcome."""
     shop = Shop(spark, data)

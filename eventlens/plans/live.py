@@ -1,10 +1,8 @@
 """Streaming jobs, run over the stored events."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.analytics.enrichment import Dimensions
-from eventlens.functions.time import WEEK
 from eventlens.sources.tables import Shop
 from eventlens.streaming import metrics
 from eventlens.streaming.dedupe import Deduplication
@@ -28,44 +26,6 @@ def stream_enrich(spark: SparkSession, data: str) -> DataFrame:
     return _drained(LiveEnrichment, spark, data, lambda: dimensions).read()
 
 
-def stream_enrich_live_dimensions(spark: SparkSession, data: str) -> DataFrame:
-    """Events enriched by one running query while new dimension versions land beside it.
-
-    History is replayed in two deliveries: all up to a week before the last arrival, then the rest.
-    Events of the first delivery see only the versions that were undated or in effect by then.
-    """
-    shop, landed = Shop(spark, data), Shop(spark, new_folder(spark, "landing"))
-    cutoff = shop.events.agg(F.max("ingested_at")).scalar() - F.lit(WEEK)
-    # Versions come first, so that they are in place when the events that follow are picked up.
-    arrival_times = {
-        "dim_user": "updated_at",
-        "dim_session": "updated_at",
-        "dim_product": "updated_at",
-        "customer_events": "ingested_at",
-    }
-
-    def deliver(after_cutoff: bool) -> None:
-        for name, time in arrival_times.items():
-            rows = shop.read(name).where((F.col(time) > cutoff).eqNullSafe(True) == after_cutoff)
-            rows.write.mode("append").parquet(landed.path(name))
-
-    def landed_dimensions() -> Dimensions:
-        return Dimensions.from_versions(
-            landed.user_versions, landed.session_versions, landed.product_versions, shop.categories
-        )
-
-    deliver(after_cutoff=False)
-    job = LiveEnrichment(spark, new_folder(spark, "live-dimensions"), landed_dimensions)
-    query = job.start(landed.stream("customer_events"), flush_seconds=0.1)
-    try:
-        query.processAllAvailable()
-        deliver(after_cutoff=True)
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return job.read()
-
-
 def stream_dedupe(spark: SparkSession, data: str) -> DataFrame:
     """The event stream without replays, however late they arrive."""
     return _drained(Deduplication, spark, data).read()

@@ -21,6 +21,9 @@ DEFAULT_FLUSH_SECONDS = 60
 # No output here waits for a watermark, so batches without data would only write empty files.
 _COMMON_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# Jobs that start from several threads must not see each other's settings.
+_STARTING = threading.Lock()
+
 # For state that grows with traffic: kept on disk, with only its changes checkpointed.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,7 +83,7 @@ class StreamJob(ABC):
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint)
         # A query copies the session's settings as it starts, so they can be restored right away.
-        with overridden(self.spark, {**_COMMON_SETTINGS, **self.settings}):
+        with _STARTING, overridden(self.spark, {**_COMMON_SETTINGS, **self.settings}):
             return writer.trigger(**trigger).start()
 
 

@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB, as multisets of rows."""
 
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -14,10 +15,17 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the shop's tables as views."""
     connection = duckdb.connect()
     for name in TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        path = Path(folder, f"{name}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """Check the column names, the types and the rows."""
     with connect(folder) as connection:
@@ -38,7 +46,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def _in_order(rows) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
+        exact = ["" if isinstance(value, float) else repr(value) for value in row]
         return exact, [round(value, 5) for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
