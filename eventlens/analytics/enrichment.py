@@ -12,10 +12,13 @@ from eventlens.operators.hot_keys import HotKeys
 from eventlens.operators.joins import lookup, require_unique
 from eventlens.operators.ordered import as_of_join
 from eventlens.operators.sizing import is_small
-from eventlens.schemas import ENRICHED_EVENT, FLAT_EVENT
+from eventlens.schemas import ENRICHED_EVENT, FLAT_EVENT, TABLES
+from eventlens.sinks.partitions import clustered_by
 from eventlens.sources.tables import Shop
+from eventlens.sources.warehouse import Warehouse
 from eventlens.workspace import materialize
 
+_DIMENSION_TABLES = ("dim_user", "dim_session", "dim_product", "dim_category")
 _DIMENSION_KEYS = {"users": "user_id", "sessions": "session_id", "products": "product_id"}
 
 
@@ -42,9 +45,13 @@ class Dimensions:
 
     @classmethod
     def of(cls, shop: Shop) -> "Dimensions":
-        return cls.from_versions(
-            shop.user_versions, shop.session_versions, shop.product_versions, shop.categories
-        )
+        return cls.from_versions(*map(shop.read, _DIMENSION_TABLES))
+
+    @classmethod
+    def from_warehouse(cls, warehouse: Warehouse, database: str, schema: str) -> "Dimensions":
+        """Extract the dimension tables of a warehouse schema, in their declared layouts."""
+        tables = {name: warehouse.read_table(database, schema, name) for name in _DIMENSION_TABLES}
+        return cls.from_versions(*[rows.to(TABLES[name]) for name, rows in tables.items()])
 
     def stored(self) -> "Dimensions":
         """The same rows with the large dimensions computed once, for use in several jobs."""
@@ -74,33 +81,42 @@ def enrich_events(events: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def flat_events(
-    events: DataFrame,
-    dimensions: Dimensions,
-    totals_within: Sequence[str] = (),
-    keep: Sequence[str] = (),
+    events: DataFrame, dimensions: Dimensions, per: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Enriched events that also carry their session's totals over the given events.
 
-    The totals repeat on every row of a session, so sum them from `session_totals` instead.
-    `totals_within` names columns, such as a date, that split a session's totals. These and the
-    columns in `keep` are passed through.
+    The totals repeat on every row of a session, so sum them from `session_totals` instead. `per`
+    names a column, such as a date, that splits a session's totals and by which the rows come
+    arranged for writing. It and the columns in `keep` are passed through.
     """
-    session = ["session_id", *totals_within]
+    period = [per] if per else []
+    session = ["session_id", *period]
     totals = events.groupBy(*session).agg(*rules.session_total_columns())
     # Totals ride along with the session details, which saves one join of all events.
     sessions = totals.join(dimensions.sessions, "session_id", "left")
-    joined = _join_dimensions(events, replace(dimensions, sessions=sessions), session)
-    return joined.select(*totals_within, *FLAT_EVENT.names, *keep)
+    joined = _join_dimensions(events, replace(dimensions, sessions=sessions), session, per)
+    return joined.select(*period, *FLAT_EVENT.names, *keep)
 
 
-def _join_dimensions(events: DataFrame, dimensions: Dimensions, session: list[str]) -> DataFrame:
-    joined = events
+def _join_dimensions(
+    events: DataFrame, dimensions: Dimensions, session: list[str], cluster_by: str | None = None
+) -> DataFrame:
+    """All shuffles come before the broadcast joins, while the rows are still narrow."""
+    small, large = [], []
     for table, keys in [
         (dimensions.sessions, session),
         (dimensions.users, ["user_id"]),
         (dimensions.products, ["product_id"]),
     ]:
-        joined = lookup(joined, table, keys, hot=HotKeys(events, keys))
+        (small if is_small(table) else large).append((table, keys))
+
+    joined = events
+    for (table, keys), hot in zip(large, HotKeys.for_each(events, [keys for _, keys in large])):
+        joined = lookup(joined, table, keys, hot=hot)
+    if cluster_by:
+        joined = clustered_by(joined, cluster_by)
+    for table, keys in small:
+        joined = lookup(joined, table, keys)
     return joined.withColumns(
         {
             "discounted_price": rules.discounted(F.col("price")),

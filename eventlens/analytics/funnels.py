@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.analytics.dimensions import current
+from eventlens.functions.keys import sort_lead
 from eventlens.functions.rules import ADD_TO_CART, PURCHASE, VIEW, is_type, present, time_of
 from eventlens.functions.time import date_of, floor_time
 from eventlens.operators.hot_keys import HotKeys
@@ -38,9 +39,11 @@ def funnel_progress(
 
 
 def _follow_steps(steps: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
-    whole = Window.partitionBy(*keys)
+    whole = Window.partitionBy(F.col("_lead"), *keys)
     return (
-        steps.withColumn("viewed_at", F.min("view").over(whole))
+        steps.repartition(*keys)
+        .withColumn("_lead", sort_lead(*keys))
+        .withColumn("viewed_at", F.min("view").over(whole))
         .withColumn("carted_at", _first_after("cart", "viewed_at").over(whole))
         .groupBy(*keys)
         .agg(

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.keys import sort_lead
 from eventlens.functions.messages import PURCHASE_MEMBERS
 from eventlens.functions.rules import (
     ADD_TO_CART,
@@ -44,7 +45,7 @@ def sessions_without_opening_view(events: DataFrame) -> DataFrame:
     opening = F.struct("event_timestamp", F.isnull("event_type"), "event_type")
     return (
         events.where(present("session_id"))
-        .groupBy("session_id")
+        .groupBy(sort_lead("session_id"), "session_id")
         .agg(F.min(opening).alias("opening"), F.min(time_of(VIEW)).alias("first_view_at"))
         .selectExpr(
             "session_id",

@@ -5,20 +5,24 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.analytics.dimensions import current
+from eventlens.analytics.dimensions import current, price_history
 from eventlens.analytics.enrichment import user_regions
 from eventlens.functions.rules import (
     PAYMENT_METHODS,
     PURCHASE,
+    VIEW,
     event_date,
     is_type,
     payment_method,
     present,
+    purchase_count,
     sum_or_zero,
 )
 from eventlens.functions.time import monday_of
 from eventlens.operators.hierarchy import walk_upward
+from eventlens.operators.hot_keys import HotKeys
 from eventlens.operators.joins import lookup
+from eventlens.operators.ordered import as_of_join
 from eventlens.operators.ranking import share_of_group, top_per_group
 from eventlens.workspace import materialize
 
@@ -116,3 +120,26 @@ def payment_method_mix(events: DataFrame, names: Mapping[str, str] = PAYMENT_MET
     """Each payment method's daily purchases, revenue and share; `names` maps ids to methods."""
     sales = sales_by(events, event_date(), payment_method(names).alias("payment_method"))
     return sales.withColumn("purchase_share", share_of_group("purchases", ["event_date"]))
+
+
+def price_period_demand(events: DataFrame, product_versions: DataFrame) -> DataFrame:
+    """Each price period of each product with the views, purchases and units that fell in it."""
+    period, figures = ["product_id", "valid_from"], ["views", "purchases", "units"]
+    periods = materialize(price_history(product_versions), "price-periods")
+    rows = events.where(present("product_id") & is_type(VIEW, PURCHASE))
+    moments = rows.groupBy("product_id", "event_timestamp").agg(
+        F.count_if(is_type(VIEW)).alias("views"),
+        purchase_count().alias("purchases"),
+        F.sum(F.when(is_type(PURCHASE), F.col("quantity"))).alias("units"),
+    )
+    best_sellers = HotKeys(rows, ["product_id"])
+    demand = (
+        as_of_join(moments, periods.select(*period), best_sellers, "event_timestamp", "valid_from")
+        .groupBy(*period)
+        .agg(*[F.sum(name).alias(name) for name in figures])
+    )
+    return (
+        periods.join(demand, period, "left")
+        .fillna(0, figures)
+        .withColumn("purchases_per_view", F.try_divide("purchases", "views"))
+    )

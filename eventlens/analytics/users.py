@@ -137,6 +137,20 @@ def _quintile_boundaries(
     return {row.measure: [row[name] for name in _QUINTILES] for row in found.collect()}
 
 
+def segment_migration(events: DataFrame, period: timedelta = WEEK) -> DataFrame:
+    """How many buyers moved between segments in the last `period`; first buyers start as `new`."""
+    earlier = events.where(F.col("event_timestamp") <= latest_time(events) - F.lit(period))
+    before = user_segments(earlier).selectExpr("user_id", "segment AS from_segment")
+    return (
+        user_segments(events)
+        .join(before, "user_id", "left")
+        .fillna({"from_segment": "new"})
+        .groupBy("from_segment", F.col("segment").alias("to_segment"))
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("share", share_of_group("buyers", ["from_segment"]))
+    )
+
+
 def user_category_affinity(events: DataFrame, count: int = 3) -> DataFrame:
     """Each user's favourite categories by engagement, and their share of all the user's."""
     interest = (

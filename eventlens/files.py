@@ -5,8 +5,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,15 +24,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    system, location = _locate(spark, pattern)
-    found = system.globStatus(location)
-    if not found:
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, sorted; none if the folder does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        system.listStatus(location)
+    )
     # Joined inside the JVM, since fetching entries one by one costs a call each.
-    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n"))
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

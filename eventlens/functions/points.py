@@ -43,7 +43,7 @@ def protocol_line() -> Column:
     fields = F.concat_ws(",", *map(_field, sorted(FIELDS.names)))
     nanos = epoch_micros("point_time").cast("decimal(18,0)") * 1000
     line = F.concat_ws(" ", tags, fields, nanos.cast("string"))
-    return F.replace(line, F.lit("\n"), F.lit("\\n"))
+    return F.replace(line, F.lit("\n"), F.lit("\\n")).alias("line")
 
 
 def has_fields() -> Column:

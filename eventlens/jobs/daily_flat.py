@@ -11,11 +11,13 @@ from eventlens.analytics.enrichment import Dimensions, flat_events
 from eventlens.functions.points import event_columns
 from eventlens.functions.time import as_utc
 from eventlens.operators.calendar import greatest_time, lookback
-from eventlens.schemas import FLAT_EVENT, TEXT, layout
+from eventlens.operators.sizing import is_small
+from eventlens.schemas import EVENT_FACTS, FLAT_EVENT, TEXT, layout
 from eventlens.sinks.partitions import read_partitions, replace_partitions
 from eventlens.sinks.progress import Progress
 from eventlens.sources.warehouse import TableName, Warehouse
 from eventlens.streaming.ingest import PointIngest
+from eventlens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +30,8 @@ TABLE = "flat_customer_events"
 class DailyFlatJob:
     """Writes to `<folder>/cust_data` and to `flat_customer_events` in the given warehouse schema.
 
-    In both, the rows of a run are tagged with its `as_of`. The finished steps of each run are
-    recorded, so running it again does only what is left and never repeats rows.
+    In both, the rows of a run are tagged with its `as_of`. Running it again keeps the files if
+    they were finished and completes the table from them, so no row is ever repeated.
     """
 
     spark: SparkSession
@@ -61,15 +63,13 @@ class DailyFlatJob:
             return rows.where(F.col("as_of") == run).select(*FLAT_EVENT.names)
 
         if progress.get("revision") != revision:
-            rows = flat_events(lookback(events, as_of), dimensions).withColumn("as_of", F.lit(run))
+            rows = _flat_day(events, dimensions, as_of).withColumn("as_of", F.lit(run))
             replace_partitions(rows, f"{self.folder}/{FILES_FOLDER}", "as_of")
-            progress.save(revision=revision, loaded=False)
+            progress.save(revision=revision)
             log.info("wrote the files as of %s", run)
-        if not progress.get("loaded"):
-            # Loading from the files does the joins once and keeps both copies equal.
-            self.warehouse.append_once(of_this_run(self._files()), table, "as_of", run)
-            progress.save(loaded=True)
-            log.info("loaded the table as of %s", run)
+        # Loading from the files does the joins once and keeps both copies equal.
+        self.warehouse.append_once(of_this_run(self._files()), table, "as_of", run)
+        log.info("loaded the table as of %s", run)
         return of_this_run(self.warehouse.read_table(*table))
 
     def run_from_topic(self, records: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -84,3 +84,11 @@ class DailyFlatJob:
     def _files(self) -> DataFrame:
         schema = layout(FLAT_EVENT, as_of=TEXT)
         return read_partitions(self.spark, f"{self.folder}/{FILES_FOLDER}", schema)
+
+
+def _flat_day(events: DataFrame, dimensions: Dimensions, as_of: datetime) -> DataFrame:
+    day = lookback(events, as_of).select(*EVENT_FACTS.names)
+    if not is_small(day):
+        # The day is read several times, and Spark would size it like all of history.
+        day = materialize(day, "last-day")
+    return flat_events(day, dimensions.used_by(day))

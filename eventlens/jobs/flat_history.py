@@ -1,8 +1,9 @@
 """The flat table over all history, partitioned by event date: backfill and repair."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from eventlens.functions.rules import event_date
 from eventlens.functions.time import time_literal
 from eventlens.operators.calendar import between_dates, on_dates
 from eventlens.schemas import DATE, FLAT_EVENT, TIME, layout
-from eventlens.sinks.partitions import clustered_by, read_partitions, replace_partitions
+from eventlens.sinks.partitions import read_partitions, replace_partitions
 from eventlens.sinks.progress import Progress
 
 log = logging.getLogger(__name__)
@@ -20,17 +21,23 @@ log = logging.getLogger(__name__)
 FLAT_BY_DATE = layout(layout(event_date=DATE), FLAT_EVENT, ingested_at=TIME)
 
 
+class _Day(NamedTuple):
+    date: date
+    events: int
+    last_arrival: datetime
+
+
 class FlatHistory:
     """Flat rows under `path`. Session totals cover one date, so dates are built independently.
 
-    Dates are written `dates_per_job` at a time: more share the work on the dimensions, fewer lose
-    less to a stop.
+    One Spark job writes as many whole dates as fit in `events_per_job`: larger jobs share the work
+    on the dimensions, smaller ones lose less to a stop.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dates_per_job: int = 31):
+    def __init__(self, spark: SparkSession, path: str, events_per_job: int = 5_000_000_000):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.dates_per_job = dates_per_job
+        self.events_per_job = events_per_job
         self._progress = Progress(spark, f"{self.path}/_progress")
 
     def read(self) -> DataFrame:
@@ -53,12 +60,11 @@ class FlatHistory:
         rebuild: bool = False,
     ) -> list[date]:
         """Build and return the unfinished dates from `first` to `last`; with `rebuild`, all."""
-        arrivals = _last_arrivals(between_dates(events, first, last))
-        if arrivals and self.ingested_through() is None:
-            self._progress.save(ingested_through=max(arrivals.values()).isoformat())
-        dates = sorted(arrivals if rebuild else arrivals.keys() - self.complete_dates())
-        self._build(events, dimensions, dates)
-        return dates
+        days = _days(between_dates(events, first, last))
+        if self.ingested_through() is None:
+            self._record_arrivals(days)
+        complete = set() if rebuild else self.complete_dates()
+        return self._build(events, dimensions, [day for day in days if day.date not in complete])
 
     def repair(self, events: DataFrame, dimensions: Dimensions) -> list[date]:
         """Rewrite and return the dates that have gained events since the last run.
@@ -67,34 +73,48 @@ class FlatHistory:
         """
         mark = self.ingested_through()
         added = events if mark is None else events.where(F.col("ingested_at") > time_literal(mark))
-        arrivals = _last_arrivals(added)
-        dates = sorted(arrivals)
-        self._build(events, dimensions, dates)
-        if arrivals:
-            self._progress.save(ingested_through=max(arrivals.values()).isoformat())
+        gains = _days(added)
+        touched = on_dates(events, [day.date for day in gains])
+        dates = self._build(events, dimensions, _days(touched))
+        self._record_arrivals(gains)
         return dates
 
-    def _build(self, events: DataFrame, dimensions: Dimensions, dates: Sequence[date]) -> None:
-        if not dates:
-            return
-        if len(dates) > self.dates_per_job:
+    def _build(self, events: DataFrame, dimensions: Dimensions, days: Sequence[_Day]) -> list[date]:
+        jobs = self._jobs(days)
+        if len(jobs) > 1:
             dimensions = dimensions.stored()
-        self._record_complete(self.complete_dates() - set(dates))
-        for chunk in self._chunks(dates):
-            dated = on_dates(events, chunk).withColumn("event_date", event_date())
-            rows = flat_events(dated, dimensions, totals_within=["event_date"], keep=["ingested_at"])
-            replace_partitions(clustered_by(rows, "event_date"), self.path, "event_date")
-            self._record_complete(self.complete_dates() | set(chunk))
-            log.info("built %d dates from %s to %s", len(chunk), chunk[0], chunk[-1])
-
-    def _chunks(self, dates: Sequence[date]) -> Iterator[Sequence[date]]:
-        for start in range(0, len(dates), self.dates_per_job):
-            yield dates[start : start + self.dates_per_job]
+        for dates in jobs:
+            self._record_complete(self.complete_dates() - set(dates))
+            self.write_dates(events, dimensions, dates)
+            self._record_complete(self.complete_dates() | set(dates))
+            log.info("built %d dates from %s to %s", len(dates), dates[0], dates[-1])
+        return [day.date for day in days]
+
+    def write_dates(self, events: DataFrame, dimensions: Dimensions, dates: Sequence[date]) -> None:
+        """Replace the partitions of the given dates, in one Spark job."""
+        dated = on_dates(events, dates).withColumn("event_date", event_date())
+        rows = flat_events(dated, dimensions, per="event_date", keep=["ingested_at"])
+        replace_partitions(rows, self.path, "event_date")
+
+    def _jobs(self, days: Sequence[_Day]) -> list[list[date]]:
+        jobs, room = [], 0
+        for day in days:
+            if day.events > room:
+                jobs.append([])
+                room = self.events_per_job
+            jobs[-1].append(day.date)
+            room -= day.events
+        return jobs
 
     def _record_complete(self, dates: set[date]) -> None:
         self._progress.save(complete=sorted(map(date.isoformat, dates)))
 
+    def _record_arrivals(self, days: Sequence[_Day]) -> None:
+        if days:
+            self._progress.save(ingested_through=max(day.last_arrival for day in days).isoformat())
+
 
-def _last_arrivals(events: DataFrame) -> dict[date, datetime]:
-    """For each date with events, when the last of them arrived."""
-    return dict(events.groupBy(event_date()).agg(F.max("ingested_at")).collect())
+def _days(events: DataFrame) -> list[_Day]:
+    """The dates with events, in order. The calendar bounds their number."""
+    per_date = events.groupBy(event_date()).agg(F.count("*"), F.max("ingested_at"))
+    return sorted(_Day(*row) for row in per_date.collect())

@@ -4,13 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from eventlens.analytics.users import CHURN_SILENCE, churn_labels, user_profiles
 from eventlens.functions.time import date_of, epoch_micros, time_literal
 from eventlens.models.classifier import Classifier, held_out_quality
 from eventlens.operators.calendar import greatest_time, latest_time
-from eventlens.schemas import DATE, DOUBLE, INT, LONG, TEXT, layout
+from eventlens.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, layout
 from eventlens.sinks.partitions import read_partitions, replace_partitions
 from eventlens.workspace import materialize
 
@@ -38,7 +37,7 @@ SCORES = layout(
     events=LONG,
     purchases=LONG,
     churn_probability=DOUBLE,
-    at_risk=BooleanType(),
+    at_risk=BOOLEAN,
     as_of_date=DATE,
 )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.analytics.dimensions import current
+from eventlens.functions.keys import sort_lead
 from eventlens.functions.rules import ADD_TO_CART, PURCHASE, present, time_of
 from eventlens.functions.time import MICROSECOND, WEEK
 from eventlens.models.classifier import Classifier, held_out_quality
@@ -53,14 +54,15 @@ def session_examples(events: DataFrame, session_versions: DataFrame) -> DataFram
     opening = F.min(F.struct(time, F.isnull("user_id"), "user_id"))
     sessions = materialize(
         events.where(present("session_id"))
-        .groupBy("session_id")
+        .groupBy(sort_lead("session_id").alias("_lead"), "session_id")
         .agg(
             opening["user_id"].alias("user_id"),
             F.min(time).alias("started_at"),
             F.min(F.when(present("campaign_code"), time)).alias("first_campaign_at"),
             F.min(time_of(ADD_TO_CART)).alias("first_cart_at"),
             F.min(time_of(PURCHASE)).alias("first_purchase_at"),
-        ),
+        )
+        .drop("_lead"),
         "sessions",
     )
     starts = sessions.select("session_id", "started_at")

@@ -1,4 +1,8 @@
-"""Find the keys that hold too many rows for one task, such as a guest account or a kiosk."""
+"""Find the keys that hold too many rows for one task, such as a guest account or a kiosk.
+
+A key is hot if it would fill over a quarter of a shuffle partition and has more rows than
+`spark.eventlens.hotKeyRows`. So there are at most four per partition, however large the data is.
+"""
 
 import math
 from collections import defaultdict
@@ -8,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.keys import fingerprint
 from eventlens.operators.sizing import is_small
 
 HOT_KEY_ROWS_SETTING = "spark.eventlens.hotKeyRows"
@@ -25,40 +30,57 @@ class HotKeys:
     not repeat the joins and aggregations in between.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows = rows
+    def __init__(self, rows: DataFrame, keys: Sequence[str], sample: "_Sample | None" = None):
         self.keys = list(keys)
+        self._sample = sample or _Sample(rows, [keys])
+
+    @classmethod
+    def for_each(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list["HotKeys"]:
+        """The hot values of several sets of keys, all found by one scan."""
+        sample = _Sample(rows, key_sets)
+        return [cls(rows, keys, sample) for keys in key_sets]
 
     @cached_property
     def pieces(self) -> Column | None:
         """Into how many pieces to split a row's key (1 unless hot), or None if no key is hot."""
-        if self._rows.isStreaming or is_small(self._rows):
+        by_pieces = self._sample.hot_fingerprints.get(tuple(self.keys))
+        if not by_pieces:
             return None
-        as_text = ", ".join(f"CAST(`{key}` AS string)" for key in self.keys)
-        fingerprint = f"xxhash64({as_text})"
-        cases = [
-            f"WHEN {fingerprint} IN ({', '.join(f'{value}L' for value in values)}) THEN {pieces}"
-            for pieces, values in self._fingerprints_by_pieces(fingerprint).items()
-        ]
-        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
-
-    def _fingerprints_by_pieces(self, fingerprint: str) -> dict[int, list[int]]:
+        key = fingerprint(*self.keys)
+        cases = [F.when(key.isin(values), count) for count, values in by_pieces.items()]
+        return F.coalesce(*cases, F.lit(1))
+
+
+class _Sample:
+    def __init__(self, rows: DataFrame, key_sets: Sequence[Sequence[str]]):
+        self._rows = rows
+        self._key_sets = list(map(tuple, key_sets))
+
+    @cached_property
+    def hot_fingerprints(self) -> dict[tuple[str, ...], dict[int, list[int]]]:
+        """For each set of keys, the fingerprints of its hot values by their number of pieces."""
+        if self._rows.isStreaming or is_small(self._rows):
+            return {}
         settings = self._rows.sparkSession.conf
         hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        # A key outside this many most frequent ones fills less than a quarter of a partition.
         most = _PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+
+        # A constant is counted along with the keys, so the greatest count is the sample's size.
+        counted = F.array(*[fingerprint(*keys) for keys in self._key_sets], F.lit(0))
         frequent = (
             self._rows.sample(fraction, seed=0)
-            .groupBy(F.expr(fingerprint))
+            .select(F.posexplode(counted).alias("key_set", "value"))
+            .groupBy("key_set", "value")
             .count()
-            .where(F.col("count") > hot_rows * fraction)
             .orderBy(F.desc("count"))
-            .take(most)
+            .take(most * len(self._key_sets) + 1)
         )
-        found = defaultdict(list)
-        for value, sampled in frequent:
-            # Powers of four keep the number of cases small.
-            pieces = 4 ** math.ceil(math.log(sampled / (hot_rows * fraction), 4))
-            found[min(pieces, most)].append(value)
+        found = {keys: defaultdict(list) for keys in self._key_sets}
+        for key_set, value, count in frequent:
+            excess = count / max(hot_rows * fraction, frequent[0]["count"] / most)
+            if excess > 1 and key_set < len(self._key_sets):
+                # Powers of four keep the number of cases small.
+                pieces = min(4 ** math.ceil(math.log(excess, 4)), most)
+                found[self._key_sets[key_set]][pieces].append(value)
         return found

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.keys import sort_lead
 from eventlens.operators.hot_keys import HotKeys
 from eventlens.operators.sizing import is_small
 from eventlens.schemas import TIME
@@ -36,14 +37,22 @@ def salted_join(
     other side comes straight from an aggregation, as most lookup tables do. `hot` may cover only
     some of the keys.
     """
-    if hot.pieces is None:
-        return rows.join(table, list(keys), how)
-    # The input partition spreads even exact copies of a row. Unlike a random number or a row
-    # counter, it is the same when a lost task is run again.
-    times = [field.name for field in rows.schema if field.dataType == TIME]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *times), hot.pieces))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    own_piece = every_piece = F.lit(0)
+    if hot.pieces is not None:
+        # The input partition spreads even exact copies of a row. Unlike a random number or a row
+        # counter, it is the same when a lost task is run again.
+        times = [field.name for field in rows.schema if field.dataType == TIME]
+        own_piece = F.pmod(F.hash(F.spark_partition_id(), *times), hot.pieces)
+        every_piece = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
+
+    # Equal keys hash alike only if they have the same type on both sides.
+    alike = [key for key in keys if dict(rows.dtypes)[key] == dict(table.dtypes)[key]]
+    lead = sort_lead(F.lit(0), *alike)
+    salted, copies = (
+        side.withColumn("_salt", piece).withColumn("_salt", lead.bitwiseXOR(F.col("_salt")))
+        for side, piece in [(rows, own_piece), (table, every_piece)]
+    )
+    return salted.join(copies, ["_salt", *keys], how).drop("_salt")
 
 
 def null_safe_lookup(

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from eventlens.functions.keys import sort_lead
 from eventlens.functions.rules import present
 from eventlens.functions.time import HOUR, epoch_micros, micros
 from eventlens.operators.hot_keys import HotKeys
@@ -79,9 +80,8 @@ class KeyedOrder:
         return self._evaluate(positioned, running, lend).drop("_position")
 
     def _partitions(self) -> WindowSpec:
-        if self._is_sliced is None:
-            return Window.partitionBy(*self._keys)
-        return Window.partitionBy(*self._keys, "_slice")
+        parts = self._keys if self._is_sliced is None else [*self._keys, "_slice"]
+        return Window.partitionBy(sort_lead(*parts), *parts)
 
     def _evaluate(
         self,
@@ -90,7 +90,8 @@ class KeyedOrder:
         lend: Callable[[GroupedData, WindowSpec], DataFrame],
     ) -> DataFrame:
         if self._is_sliced is None:
-            return rows.withColumns(outputs)
+            # Spread by the keys alone, the rows need no second shuffle to be grouped by them.
+            return rows.repartition(*self._keys).withColumns(outputs)
         number = F.floor(self._position / self._slice_width)
         own = rows.withColumns({"_slice": F.when(self._is_sliced, number), "_own": F.lit(True)})
         lent = lend(

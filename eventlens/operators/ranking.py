@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.keys import sort_lead
+
 
 def latest_by_key(
     rows: DataFrame,
@@ -19,8 +21,8 @@ def latest_by_key(
     """
     if columns is None:
         columns = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
+    winner = F.max_by(F.struct(*columns), F.struct(*order)).alias("_winner")
+    return rows.groupBy(sort_lead(*keys), *keys).agg(winner).select(*keys, "_winner.*")
 
 
 def top_per_group(

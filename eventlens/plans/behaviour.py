@@ -75,6 +75,11 @@ def user_segments(spark: SparkSession, data: str) -> DataFrame:
     return users.user_segments(Shop(spark, data).events)
 
 
+def segment_migration(spark: SparkSession, data: str) -> DataFrame:
+    """How many buyers moved from each segment to each other in the last seven days."""
+    return users.segment_migration(Shop(spark, data).events)
+
+
 def user_category_affinity(spark: SparkSession, data: str) -> DataFrame:
     """Each user's three favourite categories."""
     return users.user_category_affinity(Shop(spark, data).events)

@@ -7,11 +7,21 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import behaviour, dashboards, dimensions, flat, ingest, live, models, quality
+from eventlens.plans import (
+    behaviour,
+    dashboards,
+    delivery,
+    dimensions,
+    flat,
+    ingest,
+    live,
+    models,
+    quality,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (ingest, flat, dimensions, quality, dashboards, behaviour, live, models)
+AREAS = (ingest, flat, dimensions, quality, delivery, dashboards, behaviour, live, models)
 
 _SQL_FOLDER = files(__package__) / "sql"
 
@@ -29,7 +39,7 @@ QUERIES = {name: query for area in AREAS for name, query in queries_of(area).ite
 
 
 def expected_sql(name: str) -> str | None:
-    """SQL over the shop's tables for the query `name`, or None if its result is an estimate."""
+    """SQL over the shop's tables for the query `name`, or None where SQL cannot state it."""
     file = _SQL_FOLDER / f"{name}.sql"
     return with_shared_parts(file.read_text(encoding="utf-8")) if file.is_file() else None
 

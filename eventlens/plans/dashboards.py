@@ -55,6 +55,12 @@ def region_revenue_rollup(spark: SparkSession, data: str) -> DataFrame:
     return revenue.region_rollup(shop.events, shop.user_versions, shop.regions)
 
 
+def price_period_demand(spark: SparkSession, data: str) -> DataFrame:
+    """Views and purchases in each price period of each product, to judge price changes by."""
+    shop = Shop(spark, data)
+    return revenue.price_period_demand(shop.events, shop.product_versions)
+
+
 def payment_method_mix(
     spark: SparkSession, data: str, names: Mapping[str, str] = PAYMENT_METHODS
 ) -> DataFrame:

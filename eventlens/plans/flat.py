@@ -33,8 +33,7 @@ def topic_to_flat_events(spark: SparkSession, data: str) -> DataFrame:
 
 def _daily_job(spark: SparkSession) -> DailyFlatJob:
     folder, schema = new_folder(spark, "daily-flat"), f"eventlens_{uuid.uuid4().hex}"
-    warehouse = CatalogWarehouse(spark)
-    warehouse.create_schema(SESSION_CATALOG, schema, f"{folder}/warehouse")
+    warehouse = CatalogWarehouse(spark, f"{folder}/warehouse")
     return DailyFlatJob(spark, folder, warehouse, SESSION_CATALOG, schema)
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.analytics.delivery import LAST_ARRIVAL
 from eventlens.functions.messages import MESSAGE, is_accepted
-from eventlens.functions.points import FIELDS, POINT, POINT_KEY, line_time, point_columns
+from eventlens.functions.points import POINT, POINT_KEY, line_time, point_columns
 from eventlens.jobs.event_history import EventHistory
 from eventlens.jobs.exports import export_line_protocol
+from eventlens.jobs.recovery import RecoveredEvents
 from eventlens.operators.ranking import latest_by_key
 from eventlens.schemas import EVENT, RECORD_POSITION
 from eventlens.sinks.quarantine import Quarantine
@@ -53,19 +55,29 @@ def topic_to_points(spark: SparkSession, data: str) -> DataFrame:
 def dedupe_points(spark: SparkSession, data: str) -> DataFrame:
     """Shape the stored events as points, keeping per tags and time the one that arrived last."""
     points = Shop(spark, data).events.select(*point_columns(), "ingested_at")
-    last_arrival = ["ingested_at", *FIELDS.names]
-    return latest_by_key(points, POINT_KEY.names, last_arrival).select(*POINT.names)
+    return latest_by_key(points, POINT_KEY.names, LAST_ARRIVAL).select(*POINT.names)
 
 
 def ingest_quarantine(spark: SparkSession, data: str) -> DataFrame:
     """Set aside every invalid topic record and list each with its reason."""
-    quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
-    quarantine.add_rejected(decode_records(Shop(spark, data).topic_log), new_label())
-    return quarantine.read().selectExpr(
+    return _quarantined(spark, data).selectExpr(
         *RECORD_POSITION.names, "appended_at", "reason", "octet_length(record_value) AS value_bytes"
     )
 
 
+def quarantine_recovery(spark: SparkSession, data: str) -> DataFrame:
+    """The events won back from quarantined records that were only wrapped or dated otherwise."""
+    recovered = RecoveredEvents(spark, new_folder(spark, "recovered-events"))
+    recovered.recover(_quarantined(spark, data))
+    return recovered.read()
+
+
+def _quarantined(spark: SparkSession, data: str) -> DataFrame:
+    quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
+    quarantine.add_rejected(decode_records(Shop(spark, data).topic_log), new_label())
+    return quarantine.read()
+
+
 def topic_merge_into_events(spark: SparkSession, data: str) -> DataFrame:
     """Merge the topic into a copy of the event history and tell each row's outcome."""
     shop = Shop(spark, data)

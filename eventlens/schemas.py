@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-TEXT, BYTES = T.StringType(), T.BinaryType()
+TEXT, BYTES, BOOLEAN = T.StringType(), T.BinaryType(), T.BooleanType()
 INT, LONG, DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
 DATE, TIME = T.DateType(), T.TimestampNTZType()
 

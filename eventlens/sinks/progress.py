@@ -1,11 +1,14 @@
 """A job's note of how far it has come, kept beside its output."""
 
 import json
+import re
 
 from pyspark.sql import SparkSession
 
 from eventlens import files
 
+_NOTE_NAME = re.compile(r"(\d+)\.json")
+
 
 class Progress:
     """A few JSON values that survive a stop. Every change is a new numbered file."""
@@ -15,16 +18,19 @@ class Progress:
         self._folder = folder
 
     def get(self, name: str, default=None):
-        return self._load(self._notes()).get(name, default)
+        return self._load(self._newest()).get(name, default)
 
     def save(self, **changes) -> None:
-        notes = self._notes()
-        number = int(notes[-1].rpartition("/")[2].removesuffix(".json")) + 1 if notes else 0
-        text = json.dumps({**self._load(notes), **changes})
-        files.create_text(self._spark, f"{self._folder}/{number:010d}.json", text)
+        newest = self._newest()
+        text = json.dumps({**self._load(newest), **changes})
+        files.create_text(self._spark, self._path(newest + 1), text)
+
+    def _newest(self) -> int:
+        notes = map(_NOTE_NAME.fullmatch, files.names(self._spark, self._folder))
+        return max((int(note[1]) for note in notes if note), default=0)
 
-    def _notes(self) -> list[str]:
-        return files.matching(self._spark, f"{self._folder}/[0-9]*.json")
+    def _load(self, number: int) -> dict:
+        return json.loads(files.read_text(self._spark, self._path(number))) if number else {}
 
-    def _load(self, notes: list[str]) -> dict:
-        return json.loads(files.read_text(self._spark, notes[-1])) if notes else {}
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"

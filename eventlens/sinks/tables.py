@@ -1,9 +1,11 @@
 """Parquet tables that take each batch of rows exactly once.
 
-Every batch is an ordinary Spark write into a new folder, named `<number>.<kind>.<label>.<attempt>`,
-and counts once Spark has marked the folder with `_SUCCESS`. Nothing is overwritten, so a stop can
-damage nothing, and a batch whose label is already there is skipped. A `full` folder stands for all
-batches up to its number. A table has one writer; readers and `compact` may run beside it.
+Plain Parquet has neither transactions nor MERGE. So every batch is an ordinary Spark write into a
+new folder, which counts once Spark has marked it with `_SUCCESS`. Nothing is overwritten, a stop
+can damage nothing, and a batch whose label is already there is skipped.
+
+A folder named `<first>.<last>.<label>.<attempt>` holds the batches numbered `first` to `last`. A
+table has one writer, which `compact` counts as; any number of readers may run beside it.
 """
 
 import json
@@ -14,21 +16,26 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from eventlens import files
 from eventlens.operators.joins import null_safe_lookup
 from eventlens.operators.ranking import latest_by_key
-from eventlens.schemas import DATE, LONG, TIME, layout
+from eventlens.schemas import BOOLEAN, DATE, LONG, TIME, layout
+
+# After this many batches their folders are folded into one, so reads stay cheap as a stream runs.
+FOLD_BATCHES_SETTING = "spark.eventlens.foldBatches"
+DEFAULT_FOLD_BATCHES = 60
 
 _DESCRIPTION = "_table.json"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_DELTA, _FULL = "delta", "full"
+_LABEL = r"[A-Za-z0-9_-]+"
+_FOLDER_NAME = re.compile(rf"(\d+)\.(\d+)\.({_LABEL})\.\w+")
 
 
-class _Batch(NamedTuple):
-    number: int
-    kind: str
+class _Folder(NamedTuple):
+    first: int
+    last: int
     label: str
     path: str
 
@@ -41,17 +48,29 @@ class BatchTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
+    def read(self) -> DataFrame:
+        return self._rows(self._current()).select(*self.schema.names)
+
+    def holds(self, label: str) -> bool:
+        """Whether a batch with this label has been stored."""
+        return any(self._is_finished(found) for found in self._folders() if found.label == label)
+
     def last_label(self) -> str | None:
         """The label of the newest stored batch; None while the table has none."""
-        batches = self._batches()
-        return batches[-1].label if batches else None
-
-    def read(self) -> DataFrame:
-        return self._rows(self._batches()).select(*self.schema.names)
+        current = self._current()
+        return current[-1].label if current else None
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Store the rows, unless a batch with this label has been stored before."""
-        self._add(rows, _DELTA, label)
+        if self.holds(label):
+            return
+        current = self._current()
+        number = _next_number(current)
+        added = self._write(self._as_stored(rows, number), number, number, label)
+        unfolded = [folder for folder in [*current, added] if folder.first == folder.last]
+        limit = int(self.spark.conf.get(FOLD_BATCHES_SETTING, str(DEFAULT_FOLD_BATCHES)))
+        if len(unfolded) >= limit:
+            self._fold(unfolded)
 
     def append_unseen(
         self, rows: DataFrame, label: str, keys: Sequence[str], time: str | None = None
@@ -60,66 +79,77 @@ class BatchTable:
 
         If equal keys imply equal values of the column `time`, only that part of the table is read.
         """
-        if self._batches():
+        if self._current():
             seen = self.read()
             if time is not None:
-                first, last = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
-                seen = seen.where(F.col(time).between(first, last))
+                span = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+                seen = seen.where(F.col(time).between(*span))
             rows = null_safe_lookup(rows, seen.select(*keys), keys, "left_anti")
         self.append(rows, label)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, in one step for readers."""
-        self._add(rows, _FULL, new_label())
+        number = _next_number(self._current())
+        self._write(self._as_stored(rows, number), 0, number, new_label())
 
     def compact(self) -> None:
-        """Fold all batches into one folder, clustered by time so that scans can skip files."""
-        batches = self._batches()
-        if len(_current(batches)) < 2:
-            return
-        rows = self._rows(batches)
-        times = [field.name for field in self.schema if field.dataType in (TIME, DATE)]
-        if times:
-            rows = rows.repartitionByRange(*times).sortWithinPartitions(*times)
-        self._write(rows, batches[-1].number, _FULL, batches[-1].label)
+        """Fold all batches into one folder."""
+        self._fold(self._current())
 
     def superseded_folders(self) -> list[str]:
         """Folders that reads no longer use. Removing them is left to the table's owner."""
-        batches = self._batches()
-        return [batch.path for batch in batches[: len(batches) - len(_current(batches))]]
+        current = self._current()
+        past = [folder for folder in self._folders() if folder.last < _next_number(current)]
+        return sorted(folder.path for folder in past if folder not in current)
 
-    def _add(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not re.fullmatch(r"[\w-]+", label, re.ASCII):
-            raise ValueError(f"a label takes only letters, digits, '_' and '-', not {label!r}")
-        batches = self._batches()
-        if any(batch.label == label for batch in batches):
+    def _fold(self, folders: list[_Folder]) -> None:
+        """Write adjacent folders as one, clustered by time so that scans can skip files."""
+        if len(folders) < 2:
             return
+        rows = self._rows(folders, keep_removals=folders[0].first > 0)
+        times = [field.name for field in self.schema if field.dataType in (TIME, DATE)]
+        if times:
+            # The hash lets a moment that holds very many rows span several files.
+            ranges = rows.repartitionByRange(*times, F.xxhash64(*rows.columns))
+            rows = ranges.sortWithinPartitions(*times)
+        self._write(rows, folders[0].first, folders[-1].last, folders[-1].label)
+
+    def _write(self, rows: DataFrame, first: int, last: int, label: str) -> _Folder:
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"a label takes only letters, digits, '_' and '-', not {label!r}")
         description = f"{self.path}/{_DESCRIPTION}"
-        if not batches and not files.exists(self.spark, description):
+        if not files.exists(self.spark, description):
             files.create_text(self.spark, description, json.dumps(self._describe()))
-        number = batches[-1].number + 1 if batches else 0
-        self._write(self._as_stored(rows, number), number, kind, label)
-
-    def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> None:
-        folder = f"{self.path}/{number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
-        rows.write.option(_MARK_SUCCESS, "true").parquet(folder)
-
-    def _batches(self) -> list[_Batch]:
-        batches = {}
-        for marker in files.matching(self.spark, f"{self.path}/[0-9]*.*.*.*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            number, kind, label, _ = folder.rpartition("/")[2].split(".")
-            # An attempt that was given up on may still have finished; it counts only once.
-            batches.setdefault((kind, label), _Batch(int(number), kind, label, folder))
-        return sorted(batches.values())
-
-    def _scan(self, batches: list[_Batch], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*[batch.path for batch in _current(batches)])
+        path = f"{self.path}/{first:010d}.{last:010d}.{label}.{uuid.uuid4().hex[:8]}"
+        rows.write.option(_MARK_SUCCESS, "true").parquet(path)
+        return _Folder(first, last, label, path)
+
+    def _folders(self) -> list[_Folder]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, files.names(self.spark, self.path)))
+        return [
+            _Folder(int(name[1]), int(name[2]), name[3], f"{self.path}/{name[0]}") for name in names
+        ]
+
+    def _is_finished(self, folder: _Folder) -> bool:
+        return files.exists(self.spark, f"{folder.path}/_SUCCESS")
+
+    def _current(self) -> list[_Folder]:
+        """The fewest finished folders that hold every batch once, oldest first."""
+        chosen = []
+        for folder in sorted(self._folders(), key=lambda folder: (-folder.last, folder.first)):
+            if (not chosen or folder.last == chosen[0].first - 1) and self._is_finished(folder):
+                chosen.insert(0, folder)
+        if chosen and chosen[0].first > 0:
+            raise FileNotFoundError(f"batch {chosen[0].first - 1} of {self.path} is missing")
+        return chosen
+
+    def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
         # The limit lets the optimizer drop joins with a table that is still empty.
-        return rows if batches else rows.limit(0)
+        return rows if folders else rows.limit(0)
 
-    def _rows(self, batches: list[_Batch]) -> DataFrame:
-        return self._scan(batches, self.schema)
+    def _rows(self, folders: list[_Folder], keep_removals: bool = False) -> DataFrame:
+        return self._scan(folders, self.schema)
 
     def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.to(self.schema)
@@ -146,21 +176,21 @@ class KeyedTable(BatchTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.order = list(order)
-        self._stored_schema = layout(schema, _batch=LONG, _live=BooleanType())
+        self._stored_schema = layout(schema, _batch=LONG, _live=BOOLEAN)
 
     def upsert(self, rows: DataFrame, label: str, remove: DataFrame | None = None) -> None:
-        """Insert or replace `rows`, and drop the keys of `remove` that are not among them."""
+        """Insert or replace `rows`, one per key, and drop the other keys that `remove` holds."""
         if remove is not None:
             removals = remove.select(*self.keys, *self.order, F.lit(False).alias("_live"))
             rows = rows.withColumn("_live", F.lit(True))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self.append(rows, label)
 
-    def _rows(self, batches: list[_Batch]) -> DataFrame:
-        versions = self._scan(batches, self._stored_schema)
-        if [batch.kind for batch in _current(batches)] == [_FULL]:
-            return versions
-        return latest_by_key(versions, self.keys, [*self.order, "_batch", "_live"]).where("_live")
+    def _rows(self, folders: list[_Folder], keep_removals: bool = False) -> DataFrame:
+        rows = self._scan(folders, self._stored_schema)
+        if len(folders) > 1:
+            rows = latest_by_key(rows, self.keys, [*self.order, "_batch", "_live"])
+        return rows if keep_removals else rows.where("_live")
 
     def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
         live = F.col("_live") if "_live" in rows.columns else F.lit(True)
@@ -183,7 +213,5 @@ def new_label() -> str:
     return uuid.uuid4().hex
 
 
-def _current(batches: list[_Batch]) -> list[_Batch]:
-    """The newest full folder, if there is one, and the batches after it."""
-    start = max((at for at, batch in enumerate(batches) if batch.kind == _FULL), default=0)
-    return batches[start:]
+def _next_number(current: list[_Folder]) -> int:
+    return current[-1].last + 1 if current else 0

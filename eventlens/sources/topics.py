@@ -17,6 +17,8 @@ from eventlens.functions.time import from_instant
 from eventlens.operators.sizing import use_all_cores
 from eventlens.schemas import TOPIC_RECORD
 
+_KAFKA_SCHEME = "kafka://"
+
 
 class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
@@ -102,6 +104,16 @@ class FolderTopic:
         )
 
 
+def open_topic(address: str, options: Mapping[str, str] | None = None) -> Topic:
+    """The Kafka topic at `kafka://SERVERS/NAME`, or else the folder at `address`."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not (servers and name):
+        raise ValueError(f"expected {_KAFKA_SCHEME}SERVERS/NAME, not {address}")
+    return KafkaTopic(servers, name, options or {})
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """A batch of topic records with their events and `reason`, as `decode_messages` gives them.
 

@@ -7,6 +7,9 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from eventlens import files
 
 SESSION_CATALOG = "spark_catalog"
 
@@ -37,9 +40,14 @@ def lower_case_columns(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CatalogWarehouse:
-    """The tables of the Spark session. A database is a catalog, such as `spark_catalog`."""
+    """The tables of the Spark session. A database is a catalog, such as `spark_catalog`.
+
+    With a `location`, new tables are stored under it, where a later session finds their rows again
+    even if it has no lasting metastore.
+    """
 
     spark: SparkSession
+    location: str | None = None
 
     def read_table(self, database: str, schema: str, table: str) -> DataFrame:
         return lower_case_columns(self.spark.read.table(_quoted(database, schema, table)))
@@ -50,10 +58,8 @@ class CatalogWarehouse:
     def append_once(self, rows: DataFrame, name: TableName, column: str, load: str) -> None:
         """Each load is a partition of the table, so repeating it replaces its own rows."""
         table, tag = _quoted(*name), _quoted(column)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toNullable().toDDL()}, {tag} string)"
-            f" USING parquet PARTITIONED BY ({tag})"
-        )
+        if not self.spark.catalog.tableExists(table):
+            self._create_table(name, rows.schema, tag)
         in_table_order = self.spark.read.table(table).drop(column).columns
         self.spark.sql(
             f"INSERT OVERWRITE {table} PARTITION ({tag} = :load) SELECT * FROM {{rows}}",
@@ -61,12 +67,27 @@ class CatalogWarehouse:
             rows=rows.select(*in_table_order),
         )
 
-    def create_schema(self, database: str, schema: str, location: str) -> None:
-        """Create a schema, unless it exists, whose tables are stored under `location`."""
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {_quoted(database, schema)} LOCATION :location",
-            args={"location": location},
+    def create_schema(self, database: str, schema: str) -> None:
+        """Create a schema unless it exists."""
+        self._create(f"SCHEMA IF NOT EXISTS {_quoted(database, schema)}", schema)
+
+    def _create_table(self, name: TableName, columns: StructType, tag: str) -> None:
+        self.create_schema(name.database, name.schema)
+        folder = f"{name.schema}/{name.table}"
+        self._create(
+            f"TABLE {_quoted(*name)} ({columns.toNullable().toDDL()}, {tag} string)"
+            f" USING parquet PARTITIONED BY ({tag})",
+            folder,
         )
+        if self.location and files.exists(self.spark, f"{self.location}/{folder}"):
+            self.spark.catalog.recoverPartitions(_quoted(*name))
+
+    def _create(self, definition: str, folder: str) -> None:
+        if self.location:
+            place = {"location": f"{self.location}/{folder}"}
+            self.spark.sql(f"CREATE {definition} LOCATION :location", args=place)
+        else:
+            self.spark.sql(f"CREATE {definition}")
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from eventlens.operators.sizing import use_all_cores
 from eventlens.schemas import EVENT, LONG, RECORD_ORDER, RECORD_POSITION, TEXT, layout
 from eventlens.sinks.quarantine import Quarantine
 from eventlens.sinks.tables import BatchTable, KeyedTable
+from eventlens.sinks.time_series import WriteEndpoint
 from eventlens.sources.topics import decode_records
 from eventlens.streaming.job import TableJob
 from eventlens.workspace import cached
@@ -83,11 +84,13 @@ class AuditedIngest(EventIngest):
 class PointIngest(TopicIngest):
     """Upserts valid records as time-series points: per tags and time, the topic's last record wins.
 
-    The winner is decided by position in the topic, not by batch, so replays change nothing.
+    The winner is decided by position in the topic, not by batch, so replays change nothing. With
+    `forward_to`, each batch of points also goes to a time-series store.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, forward_to: WriteEndpoint | None = None):
         super().__init__(spark, folder)
+        self.forward_to = forward_to
         self.table = KeyedTable(
             spark,
             f"{self.folder}/points",
@@ -98,7 +101,10 @@ class PointIngest(TopicIngest):
 
     def store(self, decoded: DataFrame, label: str) -> None:
         points = decoded.where(is_accepted()).select(*point_columns(), *RECORD_ORDER.names)
-        self.table.upsert(latest_by_key(points, POINT_KEY.names, RECORD_ORDER.names), label)
+        points = latest_by_key(points, POINT_KEY.names, RECORD_ORDER.names)
+        self.table.upsert(points, label)
+        if self.forward_to:
+            self.forward_to.write(points)
 
     def read(self) -> DataFrame:
         return super().read().select(*POINT.names)

@@ -33,8 +33,16 @@ class LiveAggregate(TableJob):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{self.folder}/metrics", self.schema, self.keys)
 
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The rows to upsert for the groups that a batch has changed."""
+        return batch
+
     def write(self, batch: DataFrame, label: str) -> None:
-        self.table.upsert(batch, label)
+        if self.table.holds(label):
+            # Spark saves its state only as a batch is computed, so even a repeated one has to run.
+            batch.write.save(format="noop", mode="overwrite")
+        else:
+            self.table.upsert(self.changes(batch), label)
 
 
 def _per_window(
@@ -80,6 +88,8 @@ class ActiveUsers(LiveAggregate):
 
     schema = layout(hour_start=TIME, events=LONG, users=LONG, sessions=LONG)
     keys = ("hour_start",)
+    # A task that catches up on weeks keeps their sketches in memory instead of sorting its events.
+    settings = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         figures = [
@@ -130,7 +140,7 @@ class TopProducts(LiveAggregate):
         daily = _per_window(engaging, DAY, ["product_id"], [engagement])
         return daily.select(date_of("window_start").alias("event_date"), "product_id", "engagement")
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def changes(self, batch: DataFrame) -> DataFrame:
         board = self.table.read()
         contenders = (
             self._leaders(batch)
@@ -138,8 +148,7 @@ class TopProducts(LiveAggregate):
             .groupBy("event_date", "product_id")
             .agg(F.max("engagement").alias("engagement"))
         )
-        changed = self._leaders(contenders).join(board, self.schema.names, "left_anti")
-        self.table.upsert(changed, label)
+        return self._leaders(contenders).join(board, self.schema.names, "left_anti")
 
     def _leaders(self, scores: DataFrame) -> DataFrame:
         order = [F.desc("engagement"), "product_id"]

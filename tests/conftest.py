@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,7 @@ _SETTINGS = {
     "spark.master": "local[8]",
     "spark.default.parallelism": "2",
     "spark.sql.shuffle.partitions": "2",
+    "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
     "spark.driver.memory": "6g",
     "spark.buffer.pageSize": "1m",
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -43,6 +45,7 @@ def large_spark(spark):
     """A session that plans tiny tables as if they were huge and skewed, in a zone other than UTC."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set(HOT_KEY_ROWS_SETTING, "20")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
