@@ -13,7 +13,6 @@ from eventlens.functions.rules import (
     present,
     purchase_count,
     purchase_revenue,
-    sum_or_zero,
 )
 from eventlens.functions.time import WEEK, epoch_micros
 from eventlens.operators.hot_keys import HotKeys

@@ -66,7 +66,8 @@ def _cohort_table(events: DataFrame, period_start: Column, length: timedelta) ->
         }
     ).withColumn("age", F.explode(F.sequence("active_age", "last_age")))
     figures = ["active_users", "buyers", "revenue"]
-    return spread.withColumns({name: F.expr(f"IF(age = active_age, {name}, 0)") for name in figures})
+    own_or_zero = {name: F.expr(f"IF(age = active_age, {name}, 0)") for name in figures}
+    return spread.withColumns(own_or_zero)
 
 
 def weekly_user_lifecycle(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from eventlens.functions import rules
 from eventlens.operators.hot_keys import HotKeys
 from eventlens.operators.joins import lookup, require_unique
 from eventlens.operators.ordered import as_of_join
-from eventlens.operators.sizing import is_small
+from eventlens.operators.sizing import estimated_bytes, is_small
 from eventlens.schemas import ENRICHED_EVENT, FLAT_EVENT, TABLES
 from eventlens.sinks.partitions import clustered_by
 from eventlens.sources.tables import Shop
@@ -54,23 +54,21 @@ class Dimensions:
         return cls.from_versions(*[rows.to(TABLES[name]) for name, rows in tables.items()])
 
     def stored(self) -> "Dimensions":
-        """The same rows with the large dimensions computed once, for use in several jobs."""
-        return replace(self, **{name: materialize(rows, name) for name, rows in self._large()})
+        """The same rows, computed once for use in several jobs."""
+        tables = {name: materialize(getattr(self, name), name) for name in _DIMENSION_KEYS}
+        return replace(self, **tables)
 
     def used_by(self, events: DataFrame) -> "Dimensions":
-        """Cut large dimensions down to the ids of a small batch, so they need not be shuffled."""
+        """Cut dimensions down to the ids of a smaller batch, before their versions are sorted."""
         if not is_small(events):
             return self
         narrowed = {}
-        for name, rows in self._large():
-            key = _DIMENSION_KEYS[name]
-            narrowed[name] = lookup(rows, events.select(key).distinct(), [key], "left_semi")
+        for name, key in _DIMENSION_KEYS.items():
+            rows = getattr(self, name)
+            if estimated_bytes(rows) > estimated_bytes(events):
+                narrowed[name] = lookup(rows, events.select(key).distinct(), [key], "left_semi")
         return replace(self, **narrowed)
 
-    def _large(self) -> list[tuple[str, DataFrame]]:
-        tables = [(name, getattr(self, name)) for name in _DIMENSION_KEYS]
-        return [(name, rows) for name, rows in tables if not is_small(rows)]
-
 
 def enrich_events(events: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each event with its user, session and product details and the derived values.

@@ -49,7 +49,7 @@ def abandoned_carts(events: DataFrame, product_versions: DataFrame) -> DataFrame
 def time_to_purchase(events: DataFrame, product_versions: DataFrame) -> DataFrame:
     """Per category, the exact mean, median and 90th percentile of the wait from view to purchase.
 
-    The wait runs from a user's first view of a product to their next purchase of it, in any session.
+    The wait runs from a user's first view of a product to their next purchase of it.
     """
     rows = events.where(present(*SHOPPER_PRODUCT))
     first_views = (

@@ -221,7 +221,7 @@ def unmatched_keys(shop: Shop) -> DataFrame:
 
 
 def missing_ids(rows: DataFrame, column: str, target: DataFrame, key: str) -> DataFrame:
-    """The non-null values of `column` that are no `key` of `target`, and how many rows hold each."""
+    """The non-null values of `column` that are no `key` of `target`, with their row counts."""
     used = rows.where(present(column)).groupBy(F.col(column).alias(key)).count()
     missing = used.join(target.select(key).distinct(), key, "left_anti")
     return missing.select(

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.analytics.enrichment import Dimensions
 from eventlens.session import build_session
-from eventlens.sources.tables import Shop, read_table, stream_table
-from eventlens.sources.topics import open_topic
+from eventlens.sources.tables import Shop, load_table, read_table, stream_table
+from eventlens.sources.topics import open_topic, valid_events
 from eventlens.sources.warehouse import CatalogWarehouse, ConnectorWarehouse, Warehouse
+from eventlens.streaming.ingest import PointIngest
 
 Option = Callable[[ArgumentParser], object]
 
@@ -72,18 +73,23 @@ def dotted_name(name: str, meaning: str, parts: str, **details) -> Option:
 
 
 DATA = option("--data", "folder that holds the shop's tables as <name>.parquet", required=True)
-EVENTS = option("--events", "Parquet file or folder of stored events", required=True)
 TARGET = option("--target", "folder for the job's output and progress", required=True)
 
 _TOPIC_ADDRESS = "kafka://SERVERS/NAME, or a folder that stands in for the topic"
 _TOPIC_SETTINGS = settings_file("--topic-options", "options for the Kafka connector")
 OUTGOING_TOPIC = together(option("--topic", _TOPIC_ADDRESS, required=True), _TOPIC_SETTINGS)
-INCOMING_TOPIC = together(
-    one_of(
-        option("--topic", _TOPIC_ADDRESS),
-        option("--topic-log", "Parquet copy of a topic, with its partitions and offsets"),
-    ),
-    _TOPIC_SETTINGS,
+_TOPIC_SOURCES = (
+    option("--topic", _TOPIC_ADDRESS),
+    option("--topic-log", "Parquet copy of a topic, with its partitions and offsets"),
+)
+INCOMING_TOPIC = together(one_of(*_TOPIC_SOURCES), _TOPIC_SETTINGS)
+
+_EVENT_FILES = option("--events", "Parquet file or folder of stored events")
+EVENT_STREAM = together(one_of(_EVENT_FILES, *_TOPIC_SOURCES), _TOPIC_SETTINGS)
+EVENTS = one_of(
+    _EVENT_FILES,
+    option("--points", "target folder of ingest-points"),
+    settings_file("--event-source", "the format and options of a connector that reads the events"),
 )
 
 WAREHOUSE = together(
@@ -117,11 +123,17 @@ def topic_records(given: Namespace) -> DataFrame:
 
 
 def stored_events(given: Namespace) -> DataFrame:
-    return read_table(session(), given.events, "customer_events")
+    if given.events:
+        return read_table(session(), given.events, "customer_events")
+    if given.points:
+        return PointIngest(session(), given.points).events()
+    return load_table(session(), given.event_source, "customer_events")
 
 
 def event_stream(given: Namespace) -> DataFrame:
-    return stream_table(session(), given.events, "customer_events")
+    if given.events:
+        return stream_table(session(), given.events, "customer_events")
+    return valid_events(topic_stream(given))
 
 
 def warehouse(given: Namespace, location: str | None = None) -> Warehouse:

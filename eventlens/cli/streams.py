@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from eventlens.cli import arguments
-from eventlens.cli.arguments import EVENTS, OUTGOING_TOPIC, TARGET, command, option, session
+from eventlens.cli.arguments import EVENT_STREAM, OUTGOING_TOPIC, TARGET, command, option, session
 from eventlens.sinks.time_series import WriteEndpoint
 from eventlens.sources.tables import stream_table
 from eventlens.sources.text import stream_lines
@@ -79,28 +79,28 @@ def ingest_events(given: Namespace) -> None:
     _run(AuditedIngest(session(), given.target), arguments.topic_stream(given), given)
 
 
-@command(EVENTS, OUTGOING_TOPIC, _RUNNING)
+@command(option("--events", "Parquet folder of events", required=True), OUTGOING_TOPIC, _RUNNING)
 def replay(given: Namespace) -> None:
     """Publish stored events to the topic again, keyed by session."""
     job = EventReplay(session(), given.target, open_topic(given.topic, given.topic_options))
     _run(job, arguments.event_stream(given), given)
 
 
-@command(EVENTS, arguments.DIMENSIONS, _RUNNING)
+@command(EVENT_STREAM, arguments.DIMENSIONS, _RUNNING)
 def enrich(given: Namespace) -> None:
     """Enrich events as they arrive, picking up new dimension versions with every batch."""
     job = LiveEnrichment(session(), given.target, lambda: arguments.dimensions(given))
     _run(job, arguments.event_stream(given), given)
 
 
-@command(option("job", "which table to keep current", choices=LIVE_JOBS), EVENTS, _RUNNING)
+@command(option("job", "which table to keep current", choices=LIVE_JOBS), EVENT_STREAM, _RUNNING)
 def live(given: Namespace) -> None:
     """Keep one of the live tables current as events arrive."""
     _run(LIVE_JOBS[given.job](session(), given.target), arguments.event_stream(given), given)
 
 
 def _run(job: StreamJob, stream: DataFrame, given: Namespace) -> None:
-    """Run once, or until an interrupt or termination signal, after which pending rows are stored."""
+    """Run once, or until SIGINT or SIGTERM, after which pending rows are still stored."""
     if given.once:
         job.drain(stream)
         return

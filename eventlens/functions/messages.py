@@ -112,13 +112,13 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def _typed_members() -> Column:
     """Each member of `_object` as its declared type, or null if it has any other JSON type."""
+    sent = {name: F.col(f"_object.{name}") for name in MESSAGE.names}
     # Any variant casts to text, but only a string casts to bytes.
-    members = {name: F.expr(f"string(try_cast(_object.{name} AS binary))") for name in MESSAGE.names}
-    members["quantity"] = F.expr(
-        "IF(schema_of_variant(_object.quantity) = 'BIGINT', try_cast(_object.quantity AS int), NULL)"
-    )
+    members = {name: value.try_cast("binary").cast("string") for name, value in sent.items()}
+    is_integer = F.schema_of_variant(sent["quantity"]) == "BIGINT"
+    members["quantity"] = F.when(is_integer, sent["quantity"].try_cast("int"))
     # Of all JSON texts only that of a finite number reads as a double.
-    members["total_price"] = F.expr("try_cast(to_json(_object.total_price) AS double)")
+    members["total_price"] = F.to_json(sent["total_price"]).try_cast("double")
     written_time = F.regexp_extract(members["timestamp"], TIME_PATTERN, 1)
     members["timestamp"] = written_time.try_cast("timestamp_ntz")
     return F.struct(*[value.alias(name) for name, value in members.items()])

@@ -27,6 +27,11 @@ def micros(length: timedelta) -> int:
     return length // MICROSECOND
 
 
+def duration_text(length: timedelta) -> str:
+    """A length in the form that windows, watermarks and triggers take."""
+    return f"{micros(length)} microseconds"
+
+
 def as_utc(moment: datetime) -> datetime:
     """The zoneless UTC time of `moment`, which is taken to be UTC unless it has a zone."""
     return moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.analytics.enrichment import Dimensions, flat_events
-from eventlens.functions.points import event_columns
 from eventlens.functions.time import as_utc
 from eventlens.operators.calendar import greatest_time, lookback
-from eventlens.operators.sizing import is_small
 from eventlens.schemas import EVENT_FACTS, FLAT_EVENT, TEXT, layout
 from eventlens.sinks.partitions import read_partitions, replace_partitions
 from eventlens.sinks.progress import Progress
@@ -78,8 +76,7 @@ class DailyFlatJob:
         Both stages resume where they stopped. A finished run is redone only if points were added.
         """
         ingest = PointIngest(self.spark, f"{self.folder}/ingest").drain(records)
-        events = ingest.read().select(*event_columns())
-        return self.run(events, dimensions, revision=ingest.table.last_label() or "")
+        return self.run(ingest.events(), dimensions, revision=ingest.table.last_label() or "")
 
     def _files(self) -> DataFrame:
         schema = layout(FLAT_EVENT, as_of=TEXT)
@@ -87,8 +84,6 @@ class DailyFlatJob:
 
 
 def _flat_day(events: DataFrame, dimensions: Dimensions, as_of: datetime) -> DataFrame:
-    day = lookback(events, as_of).select(*EVENT_FACTS.names)
-    if not is_small(day):
-        # The day is read several times, and Spark would size it like all of history.
-        day = materialize(day, "last-day")
+    # The day is stored because it is read several times and Spark would size it like all history.
+    day = materialize(lookback(events, as_of).select(*EVENT_FACTS.names), "last-day")
     return flat_events(day, dimensions.used_by(day))

@@ -54,13 +54,15 @@ class EventHistory:
         staged = self._staged()
         if staged is None:
             return stored
-        return stored.where(~is_one_of(F.col("event_date"), event_dates(staged))).unionByName(staged)
+        untouched = stored.where(~is_one_of(F.col("event_date"), event_dates(staged)))
+        return untouched.unionByName(staged)
 
     def seed(self, events: DataFrame) -> None:
         """Start the history as a copy of `events`. Does nothing once it has been started."""
         if not self._progress.get("started"):
             rows = events.withColumns({"outcome": F.lit("kept"), "event_date": event_date()})
-            replace_partitions(clustered_by(rows.to(HISTORY), "event_date"), self.path, "event_date")
+            by_date = clustered_by(rows.to(HISTORY), "event_date")
+            replace_partitions(by_date, self.path, "event_date")
             self._progress.save(started=True)
 
     def merge(self, records: DataFrame) -> None:
@@ -101,7 +103,7 @@ def _last_per_identity(accepted: DataFrame) -> DataFrame:
 def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     kept = null_safe_lookup(stored, incoming.select(*IDENTITY), IDENTITY, "left_anti")
     known = stored.select(*IDENTITY).distinct().withColumn("outcome", F.lit("replaced"))
-    arrived = null_safe_lookup(incoming, known, IDENTITY).fillna({"outcome": "inserted"})
+    arrived = null_safe_lookup(incoming, known, IDENTITY, unique=True)
     return kept.withColumn("outcome", F.lit("kept")).unionByName(
-        arrived.withColumn("event_date", event_date())
+        arrived.fillna({"outcome": "inserted"}).withColumn("event_date", event_date())
     )

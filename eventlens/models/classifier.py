@@ -28,14 +28,20 @@ class Classifier:
 
     @classmethod
     def train(cls, examples: DataFrame, features: Mapping[str, str], label: str) -> "Classifier":
-        observed = examples.select(
-            _vector(features).alias("features"),
-            F.col(label).cast("double").alias("label"),
-            F.lit(1.0).alias("weight"),
+        """Equal examples are merged into one with a weight, so iterations pass over few rows."""
+        observed = (
+            examples.groupBy(_values(features).alias("values"), label)
+            .count()
+            .select(
+                array_to_vector(F.col("values")).alias("features"),
+                F.col(label).cast("double").alias("label"),
+                F.col("count").cast("double").alias("weight"),
+            )
         )
-        # One faint example of each label keeps the fit defined when a label, or all data, is absent.
+        # One faint example of each label keeps the fit defined when a label does not occur.
+        origin = array_to_vector(F.lit([0.0] * len(features)))
         prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
-            _vector(dict.fromkeys(features, "0")), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
+            origin, F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
         )
         learner = LogisticRegression(weightCol="weight", regParam=_REGULARISATION, tol=1e-4)
         return cls(features, learner.fit(observed.union(prior)))
@@ -58,9 +64,8 @@ class Classifier:
         return rows.withColumn(name, 1 / (1 + F.exp(-log_odds)))
 
 
-def _vector(features: Mapping[str, str]) -> Column:
-    values = ", ".join(f"CAST({expression} AS double)" for expression in features.values())
-    return array_to_vector(F.expr(f"array({values})"))
+def _values(features: Mapping[str, str]) -> Column:
+    return F.array(*[F.expr(expression).cast("double") for expression in features.values()])
 
 
 @dataclass(frozen=True)
@@ -100,8 +105,8 @@ def held_out_quality(scored: DataFrame, label: str, probability: str, baseline:
     def auc(score: str) -> float | None:
         if rate in (None, 0, 1):
             return None
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
-        return evaluator.evaluate(numbers.where("held_out"))
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, weightCol="count")
+        return evaluator.evaluate(numbers.where("held_out").groupBy(score, "label").count())
 
     constant_error = None
     if rate is not None and training_rate is not None:

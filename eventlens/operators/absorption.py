@@ -127,7 +127,8 @@ def _iterate(steps: DataFrame, tolerance: float) -> DataFrame:
         values = materialize(values.join(before, "node"), "chances")
         share = _settled_share(values, tolerance)
         if share is not None:
-            return values.selectExpr("node", f"IF(won = 0, 0, least(1, won + open * {share}D)) chance")
+            chance = F.least(F.col("won") + F.col("open") * share, F.lit(1))
+            return values.withColumn("chance", F.when(F.col("won") > 0, chance).otherwise(0))
     raise RuntimeError(f"walks have not ended after {_MOST_PASSES * _STEPS_PER_PASS} steps")
 
 

@@ -56,12 +56,16 @@ def salted_join(
 
 
 def null_safe_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", unique: bool = False
 ) -> DataFrame:
-    """A `lookup` in which null keys equal each other."""
+    """A `lookup` in which null keys equal each other.
+
+    If `rows` are `unique` by key too, none can be hot and they are not sampled.
+    """
     key = F.struct(*keys)
-    keyed_table = table.withColumn("_key", key).drop(*keys)
-    return lookup(rows.withColumn("_key", key), keyed_table, ["_key"], how).drop("_key")
+    keyed_rows, keyed_table = rows.withColumn("_key", key), table.withColumn("_key", key)
+    hot = HotKeys(keyed_rows.limit(0) if unique else keyed_rows, ["_key"])
+    return lookup(keyed_rows, keyed_table.drop(*keys), ["_key"], how, hot).drop("_key")
 
 
 def require_unique(table: DataFrame, key: str) -> None:

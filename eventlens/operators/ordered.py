@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.keys import sort_lead
 from eventlens.functions.rules import present
-from eventlens.functions.time import HOUR, epoch_micros, micros
+from eventlens.functions.time import HOUR, WEEK, epoch_micros, micros
 from eventlens.operators.hot_keys import HotKeys
 
 TIME_SLICE = HOUR
@@ -42,7 +42,7 @@ class KeyedOrder:
     @classmethod
     def by_time(cls, hot: HotKeys, time: str) -> "KeyedOrder":
         """Order the rows of each of `hot.keys` by a timestamp column."""
-        return cls(hot.keys, epoch_micros(time), micros(TIME_SLICE), hot)
+        return cls(hot.keys, epoch_micros(time), _time_slice_width(hot), hot)
 
     def with_neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the `columns` of the adjacent rows as the structs `previous` and `next`.
@@ -124,6 +124,12 @@ def as_of_join(
     )
     placed_rows = rows.withColumns({"_at": epoch_micros(row_time) * direction, "_row": F.lit(True)})
     merged = placed_rows.unionByName(placed_marks, allowMissingColumns=True)
-    order = KeyedOrder(hot.keys, F.col("_at"), micros(TIME_SLICE), hot)
+    order = KeyedOrder(hot.keys, F.col("_at"), _time_slice_width(hot), hot)
     matched = order.accumulate(merged, F.max, "_mark").where("_row")
     return matched.select(*rows.columns, *[f"_mark.{name}" for name in details])
+
+
+def _time_slice_width(hot: HotKeys) -> Column:
+    """`TIME_SLICE` in microseconds, or less for a key that needs more slices than a week has."""
+    widest = F.lit(micros(TIME_SLICE))
+    return widest if hot.pieces is None else F.least(widest, micros(WEEK) / hot.pieces)

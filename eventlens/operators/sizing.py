@@ -26,10 +26,10 @@ def split_count(scan: DataFrame) -> int:
     return max(1, scan._jdf.queryExecution().toRdd().getNumPartitions())
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with few splits over the cluster before costly per-row work.
+def use_all_cores(scan: DataFrame, by: str) -> DataFrame:
+    """Spread a scan with few splits over the cluster, `by` a column, before costly per-row work.
 
     A scan that already keeps most cores busy is left alone, so large inputs are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * split_count(scan) <= cores else scan
+    return scan.repartition(cores, by) if 2 * split_count(scan) <= cores else scan

@@ -15,4 +15,5 @@ class Quarantine(BatchTable):
 
     def add_rejected(self, decoded: DataFrame, label: str) -> None:
         """Store the rejected ones among decoded records, except those that are already here."""
-        self.append_unseen(decoded.where(is_rejected()), label, RECORD_POSITION.names)
+        rejected = decoded.where(is_rejected())
+        self.append_unseen(rejected, label, RECORD_POSITION.names, time="appended_at")

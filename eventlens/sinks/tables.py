@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from eventlens import files
 from eventlens.operators.joins import null_safe_lookup
 from eventlens.operators.ranking import latest_by_key
+from eventlens.operators.sizing import is_small
 from eventlens.schemas import BOOLEAN, DATE, LONG, TIME, layout
 
 # After this many batches their folders are folded into one, so reads stay cheap as a stream runs.
@@ -75,7 +76,7 @@ class BatchTable:
     def append_unseen(
         self, rows: DataFrame, label: str, keys: Sequence[str], time: str | None = None
     ) -> None:
-        """Store the rows whose key is not in the table yet; null keys equal each other.
+        """Of rows with distinct keys, store those that are new; null keys equal each other.
 
         If equal keys imply equal values of the column `time`, only that part of the table is read.
         """
@@ -84,7 +85,11 @@ class BatchTable:
             if time is not None:
                 span = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
                 seen = seen.where(F.col(time).between(*span))
-            rows = null_safe_lookup(rows, seen.select(*keys), keys, "left_anti")
+            seen = seen.select(*keys)
+            if is_small(rows) and not is_small(seen):
+                # Keys of a small batch are sent to the stored rows, which then need no shuffle.
+                seen = null_safe_lookup(seen, rows.select(*keys), keys, "left_semi", unique=True)
+            rows = null_safe_lookup(rows, seen, keys, "left_anti", unique=True)
         self.append(rows, label)
 
     def replace(self, rows: DataFrame) -> None:

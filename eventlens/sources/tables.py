@@ -1,5 +1,6 @@
-"""The shop's tables as Parquet, read with declared schemas."""
+"""The shop's tables, read with declared schemas."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,11 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def load_table(spark: SparkSession, settings: Mapping[str, str], name: str) -> DataFrame:
+    """Read the table `name` from any data source; `settings` hold its `format` and its options."""
+    return spark.read.load(**settings).to(TABLES[name])
+
+
 def stream_table(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
     """Read the table `name` as a stream: first the files that are there, then each new one.
 

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventlens.functions.messages import decode_messages, is_rejected
+from eventlens.functions.messages import decode_messages, is_accepted, is_rejected
 from eventlens.functions.time import from_instant
 from eventlens.operators.sizing import use_all_cores
-from eventlens.schemas import TOPIC_RECORD
+from eventlens.schemas import EVENT, TOPIC_RECORD
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -119,11 +119,18 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     Only rejected records keep their bytes, which makes the result cheap to cache or store.
     """
-    decoded = decode_messages(use_all_cores(records.select(*TOPIC_RECORD.names)), "record_value")
+    spread = use_all_cores(records.select(*TOPIC_RECORD.names), "record_offset")
+    decoded = decode_messages(spread, "record_value")
     raw = {name: F.when(is_rejected(), F.col(name)) for name in ("record_key", "record_value")}
     return decoded.withColumns(raw)
 
 
+def valid_events(records: DataFrame) -> DataFrame:
+    """The valid records of a stream or batch as events that arrived when the broker got them."""
+    accepted = decode_messages(records, "record_value").where(is_accepted())
+    return accepted.select(*EVENT.names, F.col("appended_at").alias("ingested_at"))
+
+
 def from_kafka(messages: DataFrame) -> DataFrame:
     """Rows of the Kafka source as topic records."""
     names, values = F.col("headers.key"), F.col("headers.value")

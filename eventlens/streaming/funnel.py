@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.analytics.funnels import STEP_TIMES, funnel_steps
-from eventlens.functions.rules import FUNNEL_STEPS, is_type, present, translate
+from eventlens.analytics.funnels import funnel_steps
+from eventlens.functions.rules import ADD_TO_CART, PURCHASE, VIEW, is_type, present
 from eventlens.operators.joins import lookup
 from eventlens.schemas import INT, TEXT, TIME, layout
 from eventlens.sinks.tables import BatchTable, KeyedTable
@@ -42,7 +42,9 @@ class LiveFunnel(TableJob):
 
 def _worth_remembering(events: DataFrame, progress: DataFrame) -> DataFrame:
     """A step's time can only move earlier, so events after it will never matter."""
-    reached_at = translate("event_type", dict(zip(FUNNEL_STEPS, map(F.col, STEP_TIMES))), None)
-    steps = lookup(events.where(is_type(*FUNNEL_STEPS)), progress, ["session_id"])
+    entered = progress.where(present("viewed_at"))
+    first_views = entered.select("session_id", F.lit(VIEW), "viewed_at")
+    reached_at = F.when(is_type(ADD_TO_CART), F.col("carted_at")).otherwise(F.col("purchased_at"))
+    steps = lookup(events.where(is_type(ADD_TO_CART, PURCHASE)), progress, ["session_id"])
     relevant = steps.where(reached_at.isNull() | (F.col("event_timestamp") <= reached_at))
-    return relevant.select(*STEP.names).distinct()
+    return relevant.select(*STEP.names).distinct().union(first_views)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.messages import BLANK, decode_messages, is_accepted, is_rejected
-from eventlens.functions.points import POINT, POINT_KEY, point_columns
+from eventlens.functions.points import POINT, POINT_KEY, event_columns, point_columns
 from eventlens.operators.ranking import latest_by_key
 from eventlens.operators.sizing import use_all_cores
 from eventlens.schemas import EVENT, LONG, RECORD_ORDER, RECORD_POSITION, TEXT, layout
@@ -109,6 +109,10 @@ class PointIngest(TopicIngest):
     def read(self) -> DataFrame:
         return super().read().select(*POINT.names)
 
+    def events(self) -> DataFrame:
+        """The points as stored events, which is the layout that the batch jobs read."""
+        return self.table.read().select(*event_columns(), F.col("appended_at").alias("ingested_at"))
+
 
 class FeedFileLoad(TableJob):
     """Loads a stream of JSON lines as events, quarantining invalid lines with their reason."""
@@ -121,6 +125,6 @@ class FeedFileLoad(TableJob):
         )
 
     def write(self, batch: DataFrame, label: str) -> None:
-        with cached(decode_messages(use_all_cores(batch), "line_text")) as decoded:
+        with cached(decode_messages(use_all_cores(batch, "line_text"), "line_text")) as decoded:
             self.quarantine.append(decoded.where(is_rejected()), label)
             self.table.append(decoded.where(is_accepted()), label)

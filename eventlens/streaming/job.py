@@ -55,11 +55,7 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame) -> Self:
         """Process everything that has arrived so far, then stop."""
-        query = self._start(stream, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        self._watch(self._start(stream, availableNow=True), threading.Event())
         return self
 
     def run(
@@ -69,16 +65,30 @@ class StreamJob(ABC):
         stop: threading.Event | None = None,
     ) -> Self:
         """Run until interrupted or until `stop` is set, then write what is still pending."""
-        stop = stop or threading.Event()
-        query = self.start(stream, flush_seconds)
         try:
-            while not stop.is_set() and not query.awaitTermination(timeout=1):
-                pass
+            self._watch(self.start(stream, flush_seconds), stop or threading.Event())
         except KeyboardInterrupt:
             log.info("%s was interrupted", type(self).__name__)
+        return self.drain(stream)
+
+    def _watch(self, query: StreamingQuery, stop: threading.Event) -> None:
+        """Wait until the query ends or `stop` is set, and report rows lost to a watermark."""
+        checked, ended = -1, False
+        try:
+            while not (ended or stop.is_set()):
+                ended = query.awaitTermination(timeout=1)
+                newest = query.lastProgress
+                if newest and newest.stateOperators and newest.batchId > checked:
+                    self._report_dropped(query, since=checked)
+                    checked = newest.batchId
         finally:
             query.stop()
-        return self.drain(stream)
+
+    def _report_dropped(self, query: StreamingQuery, since: int) -> None:
+        batches = [batch for batch in query.recentProgress if batch.batchId > since]
+        states = [state for batch in batches for state in batch.stateOperators]
+        if any(state.numRowsDroppedByWatermark for state in states):
+            log.error("%s dropped events: its input is not in arrival order", type(self).__name__)
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint)

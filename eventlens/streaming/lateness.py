@@ -7,7 +7,7 @@ the same however the stream is cut into batches.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import DAY, HOUR, SECOND, periods_between, to_instant
+from eventlens.functions.time import DAY, HOUR, SECOND, duration_text, periods_between, to_instant
 from eventlens.schemas import LONG, STORED_EVENT, TEXT, layout
 from eventlens.sinks.tables import BatchTable
 from eventlens.streaming.job import TableJob
@@ -30,13 +30,13 @@ def on_time(events: DataFrame) -> DataFrame:
 
 
 def watermarked(events: DataFrame) -> DataFrame:
-    """The on-time events with a watermark on `instant` that frees old state but drops none of them."""
+    """The on-time events, with a watermark on `instant` that frees state but drops none of them."""
     timed = on_time(events).withColumn("instant", to_instant("event_timestamp"))
-    return timed.withWatermark("instant", f"{WATERMARK_DELAY // SECOND} seconds")
+    return timed.withWatermark("instant", duration_text(WATERMARK_DELAY))
 
 
 class LateEventRouter(TableJob):
-    """Appends on-time events to the main table and all others, with their delay, to a side table."""
+    """Appends on-time events to a main table and the others, with their delay, to a side table."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

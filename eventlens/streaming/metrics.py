@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from eventlens.functions import rules
 from eventlens.functions.sketch import distinct_sketch
-from eventlens.functions.time import DAY, HOUR, MINUTE, SECOND, date_of, from_instant
+from eventlens.functions.time import DAY, HOUR, MINUTE, date_of, duration_text, from_instant
 from eventlens.operators.ranking import top_per_group
 from eventlens.schemas import DATE, DOUBLE, INT, LONG, SESSION_TOTALS, TEXT, TIME, layout
 from eventlens.sinks.tables import KeyedTable
@@ -53,9 +53,9 @@ def _per_window(
     every: timedelta | None = None,
 ) -> DataFrame:
     """Aggregate on-time events by UTC windows of `length` that start `every` so often."""
-    window = F.window("instant", *[f"{span // SECOND} seconds" for span in (length, every or length)])
+    window = F.window("instant", duration_text(length), duration_text(every or length))
     totals = watermarked(events).groupBy(window, *keys).agg(*figures)
-    bounds = {"window_start": from_instant("window.start"), "window_end": from_instant("window.end")}
+    bounds = {f"window_{edge}": from_instant(f"window.{edge}") for edge in ("start", "end")}
     return totals.withColumns(bounds).drop("window")
 
 
@@ -97,7 +97,8 @@ class ActiveUsers(LiveAggregate):
             F.hll_sketch_estimate(distinct_sketch("user_id")).alias("users"),
             F.hll_sketch_estimate(distinct_sketch("session_id")).alias("sessions"),
         ]
-        return _per_window(stream, HOUR, [], figures).withColumnRenamed("window_start", "hour_start")
+        hours = _per_window(stream, HOUR, [], figures)
+        return hours.withColumnRenamed("window_start", "hour_start")
 
 
 class SessionTotals(LiveAggregate):

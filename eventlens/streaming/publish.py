@@ -32,8 +32,8 @@ class Publisher(StreamJob):
 class FeedBridge(Publisher):
     """Publishes each line of the shop's feed unparsed, except the empty keep-alive lines.
 
-    The line id travels in a header. A constant key keeps lines in order but puts them all in one
-    Kafka partition; pass `key=None` to spread them.
+    The line id travels in a header. A constant key puts all lines in one Kafka partition; pass
+    `key=None` to spread them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, topic: Topic, key: str | None = FEED_KEY):

@@ -60,7 +60,8 @@ class CartReminders(TableJob):
         def of_affected(rows: DataFrame) -> DataFrame:
             return lookup(rows, affected, SHOPPER_PRODUCT, "left_semi", hot)
 
-        due = self._unbought_carts(of_affected(recent), hot).where(F.col("due_at") <= time_literal(now))
+        unbought = self._unbought_carts(of_affected(recent), hot)
+        due = unbought.where(F.col("due_at") <= time_literal(now))
         raised = of_affected(self.table.read().where(F.col("carted_at") >= since))
         self.table.upsert(
             due.join(raised, CART.names, "left_anti"),

@@ -42,7 +42,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def large_spark(spark):
-    """A session that plans tiny tables as if they were huge and skewed, in a zone other than UTC."""
+    """A session that plans tiny tables as huge and skewed ones, in a zone other than UTC."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "4")

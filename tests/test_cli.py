@@ -66,11 +66,14 @@ def test_a_query_is_shown_or_written(spark, run, tmp_path, capsys):
 
 def test_from_the_feed_to_the_warehouse(spark, run, tmp_path):
     run("bridge --feed {shop}/event_feed.parquet --topic {here}/topic --target {here}/b --once")
-    run("topic-to-flat --topic {here}/topic --dimensions {shop} --target {here}/f --schema {schema}")
+    run(
+        "topic-to-flat --topic {here}/topic --dimensions {shop}"
+        " --target {here}/daily --schema {schema}"
+    )
     run("extract --table {schema}.flat_customer_events --output {here}/flat")
     flat = spark.read.parquet(f"{tmp_path}/flat")
     assert_same_rows(flat.select("user_name", "payment_method"), [("Zoë", "Credit Card")])
-    run("recover --quarantine {here}/f/ingest/quarantine --target {here}/recovered")
+    run("recover --quarantine {here}/daily/ingest/quarantine --target {here}/recovered")
     assert open_table(spark, f"{tmp_path}/recovered").read().count() == 1
 
 
@@ -96,6 +99,15 @@ def test_backfill_and_repair(spark, shop, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/flat").count() == 2
 
 
+def test_batch_jobs_take_events_from_the_points_or_a_connector(spark, shop, run, tmp_path):
+    run("ingest-points --topic-log {shop}/topic_log.parquet --target {here}/ingest --once")
+    source = {"format": "parquet", "path": shop.path("customer_events")}
+    (tmp_path / "source").write_text(json.dumps(source))
+    for events, count in [("--points {here}/ingest", 1), ("--event-source {here}/source", 2)]:
+        run("session-totals --target {here}/totals " + events)
+        assert open_table(spark, f"{tmp_path}/totals").read().first().events == count
+
+
 def test_a_live_table_is_kept_compacted_and_read(spark, shop, run, tmp_path, capsys):
     for _ in range(2):
         run("live dedupe --events {events} --target {here}/clean --once")
@@ -109,11 +121,10 @@ def test_a_live_table_is_kept_compacted_and_read(spark, shop, run, tmp_path, cap
 @pytest.mark.parametrize(
     ("line", "table", "rows"),
     [
-        ("ingest-points --topic-log {shop}/topic_log.parquet --once", "points", 1),
         ("ingest-events --topic-log {shop}/topic_log.parquet --once", "ledger", 1),
         ("enrich --events {events} --dimensions {shop} --once", "enriched_events", 2),
+        ("live hourly-totals --topic-log {shop}/topic_log.parquet --once", "metrics", 1),
         ("merge-users --versions {shop}/dim_user.parquet --load first", "", 1),
-        ("session-totals --events {events}", "", 1),
         ("sketch-visitors --events {events} --last 2025-03-03", "", 1),
     ],
     ids=lambda value: str(value).partition(" ")[0],

@@ -18,6 +18,7 @@ VERDICTS = {
     "no campaign member": (message(campaign_code=...), None),
     "whole amount": (message(total_price=30), None),
     "greatest quantity": (message(quantity=2**31 - 1), None),
+    "ids that look like JSON": (message(user_id="7", product_id="{}", category="true"), None),
     "empty id": (message(user_id=""), None),
     "spaced out": (f"\t {json.dumps(json.loads(message()), indent=2)}\r\n", None),
     "long extra member": (message(notes={"user_id": 7, "text": "x" * 20_000}), None),
@@ -39,6 +40,10 @@ VERDICTS = {
     "not a number": (message(total_price=float("nan")), "bad_json"),
     "empty object": ("{}", "bad_field"),
     "numeric id": (message(user_id=1), "bad_field"),
+    "negative id": (message(user_id=-1.5), "bad_field"),
+    "endless id": (message(user_id="x").replace('"x"', "1e999"), "bad_field"),
+    "id as truth value": (message(session_id=False), "bad_field"),
+    "list of actions": (message(action_type=["view"]), "bad_field"),
     "null category": (message(category=None), "bad_field"),
     "nested id": (message(product_id={"id": "p1"}), "bad_field"),
     "numeric campaign": (message(campaign_code=5), "bad_field"),
@@ -77,8 +82,8 @@ BEYOND_MENDING = {
 
 
 def _values(spark, named: dict):
-    rows = [(name, text.encode() if isinstance(text, str) else text) for name, text in named.items()]
-    return frame(spark, rows, "name string, value binary")
+    values = [text.encode() if isinstance(text, str) else text for text in named.values()]
+    return frame(spark, list(zip(named, values)), "name string, value binary")
 
 
 @pytest.fixture(scope="module")

@@ -100,7 +100,8 @@ def test_running_totals_carry_across_slices_and_include_ties(readings, aggregate
     rows = readings.union(readings.withColumn("value", F.lit(None)))
     in_time = KeyedOrder.by_time(HotKeys(rows, ["key"]), "time")
     running = aggregate("value").over(Window.partitionBy("key").orderBy("time"))
-    assert_same_rows(in_time.accumulate(rows, aggregate, "value"), rows.withColumn("value", running))
+    expected = rows.withColumn("value", running)
+    assert_same_rows(in_time.accumulate(rows, aggregate, "value"), expected)
 
 
 @pytest.mark.usefixtures("uncoalesced")

@@ -13,7 +13,7 @@ from eventlens.streaming.enrich import LiveEnrichment
 from eventlens.streaming.funnel import LiveFunnel
 from eventlens.streaming.ingest import AuditedIngest, FeedFileLoad, PointIngest
 from eventlens.streaming.lateness import LateEventRouter
-from eventlens.streaming.metrics import ActiveUsers, TopProducts
+from eventlens.streaming.metrics import ActiveUsers, HourlyTotals, TopProducts
 from eventlens.streaming.publish import FeedBridge
 from eventlens.streaming.reminders import CartReminders
 from eventlens.streaming.visits import LiveVisits
@@ -74,6 +74,18 @@ def test_a_user_seen_in_two_runs_counts_once(spark, shop, folder):
     assert_same_rows(hours, [(START, 3, 2, 1), (at(60), 1, 0, 0)])
 
 
+def test_the_watermark_spares_on_time_events_unless_files_are_out_of_order(
+    spark, shop, folder, caplog
+):
+    job = HourlyTotals(spark, folder)
+    for day in (10, 10, 8):
+        totals = _after(job, shop, event(event_timestamp=at(days=day), ingested_at=at(days=9)))
+    assert_same_rows(totals.select("window_start", "events"), [(at(days=10), 2), (at(days=8), 1)])
+    assert "dropped events" not in caplog.text
+    _after(job, shop, event())
+    assert "dropped events" in caplog.text
+
+
 def test_every_event_lands_in_the_main_or_the_side_table(spark, shop, folder):
     job = LateEventRouter(spark, folder)
     for sign in (1, -1):

@@ -13,6 +13,10 @@ from tests.made_up_shop import START, at, event, frame
 SKIPPED = datetime(2025, 3, 9, 2, 30, 15)
 
 
+def _events(spark, times: list[datetime]):
+    return frame(spark, [event(event_timestamp=value) for value in times], "customer_events")
+
+
 def _times(events) -> list[datetime]:
     return sorted(row.event_timestamp for row in events.collect())
 
@@ -41,14 +45,14 @@ def test_a_zoned_time_is_converted_to_utc():
 
 def test_lookback_leaves_out_its_start_and_takes_its_end(large_spark):
     times = [START, START + MICROSECOND, START + DAY, START + DAY + MICROSECOND]
-    events = frame(large_spark, [event(event_timestamp=value) for value in times], "customer_events")
+    events = _events(large_spark, times)
     assert _times(lookback(events, START + DAY)) == times[1:3]
     assert _times(lookback(events)) == times[2:]
 
 
 def test_on_dates_takes_whole_dates_and_only_those(large_spark):
     times = [START - MICROSECOND, START, START + DAY, START + 3 * DAY - MICROSECOND]
-    events = frame(large_spark, [event(event_timestamp=value) for value in times], "customer_events")
+    events = _events(large_spark, times)
     assert _times(on_dates(events, [date(2025, 3, 3), date(2025, 3, 5)])) == times[1::2]
     assert _times(on_dates(events, [])) == []
 
