@@ -1,6 +1,6 @@
 """Current rows, histories and links of the versioned dimensions."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,35 +94,45 @@ def version_conflicts(
     user_versions: DataFrame, product_versions: DataFrame, session_versions: DataFrame
 ) -> DataFrame:
     """Versions that share an update time but disagree, so that time alone cannot pick one."""
-    per_dimension = [
-        _conflicts(user_versions, "dim_user", "user_id"),
-        _conflicts(product_versions, "dim_product", "product_id"),
-        _conflicts(session_versions, "dim_session", "session_id"),
-    ]
-    return reduce(DataFrame.unionByName, per_dimension)
-
-
-def _conflicts(versions: DataFrame, dimension: str, key: str) -> DataFrame:
-    content = F.struct(*[name for name in versions.columns if name not in (key, *VERSION_ORDER)])
-    conflicts = (
-        versions.where(present(key))
-        .groupBy(key, "updated_at")
+    tables = {
+        "dim_user": (user_versions, "user_id"),
+        "dim_product": (product_versions, "product_id"),
+        "dim_session": (session_versions, "session_id"),
+    }
+    versions = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [_entity_versions(name, *table) for name, table in tables.items()],
+    )
+    # Few entities have tied versions, so these are found before any content is compared.
+    entity = ["entity_id", "dimension"]
+    ties = (
+        versions.groupBy(*entity, "updated_at")
+        .agg(F.expr("min(version_id) < max(version_id) AS tied"))
+        .groupBy(*entity)
+        .agg(F.max("tied").alias("tied"), F.max("updated_at").alias("newest"))
+        .where("tied")
+    )
+    return (
+        lookup(versions, materialize(ties, "tied-versions"), entity, "inner")
+        .groupBy("dimension", "entity_id", "updated_at")
         .agg(
             F.count_distinct("version_id").alias("versions"),
-            F.count_distinct(content).alias("variants"),
+            F.count_distinct(F.struct(*tables)).alias("variants"),
             F.max("version_id").alias("winning_version_id"),
+            F.expr("updated_at <=> max(newest) AS is_latest"),
         )
         .where("variants > 1")
     )
-    newest = versions.groupBy(key).agg(F.max("updated_at").alias("newest"))
-    return lookup(conflicts, newest, [key], hot=HotKeys(versions, [key])).select(
+
+
+def _entity_versions(dimension: str, versions: DataFrame, key: str) -> DataFrame:
+    """Versions in a common layout, with their content in a column named after the dimension."""
+    content = F.struct(*[name for name in versions.columns if name not in (key, *VERSION_ORDER)])
+    return versions.where(present(key)).select(
         F.lit(dimension).alias("dimension"),
         F.col(key).alias("entity_id"),
-        "updated_at",
-        "versions",
-        "variants",
-        "winning_version_id",
-        F.expr("updated_at <=> newest AS is_latest"),
+        *VERSION_ORDER,
+        content.alias(dimension),
     )
 
 

@@ -151,14 +151,20 @@ def purchases_as_of(events: DataFrame, product_versions: DataFrame) -> DataFrame
     own = ["session_id", "product_id", "event_timestamp", "quantity", "total_price"]
     moment = ["product_id", "event_timestamp"]
     purchases = events.where(rules.is_type(rules.PURCHASE)).select(*own, "campaign_code")
-    best_sellers = HotKeys(purchases, ["product_id"])
-
-    # Prices are found per distinct moment, so a flood of identical purchases is one row to sort.
-    moments = purchases.select(*moment).distinct()
+    best_sellers, floods = HotKeys.for_each(purchases, [["product_id"], moment])
     prices = dated_prices(product_versions).withColumnRenamed("price", "price_then")
-    priced = as_of_join(moments, prices, best_sellers, "event_timestamp", "updated_at")
-    priced = with_current(priced, product_versions, "product_id", "price", hot=best_sellers)
-    return lookup(purchases, priced, moment).select(
+
+    def with_prices(rows: DataFrame) -> DataFrame:
+        dated = as_of_join(rows, prices, best_sellers, "event_timestamp", "updated_at")
+        return with_current(dated, product_versions, "product_id", "price", hot=best_sellers)
+
+    if floods.pieces is None:
+        priced = with_prices(purchases)
+    else:
+        # No time slice can split a flood of purchases at one moment, so moments are priced instead.
+        moments = with_prices(purchases.select(*moment).distinct())
+        priced = lookup(purchases, moments, moment, hot=floods)
+    return priced.select(
         *own,
         "price_then",
         F.col("price").alias("current_price"),

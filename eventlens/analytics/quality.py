@@ -37,7 +37,8 @@ PURCHASE_GAP_SECONDS = (360, 900)
 USER_ID_PATTERN = r"\Au(\d{6,})\z"
 SESSION_ID_PATTERN = r"\Asession_(\d{6,})_\d{4,}\z"
 
-_PAIR = ["session_id", "product_id"]
+_PAIR = ["product_id", "session_id"]
+_MOMENT = ["session_id", "product_id", "event_timestamp"]
 
 
 def sessions_without_opening_view(events: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ def carts_without_view(events: DataFrame) -> DataFrame:
         .groupBy(*_PAIR)
         .agg(F.min("event_timestamp").alias("first_view_at"))
     )
-    return lookup(carts, views, _PAIR, hot=hot).where(~_came_before("first_view_at"))
+    unseen = lookup(carts, views, _PAIR, hot=hot).where(~_came_before("first_view_at"))
+    return unseen.select(*_MOMENT, "bad_rows", "first_view_at")
 
 
 def purchases_off_path(events: DataFrame) -> DataFrame:
@@ -87,14 +89,14 @@ def purchases_off_path(events: DataFrame) -> DataFrame:
         .when(_came_before("cart_opened_at"), "not_in_cart")
         .when(~_came_before("viewed_at"), "not_viewed")
     )
-    judged = judged.select(*_PAIR, "event_timestamp", reason.alias("reason"), "bad_rows")
+    judged = judged.select(*_MOMENT, reason.alias("reason"), "bad_rows")
     return judged.where(present("reason"))
 
 
 def _product_moments(events: DataFrame, event_type: str) -> tuple[DataFrame, HotKeys]:
     """The events of one type counted per session, product and time, and their hot sessions."""
     rows = events.where(present(*_PAIR) & is_type(event_type))
-    moments = rows.groupBy(*_PAIR, "event_timestamp").agg(F.count("*").alias("bad_rows"))
+    moments = rows.groupBy(*_MOMENT).agg(F.count("*").alias("bad_rows"))
     return moments, HotKeys(rows, ["session_id"])
 
 

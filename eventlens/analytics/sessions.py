@@ -90,13 +90,20 @@ def merge_spans(numbered: DataFrame, *extras) -> DataFrame:
 def visits_by_gap(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Each user's visits, split at pauses of `gap` or more, with the session ids seen in each."""
     slot = ["user_id", "slot"]
-    numbers = number_visits(activity_spans(events, gap), gap).select(*slot, "visit_number")
-    by_session = activity_spans(events, gap, "session_id")
-    hot = HotKeys(events.withColumn("slot", floor_time("event_timestamp", gap)), slot)
-    return merge_spans(
-        lookup(by_session, numbers, slot, "inner", hot),
-        F.count_distinct("session_id").alias("reported_sessions"),
-    )
+    rows = events.where(present("user_id")).withColumn("slot", floor_time("event_timestamp", gap))
+    shared_accounts, rushes = HotKeys.for_each(rows, [["user_id"], slot])
+    is_shared = F.lit(False) if shared_accounts.pieces is None else shared_accounts.pieces > 1
+    reported = F.count_distinct("session_id").alias("reported_sessions")
+
+    spans = activity_spans(rows.where(~is_shared), gap, "session_id")
+    visits = merge_spans(number_visits(spans, gap), reported)
+    if shared_accounts.pieces is None:
+        return visits
+    # A shared account has too many sessions to sort, so its slots are numbered and joined back.
+    shared = rows.where(is_shared)
+    numbers = number_visits(activity_spans(shared, gap), gap).select(*slot, "visit_number")
+    numbered = lookup(activity_spans(shared, gap, "session_id"), numbers, slot, "inner", rushes)
+    return visits.unionByName(merge_spans(numbered, reported))
 
 
 def event_transitions(events: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def sort_lead(*keys: Column | str) -> Column:
@@ -13,6 +14,11 @@ def sort_lead(*keys: Column | str) -> Column:
     return F.xxhash64(*keys)
 
 
+def needs_sort_lead(first_key: StructField) -> bool:
+    """True for session ids, and for structs, of which Spark takes no leading bytes at all."""
+    return first_key.name == "session_id" or isinstance(first_key.dataType, StructType)
+
+
 def fingerprint(*keys: str) -> Column:
     """A hash that two tables agree on even if one holds a key as a narrower integer."""
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])

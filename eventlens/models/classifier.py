@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import files
@@ -29,11 +29,12 @@ class Classifier:
     @classmethod
     def train(cls, examples: DataFrame, features: Mapping[str, str], label: str) -> "Classifier":
         """Equal examples are merged into one with a weight, so iterations pass over few rows."""
+        values = [F.expr(text).cast("double").alias(name) for name, text in features.items()]
         observed = (
-            examples.groupBy(_values(features).alias("values"), label)
+            examples.groupBy(*values, label)
             .count()
             .select(
-                array_to_vector(F.col("values")).alias("features"),
+                array_to_vector(F.array(*features)).alias("features"),
                 F.col(label).cast("double").alias("label"),
                 F.col("count").cast("double").alias("weight"),
             )
@@ -64,10 +65,6 @@ class Classifier:
         return rows.withColumn(name, 1 / (1 + F.exp(-log_odds)))
 
 
-def _values(features: Mapping[str, str]) -> Column:
-    return F.array(*[F.expr(expression).cast("double") for expression in features.values()])
-
-
 @dataclass(frozen=True)
 class Quality:
     """A model beside its baselines on held-out rows. A figure is None where it is undefined."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.keys import sort_lead
+from eventlens.functions.keys import needs_sort_lead, sort_lead
 from eventlens.operators.hot_keys import HotKeys
 from eventlens.operators.sizing import is_small
 from eventlens.schemas import TIME
@@ -37,22 +37,18 @@ def salted_join(
     other side comes straight from an aggregation, as most lookup tables do. `hot` may cover only
     some of the keys.
     """
-    own_piece = every_piece = F.lit(0)
+    extra_keys = []
+    if needs_sort_lead(rows.schema[keys[0]]):
+        rows, table = (side.withColumn("_lead", sort_lead(keys[0])) for side in (rows, table))
+        extra_keys.append("_lead")
     if hot.pieces is not None:
         # The input partition spreads even exact copies of a row. Unlike a random number or a row
         # counter, it is the same when a lost task is run again.
         times = [field.name for field in rows.schema if field.dataType == TIME]
-        own_piece = F.pmod(F.hash(F.spark_partition_id(), *times), hot.pieces)
-        every_piece = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
-
-    # Equal keys hash alike only if they have the same type on both sides.
-    alike = [key for key in keys if dict(rows.dtypes)[key] == dict(table.dtypes)[key]]
-    lead = sort_lead(F.lit(0), *alike)
-    salted, copies = (
-        side.withColumn("_salt", piece).withColumn("_salt", lead.bitwiseXOR(F.col("_salt")))
-        for side, piece in [(rows, own_piece), (table, every_piece)]
-    )
-    return salted.join(copies, ["_salt", *keys], how).drop("_salt")
+        rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *times), hot.pieces))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
+        extra_keys.append("_salt")
+    return rows.join(table, [*extra_keys, *keys], how).drop(*extra_keys)
 
 
 def null_safe_lookup(
@@ -62,7 +58,8 @@ def null_safe_lookup(
 
     If `rows` are `unique` by key too, none can be hot and they are not sampled.
     """
-    key = F.struct(*keys)
+    # Structs hash alike only if their fields have the same types.
+    key = F.struct(*keys).cast(table.select(*keys).schema.toNullable())
     keyed_rows, keyed_table = rows.withColumn("_key", key), table.withColumn("_key", key)
     hot = HotKeys(keyed_rows.limit(0) if unique else keyed_rows, ["_key"])
     return lookup(keyed_rows, keyed_table.drop(*keys), ["_key"], how, hot).drop("_key")
