@@ -8,6 +8,7 @@ from collections.abc import Sequence
 import eventlens
 from eventlens.cli import batches, reports, streams
 from eventlens.cli.arguments import Command
+from eventlens.workspace import tidying_up
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -30,4 +31,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     chosen = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(eventlens.__name__).setLevel(logging.INFO)
-    chosen.run(chosen)
+    with tidying_up():
+        chosen.run(chosen)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.analytics.enrichment import Dimensions
 from eventlens.session import build_session
-from eventlens.sources.tables import Shop, load_table, read_table, stream_table
+from eventlens.sources.tables import Shop, batch_limit, load_table, read_table, stream_table
 from eventlens.sources.topics import open_topic, valid_events
 from eventlens.sources.warehouse import CatalogWarehouse, ConnectorWarehouse, Warehouse
 from eventlens.streaming.ingest import PointIngest
@@ -112,7 +112,7 @@ def session() -> SparkSession:
 
 def topic_stream(given: Namespace) -> DataFrame:
     if given.topic_log:
-        return stream_table(session(), given.topic_log, "topic_log")
+        return stream_table(session(), given.topic_log, "topic_log", **batch_limit(session()))
     return open_topic(given.topic, given.topic_options).stream(session())
 
 

@@ -24,6 +24,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its absolute path with the file system."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, sorted; none if the folder does not exist."""
     system, location = _locate(spark, folder)

@@ -28,7 +28,7 @@ def flat_customer_events(spark: SparkSession, data: str) -> DataFrame:
 def topic_to_flat_events(spark: SparkSession, data: str) -> DataFrame:
     """End to end: topic records to the points table, then its last day to the flat table."""
     shop = Shop(spark, data)
-    return _daily_job(spark).run_from_topic(shop.stream("topic_log"), Dimensions.of(shop))
+    return _daily_job(spark).run_from_topic(shop.topic_stream, Dimensions.of(shop))
 
 
 def _daily_job(spark: SparkSession) -> DailyFlatJob:

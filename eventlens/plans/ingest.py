@@ -43,13 +43,13 @@ def ingest_decode(spark: SparkSession, data: str) -> DataFrame:
 def topic_to_events(spark: SparkSession, data: str) -> DataFrame:
     """Stream the topic into a table of typed events, one per valid record."""
     job = EventIngest(spark, new_folder(spark, "event-ingest"))
-    return job.drain(Shop(spark, data).stream("topic_log")).read()
+    return job.drain(Shop(spark, data).topic_stream).read()
 
 
 def topic_to_points(spark: SparkSession, data: str) -> DataFrame:
     """Stream the topic into a table of time-series points in which replays leave no duplicates."""
     job = PointIngest(spark, new_folder(spark, "point-ingest"))
-    return job.drain(Shop(spark, data).stream("topic_log")).read()
+    return job.drain(Shop(spark, data).topic_stream).read()
 
 
 def dedupe_points(spark: SparkSession, data: str) -> DataFrame:

@@ -22,8 +22,7 @@ def _drained[Job: TableJob](kind: type[Job], spark: SparkSession, data: str, *ar
 
 def stream_enrich(spark: SparkSession, data: str) -> DataFrame:
     """Events enriched with user, session and product details as they arrive."""
-    dimensions = Dimensions.of(Shop(spark, data))
-    return _drained(LiveEnrichment, spark, data, lambda: dimensions).read()
+    return _drained(LiveEnrichment, spark, data, Dimensions.of(Shop(spark, data))).read()
 
 
 def stream_dedupe(spark: SparkSession, data: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens import files
 from eventlens.schemas import TABLES
 
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the table `name` from a file or folder. Columns get their declared lower-case names."""
@@ -19,10 +21,15 @@ def load_table(spark: SparkSession, settings: Mapping[str, str], name: str) -> D
     return spark.read.load(**settings).to(TABLES[name])
 
 
+def batch_limit(spark: SparkSession) -> dict[str, int]:
+    """File source options that cut a backlog into batches the cluster can cache and commit."""
+    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+
+
 def stream_table(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
     """Read the table `name` as a stream: first the files that are there, then each new one.
 
-    `options` go to Spark's file source, for example `maxBytesPerTrigger`.
+    `options` go to Spark's file source, for example those of `batch_limit`.
     """
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the one file by a pattern.
@@ -55,6 +62,10 @@ class Shop:
     def topic_log(self) -> DataFrame:
         return self.read("topic_log")
 
+    @property
+    def topic_stream(self) -> DataFrame:
+        return self.stream("topic_log", **batch_limit(self.spark))
+
     @property
     def user_versions(self) -> DataFrame:
         return self.read("dim_user")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.sources.tables import batch_limit
+
 _LINES = {"format": "text", "lineSep": "\n"}
 _SCHEMA = "line_text string"
 
@@ -16,6 +18,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, schema=_SCHEMA, **_LINES)
 
 
-def stream_lines(spark: SparkSession, path: str, **options) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder as a stream that takes each file once."""
-    return spark.readStream.load(path, schema=_SCHEMA, **_LINES, **options)
+    return spark.readStream.load(path, schema=_SCHEMA, **_LINES, **batch_limit(spark))

@@ -16,8 +16,10 @@ from eventlens.functions.messages import decode_messages, is_accepted, is_reject
 from eventlens.functions.time import from_instant
 from eventlens.operators.sizing import use_all_cores
 from eventlens.schemas import EVENT, TOPIC_RECORD
+from eventlens.sources.tables import batch_limit
 
 _KAFKA_SCHEME = "kafka://"
+_BATCH_RECORDS_PER_CORE = 2_000_000
 
 
 class Topic(Protocol):
@@ -46,7 +48,9 @@ class KafkaTopic:
         return from_kafka(spark.read.load(format="kafka", **self.reader_options(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.readStream.load(format="kafka", **self.reader_options(spark)))
+        limit = _BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.option("maxOffsetsPerTrigger", limit)
+        return from_kafka(reader.load(format="kafka", **self.reader_options(spark)))
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return to_kafka(records).writeStream.format("kafka").options(**self.writer_options())
@@ -84,7 +88,8 @@ class FolderTopic:
         return self._with_positions(spark.read.schema(self._SCHEMA).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._with_positions(spark.readStream.schema(self._SCHEMA).parquet(self.path))
+        reader = spark.readStream.schema(self._SCHEMA).options(**batch_limit(spark))
+        return self._with_positions(reader.parquet(self.path))
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         stamped = records.select(

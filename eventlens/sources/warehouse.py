@@ -79,12 +79,13 @@ class CatalogWarehouse:
             f" USING parquet PARTITIONED BY ({tag})",
             folder,
         )
-        if self.location and files.exists(self.spark, f"{self.location}/{folder}"):
+        if self.location and files.names(self.spark, f"{self.location}/{folder}"):
             self.spark.catalog.recoverPartitions(_quoted(*name))
 
     def _create(self, definition: str, folder: str) -> None:
         if self.location:
-            place = {"location": f"{self.location}/{folder}"}
+            # Spark would take a relative path as lying under its own warehouse folder.
+            place = {"location": files.make_folder(self.spark, f"{self.location}/{folder}")}
             self.spark.sql(f"CREATE {definition} LOCATION :location", args=place)
         else:
             self.spark.sql(f"CREATE {definition}")

@@ -13,17 +13,29 @@ from eventlens.streaming.job import TableJob
 class LiveEnrichment(TableJob):
     """Appends each event with its user, session and product details and derived values.
 
-    `load_dimensions` is called for every batch, so new dimension versions are picked up without a
-    restart. Events that are already stored keep the details that were current on arrival.
+    If `dimensions` is a function, it is called for every batch, so new versions are picked up
+    without a restart. Events that are already stored keep the details of their time of arrival.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, load_dimensions: Callable[[], Dimensions]):
+    def __init__(
+        self, spark: SparkSession, folder: str, dimensions: Dimensions | Callable[[], Dimensions]
+    ):
         super().__init__(spark, folder)
         self.table = BatchTable(spark, f"{self.folder}/enriched_events", ENRICHED_EVENT)
-        self._load_dimensions = load_dimensions
+        self._dimensions = dimensions
+        self._batches_written = 0
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*EVENT_FACTS.names)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.table.append(enrich_events(batch, self._load_dimensions().used_by(batch)), label)
+        self.table.append(enrich_events(batch, self._current_dimensions().used_by(batch)), label)
+        self._batches_written += 1
+
+    def _current_dimensions(self) -> Dimensions:
+        if callable(self._dimensions):
+            return self._dimensions()
+        if self._batches_written == 1:
+            # Storing the latest rows pays off once there is more than one batch.
+            self._dimensions = self._dimensions.stored()
+        return self._dimensions

@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.files import StagingFolder
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_to_discard: ContextVar[list[StagingFolder] | None] = ContextVar("to_discard", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may do without one."""
@@ -24,7 +29,24 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing else uses."""
-    return f"{shared_root(spark)}/eventlens/{purpose}-{uuid.uuid4().hex}"
+    parent, to_discard = f"{shared_root(spark)}/eventlens", _to_discard.get()
+    if to_discard is None:
+        return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    to_discard.append(StagingFolder(spark, parent))
+    return f"{to_discard[-1].path}/{purpose}"
+
+
+@contextmanager
+def tidying_up() -> Iterator[None]:
+    """Remove the new folders of a `with` block at its end. Store results before leaving it."""
+    made = []
+    token = _to_discard.set(made)
+    try:
+        yield
+    finally:
+        _to_discard.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

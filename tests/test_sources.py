@@ -1,5 +1,6 @@
 """Topics and warehouses. The servers and passwords are made up, and nothing connects to them."""
 
+import os
 import uuid
 from unittest.mock import MagicMock
 
@@ -97,6 +98,12 @@ def test_a_catalog_table_keeps_each_load_once_even_if_the_catalog_forgets_it(spa
     assert_same_rows(warehouse.read_table(*name), [(1, "first"), (1, "second")] * 2)
 
 
+def test_a_relative_location_starts_at_the_working_folder(spark, tmp_path, name):
+    warehouse = CatalogWarehouse(spark, os.path.relpath(tmp_path))
+    warehouse.append_once(frame(spark, [(1,)], "n int"), name, "load", "x")
+    assert (tmp_path / name.schema / name.table / "load=x").is_dir()
+
+
 def test_a_connector_completes_a_load_that_stopped_halfway(spark, tmp_path, name):
     # Parquet acts as a connector that can only read and append.
     warehouse = ConnectorWarehouse(spark, "parquet", {"path": str(tmp_path)})

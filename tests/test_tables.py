@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from eventlens import files
 from eventlens.schemas import INT, TEXT, TIME, layout
 from eventlens.sinks.progress import Progress
 from eventlens.sinks.tables import FOLD_BATCHES_SETTING, BatchTable, KeyedTable, open_table
-from eventlens.workspace import CHECKPOINT_DIR_SETTING, materialize
+from eventlens.workspace import CHECKPOINT_DIR_SETTING, materialize, shared_root, tidying_up
 from tests.comparison import assert_same_rows
 from tests.made_up_shop import at, frame
 
@@ -119,3 +120,17 @@ def test_a_text_file_is_never_overwritten(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_folder(spark, entries):
     stored = materialize(entries(("a", 1)), "example")
     assert spark.conf.get(CHECKPOINT_DIR_SETTING) in stored.inputFiles()[0]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    session = MagicMock(**{"conf.get.return_value": None})
+    session.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
+        shared_root(session)
+
+
+def test_tidying_up_removes_only_what_its_block_made(spark, entries):
+    [kept] = materialize(entries(("a", 1)), "example").inputFiles()
+    with tidying_up():
+        [removed] = materialize(entries(("b", 2)), "example").inputFiles()
+    assert (files.exists(spark, kept), files.exists(spark, removed)) == (True, False)
