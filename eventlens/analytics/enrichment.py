@@ -1,6 +1,6 @@
 """Events joined with their dimensions: the rows of the flat table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -19,28 +19,58 @@ from eventlens.sources.warehouse import Warehouse
 from eventlens.workspace import materialize
 
 _DIMENSION_TABLES = ("dim_user", "dim_session", "dim_product", "dim_category")
-_DIMENSION_KEYS = {"users": "user_id", "sessions": "session_id", "products": "product_id"}
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """Stored `rows` by `key`, and the way to `reduce` them to one current row per key."""
+
+    key: str
+    rows: DataFrame
+    reduce: Callable[[DataFrame], DataFrame]
+
+    def current(self) -> DataFrame:
+        return self.reduce(self.rows)
+
+    def stored(self) -> "Dimension":
+        return Dimension(self.key, materialize(self.current(), "dimension"), lambda rows: rows)
+
+    def used_by(self, events: DataFrame) -> "Dimension":
+        ids = events.select(self.key).distinct()
+        if not is_small(ids) or estimated_bytes(self.rows) <= estimated_bytes(events):
+            return self
+        return replace(self, rows=lookup(self.rows, ids, [self.key], "left_semi"))
 
 
 @dataclass(frozen=True)
 class Dimensions:
-    """What events are enriched with: one current row per user, session and product."""
+    """What events are enriched with: users, sessions, products and payment method names."""
 
-    users: DataFrame
-    sessions: DataFrame
-    products: DataFrame
+    users: Dimension
+    sessions: Dimension
+    products: Dimension
     payment_methods: Mapping[str, str] = field(default_factory=rules.PAYMENT_METHODS.copy)
 
     @classmethod
     def from_versions(
         cls, users: DataFrame, sessions: DataFrame, products: DataFrame, categories: DataFrame
     ) -> "Dimensions":
-        """Reduce the versioned tables to their latest rows. Raises if a category id repeats."""
+        """Use the latest rows of the versioned tables. Raises if a category id repeats."""
         require_unique(categories, "category_id")
+
+        def current_users(versions: DataFrame) -> DataFrame:
+            return current(versions, "user_id", "user_name", "email", "region_id")
+
+        def current_sessions(versions: DataFrame) -> DataFrame:
+            return current(versions, "session_id", "start_time", "device_type")
+
+        def current_products(versions: DataFrame) -> DataFrame:
+            return product_catalogue(versions, categories).drop("category_id", "parent_category_id")
+
         return cls(
-            current(users, "user_id", "user_name", "email", "region_id"),
-            current(sessions, "session_id", "start_time", "device_type"),
-            product_catalogue(products, categories).drop("category_id", "parent_category_id"),
+            Dimension("user_id", users, current_users),
+            Dimension("session_id", sessions, current_sessions),
+            Dimension("product_id", products, current_products),
         )
 
     @classmethod
@@ -55,19 +85,15 @@ class Dimensions:
 
     def stored(self) -> "Dimensions":
         """The same rows, computed once for use in several jobs."""
-        tables = {name: materialize(getattr(self, name), name) for name in _DIMENSION_KEYS}
-        return replace(self, **tables)
+        return self._each(Dimension.stored)
 
     def used_by(self, events: DataFrame) -> "Dimensions":
         """Cut dimensions down to the ids of a smaller batch, before their versions are sorted."""
-        if not is_small(events):
-            return self
-        narrowed = {}
-        for name, key in _DIMENSION_KEYS.items():
-            rows = getattr(self, name)
-            if estimated_bytes(rows) > estimated_bytes(events):
-                narrowed[name] = lookup(rows, events.select(key).distinct(), [key], "left_semi")
-        return replace(self, **narrowed)
+        return self._each(lambda dimension: dimension.used_by(events))
+
+    def _each(self, change: Callable[[Dimension], Dimension]) -> "Dimensions":
+        changed = map(change, (self.users, self.sessions, self.products))
+        return Dimensions(*changed, self.payment_methods)
 
 
 def enrich_events(events: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -75,7 +101,8 @@ def enrich_events(events: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     Null and unknown ids give nulls; no event is lost or repeated. `events` may be a stream.
     """
-    return _join_dimensions(events, dimensions, ["session_id"]).select(*ENRICHED_EVENT.names)
+    joined = _join_dimensions(events, dimensions, dimensions.sessions.current(), ["session_id"])
+    return joined.select(*ENRICHED_EVENT.names)
 
 
 def flat_events(
@@ -91,20 +118,24 @@ def flat_events(
     session = ["session_id", *period]
     totals = events.groupBy(*session).agg(*rules.session_total_columns())
     # Totals ride along with the session details, which saves one join of all events.
-    sessions = totals.join(dimensions.sessions, "session_id", "left")
-    joined = _join_dimensions(events, replace(dimensions, sessions=sessions), session, per)
+    sessions = totals.join(dimensions.sessions.current(), "session_id", "left")
+    joined = _join_dimensions(events, dimensions, sessions, session, per)
     return joined.select(*period, *FLAT_EVENT.names, *keep)
 
 
 def _join_dimensions(
-    events: DataFrame, dimensions: Dimensions, session: list[str], cluster_by: str | None = None
+    events: DataFrame,
+    dimensions: Dimensions,
+    sessions: DataFrame,
+    session_keys: list[str],
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """All shuffles come before the broadcast joins, while the rows are still narrow."""
     small, large = [], []
     for table, keys in [
-        (dimensions.sessions, session),
-        (dimensions.users, ["user_id"]),
-        (dimensions.products, ["product_id"]),
+        (sessions, session_keys),
+        (dimensions.users.current(), ["user_id"]),
+        (dimensions.products.current(), ["product_id"]),
     ]:
         (small if is_small(table) else large).append((table, keys))
 

@@ -12,6 +12,7 @@ from eventlens.functions.rules import (
     PURCHASE,
     VIEW,
     event_date,
+    in_cents,
     is_type,
     payment_method,
     present,
@@ -47,7 +48,7 @@ def top_products(events: DataFrame, product_versions: DataFrame, count: int = 10
             F.count("*").alias("purchases"),
             sum_or_zero("quantity").alias("units"),
             F.count_distinct("user_id").alias("buyers"),
-            F.round(sum_or_zero("total_price"), 2).alias("revenue"),
+            in_cents(sum_or_zero("total_price")).alias("revenue"),
         )
     )
     best = top_per_group(sales, [], [F.desc("revenue"), "product_id"], count)
@@ -69,7 +70,7 @@ def category_top_brands(
         sales_by(events, monday_of("event_timestamp").alias("week_start"), "product_id")
         .join(products.where(present("category_id", "brand")), "product_id")
         .groupBy(*group, "brand")
-        .agg(F.sum("purchases").alias("purchases"), F.round(F.sum("revenue"), 2).alias("revenue"))
+        .agg(F.sum("purchases").alias("purchases"), in_cents(F.sum("revenue")).alias("revenue"))
         .withColumn("purchase_share", share_of_group("purchases", group))
     )
     leading = top_per_group(brands, group, [F.desc("revenue"), "brand"], count)

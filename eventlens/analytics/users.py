@@ -10,6 +10,7 @@ from eventlens.functions.rules import (
     PURCHASE,
     engagement_score,
     event_date,
+    in_cents,
     is_type,
     present,
     purchase_count,
@@ -100,7 +101,7 @@ def user_segments(events: DataFrame) -> DataFrame:
         .agg(
             F.max("event_timestamp").alias("last_purchase_at"),
             F.count("*").alias("purchases"),
-            F.round(purchase_revenue(), 2).alias("spend"),
+            in_cents(purchase_revenue()).alias("spend"),
         ),
         "buyers",
     )

@@ -41,9 +41,10 @@ def protocol_line() -> Column:
     """
     tags = F.concat_ws(",", F.lit(MEASUREMENT), *map(_tag, sorted(TAGS.names)))
     fields = F.concat_ws(",", *map(_field, sorted(FIELDS.names)))
-    nanos = epoch_micros("point_time").cast("decimal(18,0)") * 1000
-    line = F.concat_ws(" ", tags, fields, nanos.cast("string"))
-    return F.replace(line, F.lit("\n"), F.lit("\\n")).alias("line")
+    # Zeros are appended because nanoseconds overflow a 64-bit number after the year 2262.
+    micros = epoch_micros("point_time").cast("string")
+    nanos = F.coalesce(F.concat(F.nullif(micros, F.lit("0")), F.lit("000")), F.lit("0"))
+    return F.concat_ws(" ", tags, fields, nanos).alias("line")
 
 
 def has_fields() -> Column:
@@ -53,15 +54,16 @@ def has_fields() -> Column:
 
 def line_time(line: str) -> Column:
     """The time that a protocol line ends with."""
-    return from_epoch_micros(
-        F.expr(f"CAST(substring_index(`{line}`, ' ', -1) AS decimal(22,0)) div 1000")
-    )
+    nanos = F.substring_index(line, " ", -1)
+    micros = F.left(nanos, F.octet_length(nanos) - 3).try_cast("long")
+    return from_epoch_micros(F.coalesce(micros, F.lit(0)))
 
 
 def _escaped(name: str, characters: str) -> Column:
+    escapes = {character: "\\" + character for character in characters} | {"\n": "\\n"}
     value = F.col(name)
-    for character in characters:
-        value = F.replace(value, F.lit(character), F.lit("\\" + character))
+    for character, escape in escapes.items():
+        value = F.replace(value, F.lit(character), F.lit(escape))
     return value
 
 

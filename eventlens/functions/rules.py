@@ -66,6 +66,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def in_cents(total: Column) -> Column:
+    """A sum rounded to cents. Its noise goes first, or the order of adding would decide halves."""
+    return F.round(F.round(total, 6), 2)
+
+
 def purchase_count() -> Column:
     return F.count_if(is_type(PURCHASE))
 

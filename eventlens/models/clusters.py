@@ -22,7 +22,10 @@ def learn_clusters(events: DataFrame, model_path: str, clusters: int = 4) -> Dat
     if users.isEmpty():
         return users.withColumn("cluster_id", F.lit(0))
     scaling = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
-    means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100, tol=0.005, seed=1)
+    # The block solver fails when there are fewer distinct users than clusters.
+    means = KMeans(
+        k=clusters, predictionCol="cluster_id", maxIter=100, tol=0.005, seed=1, solver="row"
+    )
     model = Pipeline(stages=[scaling, means]).fit(_with_logarithms(users))
     model.save(model_path)
     return _assign(users, model)

@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT week_start, category_id, brand, count(*) AS purchases, round(sum(paid), 2) AS revenue
+    SELECT week_start, category_id, brand, count(*) AS purchases,
+           CAST(round(sum(CAST(paid AS decimal(38, 6))), 2) AS double) AS revenue
     FROM {{scored_events}} JOIN {{current_products}} USING (product_id)
     WHERE purchase AND category_id IS NOT NULL AND brand IS NOT NULL GROUP BY ALL
 )

@@ -1,6 +1,6 @@
 WITH buyers AS (
     SELECT user_id, max(event_timestamp) AS last_purchase_at, count(*) AS purchases,
-           round(sum(paid), 2) AS spend
+           CAST(round(sum(CAST(paid AS decimal(38, 6))), 2) AS double) AS spend
     FROM {{scored_events}} WHERE purchase AND user_id IS NOT NULL GROUP BY user_id
 ), scored AS (
     SELECT *,

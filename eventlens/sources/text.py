@@ -8,9 +8,9 @@ _LINES = {"format": "text", "lineSep": "\n"}
 _SCHEMA = "line_text string"
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a frame of one text column, one line per row."""
-    lines.write.save(path, mode=mode, **_LINES)
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a frame of one text column to a new folder, one line per row."""
+    lines.write.save(path, **_LINES)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.mending import mend_messages
-from eventlens.functions.messages import decode_messages, encode_message
+from eventlens.functions.messages import MESSAGE, PURCHASE_MEMBERS, decode_messages, encode_message
+from eventlens.plans import ingest
 from eventlens.schemas import EVENT
 from tests.comparison import assert_same_rows
-from tests.made_up_shop import START, event, frame, message
+from tests.made_up_shop import START, event, frame, message, odd_rows, write_shop
 
 VERDICTS = {
     "purchase": (message(), None),
@@ -137,3 +138,33 @@ def test_encoded_events_decode_to_themselves(large_spark):
     events = frame(large_spark, rows, EVENT)
     back = decode_messages(events.select(encode_message().alias("text")), "text")
     assert_same_rows(back.where(F.isnull("reason")).select(*EVENT.names), events)
+
+
+def test_published_records_hold_every_stored_event(large_spark, odd_tables):
+    def as_record(row: dict) -> tuple:
+        time = f"{row['event_timestamp']:%Y-%m-%dT%H:%M:%SZ}"
+        values = row | {"action_type": row["event_type"], "timestamp": time}
+        left_out = () if row["event_type"] == "purchase" else PURCHASE_MEMBERS
+        members = {name: values[name] for name in MESSAGE.names if name not in left_out}
+        return row["session_id"], members
+
+    records = ingest.publish_records(large_spark, odd_tables).collect()
+    sent = [(record.record_key, json.loads(record.record_value)) for record in records]
+    assert_same_rows(sent, map(as_record, odd_rows()["customer_events"]))
+    for record, (_, members) in zip(records, sent):
+        columns = record.asDict().keys() & MESSAGE.names
+        assert all(record[name] == members.get(name) for name in columns)
+        assert record.member_names == ",".join(members)
+        assert record.timestamp_text == members["timestamp"]
+
+
+def test_a_topic_of_prefixed_records_is_recovered_in_full(large_spark, odd_tables, tmp_path):
+    valid = ingest.ingest_decode(large_spark, odd_tables).drop("appended_at").collect()
+    offsets = {row.record_offset for row in valid}
+    prefixed = [
+        record | {"record_value": b"data: " + record["record_value"]}
+        for record in odd_rows()["topic_log"]
+        if record["record_offset"] in offsets
+    ]
+    recovered = ingest.quarantine_recovery(large_spark, write_shop(tmp_path, topic_log=prefixed))
+    assert_same_rows(recovered, [(*row, "bad_json") for row in valid])

@@ -119,3 +119,9 @@ def test_clusters_are_tight_and_the_saved_model_gives_them_again(spark, medium_t
     assert (nearest == users.cluster_id).mean() >= 0.95
     assert spread(users.cluster_id) <= spread(users.index * 4 // len(users))
     assert_same_rows(clusters.assign_clusters(events, f"{tmp_path}/model"), learned)
+
+
+def test_fewer_distinct_users_than_clusters(spark, tmp_path):
+    events = frame(spark, [event(user_id="a"), event(user_id="b")], "customer_events")
+    learned = clusters.learn_clusters(events, f"{tmp_path}/model")
+    assert_same_rows(learned.select("user_id", "cluster_id"), [("a", 0), ("b", 0)])

@@ -10,7 +10,7 @@ from eventlens.analytics.enrichment import Dimensions, enrich_events, session_to
 from eventlens.operators.calendar import lookback
 from eventlens.plans import behaviour, dashboards, dimensions, ingest
 from eventlens.sources.tables import Shop
-from tests.made_up_shop import START
+from tests.made_up_shop import START, event, frame
 
 
 def _plan(rows: DataFrame) -> str:
@@ -50,6 +50,12 @@ def test_versions_and_totals_are_reduced_before_their_one_shuffle(spark, small_t
     assert _count(versions, "Exchange") == _count(totals, "Exchange") == 1
 
 
+def test_a_small_batch_narrows_the_versions_before_they_are_sorted(spark, small_tables):
+    batch = frame(spark, [event()], "customer_events")
+    plan = _plan(Dimensions.of(Shop(spark, small_tables)).used_by(batch).sessions.current())
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_max_by")
+
+
 def test_the_funnel_shuffles_and_sorts_once(spark, small_tables):
     plan = _plan(behaviour.funnel_steps(spark, small_tables))
     assert _count(plan, "Exchange") == _count(plan, "Sort") == 1

@@ -3,13 +3,14 @@
 import gzip
 import io
 import uuid
+from datetime import datetime
 from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import PythonException
 
-from eventlens.functions.points import has_fields, point_columns, protocol_line
+from eventlens.functions.points import has_fields, line_time, point_columns, protocol_line
 from eventlens.sinks.time_series import WriteEndpoint
 from eventlens.sources.tables import Shop
 from eventlens.streaming.ingest import PointIngest
@@ -57,6 +58,17 @@ def test_lines(spark):
     ]
 
 
+def test_line_times_are_exact_at_the_epoch_and_far_from_it(spark):
+    nanos = {
+        datetime(1970, 1, 1): "0",
+        datetime(1969, 12, 31, 23, 59, 59, 999_999): "-1000",
+        datetime.max: "253402300799999999000",
+    }
+    lines = _points(spark, [event(event_timestamp=time) for time in nanos]).select(protocol_line())
+    found = lines.select(line_time("line"), "line").collect()
+    assert {time: line.split()[-1] for time, line in found} == nanos
+
+
 def test_every_point_is_sent_once_although_the_store_is_busy_at_first(spark, tmp_path):
     points = _points(spark, [event(minutes=minute) for minute in range(25)])
     endpoint = WriteEndpoint(URL, HEADERS, 10, (0, 0), _store(tmp_path, 429, 503))

@@ -8,6 +8,9 @@ from eventlens.plans.catalog import QUERIES, expected_sql
 from tests.comparison import assert_matches_sql
 from tests.side_by_side import start_cases
 
+# What a model learns cannot be stated in SQL, but its other columns can.
+LEARNED_COLUMNS = ("cluster_id", "churn_probability", "at_risk", "purchase_probability")
+
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, large_spark, small_tables, odd_tables, empty_tables):
@@ -20,10 +23,12 @@ def outcomes(request, spark, large_spark, small_tables, odd_tables, empty_tables
     def check(set_up: str, name: str) -> None:
         session, tables = set_ups[set_up]
         result, sql = QUERIES[name](session, tables), expected_sql(name)
+        if facts := expected_sql(f"{name}_facts"):
+            result, sql = result.dropna().drop(*LEARNED_COLUMNS), facts
         if sql and set_up != "empty":
             assert_matches_sql(result, tables, sql)
         else:
-            # The accuracy of estimates and models has tests of its own.
+            # Queries without SQL are checked by brute force or round trip in tests of their own.
             assert bool(result.collect()) == (set_up != "empty")
 
     yield from start_cases(request, check)
