@@ -60,19 +60,21 @@ def sessions_without_opening_view(events: DataFrame) -> DataFrame:
 
 def carts_without_view(events: DataFrame) -> DataFrame:
     """Cart additions of a product that the session had not viewed strictly before."""
-    carts, hot = _product_moments(events, ADD_TO_CART)
+    carts = events.where(present(*_PAIR) & is_type(ADD_TO_CART))
     views = (
         events.where(is_type(VIEW))
         .groupBy(*_PAIR)
         .agg(F.min("event_timestamp").alias("first_view_at"))
     )
-    unseen = lookup(carts, views, _PAIR, hot=hot).where(~_came_before("first_view_at"))
+    judged = lookup(_per_moment(carts), views, _PAIR, hot=HotKeys(carts, _PAIR))
+    unseen = judged.where(~_came_before("first_view_at"))
     return unseen.select(*_MOMENT, "bad_rows", "first_view_at")
 
 
 def purchases_off_path(events: DataFrame) -> DataFrame:
     """Purchases that came neither from the cart nor, with an empty cart, from a viewed product."""
-    purchases, hot = _product_moments(events, PURCHASE)
+    purchases = events.where(present(*_PAIR) & is_type(PURCHASE))
+    hot_pairs, hot_sessions = HotKeys.for_each(purchases, [_PAIR, ["session_id"]])
     browsing = events.where(present(*_PAIR) & is_type(VIEW, ADD_TO_CART))
     of_product = browsing.groupBy(*_PAIR).agg(
         F.min(time_of(VIEW)).alias("viewed_at"), F.min(time_of(ADD_TO_CART)).alias("carted_at")
@@ -82,8 +84,8 @@ def purchases_off_path(events: DataFrame) -> DataFrame:
         .groupBy("session_id")
         .agg(F.min("event_timestamp").alias("cart_opened_at"))
     )
-    judged = lookup(purchases, of_product, _PAIR, hot=hot)
-    judged = lookup(judged, of_session, ["session_id"], hot=hot)
+    judged = lookup(_per_moment(purchases), of_product, _PAIR, hot=hot_pairs)
+    judged = lookup(judged, of_session, ["session_id"], hot=hot_sessions)
     reason = (
         F.when(_came_before("carted_at"), None)
         .when(_came_before("cart_opened_at"), "not_in_cart")
@@ -93,11 +95,8 @@ def purchases_off_path(events: DataFrame) -> DataFrame:
     return judged.where(present("reason"))
 
 
-def _product_moments(events: DataFrame, event_type: str) -> tuple[DataFrame, HotKeys]:
-    """The events of one type counted per session, product and time, and their hot sessions."""
-    rows = events.where(present(*_PAIR) & is_type(event_type))
-    moments = rows.groupBy(*_MOMENT).agg(F.count("*").alias("bad_rows"))
-    return moments, HotKeys(rows, ["session_id"])
+def _per_moment(events: DataFrame) -> DataFrame:
+    return events.groupBy(*_MOMENT).agg(F.count("*").alias("bad_rows"))
 
 
 def _came_before(time: str) -> Column:

@@ -124,8 +124,5 @@ def score_churn(given: Namespace) -> None:
 
 @command(option("table", "folder of a table that no job is writing just now"))
 def compact(given: Namespace) -> None:
-    """Fold a job's table into one folder and list the folders that it no longer needs."""
-    table = open_table(session(), given.table)
-    table.compact()
-    for folder in table.superseded_folders():
-        print(folder)
+    """Fold all batches of a job's table into one folder."""
+    open_table(session(), given.table).compact()

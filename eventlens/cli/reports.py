@@ -12,6 +12,7 @@ from eventlens.models import churn
 from eventlens.plans.catalog import AREAS, QUERIES, queries_of
 from eventlens.sinks.tables import open_table
 
+_TABLE = option("table", "folder of a table that a job keeps")
 _NEW_FOLDER = option("--output", "new folder to write to", required=True)
 _RESULT = arguments.together(
     option("--output", "new folder for all rows as Parquet (default: show some)"),
@@ -38,7 +39,14 @@ def query(given: Namespace) -> None:
     _deliver(QUERIES[given.name](session(), given.data), given)
 
 
-@command(option("table", "folder of a table that a job keeps"), _RESULT)
+@command(_TABLE)
+def superseded(given: Namespace) -> None:
+    """List the folders that a job's table no longer needs. The job may be running."""
+    for folder in open_table(session(), given.table).superseded_folders():
+        print(folder)
+
+
+@command(_TABLE, _RESULT)
 def read(given: Namespace) -> None:
     """Read the current rows of a job's table."""
     _deliver(open_table(session(), given.table).read(), given)

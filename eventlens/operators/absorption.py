@@ -41,8 +41,11 @@ def success_chances(moves: DataFrame, tolerance: float) -> DataFrame:
     )
     states = materialize(states.withColumn("node", F.monotonically_increasing_id()), "states")
 
-    links = lookup(tallies, states.selectExpr("state", "node AS origin"), ["state"])
-    links = lookup(links, states.selectExpr("state AS target", "node"), ["target"])
+    busy_states, busy_targets = HotKeys.for_each(tallies, [["state"], ["target"]])
+    origins = states.selectExpr("state", "node AS origin")
+    targets = states.selectExpr("state AS target", "node")
+    links = lookup(tallies, origins, ["state"], hot=busy_states)
+    links = lookup(links, targets, ["target"], hot=busy_targets)
     links = _bypass_sticky_nodes(links.drop("state", "target"), states)
     chances = _iterate(materialize(_step_chances(links), "steps"), tolerance)
     return states.join(chances, "node").select("state", "visits", "chance")

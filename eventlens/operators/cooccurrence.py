@@ -22,7 +22,8 @@ def recurring_pairs(members: DataFrame) -> DataFrame:
     Returns `item_a` < `item_b`, `baskets_both`, `baskets_a` and `baskets_b`. `members` is read
     several times, so pass a stored table.
     """
-    candidates = _shared_baskets(materialize(_outside_largest_basket(members), "basket-items"))
+    pairable = materialize(_outside_largest_basket(members), "basket-items")
+    candidates = materialize(_shared_baskets(pairable), "item-pairs")
 
     # Of the two largest baskets only the smaller can hold both items; see if it holds the other.
     a_is_smaller = F.col("a.largest") <= F.col("b.largest")

@@ -68,18 +68,18 @@ class _Sample:
 
         # A constant is counted along with the keys, so the greatest count is the sample's size.
         counted = F.array(*[fingerprint(*keys) for keys in self._key_sets], F.lit(0))
-        frequent = (
+        counts = (
             self._rows.sample(fraction, seed=0)
             .select(F.posexplode(counted).alias("key_set", "value"))
             .groupBy("key_set", "value")
             .count()
-            .orderBy(F.desc("count"))
-            .take(most * len(self._key_sets) + 1)
         )
+        limit = F.greatest(counts.agg(F.max("count")).scalar() / most, F.lit(hot_rows * fraction))
+        excesses = counts.select("key_set", "value", (F.col("count") / limit).alias("excess"))
+
         found = {keys: defaultdict(list) for keys in self._key_sets}
-        for key_set, value, count in frequent:
-            excess = count / max(hot_rows * fraction, frequent[0]["count"] / most)
-            if excess > 1 and key_set < len(self._key_sets):
+        for key_set, value, excess in excesses.where("excess > 1").collect():
+            if key_set < len(self._key_sets):
                 # Powers of four keep the number of cases small.
                 pieces = min(4 ** math.ceil(math.log(excess, 4)), most)
                 found[self._key_sets[key_set]][pieces].append(value)

@@ -34,9 +34,11 @@ def salted_join(
     """A shuffle join that splits each hot key into pieces, each with a copy of its table row.
 
     Spark's adaptive skew handling cannot be relied on for this: it leaves a join alone when the
-    other side comes straight from an aggregation, as most lookup tables do. `hot` may cover only
-    some of the keys.
+    other side comes straight from an aggregation, as most lookup tables do.
     """
+    if set(hot.keys) != set(keys):
+        # With fewer keys, one hot value would stand for any number of table rows, all to be copied.
+        raise ValueError(f"a join on {list(keys)} cannot use the hot values of {hot.keys}")
     extra_keys = []
     if needs_sort_lead(rows.schema[keys[0]]):
         rows, table = (side.withColumn("_lead", sort_lead(keys[0])) for side in (rows, table))

@@ -63,9 +63,10 @@ class BatchTable:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Store the rows, unless a batch with this label has been stored before."""
+        # In this order, an abandoned attempt that finishes meanwhile is seen or shares the number.
+        current = self._current()
         if self.holds(label):
             return
-        current = self._current()
         number = _next_number(current)
         added = self._write(self._as_stored(rows, number), number, number, label)
         unfolded = [folder for folder in [*current, added] if folder.first == folder.last]

@@ -4,7 +4,6 @@ import json
 import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +17,13 @@ log = logging.getLogger(__name__)
 
 DEFAULT_FLUSH_SECONDS = 60
 
-# No output here waits for a watermark, so batches without data would only write empty files.
-_COMMON_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 # Jobs that start from several threads must not see each other's settings.
 _STARTING = threading.Lock()
 
-# For state that grows with traffic: kept on disk, with only its changes checkpointed.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A streaming query that resumes from the checkpoint in its `folder` whenever it is started."""
 
-    settings: Mapping[str, str] = {}
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -49,6 +33,11 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The whole query for an input stream, short of trigger and checkpoint."""
 
+    def settings(self) -> dict[str, str]:
+        """The session settings under which the query runs."""
+        # No output waits for a watermark, so batches without data would only write empty files.
+        return {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
     def start(
         self, stream: DataFrame, flush_seconds: float = DEFAULT_FLUSH_SECONDS
     ) -> StreamingQuery:
@@ -95,7 +84,7 @@ class StreamJob(ABC):
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint)
         # A query copies the session's settings as it starts, so they can be restored right away.
-        with _STARTING, overridden(self.spark, {**_COMMON_SETTINGS, **self.settings}):
+        with _STARTING, overridden(self.spark, self.settings()):
             return writer.trigger(**trigger).start()
 
 

@@ -16,11 +16,23 @@ from eventlens.functions.time import DAY, HOUR, MINUTE, date_of, duration_text,
 from eventlens.operators.ranking import top_per_group
 from eventlens.schemas import DATE, DOUBLE, INT, LONG, SESSION_TOTALS, TEXT, TIME, layout
 from eventlens.sinks.tables import KeyedTable
-from eventlens.streaming.job import LARGE_STATE, TableJob
+from eventlens.streaming.job import TableJob
 from eventlens.streaming.lateness import watermarked
 
 _WINDOW = layout(window_start=TIME, window_end=TIME)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# For state that grows with traffic: kept on disk, with only its changes checkpointed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class LiveAggregate(TableJob):
     """Upserts the groups that each batch changes into a table of `schema` by `keys`."""
@@ -28,11 +40,20 @@ class LiveAggregate(TableJob):
     output_mode = "update"
     schema: StructType
     keys: tuple[str, ...]
+    state_grows_with_traffic = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{self.folder}/metrics", self.schema, self.keys)
 
+    def settings(self) -> dict[str, str]:
+        if self.state_grows_with_traffic:
+            return super().settings() | _LARGE_STATE
+        # Spark never merges partitions of state, and each costs a file in every batch.
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = min(cores, int(self.spark.conf.get(_PARTITIONS)))
+        return super().settings() | {_PARTITIONS: str(partitions)}
+
     def changes(self, batch: DataFrame) -> DataFrame:
         """The rows to upsert for the groups that a batch has changed."""
         return batch
@@ -88,8 +109,11 @@ class ActiveUsers(LiveAggregate):
 
     schema = layout(hour_start=TIME, events=LONG, users=LONG, sessions=LONG)
     keys = ("hour_start",)
-    # A task that catches up on weeks keeps their sketches in memory instead of sorting its events.
-    settings = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
+    def settings(self) -> dict[str, str]:
+        # A task that catches up on weeks keeps their sketches in memory instead of sorting events.
+        hours_in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+        return super().settings() | hours_in_memory
 
     def transform(self, stream: DataFrame) -> DataFrame:
         figures = [
@@ -106,7 +130,7 @@ class SessionTotals(LiveAggregate):
 
     schema = layout(layout(session_id=TEXT, events=LONG, last_event_at=TIME), SESSION_TOTALS)
     keys = ("session_id",)
-    settings = LARGE_STATE
+    state_grows_with_traffic = True
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -129,7 +153,7 @@ class TopProducts(LiveAggregate):
 
     schema = layout(event_date=DATE, place=INT, product_id=TEXT, engagement=LONG)
     keys = ("event_date", "place")
-    settings = LARGE_STATE
+    state_grows_with_traffic = True
 
     def __init__(self, spark: SparkSession, folder: str, places: int = 10):
         super().__init__(spark, folder)

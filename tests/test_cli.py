@@ -113,6 +113,7 @@ def test_a_live_table_is_kept_compacted_and_read(spark, shop, run, tmp_path, cap
         run("live dedupe --events {events} --target {here}/clean --once")
         deliver(shop.folder, "customer_events", [event(minutes=2_000), event(minutes=7)])
     run("compact {here}/clean/events")
+    run("superseded {here}/clean/events")
     assert len(capsys.readouterr().out.splitlines()) == 2
     run("read {here}/clean/events --output {here}/copy")
     assert spark.read.parquet(f"{tmp_path}/copy").count() == 3

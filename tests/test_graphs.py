@@ -80,7 +80,7 @@ def test_success_chances_with_a_walk_that_circles_for_very_long(spark):
     _assert_solves(success_chances(frame(spark, moves, MOVE), tolerance=1e-4), moves)
 
 
-def test_product_chain_follows_views_up_to_the_first_purchase(spark, odd_tables):
+def test_product_chain_follows_views_up_to_the_first_purchase(large_spark, odd_tables):
     events, moves = odd_rows()["customer_events"], []
     for session in {row["session_id"] for row in events} - {None}:
         own = [row for row in events if row["session_id"] == session]
@@ -92,4 +92,4 @@ def test_product_chain_follows_views_up_to_the_first_purchase(spark, odd_tables)
         }
         path = [page for time, page in sorted(views) if all(time < paid for paid in purchases)]
         moves += _moves(path, bool(purchases))
-    _assert_solves(product_conversion_chain(spark, odd_tables), moves)
+    _assert_solves(product_conversion_chain(large_spark, odd_tables), moves)

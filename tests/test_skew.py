@@ -76,6 +76,11 @@ def test_lookup_spreads_a_hot_key(large_spark, readings):
     assert _largest_share_in_one_task(lookup(readings, table, ["key"])) < 0.5
 
 
+def test_a_join_refuses_hot_values_that_would_copy_many_table_rows(readings):
+    with pytest.raises(ValueError, match="cannot use the hot values"):
+        lookup(readings, readings.drop("value"), ["key", "time"], hot=HotKeys(readings, ["key"]))
+
+
 def test_null_safe_lookup_matches_nulls(any_spark):
     rows = frame(any_spark, [(None, 1), ("a", None), (None, None)], "a string, b int")
     table = frame(any_spark, [(None, 1, "x"), (None, None, "y")], "a string, b int, name string")
