@@ -76,7 +76,8 @@ class DailyFlatJob:
         Both stages resume where they stopped. A finished run is redone only if points were added.
         """
         ingest = PointIngest(self.spark, f"{self.folder}/ingest").drain(records)
-        return self.run(ingest.events(), dimensions, revision=ingest.table.last_label() or "")
+        as_of, revision = ingest.table.newest_time(), ingest.table.last_label() or ""
+        return self.run(ingest.events(), dimensions, as_of, revision)
 
     def _files(self) -> DataFrame:
         schema = layout(FLAT_EVENT, as_of=TEXT)

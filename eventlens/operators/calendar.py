@@ -1,7 +1,12 @@
-"""Time ranges and gap-free time axes."""
+"""Time ranges and gap-free time axes.
+
+Spark skips Parquet data by dates but not by zoneless timestamps, although plans show both as
+pushed. So rows with an `event_date`, as a partition or a stored column, are filtered by it too.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +14,9 @@ from pyspark.sql import functions as F
 from eventlens.functions.rules import event_date
 from eventlens.functions.time import DAY, date_of, time_literal
 
+# The first and the last moment of a stretch of time.
+Span = tuple[datetime, datetime]
+
 _STEPS_PER_RUN = 1_000
 
 
@@ -58,21 +66,45 @@ def event_dates(events: DataFrame) -> list[date]:
 
 
 def between_dates(events: DataFrame, first: date | None, last: date | None) -> DataFrame:
-    """The events from `first` to `last` inclusive, by conditions that the scan can skip data on."""
-    if first is not None:
-        start = time_literal(datetime.combine(first, time.min))
-        events = events.where(F.col("event_timestamp") >= start)
-    if last is not None:
-        end = time_literal(datetime.combine(last, time.max))
-        events = events.where(F.col("event_timestamp") <= end)
-    return events
+    """The events from `first` to `last` inclusive; None leaves that end open."""
+    if first is None and last is None:
+        return events
+    return within(events, "event_timestamp", [_whole_days(first or date.min, last or date.max)])
 
 
 def on_dates(events: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The events of the given dates. A source partitioned by `event_date` is pruned to them."""
-    day = F.col("event_date") if "event_date" in events.columns else date_of("event_timestamp")
-    in_range = between_dates(events, min(dates, default=None), max(dates, default=None))
-    return in_range.where(is_one_of(day, dates))
+    spans = []
+    for _, run in groupby(enumerate(sorted(dates)), lambda entry: entry[1].toordinal() - entry[0]):
+        consecutive = [day for _, day in run]
+        spans.append(_whole_days(consecutive[0], consecutive[-1]))
+    return within(events, "event_timestamp", spans)
+
+
+def _whole_days(first: date, last: date) -> Span:
+    return datetime.combine(first, time.min), datetime.combine(last, time.max)
+
+
+def daily_spans(rows: DataFrame, column: str) -> list[Span]:
+    """The time that a timestamp column covers on each date. The calendar bounds their number."""
+    per_date = rows.groupBy(date_of(column)).agg(F.min(column), F.max(column))
+    return [(first, last) for _, first, last in per_date.collect()]
+
+
+def within(rows: DataFrame, column: str, spans: Sequence[Span]) -> DataFrame:
+    """The rows whose `column` lies in one of the spans."""
+    if "event_date" in rows.columns:
+        days = [(first.date(), last.date()) for first, last in spans]
+        rows = rows.where(_in_any("event_date", "DATE", days))
+    return rows.where(_in_any(column, "TIMESTAMP_NTZ", spans))
+
+
+def _in_any(column: str, kind: str, ranges: Sequence[tuple]) -> Column:
+    # SQL text is parsed into a balanced tree, so that many ranges cannot overflow the stack.
+    conditions = [
+        f"`{column}` >= {kind} '{first}' AND `{column}` <= {kind} '{last}'"
+        for first, last in ranges
+    ]
+    return F.expr(" OR ".join(conditions) or "false")
 
 
 def is_one_of(day: Column, dates: Sequence[date]) -> Column:

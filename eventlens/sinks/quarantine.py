@@ -11,9 +11,8 @@ class Quarantine(BatchTable):
     """A table of records with their original bytes and the `reason`, each record at most once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, layout(TOPIC_RECORD, reason=TEXT))
+        super().__init__(spark, path, layout(TOPIC_RECORD, reason=TEXT), dated_by="appended_at")
 
     def add_rejected(self, decoded: DataFrame, label: str) -> None:
         """Store the rejected ones among decoded records, except those that are already here."""
-        rejected = decoded.where(is_rejected())
-        self.append_unseen(rejected, label, RECORD_POSITION.names, time="appended_at")
+        self.append_unseen(decoded.where(is_rejected()), label, RECORD_POSITION.names)

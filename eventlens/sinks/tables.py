@@ -12,6 +12,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens import files
+from eventlens.functions.time import date_of
+from eventlens.operators.calendar import daily_spans, greatest_time, within
 from eventlens.operators.joins import null_safe_lookup
 from eventlens.operators.ranking import latest_by_key
 from eventlens.operators.sizing import is_small
-from eventlens.schemas import BOOLEAN, DATE, LONG, TIME, layout
+from eventlens.schemas import BOOLEAN, DATE, LONG, layout
+from eventlens.sinks.partitions import clustered_by
 
 # After this many batches their folders are folded into one, so reads stay cheap as a stream runs.
 FOLD_BATCHES_SETTING = "spark.eventlens.foldBatches"
@@ -42,16 +46,36 @@ class _Folder(NamedTuple):
 
 
 class BatchTable:
-    """An append-only table."""
+    """An append-only table.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    If it is `dated_by` a timestamp column that is never null, that column's date is stored as
+    `event_date`, by which reads of a time range skip the other dates' data.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, dated_by: str | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.dated_by = dated_by
+        self._stored_schema = layout(schema, event_date=DATE) if dated_by else schema
 
     def read(self) -> DataFrame:
         return self._rows(self._current()).select(*self.schema.names)
 
+    def read_dated(self) -> DataFrame:
+        """The rows of a dated table with their `event_date`."""
+        return self._rows(self._current()).select(*self.schema.names, "event_date")
+
+    def read_since(self, first: datetime) -> DataFrame:
+        """The rows of a dated table from the time `first` on."""
+        return within(self.read_dated(), self.dated_by, [(first, datetime.max)]).drop("event_date")
+
+    def newest_time(self) -> datetime | None:
+        """The greatest time ever written to a dated table, found without merging its batches."""
+        return greatest_time(self._scan(self._current()), self.dated_by)
+
     def holds(self, label: str) -> bool:
         """Whether a batch with this label has been stored."""
         return any(self._is_finished(found) for found in self._folders() if found.label == label)
@@ -74,18 +98,16 @@ class BatchTable:
         if len(unfolded) >= limit:
             self._fold(unfolded)
 
-    def append_unseen(
-        self, rows: DataFrame, label: str, keys: Sequence[str], time: str | None = None
-    ) -> None:
+    def append_unseen(self, rows: DataFrame, label: str, keys: Sequence[str]) -> None:
         """Of rows with distinct keys, store those that are new; null keys equal each other.
 
-        If equal keys imply equal values of the column `time`, only that part of the table is read.
+        In a dated table a key must always come with the same time, as only those are searched.
         """
-        if self._current():
-            seen = self.read()
-            if time is not None:
-                span = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-                seen = seen.where(F.col(time).between(*span))
+        current = self._current()
+        if current:
+            seen = self._rows(current)
+            if self.dated_by:
+                seen = within(seen, self.dated_by, daily_spans(rows, self.dated_by))
             seen = seen.select(*keys)
             if is_small(rows) and not is_small(seen):
                 # Keys of a small batch are sent to the stored rows, which then need no shuffle.
@@ -109,15 +131,12 @@ class BatchTable:
         return sorted(folder.path for folder in past if folder not in current)
 
     def _fold(self, folders: list[_Folder]) -> None:
-        """Write adjacent folders as one, clustered by time so that scans can skip files."""
+        """Write adjacent folders as one, keeping the rows of a date together."""
         if len(folders) < 2:
             return
         rows = self._rows(folders, keep_removals=folders[0].first > 0)
-        times = [field.name for field in self.schema if field.dataType in (TIME, DATE)]
-        if times:
-            # The hash lets a moment that holds very many rows span several files.
-            ranges = rows.repartitionByRange(*times, F.xxhash64(*rows.columns))
-            rows = ranges.sortWithinPartitions(*times)
+        if self.dated_by:
+            rows = clustered_by(rows, "event_date").sortWithinPartitions("event_date")
         self._write(rows, folders[0].first, folders[-1].last, folders[-1].label)
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str) -> _Folder:
@@ -149,26 +168,29 @@ class BatchTable:
             raise FileNotFoundError(f"batch {chosen[0].first - 1} of {self.path} is missing")
         return chosen
 
-    def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        paths = [folder.path for folder in folders]
+        rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
         # The limit lets the optimizer drop joins with a table that is still empty.
         return rows if folders else rows.limit(0)
 
     def _rows(self, folders: list[_Folder], keep_removals: bool = False) -> DataFrame:
-        return self._scan(folders, self.schema)
+        return self._scan(folders)
 
     def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.to(self.schema)
+        if self.dated_by:
+            rows = rows.withColumn("event_date", date_of(self.dated_by))
+        return rows.to(self._stored_schema)
 
     def _describe(self) -> dict:
-        return {"schema": self.schema.jsonValue()}
+        return {"schema": self.schema.jsonValue(), "dated_by": self.dated_by}
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key, upserted by merge-on-read.
 
     An upsert writes only the changed rows, however large the table is, and reading keeps each
-    key's winner: the greatest by `order`, then the last written. Filters on keys reach the scan.
+    key's winner: the greatest by `order`, then the last written. It may be `dated_by` a key.
     """
 
     def __init__(
@@ -178,11 +200,12 @@ class KeyedTable(BatchTable):
         schema: StructType,
         keys: Sequence[str],
         order: Sequence[str] = (),
+        dated_by: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, dated_by)
         self.keys = list(keys)
         self.order = list(order)
-        self._stored_schema = layout(schema, _batch=LONG, _live=BOOLEAN)
+        self._stored_schema = layout(self._stored_schema, _batch=LONG, _live=BOOLEAN)
 
     def upsert(self, rows: DataFrame, label: str, remove: DataFrame | None = None) -> None:
         """Insert or replace `rows`, one per key, and drop the other keys that `remove` holds."""
@@ -193,14 +216,17 @@ class KeyedTable(BatchTable):
         self.append(rows, label)
 
     def _rows(self, folders: list[_Folder], keep_removals: bool = False) -> DataFrame:
-        rows = self._scan(folders, self._stored_schema)
+        rows = self._scan(folders)
         if len(folders) > 1:
-            rows = latest_by_key(rows, self.keys, [*self.order, "_batch", "_live"])
+            # Only filters on grouping keys reach the scan.
+            keys = [*self.keys, "event_date"] if self.dated_by else self.keys
+            rows = latest_by_key(rows, keys, [*self.order, "_batch", "_live"])
         return rows if keep_removals else rows.where("_live")
 
     def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
         live = F.col("_live") if "_live" in rows.columns else F.lit(True)
-        return rows.withColumns({"_batch": F.lit(number), "_live": live}).to(self._stored_schema)
+        versions = rows.withColumns({"_batch": F.lit(number), "_live": live})
+        return super()._as_stored(versions, number)
 
     def _describe(self) -> dict:
         return {**super()._describe(), "keys": self.keys, "order": self.order}

@@ -17,10 +17,10 @@ class Deduplication(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = BatchTable(spark, f"{self.folder}/events", EVENT)
+        self.table = BatchTable(spark, f"{self.folder}/events", EVENT, dated_by="event_timestamp")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*EVENT.names)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.table.append_unseen(batch.distinct(), label, EVENT.names, time="event_timestamp")
+        self.table.append_unseen(batch.distinct(), label, EVENT.names)

@@ -97,6 +97,7 @@ class PointIngest(TopicIngest):
             layout(POINT, RECORD_ORDER),
             keys=POINT_KEY.names,
             order=RECORD_ORDER.names,
+            dated_by="point_time",
         )
 
     def store(self, decoded: DataFrame, label: str) -> None:
@@ -111,7 +112,8 @@ class PointIngest(TopicIngest):
 
     def events(self) -> DataFrame:
         """The points as stored events, which is the layout that the batch jobs read."""
-        return self.table.read().select(*event_columns(), F.col("appended_at").alias("ingested_at"))
+        arrival = F.col("appended_at").alias("ingested_at")
+        return self.table.read_dated().select(*event_columns(), arrival, "event_date")
 
 
 class FeedFileLoad(TableJob):

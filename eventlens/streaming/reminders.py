@@ -33,8 +33,12 @@ class CartReminders(TableJob):
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = HOUR):
         super().__init__(spark, folder)
         self.wait = wait
-        self.table = KeyedTable(spark, f"{self.folder}/reminders", REMINDER, keys=CART.names)
-        self.activity = BatchTable(spark, f"{self.folder}/activity", ACTIVITY)
+        self.table = KeyedTable(
+            spark, f"{self.folder}/reminders", REMINDER, CART.names, dated_by="carted_at"
+        )
+        self.activity = BatchTable(
+            spark, f"{self.folder}/activity", ACTIVITY, dated_by="event_timestamp"
+        )
         self._progress = Progress(spark, f"{self.folder}/_progress")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -51,8 +55,8 @@ class CartReminders(TableJob):
         self.activity.append(arrived, label)
 
         # Only carts this recent can be new, have fallen due, or be settled by a new purchase.
-        since = time_literal(min(oldest, before) - self.wait)
-        recent = self.activity.read().where(F.col("event_timestamp") >= since)
+        since = min(oldest, before) - self.wait
+        recent = self.activity.read_since(since)
         waiting = recent.where(F.col("event_timestamp") > time_literal(before - self.wait))
         affected = arrived.unionByName(waiting).select(*SHOPPER_PRODUCT).distinct()
         hot = HotKeys(recent, SHOPPER_PRODUCT)
@@ -62,7 +66,7 @@ class CartReminders(TableJob):
 
         unbought = self._unbought_carts(of_affected(recent), hot)
         due = unbought.where(F.col("due_at") <= time_literal(now))
-        raised = of_affected(self.table.read().where(F.col("carted_at") >= since))
+        raised = of_affected(self.table.read_since(since))
         self.table.upsert(
             due.join(raised, CART.names, "left_anti"),
             label,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.analytics.sessions import VISIT_GAP, activity_spans, merge_spans, number_visits
-from eventlens.functions.time import time_literal
 from eventlens.schemas import LONG, TEXT, TIME, layout
 from eventlens.sinks.tables import KeyedTable
 from eventlens.streaming.job import TableJob
@@ -27,9 +26,12 @@ class LiveVisits(TableJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = VISIT_GAP):
         super().__init__(spark, folder)
         self.gap = gap
-        # With the end in the key, a search for recent visits skips old files.
         self.table = KeyedTable(
-            spark, f"{self.folder}/visits", VISIT, keys=["user_id", "started_at", "ended_at"]
+            spark,
+            f"{self.folder}/visits",
+            VISIT,
+            keys=["user_id", "started_at", "ended_at"],
+            dated_by="ended_at",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ class LiveVisits(TableJob):
             earliest = spans.agg(F.min("started_at")).first()[0]
             if earliest is None:
                 return
-            recent = self.table.read().where(F.col("ended_at") > time_literal(earliest - self.gap))
+            recent = self.table.read_since(earliest - self.gap)
             touched = recent.join(spans.select("user_id").distinct(), "user_id", "left_semi")
             visits = merge_spans(number_visits(spans.unionByName(touched), self.gap))
             self.table.upsert(visits, label, remove=touched)

@@ -3,14 +3,18 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from eventlens.analytics.enrichment import Dimensions, enrich_events, session_totals
-from eventlens.operators.calendar import lookback
+from eventlens.functions.rules import event_date
+from eventlens.operators.calendar import lookback, on_dates
 from eventlens.plans import behaviour, dashboards, dimensions, ingest
-from eventlens.sources.tables import Shop
-from tests.made_up_shop import START, event, frame
+from eventlens.schemas import EVENT
+from eventlens.sinks.tables import KeyedTable, open_table
+from eventlens.sources.tables import Shop, read_table
+from tests.made_up_shop import START, at, event, frame
 
 
 def _plan(rows: DataFrame) -> str:
@@ -23,11 +27,40 @@ def _count(plan: str, operator: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
 
+def _rows_scanned(rows: DataFrame) -> int:
+    """How many rows the one scan of a plan without adaptive execution reads."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_read_of_recent_rows_skips_the_data_of_older_dates(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(spark, str(tmp_path), EVENT, ["event_timestamp"], dated_by="event_timestamp")
+    for day in range(3):
+        table.upsert(frame(spark, [event(event_timestamp=at(days=day))], EVENT), str(day))
+    assert _rows_scanned(open_table(session, str(tmp_path)).read_since(at(days=2))) == 1
+
+
+def test_the_lookback_reads_two_dates_of_a_partitioned_source(spark, tmp_path):
+    days = frame(spark, [event(minutes=day * 24 * 60) for day in range(5)], "customer_events")
+    days.select("*", event_date()).write.partitionBy("event_date").parquet(f"{tmp_path}/events")
+    events = read_table(spark, f"{tmp_path}/events", "customer_events")
+    assert _rows_scanned(lookback(events, at(days=3))) == 2
+
+
 def test_the_lookback_reaches_the_scan(spark, small_tables):
     plan = _plan(lookback(Shop(spark, small_tables).events, START))
     assert re.search(r"PushedFilters: .*GreaterThan\(event_timestamp", plan)
 
 
+def test_dates_that_lie_apart_reach_the_scan_as_separate_ranges(spark, small_tables):
+    dates = [date(2025, 3, 3), date(2025, 4, 1), date(2025, 4, 2)]
+    plan = _plan(on_dates(Shop(spark, small_tables).events, dates))
+    assert re.search(r"PushedFilters: .*", plan)[0].count("GreaterThanOrEqual(event_timestamp") == 2
+
+
 def test_a_sales_report_reads_only_purchases_and_four_columns(spark, small_tables):
     plan = _plan(dashboards.payment_method_mix(spark, small_tables))
     assert "EqualTo(event_type,purchase)" in plan

@@ -53,10 +53,10 @@ def test_a_label_cannot_lead_out_of_the_table(spark, tmp_path, entries):
 
 def test_append_unseen_knows_null_keys_and_old_rows(spark, tmp_path):
     schema = layout(key=TEXT, time=TIME)
-    table = BatchTable(spark, str(tmp_path), schema)
+    table = BatchTable(spark, str(tmp_path), schema, dated_by="time")
     batches = [[(None, at(0)), ("a", at(9))], [], [(None, at(0)), ("b", at(0))]]
     for number, rows in enumerate(batches):
-        table.append_unseen(frame(spark, rows, schema), str(number), schema.names, time="time")
+        table.append_unseen(frame(spark, rows, schema), str(number), schema.names)
     assert_same_rows(table.read(), [(None, at(0)), ("a", at(9)), ("b", at(0))])
 
 
