@@ -139,3 +139,23 @@ def test_the_merged_history_is_exported_as_lines(spark, run, tmp_path):
     run("merge-topic --topic-log {shop}/topic_log.parquet --events {events} --target {here}/merged")
     run("export-lines --events {here}/merged/events --output {here}/lines")
     assert spark.read.text(f"{tmp_path}/lines").count() == 3
+
+
+def test_a_live_job_follows_replayed_events(spark, run, tmp_path):
+    run("replay --events {events} --topic {here}/topic --target {here}/replay --once")
+    run("live funnel --topic {here}/topic --target {here}/funnel --once")
+    progress = open_table(spark, f"{tmp_path}/funnel/progress").read()
+    assert_same_rows(progress.select("viewed_at", "steps_reached"), [(at(2_000), 1)])
+
+
+def test_feed_files_are_loaded(spark, run, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "feed.jsonl").write_text(message())
+    run("load-feed --lines {here}/lines --target {here}/job --once")
+    assert open_table(spark, f"{tmp_path}/job/events").read().count() == 1
+
+
+def test_a_trained_model_outlives_its_command(spark, run, tmp_path):
+    run("train-churn --events {events} --output {here}/model")
+    run("score-churn --events {events} --model {here}/model --target {here}/scores")
+    assert spark.read.parquet(f"{tmp_path}/scores").count() == 1
