@@ -99,6 +99,19 @@ def test_a_price_that_returns_starts_a_new_period(spark):
     )
 
 
+def test_every_copy_in_a_flood_of_purchases_is_priced(large_spark):
+    rows = [event("purchase", 10, quantity=2)] * 50 + [event("purchase", 0, quantity=1)]
+    versions = [
+        {"version_id": minute, "product_id": "p1", "price": price, "updated_at": at(minute)}
+        for minute, price in [(10, 5.0), (11, 7.0)]
+    ]
+    priced = enrichment.purchases_as_of(
+        frame(large_spark, rows, "customer_events"), frame(large_spark, versions, "dim_product")
+    )
+    prices = priced.select("price_then", "current_price", "expected_total")
+    assert_same_rows(prices, [(5.0, 7.0, 10.0)] * 50 + [(None, 7.0, None)])
+
+
 def test_two_purchases_in_one_second_collide_but_a_copy_is_no_loss(events):
     first = event("purchase", total_price=10.0)
     second = event("purchase", total_price=4.0, product_id="p2", ingested_at=at(5))
