@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from eventlens.analytics.enrichment import Dimensions, flat_events
 from eventlens.functions.rules import event_date
-from eventlens.functions.time import time_literal
 from eventlens.operators.calendar import between_dates, on_dates
 from eventlens.schemas import DATE, FLAT_EVENT, TIME, layout
 from eventlens.sinks.partitions import read_partitions, replace_partitions
@@ -26,6 +25,11 @@ class _Day(NamedTuple):
     events: int
     last_arrival: datetime
 
+    @property
+    def contents(self) -> str:
+        """Text that changes whenever the date gains an event."""
+        return f"{self.events} events through {self.last_arrival.isoformat()}"
+
 
 class FlatHistory:
     """Flat rows under `path`. Session totals cover one date, so dates are built independently.
@@ -44,10 +48,10 @@ class FlatHistory:
         return read_partitions(self.spark, self.path, FLAT_BY_DATE)
 
     def complete_dates(self) -> set[date]:
-        return set(map(date.fromisoformat, self._progress.get("complete", [])))
+        return {day for day, contents in self._built().items() if contents}
 
     def ingested_through(self) -> datetime | None:
-        """The arrival time up to which the complete dates are known to hold all their events."""
+        """The last arrival time that the first backfill or a later repair has taken in."""
         mark = self._progress.get("ingested_through")
         return datetime.fromisoformat(mark) if mark else None
 
@@ -70,23 +74,28 @@ class FlatHistory:
         """Rewrite and return the dates that have gained events since the last run.
 
         A whole date is rebuilt because a late event changes the totals on its session's other rows.
+        Built dates are compared by their number of events too, since one from a lagging partition
+        may turn up with an arrival time that has already been passed.
         """
-        mark = self.ingested_through()
-        added = events if mark is None else events.where(F.col("ingested_at") > time_literal(mark))
-        gains = _days(added)
-        touched = on_dates(events, [day.date for day in gains])
-        dates = self._build(events, dimensions, _days(touched))
-        self._record_arrivals(gains)
+        built, mark = self._built(), self.ingested_through() or datetime.min
+
+        def has_gained(day: _Day) -> bool:
+            return built[day.date] != day.contents if day.date in built else day.last_arrival > mark
+
+        days = _days(events)
+        dates = self._build(events, dimensions, list(filter(has_gained, days)))
+        self._record_arrivals(days)
         return dates
 
     def _build(self, events: DataFrame, dimensions: Dimensions, days: Sequence[_Day]) -> list[date]:
         jobs = self._jobs(days)
         if len(jobs) > 1:
             dimensions = dimensions.stored()
-        for dates in jobs:
-            self._record_complete(self.complete_dates() - set(dates))
+        for job in jobs:
+            dates = [day.date for day in job]
+            self._record_built(dict.fromkeys(dates))
             self.write_dates(events, dimensions, dates)
-            self._record_complete(self.complete_dates() | set(dates))
+            self._record_built({day.date: day.contents for day in job})
             log.info("built %d dates from %s to %s", len(dates), dates[0], dates[-1])
         return [day.date for day in days]
 
@@ -96,18 +105,24 @@ class FlatHistory:
         rows = flat_events(dated, dimensions, per="event_date", keep=["ingested_at"])
         replace_partitions(rows, self.path, "event_date")
 
-    def _jobs(self, days: Sequence[_Day]) -> list[list[date]]:
+    def _jobs(self, days: Sequence[_Day]) -> list[list[_Day]]:
         jobs, room = [], 0
         for day in days:
             if day.events > room:
                 jobs.append([])
                 room = self.events_per_job
-            jobs[-1].append(day.date)
+            jobs[-1].append(day)
             room -= day.events
         return jobs
 
-    def _record_complete(self, dates: set[date]) -> None:
-        self._progress.save(complete=sorted(map(date.isoformat, dates)))
+    def _built(self) -> dict[date, str | None]:
+        """What each date was built from; None for one whose write has not finished."""
+        built = self._progress.get("built", {})
+        return {date.fromisoformat(day): contents for day, contents in built.items()}
+
+    def _record_built(self, changes: dict[date, str | None]) -> None:
+        built = self._built() | changes
+        self._progress.save(built={day.isoformat(): built[day] for day in sorted(built)})
 
     def _record_arrivals(self, days: Sequence[_Day]) -> None:
         if days:

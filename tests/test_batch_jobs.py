@@ -166,6 +166,15 @@ def test_a_repair_rewrites_only_dates_that_gained_rows(
     assert_same_rows(totals, [(DATES[0], 61.0)] * 2 + [(DATES[1], 30.5), (DATES[2], 30.5)])
 
 
+def test_a_repair_finds_a_row_whose_arrival_time_was_already_passed(
+    spark, tmp_path, events, three_days, dimensions
+):
+    history = FlatHistory(spark, str(tmp_path))
+    history.backfill(events(*three_days), dimensions)
+    assert history.repair(events(*three_days, event(minutes=5)), dimensions) == DATES[:1]
+    assert history.read().count() == 4
+
+
 def test_a_stopped_merge_loses_nothing_and_merging_again_changes_nothing(
     spark, tmp_path, events, three_days
 ):
