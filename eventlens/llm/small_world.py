@@ -109,13 +109,14 @@ class Graph:
 
     def _link_back(self, layer: np.ndarray, new: np.ndarray, old: np.ndarray, degree: int) -> None:
         """Let each `old` node choose again among its neighbours and the nearest `new` ones."""
-        new, old = new[old != NO_NODE], old[old != NO_NODE]
+        is_offer = (old != NO_NODE) & (layer[old] != new[:, None]).all(axis=1)
+        new, old = new[is_offer], old[is_offer]
         order = np.lexsort((-np.einsum("ij,ij->i", self.vectors[new], self.vectors[old]), old))
         new, old = new[order], old[order]
         edges = run_offsets(old)
         places = ranges(0, np.diff(edges))
         near = places < degree
-        offered = np.full((len(edges) - 1, min(degree, places.max() + 1)), NO_NODE)
+        offered = np.full((len(edges) - 1, min(degree, places.max(initial=0) + 1)), NO_NODE)
         offered[owners_of(edges)[near], places[near]] = new[near]
         for start in range(0, len(offered), _INSERTED_AT_ONCE):
             part = slice(start, start + _INSERTED_AT_ONCE)
