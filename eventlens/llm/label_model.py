@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# What is believed before any votes are seen, for the labels 0 and 1, and how many rows that counts.
+# What is believed beforehand of all rows and of those that a voter fires on, for the labels 0 and
+# 1, and as how many rows that counts.
 _PRIOR_SHARES = np.array([0.9, 0.1])
-_PRIOR_VOTE_RATES = np.array([0.01, 0.3])
+_PRIOR_VOTE_SHARES = np.array([0.1, 0.9])
 _PRIOR_ROWS = 4.0
 
 _MOST_ROUNDS = 100
@@ -30,9 +31,11 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> "LabelModel":
         """Fit to distinct rows of 0/1 `votes` with their `counts`; `known` labels may be NaN."""
         sides = np.stack((1 - votes, votes), axis=2).astype(float)
-        prior = np.stack((1 - _PRIOR_VOTE_RATES, _PRIOR_VOTE_RATES), axis=1)
-        prior_joint = _PRIOR_ROWS * np.einsum("ya,yb->yab", prior, prior)[:, None, None]
-        belief = np.where(votes.sum(axis=1) > 1, 0.9, 0.01)
+        coverage = (np.einsum("p,pi->i", counts, votes) + 0.01) / (counts.sum() + 1)
+        rates = np.minimum(np.outer(_PRIOR_VOTE_SHARES / _PRIOR_SHARES, coverage), 0.9)
+        prior = np.stack((1 - rates, rates), axis=2)
+        prior_joint = _PRIOR_ROWS * np.einsum("yia,yjb->yijab", prior, prior)
+        belief = np.where(votes.sum(axis=1) > 1, 0.99, 0.01)
         for _ in range(_MOST_ROUNDS):
             positive = np.where(np.isnan(known), belief, known)
             weights = np.stack((1 - positive, positive)) * counts
