@@ -1,8 +1,8 @@
 """Extract the main text of web pages by composite text density.
 
 The measure is from Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
-Inline markup counts as tags of the block it stands in. Elements that declare themselves as menus,
-adverts and the like count as link text and are never taken.
+Inline markup counts as tags of the block it stands in. Lists of bare links, and elements that
+declare themselves as menus, adverts and the like, count as link text and are never taken.
 """
 
 import math
@@ -53,6 +53,7 @@ _IMPLIED_ENDS = {
     "th": (_names("td th"), _names("tr table")),
     "tr": (_names("tr"), _names("table")),
 }
+_LEAST_MENU_ITEMS = 3
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -88,10 +89,10 @@ class _Node:
     def __init__(self, tag: str, parent: "_Node | None", number: int):
         self.tag, self.parent, self.number, self.end = tag, parent, number, number + 1
         self.text = ""
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.chars = self.link_chars = self.tags = self.link_tags = self.runs = 0
         self.density = self.density_sum = 0.0
         self.densest = number
-        self.is_furniture = self.has_headline = False
+        self.is_furniture = self.has_headline = self.has_plain_text = False
 
 
 class _Tree(HTMLParser):
@@ -179,7 +180,8 @@ class _Tree(HTMLParser):
                 run = self._add("")
                 run.text, run.chars = text, len(text)
                 run.link_chars = min(self._link_chars, len(text))
-                run.tags, run.link_tags = self._tags, self._link_tags
+                run.tags, run.link_tags, run.runs = self._tags, self._link_tags, 1
+                run.has_plain_text = run.link_chars < run.chars
             self._pieces = []
         self._link_chars = self._tags = self._link_tags = 0
 
@@ -209,11 +211,15 @@ def _measure(nodes: list[_Node]) -> None:
         parent.chars += node.chars
         parent.tags += node.tags + bool(node.tag)
         parent.has_headline |= node.has_headline
+        parent.has_plain_text |= node.has_plain_text
+        parent.runs += node.runs
         parent.end = max(parent.end, node.end)
     for node in nodes[1:]:
         # A form or a "with-sidebar" box around the headline and most of the text is a wrapper.
         is_wrapper = node.has_headline and 2 * node.chars > body.chars and node.tag != "header"
-        node.is_furniture = node.parent.is_furniture or (node.is_furniture and not is_wrapper)
+        is_menu = node.runs >= _LEAST_MENU_ITEMS and not node.has_plain_text
+        is_declared = node.is_furniture and not is_wrapper
+        node.is_furniture = node.parent.is_furniture or is_declared or is_menu
     for node in upwards:
         if node.is_furniture:
             node.link_chars, node.link_tags = node.chars, node.tags + bool(node.tag)
@@ -258,7 +264,11 @@ def _select(nodes: list[_Node]) -> list[_Node]:
         if node.density < threshold:
             number = node.end
             continue
-        # The short blocks of a dense article belong to it too.
-        chosen.append(node if node is scope and node.tag == "article" else nodes[node.densest])
+        if node is scope and node.tag == "article":
+            # The short blocks of a dense article belong to it too.
+            return [node]
+        # Links can push the threshold near zero, so a lone block must match the densest part.
+        if node.density_sum or node.density >= path[0].density:
+            chosen.append(nodes[node.densest])
         number += 1
     return chosen
