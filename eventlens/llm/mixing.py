@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventlens.llm.frames import stored, total, unused_name
 from eventlens.llm.texts import WORDS, Texts, with_computed
@@ -128,9 +130,9 @@ def _with_source_values(
     rows: DataFrame, values: Mapping[Source, tuple], name: str, fields: str
 ) -> DataFrame:
     """Add the struct `name` with the values of each row's source, or null if it has none."""
-    table = rows.sparkSession.createDataFrame(
-        list(values.items()), f"source string, {name} struct<{fields}>"
-    )
+    schema = StructType.fromDDL(f"source string, {name} struct<{fields}>")
+    listed = pa.table([list(values), list(values.values())], schema=to_arrow_schema(schema))
+    table = rows.sparkSession.createDataFrame(listed, schema)
     same_source = rows["source"].eqNullSafe(table["source"])
     return rows.join(F.broadcast(table), same_source, "left").drop(table["source"])
 
