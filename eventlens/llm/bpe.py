@@ -9,14 +9,12 @@ import heapq
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +24,8 @@ from eventlens.llm.texts import WORDS, Texts, text_of, with_computed
 
 _BLOCK_BYTES = 4 * 2**20
 _GONE = -1
+# The Latin blocks without their two extra spaces and the dotted capital I.
+_PLAIN_LATIN = r"\x00-\x7F\xA1-\x{12F}\x{131}-\x{24F}"
 
 # The steps before the merges that a vocabulary file must name, in the format of `tokenizers`.
 _PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -163,54 +163,50 @@ def _with_vocabulary(rows, source, vocabulary: Vocabulary, compute, columns: str
 
 def _encode_block(column: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """Texts are split into words, distinct words into pieces, and distinct pieces are merged."""
+    words, text_offsets = _distinct_words(column)
+    pieces, word_offsets = _distinct_words(_spaced_pieces(words.dictionary, vocabulary))
+    ids, offsets = _merge(Texts(pieces.dictionary), vocabulary)
+
+    # Special tokens are added as pieces of one id, which stand in for the merged ones.
+    specials = vocabulary.special_ids
+    added = pc.add(pc.index_in(pieces.dictionary, pa.array(specials, "string")), len(offsets) - 1)
+    parts = pc.coalesce(added.take(pieces.indices), pieces.indices).to_numpy()
+    offsets = np.append(offsets, len(ids) + 1 + np.arange(len(specials)))
+    ids = np.append(ids, np.fromiter(specials.values(), np.int32))
+
+    ids, offsets = _concatenated(ids, offsets, parts, word_offsets)
+    ids, offsets = _concatenated(ids, offsets, words.indices.to_numpy(), text_offsets)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+
+def _distinct_words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     texts = Texts(column)
     words = texts.tokens(WORDS)
-    distinct = texts.strings(words).dictionary_encode()
-
-    split = _splitter(vocabulary)
-    numbers = {token: number for number, token in enumerate(vocabulary.special_ids)}
-    word_pieces, word_offsets = [], [0]
-    for word in distinct.dictionary.to_numpy(zero_copy_only=False):
-        word_pieces += [numbers.setdefault(piece, len(numbers)) for piece in split(word)]
-        word_offsets.append(len(word_pieces))
-
-    specials = len(vocabulary.special_ids)
-    ids, offsets = _merge(Texts(pa.array(list(numbers)[specials:], "string")), vocabulary)
-    ids = np.concatenate((np.fromiter(vocabulary.special_ids.values(), np.int32), ids))
-    offsets = np.concatenate((np.arange(specials), offsets + specials))
-    ids, offsets = _concatenated(ids, offsets, np.array(word_pieces, np.int64), word_offsets)
-    ids, offsets = _concatenated(ids, offsets, distinct.indices.to_numpy(), words.offsets)
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+    return texts.strings(words).dictionary_encode(), words.offsets
 
 
-def _splitter(vocabulary: Vocabulary) -> Callable[[str], list[str]]:
-    """A function from a word to its special tokens and its normalised pieces.
+def _spaced_pieces(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """Each word as its special tokens and its normalised pieces, with spaces between them.
 
-    Unicode versions agree on the Latin blocks. Beyond them, only the tables of the library that
-    made the vocabulary can say what is a letter or a composed form.
+    All Unicode versions and regex engines agree on `_PLAIN_LATIN`. Beyond it, only the tables of
+    the library that made the vocabulary can say what is a letter, a space or a composed form.
     """
     library = Tokenizer.from_str(vocabulary.splitter)
     to_bytes = str.maketrans(_byte_characters(), bytes(range(256)).decode("latin-1"))
     specials = [re.escape(token) for token in sorted(vocabulary.special_ids, key=len, reverse=True)]
     around_specials = re.compile(f"({'|'.join(specials) or '(?!)'})").split
-    is_unusual = re.compile("|".join([r"[^\x00-ɏ]", *specials])).search
-    latin_pieces = regex.compile(_PIECE_PATTERN).findall
-
-    def split(word: str) -> list[str]:
-        if word.isascii() and word.isalpha():
-            return [word.lower()]
-        if not is_unusual(word):
-            return latin_pieces(word.lower())
-        pieces = []
-        for part in around_specials(word):
-            if part in vocabulary.special_ids:
-                pieces.append(part)
-                continue
-            found = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(part))
-            pieces += [piece.translate(to_bytes).encode("latin-1").decode() for piece, _ in found]
-        return pieces
-
-    return split
+
+    def split(part: str) -> str:
+        if part in vocabulary.special_ids:
+            return part
+        found = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(part))
+        return " ".join(piece for piece, _ in found).translate(to_bytes).encode("latin-1").decode()
+
+    is_unusual = pc.match_substring_regex(words, "|".join([f"[^{_PLAIN_LATIN}]", *specials]))
+    unusual = words.filter(is_unusual).to_pylist()
+    spaced = pa.array([" ".join(map(split, around_specials(word))) for word in unusual], "string")
+    plain = pc.replace_substring_regex(pc.utf8_lower(words), _PIECE_PATTERN, r"\0 ")
+    return pc.replace_with_mask(plain, is_unusual, spaced)
 
 
 def _merge(pieces: Texts, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -266,7 +262,7 @@ def _every_other(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 def _concatenated(
-    ids: np.ndarray, offsets: np.ndarray, parts: np.ndarray, groups: np.ndarray | list[int]
+    ids: np.ndarray, offsets: np.ndarray, parts: np.ndarray, groups: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each of the `groups` of `parts`, the ids of those parts one after the other."""
     counts = np.diff(offsets)[parts]
