@@ -53,6 +53,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """`path` if it is a file, or else the first file under it that Spark would not ignore."""
+    if is_file(spark, path):
+        return path
+    visible = (name for name in names(spark, path) if not name.startswith(("_", ".")))
+    return next(filter(None, (first_data_file(spark, f"{path}/{name}") for name in visible)), None)
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the footer of one Parquet file, read without running a job."""
+    _, location = _locate(spark, path)
+    source = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+        location, spark._jsc.hadoopConfiguration()
+    )
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+    try:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
+    finally:
+        reader.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears with all of its text or not at all."""
     system, location = _locate(spark, path)
@@ -69,8 +91,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 class StagingFolder:
     """A uniquely named folder that this run creates under `parent` and may discard again."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 

@@ -6,33 +6,44 @@ can damage nothing, and a batch whose label is already there is skipped.
 
 A folder named `<first>.<last>.<label>.<attempt>` holds the batches numbered `first` to `last`. A
 table has one writer, which `compact` counts as; any number of readers may run beside it.
+
+Folders are folded in tiers, so reads touch a number that grows with the logarithm of the batches.
+Those of a dated table note their dates, and reads of other dates never open them.
 """
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens import files
 from eventlens.functions.time import date_of
-from eventlens.operators.calendar import daily_spans, greatest_time, within
+from eventlens.operators.calendar import Span, daily_spans, within
 from eventlens.operators.joins import null_safe_lookup
 from eventlens.operators.ranking import latest_by_key
-from eventlens.operators.sizing import is_small
+from eventlens.operators.sizing import estimated_bytes, is_small
 from eventlens.schemas import BOOLEAN, DATE, LONG, layout
 from eventlens.sinks.partitions import clustered_by
 
-# After this many batches their folders are folded into one, so reads stay cheap as a stream runs.
+# So many folders of one tier are folded into one of the next.
 FOLD_BATCHES_SETTING = "spark.eventlens.foldBatches"
-DEFAULT_FOLD_BATCHES = 60
+DEFAULT_FOLD_BATCHES = 16
+# How long readers may go on using the folders that a stream has folded.
+KEEP_FOLDED_SETTING = "spark.eventlens.keepFoldedSeconds"
+DEFAULT_KEEP_FOLDED_SECONDS = 3 * 3600
+
+# Folding more would stall a stream, and such folders are too large for their number to matter.
+_FOLDED_BYTES_PER_CORE = 2**30
 
 _DESCRIPTION = "_table.json"
+_CONTENTS = "_contents.json"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _LABEL = r"[A-Za-z0-9_-]+"
 _FOLDER_NAME = re.compile(rf"(\d+)\.(\d+)\.({_LABEL})\.\w+")
@@ -45,6 +56,13 @@ class _Folder(NamedTuple):
     path: str
 
 
+class _Contents(NamedTuple):
+    """For a folder of a dated table: the last batch to touch each date, and the newest time."""
+
+    dates: dict[str, int]
+    newest: str | None
+
+
 class BatchTable:
     """An append-only table.
 
@@ -60,6 +78,9 @@ class BatchTable:
         self.schema = schema
         self.dated_by = dated_by
         self._stored_schema = layout(schema, event_date=DATE) if dated_by else schema
+        self._known_contents: dict[_Folder, _Contents] = {}
+        self._written: dict[_Folder, files.StagingFolder] = {}
+        self._folded: list[tuple[float, files.StagingFolder]] = []
 
     def read(self) -> DataFrame:
         return self._rows(self._current()).select(*self.schema.names)
@@ -70,15 +91,31 @@ class BatchTable:
 
     def read_since(self, first: datetime) -> DataFrame:
         """The rows of a dated table from the time `first` on."""
-        return within(self.read_dated(), self.dated_by, [(first, datetime.max)]).drop("event_date")
+        return self._merged(*self._scan_spans([(first, datetime.max)])).select(*self.schema.names)
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with one of the distinct rows of `keys`; nulls equal each other.
+
+        For a dated table `keys` must include its time, and only those dates are read.
+        """
+        spans = daily_spans(keys, self.dated_by) if self.dated_by else None
+        rows, folders = self._scan_spans(spans)
+        found = null_safe_lookup(rows, keys, keys.columns, "left_semi", unique=True)
+        return self._merged(found, folders).select(*self.schema.names)
 
     def newest_time(self) -> datetime | None:
-        """The greatest time ever written to a dated table, found without merging its batches."""
-        return greatest_time(self._scan(self._current()), self.dated_by)
+        """The greatest time ever written to a dated table, found without reading its rows."""
+        newest = self._contents(self._current()).newest
+        return datetime.fromisoformat(newest) if newest else None
+
+    def last_batches(self) -> dict[date, int]:
+        """For each date of a dated table, the number of the last batch that touched it."""
+        dates = self._contents(self._current()).dates
+        return {date.fromisoformat(day): number for day, number in dates.items()}
 
     def holds(self, label: str) -> bool:
         """Whether a batch with this label has been stored."""
-        return any(self._is_finished(found) for found in self._folders() if found.label == label)
+        return self._has_label(self._folders(), label)
 
     def last_label(self) -> str | None:
         """The label of the newest stored batch; None while the table has none."""
@@ -88,27 +125,23 @@ class BatchTable:
     def append(self, rows: DataFrame, label: str) -> None:
         """Store the rows, unless a batch with this label has been stored before."""
         # In this order, an abandoned attempt that finishes meanwhile is seen or shares the number.
-        current = self._current()
-        if self.holds(label):
+        listed = self._folders()
+        current = self._current(listed)
+        if self._has_label(listed, label):
             return
-        number = _next_number(current)
-        added = self._write(self._as_stored(rows, number), number, number, label)
-        unfolded = [folder for folder in [*current, added] if folder.first == folder.last]
+        current.append(self._add(rows, _next_number(current), _next_number(current), label))
         limit = int(self.spark.conf.get(FOLD_BATCHES_SETTING, str(DEFAULT_FOLD_BATCHES)))
-        if len(unfolded) >= limit:
-            self._fold(unfolded)
+        while len(current) >= limit > 1 and self._is_worth_folding(current[-limit:]):
+            current[-limit:] = [self._fold(current[-limit:])]
 
     def append_unseen(self, rows: DataFrame, label: str, keys: Sequence[str]) -> None:
         """Of rows with distinct keys, store those that are new; null keys equal each other.
 
         In a dated table a key must always come with the same time, as only those are searched.
         """
-        current = self._current()
-        if current:
-            seen = self._rows(current)
-            if self.dated_by:
-                seen = within(seen, self.dated_by, daily_spans(rows, self.dated_by))
-            seen = seen.select(*keys)
+        if self.last_label():
+            spans = daily_spans(rows, self.dated_by) if self.dated_by else None
+            seen = self._merged(*self._scan_spans(spans)).select(*keys)
             if is_small(rows) and not is_small(seen):
                 # Keys of a small batch are sent to the stored rows, which then need no shuffle.
                 seen = null_safe_lookup(seen, rows.select(*keys), keys, "left_semi", unique=True)
@@ -117,12 +150,19 @@ class BatchTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, in one step for readers."""
-        number = _next_number(self._current())
-        self._write(self._as_stored(rows, number), 0, number, new_label())
+        self._add(rows, 0, _next_number(self._current()), new_label())
 
     def compact(self) -> None:
         """Fold all batches into one folder."""
-        self._fold(self._current())
+        current = self._current()
+        if len(current) > 1:
+            self._fold(current)
+
+    def discard_folded(self) -> None:
+        """Remove folders that this object wrote and folded long enough ago, and so their labels."""
+        keep = float(self.spark.conf.get(KEEP_FOLDED_SETTING, str(DEFAULT_KEEP_FOLDED_SECONDS)))
+        while self._folded and self._folded[0][0] + keep <= time.monotonic():
+            self._folded.pop(0)[1].discard()
 
     def superseded_folders(self) -> list[str]:
         """Folders that reads no longer use. Removing them is left to the table's owner."""
@@ -130,14 +170,36 @@ class BatchTable:
         past = [folder for folder in self._folders() if folder.last < _next_number(current)]
         return sorted(folder.path for folder in past if folder not in current)
 
-    def _fold(self, folders: list[_Folder]) -> None:
+    def _is_worth_folding(self, folders: list[_Folder]) -> bool:
+        """Whether the folders are of one tier and not too large together."""
+        batches = [folder.last - folder.first + 1 for folder in folders]
+        if max(batches) >= len(folders) * min(batches):
+            return False
+        most = _FOLDED_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return estimated_bytes(self._scan(folders)) <= most
+
+    def _fold(self, folders: list[_Folder]) -> _Folder:
         """Write adjacent folders as one, keeping the rows of a date together."""
-        if len(folders) < 2:
-            return
         rows = self._rows(folders, keep_removals=folders[0].first > 0)
         if self.dated_by:
             rows = clustered_by(rows, "event_date").sortWithinPartitions("event_date")
-        self._write(rows, folders[0].first, folders[-1].last, folders[-1].label)
+        folded = self._write(rows, folders[0].first, folders[-1].last, folders[-1].label)
+        if self.dated_by:
+            self._note_contents(folded, self._contents(folders))
+        for folder in folders:
+            self._known_contents.pop(folder, None)
+            if folder in self._written:
+                self._folded.append((time.monotonic(), self._written.pop(folder)))
+        return folded
+
+    def _add(self, rows: DataFrame, first: int, number: int, label: str) -> _Folder:
+        rows = self._as_stored(rows, number)
+        if not self.dated_by:
+            return self._write(rows, first, number, label)
+        seen = Observation()
+        added = self._write(rows.observe(seen, *self._summary()), first, number, label)
+        self._note_contents(added, _contents_of(number, **seen.get))
+        return added
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str) -> _Folder:
         if not re.fullmatch(_LABEL, label):
@@ -145,9 +207,34 @@ class BatchTable:
         description = f"{self.path}/{_DESCRIPTION}"
         if not files.exists(self.spark, description):
             files.create_text(self.spark, description, json.dumps(self._describe()))
-        path = f"{self.path}/{first:010d}.{last:010d}.{label}.{uuid.uuid4().hex[:8]}"
-        rows.write.option(_MARK_SUCCESS, "true").parquet(path)
-        return _Folder(first, last, label, path)
+        made = files.StagingFolder(self.spark, self.path, f"{first:010d}.{last:010d}.{label}.")
+        rows.write.mode("append").option(_MARK_SUCCESS, "true").parquet(made.path)
+        folder = _Folder(first, last, label, made.path)
+        self._written[folder] = made
+        return folder
+
+    def _summary(self) -> list[Column]:
+        dates = F.array_join(F.collect_set("event_date").cast("array<string>"), " ")
+        return [dates.alias("dates"), F.max(self.dated_by).cast("string").alias("newest")]
+
+    def _note_contents(self, folder: _Folder, contents: _Contents) -> None:
+        files.create_text(self.spark, f"{folder.path}/{_CONTENTS}", json.dumps(contents))
+        self._known_contents[folder] = contents
+
+    def _contents(self, folders: list[_Folder]) -> _Contents:
+        """What the folders, oldest first, hold together."""
+        for folder in set(folders) - self._known_contents.keys():
+            note = f"{folder.path}/{_CONTENTS}"
+            if files.exists(self.spark, note):
+                contents = _Contents(*json.loads(files.read_text(self.spark, note)))
+            else:
+                # Its writer was stopped between the rows and the note.
+                summary = self._scan([folder]).agg(*self._summary()).first()
+                contents = _contents_of(folder.last, *summary)
+            self._known_contents[folder] = contents
+        parts = [self._known_contents[folder] for folder in folders]
+        newest = max((part.newest for part in parts if part.newest), default=None)
+        return _Contents({day: n for part in parts for day, n in part.dates.items()}, newest)
 
     def _folders(self) -> list[_Folder]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.names(self.spark, self.path)))
@@ -158,10 +245,13 @@ class BatchTable:
     def _is_finished(self, folder: _Folder) -> bool:
         return files.exists(self.spark, f"{folder.path}/_SUCCESS")
 
-    def _current(self) -> list[_Folder]:
+    def _has_label(self, folders: list[_Folder], label: str) -> bool:
+        return any(self._is_finished(folder) for folder in folders if folder.label == label)
+
+    def _current(self, listed: list[_Folder] | None = None) -> list[_Folder]:
         """The fewest finished folders that hold every batch once, oldest first."""
-        chosen = []
-        for folder in sorted(self._folders(), key=lambda folder: (-folder.last, folder.first)):
+        chosen, listed = [], self._folders() if listed is None else listed
+        for folder in sorted(listed, key=lambda folder: (-folder.last, folder.first)):
             if (not chosen or folder.last == chosen[0].first - 1) and self._is_finished(folder):
                 chosen.insert(0, folder)
         if chosen and chosen[0].first > 0:
@@ -174,8 +264,22 @@ class BatchTable:
         # The limit lets the optimizer drop joins with a table that is still empty.
         return rows if folders else rows.limit(0)
 
+    def _scan_spans(self, spans: list[Span] | None) -> tuple[DataFrame, list[_Folder]]:
+        """The stored rows within the spans, or all of them, and the folders they come from."""
+        folders = self._current()
+        if spans is None:
+            return self._scan(folders), folders
+        days = [(first.date().isoformat(), last.date().isoformat()) for first, last in spans]
+        known = self._contents(folders).dates
+        wanted = {day for day in known if any(first <= day <= last for first, last in days)}
+        folders = [folder for folder in folders if wanted & self._contents([folder]).dates.keys()]
+        return within(self._scan(folders), self.dated_by, spans), folders
+
     def _rows(self, folders: list[_Folder], keep_removals: bool = False) -> DataFrame:
-        return self._scan(folders)
+        return self._merged(self._scan(folders), folders, keep_removals)
+
+    def _merged(self, rows: DataFrame, folders: list, keep_removals: bool = False) -> DataFrame:
+        return rows
 
     def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
         if self.dated_by:
@@ -215,8 +319,7 @@ class KeyedTable(BatchTable):
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self.append(rows, label)
 
-    def _rows(self, folders: list[_Folder], keep_removals: bool = False) -> DataFrame:
-        rows = self._scan(folders)
+    def _merged(self, rows: DataFrame, folders: list, keep_removals: bool = False) -> DataFrame:
         if len(folders) > 1:
             # Only filters on grouping keys reach the scan.
             keys = [*self.keys, "event_date"] if self.dated_by else self.keys
@@ -245,5 +348,9 @@ def new_label() -> str:
     return uuid.uuid4().hex
 
 
+def _contents_of(number: int, dates: str, newest: str | None) -> _Contents:
+    return _Contents(dict.fromkeys(dates.split(), number), newest)
+
+
 def _next_number(current: list[_Folder]) -> int:
     return current[-1].last + 1 if current else 0

@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.files import StagingFolder
+from eventlens.operators.sizing import is_small
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -49,17 +50,22 @@ def tidying_up() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into the shared folder and continue from the written table.
 
     Unlike a cache this cuts the lineage, survives lost executors and tells the optimizer the
     true size of the result.
     """
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def computed_once(rows: DataFrame, source: DataFrame, purpose: str) -> DataFrame:
+    """`rows` for several uses: stored, unless reading their small `source` again is faster."""
+    return rows if is_small(source) else materialize(rows, purpose)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several writes consume them, then release the memory."""
@@ -68,3 +74,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+class Passes:
+    """The stored state of an iteration. Storing a pass discards the one before it."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._parent = new_folder(spark, purpose)
+        self._latest: StagingFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        earlier, self._latest = self._latest, StagingFolder(rows.sparkSession, self._parent)
+        rows.write.mode("append").parquet(self._latest.path)
+        if earlier:
+            earlier.discard()
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._latest.path)

@@ -2,7 +2,7 @@
 
 import shutil
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from eventlens import files
 from eventlens.schemas import INT, TEXT, TIME, layout
 from eventlens.sinks.progress import Progress
-from eventlens.sinks.tables import FOLD_BATCHES_SETTING, BatchTable, KeyedTable, open_table
-from eventlens.workspace import CHECKPOINT_DIR_SETTING, materialize, shared_root, tidying_up
+from eventlens.sinks.tables import (
+    FOLD_BATCHES_SETTING,
+    KEEP_FOLDED_SETTING,
+    BatchTable,
+    KeyedTable,
+    open_table,
+)
+from eventlens.workspace import CHECKPOINT_DIR_SETTING, Passes, materialize, shared_root, tidying_up
 from tests.comparison import assert_same_rows
 from tests.made_up_shop import at, frame
 
@@ -83,7 +89,7 @@ def test_removals_outlast_folding_and_compaction(spark, tmp_path, entries):
     table.upsert(entries(("c", 1)), "1")
     table.upsert(entries(("b", 2)), "2", remove=entries(("a", 1), ("b", 1)))
     table.upsert(entries(("c", 2)), "3")
-    assert len(table.superseded_folders()) == 4
+    assert len(table.superseded_folders()) == 6
     assert_same_rows(table.read(), [("b", 2), ("c", 2)])
 
     table.compact()
@@ -94,6 +100,44 @@ def test_removals_outlast_folding_and_compaction(spark, tmp_path, entries):
     assert_same_rows(table.read(), [("b", 2), ("c", 2)])
 
 
+def test_folders_fold_in_tiers_and_a_writer_discards_only_its_own(spark, tmp_path, entries):
+    session = spark.newSession()
+    session.conf.set(FOLD_BATCHES_SETTING, "2")
+    BatchTable(session, str(tmp_path), ENTRY).append(entries(("a", 0)), "foreign")
+    table, listed = BatchTable(session, str(tmp_path), ENTRY), []
+    for number in range(1, 8):
+        session.conf.set(KEEP_FOLDED_SETTING, "3600" if number == 1 else "0")
+        table.append(entries(("a", number)), str(number))
+        table.discard_folded()
+        listed.append(len(list(tmp_path.glob("0*"))))
+    assert listed == [3, 3, 2, 3, 3, 4, 2]
+    assert table.holds("foreign")
+    assert_same_rows(table.read(), [("a", number) for number in range(8)])
+
+
+def test_a_dated_table_knows_its_dates_without_reading_rows(spark, tmp_path):
+    schema = layout(time=TIME)
+    table = BatchTable(spark, str(tmp_path), schema, dated_by="time")
+    for number, times in enumerate([[at(0), at(days=1, seconds=0.5)], [], [at(5)]]):
+        table.append(frame(spark, [(time,) for time in times], schema), str(number))
+    expected = at(days=1, seconds=0.5), {at(0).date(): 2, at(days=1).date(): 0}
+
+    with patch.object(BatchTable, "_scan", side_effect=AssertionError):
+        reopened = open_table(spark, str(tmp_path))
+        assert (reopened.newest_time(), reopened.last_batches()) == expected
+    next(tmp_path.glob("0000000000.*/_contents.json")).unlink()
+    reopened = open_table(spark, str(tmp_path))
+    assert (reopened.newest_time(), reopened.last_batches()) == expected
+
+
+def test_an_iteration_keeps_only_its_newest_pass(spark, entries):
+    passes = Passes(spark, "example")
+    first = passes.store(entries(("a", 1)))
+    [file] = first.inputFiles()
+    assert_same_rows(passes.store(first.withColumn("value", F.col("value") + 1)), [("a", 2)])
+    assert not files.exists(spark, file)
+
+
 def test_a_lost_batch_is_an_error_rather_than_missing_rows(spark, tmp_path, entries):
     table = BatchTable(spark, str(tmp_path), ENTRY)
     for label in ("first", "second"):
