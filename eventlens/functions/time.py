@@ -28,7 +28,7 @@ def micros(length: timedelta) -> int:
 
 
 def duration_text(length: timedelta) -> str:
-    """A length in the form that windows, watermarks and triggers take."""
+    """A length in the form that windows take."""
     return f"{micros(length)} microseconds"
 
 
@@ -75,7 +75,7 @@ def monday_of(time: Column | str) -> Column:
 
 
 def to_instant(time: Column | str) -> Column:
-    """The zoned timestamp that watermarks require, for a zoneless UTC time."""
+    """The zoned timestamp that time windows take, for a zoneless UTC time."""
     return F.timestamp_micros(epoch_micros(time))
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.analytics.funnels import funnel_steps
-from eventlens.functions.rules import ADD_TO_CART, PURCHASE, VIEW, is_type, present
+from eventlens.analytics.funnels import STEP_TIMES, funnel_steps
+from eventlens.functions.rules import FUNNEL_STEPS, is_type, present
 from eventlens.operators.joins import lookup
 from eventlens.schemas import INT, TEXT, TIME, layout
 from eventlens.sinks.tables import BatchTable, KeyedTable
-from eventlens.streaming.job import TableJob
+from eventlens.streaming.job import LARGE_STATE, TableJob, advance_state
 from eventlens.workspace import cached
 
 STEP = layout(session_id=TEXT, event_type=TEXT, event_timestamp=TIME)
@@ -21,30 +21,44 @@ class LiveFunnel(TableJob):
     """Keeps every session's funnel progress current, correcting it when events arrive late.
 
     A late view can make any earlier cart count, so what a session must remember has no fixed size.
-    It is therefore kept as rows of a `steps` table rather than as one value in Spark's state store.
+    It is therefore kept as rows of a `steps` table, all filed under the time of the first event
+    that arrived for the session. Spark's state store holds only that time, and so a batch reads
+    only the dates on which its sessions were first seen.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{self.folder}/progress", PROGRESS, keys=["session_id"])
-        self.steps = BatchTable(spark, f"{self.folder}/steps", STEP)
+        self.steps = BatchTable(
+            spark, f"{self.folder}/steps", layout(STEP, filed_at=TIME), dated_by="filed_at"
+        )
+
+    def settings(self) -> dict[str, str]:
+        return super().settings() | LARGE_STATE
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(present("session_id")).select(*STEP.names)
+        events = stream.where(present("session_id")).select(*STEP.names)
+        sessions = events.groupBy("session_id").agg(F.first("event_timestamp").alias("filed_at"))
+        return events.unionByName(sessions, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        sessions = batch.select("session_id").distinct()
-        remembered = lookup(self.steps.read(), sessions, ["session_id"], "left_semi")
-        with cached(funnel_steps(batch.unionByName(remembered))) as progress:
-            self.table.upsert(progress, label)
-            self.steps.append(_worth_remembering(batch, progress), label)
+        with cached(batch):
+            advance_state(batch)
+            events = batch.where(F.isnull("filed_at")).select(*STEP.names)
+            sessions = batch.where(present("filed_at")).select("session_id", "filed_at")
+            remembered = self.steps.read_matching(sessions).select(*STEP.names)
+            with cached(funnel_steps(events.union(remembered))) as progress:
+                self.table.upsert(progress, label)
+                filed = progress.join(sessions, "session_id")
+                self.steps.append(_worth_remembering(events, filed), label)
 
 
 def _worth_remembering(events: DataFrame, progress: DataFrame) -> DataFrame:
     """A step's time can only move earlier, so events after it will never matter."""
-    entered = progress.where(present("viewed_at"))
-    first_views = entered.select("session_id", F.lit(VIEW), "viewed_at")
-    reached_at = F.when(is_type(ADD_TO_CART), F.col("carted_at")).otherwise(F.col("purchased_at"))
-    steps = lookup(events.where(is_type(ADD_TO_CART, PURCHASE)), progress, ["session_id"])
-    relevant = steps.where(reached_at.isNull() | (F.col("event_timestamp") <= reached_at))
-    return relevant.select(*STEP.names).distinct().union(first_views)
+    by_type = [F.when(is_type(kind), F.col(time)) for kind, time in zip(FUNNEL_STEPS, STEP_TIMES)]
+    reached_at = F.coalesce(*by_type, "event_timestamp")
+    steps = lookup(events.where(is_type(*FUNNEL_STEPS)), progress, ["session_id"])
+    relevant = steps.where(F.col("event_timestamp") <= reached_at)
+    return relevant.select(*STEP.names, "filed_at").distinct()

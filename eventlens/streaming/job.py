@@ -17,6 +17,16 @@ log = logging.getLogger(__name__)
 
 DEFAULT_FLUSH_SECONDS = 60
 
+# For state that grows with traffic: kept on disk, with only its changes checkpointed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Jobs that start from several threads must not see each other's settings.
 _STARTING = threading.Lock()
 
@@ -63,24 +73,13 @@ class StreamJob(ABC):
         return self.drain(stream)
 
     def _watch(self, query: StreamingQuery, stop: threading.Event) -> None:
-        """Wait until the query ends or `stop` is set, and report rows lost to a watermark."""
-        checked, ended = -1, False
+        """Wait until the query ends or `stop` is set."""
         try:
-            while not (ended or stop.is_set()):
-                ended = query.awaitTermination(timeout=1)
-                newest = query.lastProgress
-                if newest and newest.stateOperators and newest.batchId > checked:
-                    self._report_dropped(query, since=checked)
-                    checked = newest.batchId
+            while not (stop.is_set() or query.awaitTermination(timeout=1)):
+                pass
         finally:
             query.stop()
 
-    def _report_dropped(self, query: StreamingQuery, since: int) -> None:
-        batches = [batch for batch in query.recentProgress if batch.batchId > since]
-        states = [state for batch in batches for state in batch.stateOperators]
-        if any(state.numRowsDroppedByWatermark for state in states):
-            log.error("%s dropped events: its input is not in arrival order", type(self).__name__)
-
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint)
         # A query copies the session's settings as it starts, so they can be restored right away.
@@ -117,4 +116,13 @@ class TableJob(StreamJob):
         # Numbers start again with a new checkpoint; the query id keeps such batches apart.
         query_id = json.loads(files.read_text(self.spark, f"{self.checkpoint}/metadata"))["id"]
         self.write(batch, f"{query_id}-{number}")
+        # Only the newest label can come again, so the folders that hold older ones may go.
+        for table in vars(self).values():
+            if isinstance(table, BatchTable):
+                table.discard_folded()
         log.info("%s stored batch %d", type(self).__name__, number)
+
+
+def advance_state(batch: DataFrame) -> None:
+    """Compute a batch in full. Spark saves its state only then, even if the batch is a repeat."""
+    batch.write.save(format="noop", mode="overwrite")

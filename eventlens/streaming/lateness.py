@@ -7,17 +7,13 @@ the same however the stream is cut into batches.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import DAY, HOUR, SECOND, duration_text, periods_between, to_instant
+from eventlens.functions.time import DAY, SECOND, periods_between
 from eventlens.schemas import LONG, STORED_EVENT, TEXT, layout
 from eventlens.sinks.tables import BatchTable
 from eventlens.streaming.job import TableJob
 
 ALLOWED_DELAY = DAY
 
-# One event may be a day ahead and the next a day late, so on-time events trail the newest by at
-# most two days. The extra hour allows for files that are listed slightly out of arrival order.
-WATERMARK_DELAY = 2 * ALLOWED_DELAY + HOUR
-
 
 def lateness() -> Column:
     """`late` or `ahead` for an event that arrived too long after or before its time, else null."""
@@ -29,12 +25,6 @@ def on_time(events: DataFrame) -> DataFrame:
     return events.where(lateness().isNull())
 
 
-def watermarked(events: DataFrame) -> DataFrame:
-    """The on-time events, with a watermark on `instant` that frees state but drops none of them."""
-    timed = on_time(events).withColumn("instant", to_instant("event_timestamp"))
-    return timed.withWatermark("instant", duration_text(WATERMARK_DELAY))
-
-
 class LateEventRouter(TableJob):
     """Appends on-time events to a main table and the others, with their delay, to a side table."""
 

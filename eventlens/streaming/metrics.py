@@ -1,180 +1,216 @@
 """Live figures for the dashboards.
 
-Each is a streaming aggregation in update mode, so a window shows up while it is still open and is
-corrected as delayed events arrive. Tasks aggregate before the shuffle, which makes hot keys cheap.
+A window shows up while it is still open and is corrected as delayed events arrive. Tasks aggregate
+before the shuffle, which makes hot keys cheap.
 """
 
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from eventlens.functions import rules
 from eventlens.functions.sketch import distinct_sketch
-from eventlens.functions.time import DAY, HOUR, MINUTE, date_of, duration_text, from_instant
+from eventlens.functions.time import (
+    DAY,
+    HOUR,
+    MINUTE,
+    date_of,
+    duration_text,
+    from_instant,
+    to_instant,
+)
 from eventlens.operators.ranking import top_per_group
 from eventlens.schemas import DATE, DOUBLE, INT, LONG, SESSION_TOTALS, TEXT, TIME, layout
 from eventlens.sinks.tables import KeyedTable
-from eventlens.streaming.job import TableJob
-from eventlens.streaming.lateness import watermarked
+from eventlens.streaming.job import LARGE_STATE, TableJob, advance_state
+from eventlens.streaming.lateness import on_time
+from eventlens.workspace import cached
 
 _WINDOW = layout(window_start=TIME, window_end=TIME)
+_SKETCH = BinaryType()
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# For state that grows with traffic: kept on disk, with only its changes checkpointed.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+class WindowTotals(TableJob):
+    """Keeps `figures` of on-time events by `keys` and UTC windows of `length`.
 
+    Each batch is aggregated on its own and added to the stored totals of its windows. There is no
+    watermark, so no window ever closes and batches may come in any order.
+    """
 
-class LiveAggregate(TableJob):
-    """Upserts the groups that each batch changes into a table of `schema` by `keys`."""
-
-    output_mode = "update"
     schema: StructType
-    keys: tuple[str, ...]
-    state_grows_with_traffic = False
+    keys: tuple[str, ...] = ()
+    length = HOUR
+    every: timedelta | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{self.folder}/metrics", self.schema, self.keys)
+        self._groups = [*_WINDOW.names, *self.keys]
+        self.table = KeyedTable(
+            spark, f"{self.folder}/metrics", self.schema, self._groups, dated_by="window_start"
+        )
 
-    def settings(self) -> dict[str, str]:
-        if self.state_grows_with_traffic:
-            return super().settings() | _LARGE_STATE
-        # Spark never merges partitions of state, and each costs a file in every batch.
-        cores = self.spark.sparkContext.defaultParallelism
-        partitions = min(cores, int(self.spark.conf.get(_PARTITIONS)))
-        return super().settings() | {_PARTITIONS: str(partitions)}
+    @abstractmethod
+    def figures(self) -> list[Column]:
+        """The aggregates, each a sum or a sketch, so that those of two batches can be merged."""
 
-    def changes(self, batch: DataFrame) -> DataFrame:
-        """The rows to upsert for the groups that a batch has changed."""
-        return batch
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return on_time(stream)
 
     def write(self, batch: DataFrame, label: str) -> None:
         if self.table.holds(label):
-            # Spark saves its state only as a batch is computed, so even a repeated one has to run.
-            batch.write.save(format="noop", mode="overwrite")
-        else:
-            self.table.upsert(self.changes(batch), label)
-
-
-def _per_window(
-    events: DataFrame,
-    length: timedelta,
-    keys: list[str],
-    figures: list[Column],
-    every: timedelta | None = None,
-) -> DataFrame:
-    """Aggregate on-time events by UTC windows of `length` that start `every` so often."""
-    window = F.window("instant", duration_text(length), duration_text(every or length))
-    totals = watermarked(events).groupBy(window, *keys).agg(*figures)
-    bounds = {f"window_{edge}": from_instant(f"window.{edge}") for edge in ("start", "end")}
-    return totals.withColumns(bounds).drop("window")
-
-
-class HourlyTotals(LiveAggregate):
+            return
+        lengths = (duration_text(length) for length in (self.length, self.every or self.length))
+        window = F.window(to_instant("event_timestamp"), *lengths)
+        bounds = {f"window_{edge}": from_instant(f"window.{edge}") for edge in ("start", "end")}
+        added = batch.groupBy(window, *self.keys).agg(*self.figures())
+        added = added.withColumns(bounds).drop("window")
+        if self.table.last_label() is None:
+            self.store(added, label)
+            return
+        with cached(added):
+            earlier = self.table.read_matching(added.select(*self._groups))
+            merged = [
+                (F.hll_union_agg if kind == "binary" else F.sum)(name).alias(name)
+                for name, kind in added.drop(*self._groups).dtypes
+            ]
+            both = added.union(earlier.select(*added.columns))
+            self.store(both.groupBy(*self._groups).agg(*merged), label)
+
+    def store(self, totals: DataFrame, label: str) -> None:
+        """Store the new totals of the groups that a batch has changed."""
+        self.table.upsert(totals, label)
+
+
+class HourlyTotals(WindowTotals):
     """Events and revenue per clock hour and event type."""
 
     schema = layout(_WINDOW, event_type=TEXT, events=LONG, revenue=DOUBLE)
-    keys = ("window_start", "event_type")
+    keys = ("event_type",)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        figures = [F.count("*").alias("events"), rules.purchase_revenue().alias("revenue")]
-        return _per_window(stream, HOUR, ["event_type"], figures)
+    def figures(self) -> list[Column]:
+        return [F.count("*").alias("events"), rules.purchase_revenue().alias("revenue")]
 
 
-class CategoryWindows(LiveAggregate):
+class CategoryWindows(WindowTotals):
     """Each category's views, carts and purchases over one hour, for every quarter hour."""
 
     schema = layout(_WINDOW, category=TEXT, events=LONG, views=LONG, carts=LONG, purchases=LONG)
-    keys = ("window_start", "category")
+    keys = ("category",)
+    every = 15 * MINUTE
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def figures(self) -> list[Column]:
         by_type = zip(("views", "carts", "purchases"), rules.FUNNEL_STEPS)
-        figures = [F.count_if(rules.is_type(kind)).alias(name) for name, kind in by_type]
-        figures.append(F.count("*").alias("events"))
-        return _per_window(stream, HOUR, ["category"], figures, every=15 * MINUTE)
+        counts = [F.count_if(rules.is_type(kind)).alias(name) for name, kind in by_type]
+        return [F.count("*").alias("events"), *counts]
 
 
-class ActiveUsers(LiveAggregate):
-    """Events and estimated distinct users and sessions per clock hour."""
+class ActiveUsers(WindowTotals):
+    """Events and estimated distinct users and sessions per clock hour, kept with their sketches."""
 
-    schema = layout(hour_start=TIME, events=LONG, users=LONG, sessions=LONG)
-    keys = ("hour_start",)
+    schema = layout(
+        _WINDOW, events=LONG, users=LONG, sessions=LONG, user_sketch=_SKETCH, session_sketch=_SKETCH
+    )
 
     def settings(self) -> dict[str, str]:
         # A task that catches up on weeks keeps their sketches in memory instead of sorting events.
         hours_in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
         return super().settings() | hours_in_memory
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        figures = [
+    def figures(self) -> list[Column]:
+        return [
             F.count("*").alias("events"),
-            F.hll_sketch_estimate(distinct_sketch("user_id")).alias("users"),
-            F.hll_sketch_estimate(distinct_sketch("session_id")).alias("sessions"),
+            distinct_sketch("user_id").alias("user_sketch"),
+            distinct_sketch("session_id").alias("session_sketch"),
         ]
-        hours = _per_window(stream, HOUR, [], figures)
-        return hours.withColumnRenamed("window_start", "hour_start")
 
+    def store(self, totals: DataFrame, label: str) -> None:
+        estimates = {
+            "users": F.hll_sketch_estimate("user_sketch"),
+            "sessions": F.hll_sketch_estimate("session_sketch"),
+        }
+        super().store(totals.withColumns(estimates), label)
 
-class SessionTotals(LiveAggregate):
-    """Each session's running value and cart items. Every event counts, so there is no watermark."""
+    def read(self) -> DataFrame:
+        hours = super().read().withColumnRenamed("window_start", "hour_start")
+        return hours.select("hour_start", "events", "users", "sessions")
 
-    schema = layout(layout(session_id=TEXT, events=LONG, last_event_at=TIME), SESSION_TOTALS)
-    keys = ("session_id",)
-    state_grows_with_traffic = True
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(rules.present("session_id"))
-            .groupBy("session_id")
-            .agg(
-                F.count("*").alias("events"),
-                F.max("event_timestamp").alias("last_event_at"),
-                *rules.session_total_columns(),
-            )
-        )
+class TopProducts(WindowTotals):
+    """Each product's daily engagement, and a `board` of each day's most engaging products.
 
-
-class TopProducts(LiveAggregate):
-    """A board of each day's most engaging products.
-
-    Engagement only grows, so a product can enter the board only in a batch that changes it. Rows
-    are keyed by place, which makes a newcomer overwrite the product that it pushes off.
+    Engagement only grows, so a product can enter the board only in a batch that changes it. The
+    board is keyed by place, which makes a newcomer overwrite the product that it pushes off.
     """
 
-    schema = layout(event_date=DATE, place=INT, product_id=TEXT, engagement=LONG)
-    keys = ("event_date", "place")
-    state_grows_with_traffic = True
+    schema = layout(_WINDOW, product_id=TEXT, engagement=LONG)
+    keys = ("product_id",)
+    length = DAY
 
     def __init__(self, spark: SparkSession, folder: str, places: int = 10):
         super().__init__(spark, folder)
         self.places = places
+        entry = layout(event_date=DATE, place=INT, product_id=TEXT, engagement=LONG)
+        self.board = KeyedTable(spark, f"{self.folder}/board", entry, ["event_date", "place"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        engaging = stream.where(rules.present("product_id") & rules.is_type(*rules.FUNNEL_STEPS))
-        engagement = F.sum(rules.engagement_score()).alias("engagement")
-        daily = _per_window(engaging, DAY, ["product_id"], [engagement])
-        return daily.select(date_of("window_start").alias("event_date"), "product_id", "engagement")
-
-    def changes(self, batch: DataFrame) -> DataFrame:
-        board = self.table.read()
-        contenders = (
-            self._leaders(batch)
-            .unionByName(board)
-            .groupBy("event_date", "product_id")
-            .agg(F.max("engagement").alias("engagement"))
-        )
-        return self._leaders(contenders).join(board, self.schema.names, "left_anti")
+        is_engaging = rules.present("product_id") & rules.is_type(*rules.FUNNEL_STEPS)
+        return super().transform(stream).where(is_engaging)
+
+    def figures(self) -> list[Column]:
+        return [F.sum(rules.engagement_score()).alias("engagement")]
+
+    def store(self, totals: DataFrame, label: str) -> None:
+        with cached(totals):
+            day = date_of("window_start").alias("event_date")
+            board = self.board.read()
+            contenders = (
+                self._leaders(totals.select(day, "product_id", "engagement"))
+                .unionByName(board)
+                .groupBy("event_date", "product_id")
+                .agg(F.max("engagement").alias("engagement"))
+            )
+            moved = self._leaders(contenders).join(board, board.columns, "left_anti")
+            # The totals come last, since a batch that they hold is not looked at again.
+            self.board.upsert(moved, label)
+            super().store(totals, label)
+
+    def read(self) -> DataFrame:
+        return self.board.read()
 
     def _leaders(self, scores: DataFrame) -> DataFrame:
         order = [F.desc("engagement"), "product_id"]
         return top_per_group(scores, ["event_date"], order, self.places)
+
+
+class SessionTotals(TableJob):
+    """Each session's running value and cart items, however late its events come."""
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = layout(layout(session_id=TEXT, events=LONG, last_event_at=TIME), SESSION_TOTALS)
+        self.table = KeyedTable(spark, f"{self.folder}/metrics", schema, ["session_id"])
+
+    def settings(self) -> dict[str, str]:
+        return super().settings() | LARGE_STATE
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return (
+            stream.where(rules.present("session_id"))
+            .groupBy("session_id")
+            .agg(
+                F.count("*").alias("events"),
+                F.max("event_timestamp").alias("last_event_at"),
+                *rules.session_total_columns(),
+            )
+        )
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        if self.table.holds(label):
+            advance_state(batch)
+        else:
+            self.table.upsert(batch, label)

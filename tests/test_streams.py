@@ -2,8 +2,10 @@
 
 import logging
 import threading
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from eventlens.analytics.enrichment import Dimensions
 from eventlens.sources.tables import Shop
@@ -74,16 +76,33 @@ def test_a_user_seen_in_two_runs_counts_once(spark, shop, folder):
     assert_same_rows(hours, [(START, 3, 2, 1), (at(60), 1, 0, 0)])
 
 
-def test_the_watermark_spares_on_time_events_unless_files_are_out_of_order(
-    spark, shop, folder, caplog
-):
+def test_no_on_time_event_is_lost_when_files_come_out_of_order(spark, shop, folder):
     job = HourlyTotals(spark, folder)
     for day in (10, 10, 8):
-        totals = _after(job, shop, event(event_timestamp=at(days=day), ingested_at=at(days=9)))
-    assert_same_rows(totals.select("window_start", "events"), [(at(days=10), 2), (at(days=8), 1)])
-    assert "dropped events" not in caplog.text
-    _after(job, shop, event())
-    assert "dropped events" in caplog.text
+        _after(job, shop, event(event_timestamp=at(days=day), ingested_at=at(days=9)))
+    totals = _after(job, shop, event()).select("window_start", "events")
+    assert_same_rows(totals, [(at(days=10), 2), (at(days=8), 1), (START, 1)])
+
+
+def test_a_funnel_batch_reads_only_the_dates_of_its_sessions(spark, shop, folder):
+    job = LiveFunnel(spark, folder)
+    for day in range(3):
+        _after(job, shop, event(session_id=f"s{day}", minutes=1440 * day))
+    _after(job, shop, event("view", -1440, session_id="s1"), event("view", 9000, session_id="s1"))
+    with patch.object(job.steps, "_scan", wraps=job.steps._scan) as scan:
+        progress = _after(job, shop, event("add_to_cart", 0, session_id="s1"))
+    assert [[found.first for found in call.args[0]] for call in scan.call_args_list] == [[1, 3]]
+    assert_same_rows(progress.where("session_id = 's1'"), [("s1", at(days=-1), START, None, 2)])
+    assert job.steps.read().count() == 5
+
+
+def test_a_stop_between_the_main_and_the_side_table_loses_and_repeats_nothing(spark, shop, folder):
+    job = LateEventRouter(spark, folder)
+    with patch.object(job.side_table, "append", side_effect=InterruptedError("stopped")):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            _after(job, shop, event(), event(ingested_at=at(days=2)))
+    assert _after(job, shop, event(minutes=1)).count() == 2
+    assert job.side_table.read().count() == 1
 
 
 def test_every_event_lands_in_the_main_or_the_side_table(spark, shop, folder):
