@@ -85,7 +85,8 @@ class PointIngest(TopicIngest):
     """Upserts valid records as time-series points: per tags and time, the topic's last record wins.
 
     The winner is decided by position in the topic, not by batch, so replays change nothing. With
-    `forward_to`, each batch of points also goes to a time-series store.
+    `forward_to`, the table's winner for each key of a batch also goes to a time-series store, so
+    a stale record from a lagging partition cannot overwrite a correction there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, forward_to: WriteEndpoint | None = None):
@@ -105,7 +106,7 @@ class PointIngest(TopicIngest):
         points = latest_by_key(points, POINT_KEY.names, RECORD_ORDER.names)
         self.table.upsert(points, label)
         if self.forward_to:
-            self.forward_to.write(points)
+            self.forward_to.write(self.table.read_matching(points.select(*POINT_KEY.names)))
 
     def read(self) -> DataFrame:
         return super().read().select(*POINT.names)

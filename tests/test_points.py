@@ -95,3 +95,14 @@ def test_the_ingest_forwards_the_last_record_of_each_point(spark, tmp_path):
     PointIngest(spark, f"{tmp_path}/job", endpoint).drain(Shop(spark, tmp_path).stream("topic_log"))
     [[line]] = _requests(tmp_path)
     assert 'product_id="p2"' in line
+
+
+def test_a_stale_record_from_a_lagging_partition_does_not_reach_the_store(spark, tmp_path):
+    endpoint = WriteEndpoint(URL, HEADERS, open_url=_store(tmp_path))
+    job = PointIngest(spark, f"{tmp_path}/job", endpoint)
+    for partition, (offset, amount) in enumerate([(9, 2.0), (0, 1.0)]):
+        sent = record(offset, message(total_price=amount), partition_id=partition)
+        deliver(tmp_path, "topic_log", [sent])
+        job.drain(Shop(spark, tmp_path).topic_stream)
+    assert _requests(tmp_path) == [list(job.read().select(protocol_line()).first())] * 2
+    assert job.read().first().total_price == 2.0
