@@ -1,25 +1,28 @@
 """The chance that a random walk over observed moves ends in success.
 
-Value iteration runs as repeated joins. After k steps each node knows `won`, the chance of success
-within k moves, and `open`, the chance that the walk is still going. The true value lies between
-`won` and `won + open`, so the iteration stops on a proven error bound rather than on a guess.
+The chances solve a sparse linear system. Following the walks would take as many joins as they have
+moves, and a kiosk's walk has millions. So the system is solved by restarted GMRES (Saad and
+Schultz, 1986), one join per step, whose pace does not depend on how long walks are. It stops on a
+proven bound: no chance is off by more than the largest residual times the expected length of its
+walk.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+import math
+from collections.abc import Iterator
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.hot_keys import HotKeys
-from eventlens.operators.joins import lookup, salted_join
-from eventlens.operators.sizing import is_small
-from eventlens.workspace import materialize
-
-_STEPS_PER_PASS = 4
-_MOST_PASSES = 5_000
+from eventlens.operators.joins import lookup
+from eventlens.workspace import Passes, materialize
 
-# A node is sticky if walks almost never end there. The busiest sticky nodes are solved directly.
-_STICKY_VISITS_PER_ENDING = 25
-_MOST_NODES_SOLVED_DIRECTLY = 500
+_FIRST_CYCLE_STEPS = 24
+# A cycle ends once it has cut the residual by this factor; below it, rounding blurs the estimate.
+_CYCLE_GAIN = 1e-5
+_ROUNDING = 1e-14
+_NEGLIGIBLE_CHANCE = 1e-30
 
 
 def success_chances(moves: DataFrame, tolerance: float) -> DataFrame:
@@ -27,6 +30,7 @@ def success_chances(moves: DataFrame, tolerance: float) -> DataFrame:
 
     `moves` has one row per observed move: its `state`, the `target` state, and `success`. A null
     target ends the walk, successfully if `success`. Every target must also occur as a state.
+    Chances too small for the bound to be proven in double precision are as exact as that allows.
     """
     ends = F.isnull("target")
     # Endings are counted on the row that links a state to itself.
@@ -36,120 +40,133 @@ def success_chances(moves: DataFrame, tolerance: float) -> DataFrame:
         F.count_if(ends & F.col("success")).alias("successes"),
     )
     tallies = materialize(tallies, "moves")
-    states = tallies.groupBy("state").agg(
-        F.expr("sum(onward + endings) AS visits"), F.expr("sum(endings) AS endings")
-    )
-    states = materialize(states.withColumn("node", F.monotonically_increasing_id()), "states")
+    visits = tallies.groupBy("state").agg(F.expr("sum(onward + endings) AS visits"))
+    steps = _skip_corridors(_step_chances(tallies))
 
-    busy_states, busy_targets = HotKeys.for_each(tallies, [["state"], ["target"]])
-    origins = states.selectExpr("state", "node AS origin")
-    targets = states.selectExpr("state AS target", "node")
-    links = lookup(tallies, origins, ["state"], hot=busy_states)
-    links = lookup(links, targets, ["target"], hot=busy_targets)
-    links = _bypass_sticky_nodes(links.drop("state", "target"), states)
-    chances = _iterate(materialize(_step_chances(links), "steps"), tolerance)
-    return states.join(chances, "node").select("state", "visits", "chance")
+    # Lengths whose residuals are at most 1/2 are at least half the true ones.
+    for lengths in _approximations(steps, F.lit(1.0), 0.5):
+        if lengths.where("abs(residual) > 0.5").isEmpty():
+            break
+    lengths = lengths.selectExpr("state", "2 * value AS length")
+    for chances in _approximations(steps, F.sum("win"), 0):
+        if _is_settled(chances.join(lengths, "state"), tolerance):
+            break
+    chance = F.greatest(F.least("value", F.lit(1.0)), F.lit(0.0))
+    return visits.join(chances, "state").select("state", "visits", chance.alias("chance"))
 
 
-def _bypass_sticky_nodes(links: DataFrame, states: DataFrame) -> DataFrame:
-    """An equivalent chain in which no walk circles among the busiest sticky nodes.
+def _step_chances(tallies: DataFrame) -> DataFrame:
+    """Turn counts into the chances to `move` from `state` to `target` and to `win` at once.
 
-    A kiosk that shows the same few pages a million times would need millions of steps. Instead
-    each such node gets a twin, numbered `~node`, that takes over its moves out of the sticky set,
-    and the node itself jumps straight to the twin through which the walk will leave. Sticky nodes
-    beyond the busiest are left to the iteration, which is slower but just as exact.
+    A move from a state to itself only delays the outcome, so it is left out.
     """
-    busiest = (
-        states.where(F.col("visits") > (F.col("endings") + 1) * _STICKY_VISITS_PER_ENDING)
-        .orderBy(F.desc("visits"))
-        .take(_MOST_NODES_SOLVED_DIRECTLY)
-    )
-    visits = {row.node: row.visits for row in busiest}
-    if not visits:
-        return links
-    from_sticky = F.col("origin").isin(list(visits))
-    inside = from_sticky & F.col("node").isin(list(visits))
-    outward = links.withColumns(
-        {
-            "origin": F.when(from_sticky, F.bitwise_not("origin")).otherwise(F.col("origin")),
-            "onward": F.when(inside, 0).otherwise(F.col("onward")),
-        }
-    )
-    jumps = links.sparkSession.createDataFrame(
-        _leaving_chances(visits, links.where(inside).collect()),
-        "origin long, node long, onward double",
+    weights = tallies.withColumn("onward", F.expr("IF(state = target, 0, onward)"))
+    totals = weights.groupBy("state").agg(F.expr("sum(onward + endings) AS total"))
+    return lookup(weights, totals, ["state"]).selectExpr(
+        "state", "target", "onward / total AS move", "successes / total AS win"
     )
-    return outward.unionByName(jumps, allowMissingColumns=True).fillna(0)
 
 
-def _leaving_chances(visits: dict[int, int], inner_links: list[Row]) -> list[tuple]:
-    """The chance that a walk from each sticky node leaves the set through each node's twin."""
-    nodes = list(visits)
-    index = {node: number for number, node in enumerate(nodes)}
-    balance = np.diag(np.array(list(visits.values()), dtype=float))
-    for link in inner_links:
-        balance[index[link.origin], index[link.node]] -= link.onward
-    chances = np.linalg.solve(balance, np.diag(balance.sum(axis=1)))
-    # Rounding must not invent a way between nodes that have none.
-    reachable = (balance != 0).astype(float)
-    for _ in range(len(nodes).bit_length()):
-        reachable = np.sign(reachable @ reachable)
-    ways = zip(*np.nonzero(chances * reachable > 0))
-    return [(nodes[start], ~nodes[end], float(chances[start, end])) for start, end in ways]
+def _skip_corridors(steps: DataFrame) -> DataFrame:
+    """Equivalent steps that lead past every state with only one way on.
 
-
-def _step_chances(links: DataFrame) -> DataFrame:
-    """Turn counts into the chances to `move` from `origin` to `node` and to `win` at once.
-
-    A move from a node to itself only delays the outcome, so it is left out.
+    A slide show is a long ring of such states, along which no solver could do better than one state
+    per join. Here each pass doubles the distance that a step covers.
     """
-    weights = links.withColumn("onward", F.expr("IF(origin = node, 0, onward)"))
-    weights = weights.where("onward + endings > 0")
-    totals = weights.groupBy("origin").agg(F.expr("sum(onward + endings) AS total"))
-    return lookup(weights, totals, ["origin"]).selectExpr(
-        "origin", "node", "onward / total AS move", "successes / total AS win"
-    )
+    passes = Passes(steps.sparkSession, "steps")
+    way_on = F.when(F.col("move") > 0, F.col("target"))
+    while True:
+        steps = passes.store(steps)
+        corridors = (
+            steps.groupBy("state")
+            .agg(F.min(way_on), F.max(way_on), F.sum("move"), F.sum("win"))
+            .toDF("target", "exit", "other_exit", "passes", "wins")
+            .where("exit = other_exit")
+        )
+        onward = lookup(steps, corridors, ["target"])
+        enters = F.isnotnull("exit") & (F.col("move") > _NEGLIGIBLE_CHANCE)
+        if onward.where(enters).isEmpty():
+            return steps
+        skipped = {"target": "exit", "move": "move * passes", "win": "win + move * wins"}
+        changed = {
+            name: F.when(enters, F.expr(value)).otherwise(F.col(name))
+            for name, value in skipped.items()
+        }
+        steps = onward.withColumns(changed).select(*steps.columns)
+
 
+def _approximations(steps: DataFrame, reward: Column, enough: float) -> Iterator[DataFrame]:
+    """Ever better solutions of value = reward + moves x value, with each state's `residual`.
 
-def _iterate(steps: DataFrame, tolerance: float) -> DataFrame:
-    """Each node's `chance`, found by taking a few steps per pass until the bounds meet."""
-    origin = F.col("origin").alias("node")
-    one_more_step = [F.expr("sum(win + move * won) AS won"), F.expr("sum(move * open) AS open")]
-    first_step = steps.groupBy(origin).agg(F.sum("win").alias("won"), F.sum("move").alias("open"))
-    values = materialize(first_step, "chances")
-    few_nodes, hot = is_small(values), HotKeys(steps, ["node"])
-
-    for _ in range(_MOST_PASSES):
-        before = values.selectExpr("node", "won AS won_before", "open AS open_before")
-        for _ in range(_STEPS_PER_PASS):
-            if few_nodes:
-                reached = steps.join(F.broadcast(values), "node")
-            else:
-                reached = salted_join(steps, values, ["node"], "inner", hot)
-            values = reached.groupBy(origin).agg(*one_more_step)
-        values = materialize(values.join(before, "node"), "chances")
-        share = _settled_share(values, tolerance)
-        if share is not None:
-            chance = F.least(F.col("won") + F.col("open") * share, F.lit(1))
-            return values.withColumn("chance", F.when(F.col("won") > 0, chance).otherwise(0))
-    raise RuntimeError(f"walks have not ended after {_MOST_PASSES * _STEPS_PER_PASS} steps")
-
-
-def _settled_share(values: DataFrame, tolerance: float) -> float | None:
-    """The share of open walks to count as won, or None while that is too uncertain.
-
-    Of the walks that ended in the last pass, a share between `low` and `high` succeeded, whichever
-    node they began at. Later passes only mix these outcomes, so the same holds for all open walks.
+    `reward` is an aggregate over a state's steps. A cycle also ends once the residuals' norm is
+    small `enough`. Only the newest solution stays readable.
+    """
+    passes, hot = Passes(steps.sparkSession, "chances"), HotKeys(steps, ["target"])
+
+    def with_image(states: DataFrame, vector: Column) -> DataFrame:
+        """Store the states with `vector` and its `image`, which is vector - moves x vector."""
+        states = states.withColumn("vector", vector)
+        reached = lookup(steps, states.selectExpr("state AS target", "vector"), ["target"], hot=hot)
+        moved = reached.groupBy("state").agg(F.expr("sum(move * vector) AS image"))
+        joined = states.drop("image").join(moved, "state")
+        return passes.store(joined.withColumn("image", F.col("vector") - F.col("image")))
+
+    states = steps.groupBy("state").agg(reward.alias("reward"))
+    states = passes.store(states.selectExpr("*", "0D AS value", "reward AS residual"))
+    most_steps = _FIRST_CYCLE_STEPS
+    while True:
+        yield states
+        nothing = F.array().cast("array<double>")
+        states = states.withColumns({"vectors": nothing, "images": nothing})
+        for step in count():
+            states = with_image(states, F.col("images")[step - 1] if step else F.col("residual"))
+            start, length, overlaps, weights, left = _projections(states)
+            if step == most_steps or left <= max(start * _CYCLE_GAIN, enough) or not length:
+                break
+            # Images are kept orthogonal, and each vector stays the one that has that image.
+            states = states.withColumns(
+                {
+                    f"{name}s": F.array_append(
+                        f"{name}s", (F.col(name) - _combination(f"{name}s", overlaps)) / length
+                    )
+                    for name in ("vector", "image")
+                }
+            )
+        if left > start / 10:
+            most_steps *= 2
+        improved = (F.col("value") + _combination("vectors", weights)).alias("value")
+        states = with_image(states.select("state", "reward", improved), F.col("value"))
+        states = states.selectExpr("state", "reward", "value", "reward - image AS residual")
+
+
+def _projections(states: DataFrame) -> tuple[float, float, list, list, float]:
+    """How `residual` and the new `image` relate to the earlier `images`.
+
+    Returns the norms of both, the multiples of the earlier images in the new one and in the
+    residual, and the norm of the residual without the latter.
     """
-    share = "try_divide(won - won_before, open_before - open)"
-    low, high, doubt, newly_hopeful = values.selectExpr(
-        f"coalesce(min({share}) FILTER (WHERE open < open_before), 0)",
-        f"coalesce(max({share}) FILTER (WHERE open < open_before), 1)",
-        "coalesce(max(try_divide(open, won)), 0)",
-        "count_if(won > 0 AND won_before = 0)",
+    axes = F.posexplode(F.concat("images", F.array("residual", "image"))).alias("number", "axis")
+    sums = [F.expr(f"sum(axis * {name}) AS {name}") for name in ("axis", "image", "residual")]
+    products = states.select("image", "residual", axes).groupBy("number").agg(*sums)
+    *earlier, residual, image = sorted(products.collect())
+    overlaps = [row.image / (row.axis or 1) for row in earlier]
+    weights = [row.residual / (row.axis or 1) for row in earlier]
+    left = max(0, residual.axis - math.fsum(w * row.residual for w, row in zip(weights, earlier)))
+    return math.sqrt(residual.axis), math.sqrt(image.axis), overlaps, weights, math.sqrt(left)
+
+
+def _combination(vectors: str, weights: list[float]) -> Column:
+    factors = F.expr(f"array({', '.join(f'{weight!r}D' for weight in weights)})")
+    terms = F.zip_with(vectors, factors.cast("array<double>"), lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _is_settled(chances: DataFrame, tolerance: float) -> bool:
+    residual, doubt, greatest, open_zeros = chances.selectExpr(
+        "coalesce(max(abs(residual)), 0)",
+        "coalesce(max(try_divide(length, abs(value))), 0)",
+        "coalesce(max(value), 0)",
+        "count_if(value = 0 AND residual <> 0)",
     ).first()
-    low, high = max(low, 0), min(high, 1)
-    # Zeros are exact only once no further node finds a way to success.
-    if newly_hopeful or doubt * (high - low) > tolerance:
-        return None
-    return (low + high) / 2
+    # Zeros are exact only once no further state finds a way to success.
+    return not open_zeros and (2 * residual * doubt <= tolerance or residual <= _ROUNDING * greatest)

@@ -1,9 +1,9 @@
-"""Pairs of items that share at least two baskets, found without pairing up outsize baskets.
+"""Pairs of items that share at least two baskets, found without pairing up all of a giant one.
 
 Two items that share two baskets share one that is the largest of neither. So every item leaves
 its largest basket before pairs are formed (the prefix filter of set-similarity joins), and the one
-shared basket that this can hide is looked up afterwards. A giant basket is the largest of all its
-items and yields no candidates at all, yet the counts are exact.
+shared basket that this can hide is looked up afterwards. A giant basket therefore pairs only the
+items that a larger one holds too, and those pairs belong to the result. The counts are exact.
 """
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,8 @@ def recurring_pairs(members: DataFrame) -> DataFrame:
     several times, so pass a stored table.
     """
     pairable = materialize(_outside_largest_basket(members), "basket-items")
-    candidates = materialize(_shared_baskets(pairable), "item-pairs")
+    shared = _basket_pairs(pairable).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    candidates = materialize(shared, "item-pairs")
 
     # Of the two largest baskets only the smaller can hold both items; see if it holds the other.
     a_is_smaller = F.col("a.largest") <= F.col("b.largest")
@@ -54,13 +55,15 @@ def _outside_largest_basket(members: DataFrame) -> DataFrame:
     return described.where("size > 1 AND basket <> largest.basket")
 
 
-def _shared_baskets(members: DataFrame) -> DataFrame:
-    """Count the baskets that each pair shares. Large baskets are paired block by block."""
+def _basket_pairs(members: DataFrame) -> DataFrame:
+    """The pairs of items in each basket. Large baskets are paired block by block."""
     details = F.struct("item", "baskets", "largest")
     blocks = F.ceil(F.col("size") / _ITEMS_PER_BLOCK)
     own_block = F.pmod(F.xxhash64("item"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
     left = members.select("basket", own_block.alias("block"), details.alias("a"))
     right = members.select("basket", every_block.alias("block"), details.alias("b"))
-    pairs = left.join(right, ["basket", "block"]).where("a.item < b.item")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    # Spark would size the stage by its small input and make all pairs in one task.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, "basket", "block") for side in (left, right))
+    return left.join(right, ["basket", "block"]).where("a.item < b.item")

@@ -6,7 +6,9 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from eventlens.operators import cooccurrence
 from eventlens.operators.absorption import success_chances
 from eventlens.operators.components import component_leaders
 from eventlens.operators.cooccurrence import recurring_pairs
@@ -53,6 +55,26 @@ def test_recurring_pairs_are_exact_with_outsize_baskets(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_two_giant_overlapping_baskets_are_paired_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    members = session.range(6_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
+    pairs = cooccurrence._basket_pairs(cooccurrence._outside_largest_basket(members))
+    counts = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 3_000 * 2_999 // 2
+    assert max(counts) < 0.35 * sum(counts)
+
+
+def _eliminate(system: np.ndarray) -> np.ndarray:
+    """Solve a diagonally dominant system whose last column is the right-hand side."""
+    for pivot in range(len(system)):
+        row = system[pivot] / system[pivot, pivot]
+        others = np.flatnonzero(system[:, pivot])
+        system[others] -= np.outer(system[others, pivot], row)
+        system[pivot] = row
+    return system[:, -1]
+
+
 def _assert_solves(found, moves: list[tuple]) -> None:
     visits = Counter(state for state, _, _ in moves)
     index = {state: number for number, state in enumerate(visits)}
@@ -62,7 +84,7 @@ def _assert_solves(found, moves: list[tuple]) -> None:
             wins[index[state]] += success
         else:
             balance[index[state], index[target]] -= 1
-    exact = dict(zip(visits, np.linalg.solve(balance, wins)))
+    exact = dict(zip(visits, _eliminate(np.column_stack([balance, wins]))))
     rows = found.collect()
     assert {state: count for state, count, _ in rows} == visits
     assert {state: value for state, _, value in rows} == pytest.approx(exact, rel=1e-4, abs=1e-12)
@@ -80,6 +102,15 @@ def test_success_chances_with_a_walk_that_circles_for_very_long(spark):
     _assert_solves(success_chances(frame(spark, moves, MOVE), tolerance=1e-4), moves)
 
 
+def test_success_chances_of_two_kiosks_and_a_slide_show_over_many_products(spark):
+    chance = random.Random(10)
+    first, second, slides = ([f"{name}{n}" for n in range(400)] for name in "abc")
+    moves = _moves(chance.choices(first, k=30_000), True) + _moves(first[:2], False)
+    moves += _moves(chance.choices(second, k=30_000), False) + _moves(["b1", "a7"], True)
+    moves += _moves(slides * 75, True) + _moves(slides[:150], False)
+    _assert_solves(success_chances(frame(spark, moves, MOVE), tolerance=1e-4), moves)
+
+
 def test_product_chain_follows_views_up_to_the_first_purchase(large_spark, odd_tables):
     events, moves = odd_rows()["customer_events"], []
     for session in {row["session_id"] for row in events} - {None}:
