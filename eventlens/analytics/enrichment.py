@@ -3,43 +3,72 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.analytics.dimensions import current, dated_prices, product_catalogue, with_current
+from eventlens.analytics.dimensions import (
+    VERSION_ORDER,
+    current,
+    dated_prices,
+    product_catalogue,
+    with_current,
+)
 from eventlens.functions import rules
+from eventlens.operators.bloom import sparse_join
 from eventlens.operators.hot_keys import HotKeys
 from eventlens.operators.joins import lookup, require_unique
 from eventlens.operators.ordered import as_of_join
 from eventlens.operators.sizing import estimated_bytes, is_small
-from eventlens.schemas import ENRICHED_EVENT, FLAT_EVENT, TABLES
+from eventlens.schemas import ENRICHED_EVENT, FLAT_EVENT, TABLES, require_columns
 from eventlens.sinks.partitions import clustered_by
 from eventlens.sources.tables import Shop
-from eventlens.sources.warehouse import Warehouse
+from eventlens.sources.warehouse import TableName, Warehouse
 from eventlens.workspace import materialize
 
-_DIMENSION_TABLES = ("dim_user", "dim_session", "dim_product", "dim_category")
+_VERSIONED_BY = {"dim_user": "user_id", "dim_session": "session_id", "dim_product": "product_id"}
+_DIMENSION_TABLES = (*_VERSIONED_BY, "dim_category")
+
+_BUCKET_BYTES = 64 * 2**20
+_MOST_BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """Stored `rows` by `key`, and the way to `reduce` them to one current row per key."""
+    """Stored `rows` by `key`, and the way to `reduce` them to one current row per key.
+
+    With `buckets`, the rows are partitioned by a hash of the key, as the column `bucket`.
+    """
 
     key: str
     rows: DataFrame
     reduce: Callable[[DataFrame], DataFrame]
+    buckets: int = 0
 
     def current(self) -> DataFrame:
         return self.reduce(self.rows)
 
-    def stored(self) -> "Dimension":
-        return Dimension(self.key, materialize(self.current(), "dimension"), lambda rows: rows)
+    def stored(self, bucket_bytes: int = _BUCKET_BYTES) -> "Dimension":
+        """The current rows, laid out so that looking up a key reads about `bucket_bytes`."""
+        rows = materialize(self.current(), "dimension")
+        buckets = min(estimated_bytes(rows) // bucket_bytes, _MOST_BUCKETS)
+        if buckets < 2:
+            return Dimension(self.key, rows, lambda rows: rows)
+        dealt = rows.withColumn("bucket", self._bucket(buckets))
+        rows = materialize(clustered_by(dealt, "bucket"), "dimension", partition_by=["bucket"])
+        return Dimension(self.key, rows, lambda rows: rows.drop("bucket"), buckets)
 
     def used_by(self, events: DataFrame) -> "Dimension":
-        ids = events.select(self.key).distinct()
-        if not is_small(ids) or estimated_bytes(self.rows) <= estimated_bytes(events):
+        """Only the rows with the ids of `events`, of any number. No others are shuffled."""
+        if is_small(self.rows) and estimated_bytes(self.rows) <= estimated_bytes(events):
             return self
-        return replace(self, rows=lookup(self.rows, ids, [self.key], "left_semi"))
+        rows, ids = self.rows, events.select(self.key).distinct()
+        if self.buckets:
+            touched = events.select(self._bucket(self.buckets)).distinct().collect()
+            rows = rows.where(F.col("bucket").isin([row[0] for row in touched]))
+        return replace(self, rows=sparse_join(rows, ids, [self.key], "left_semi"))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(self.key), buckets)
 
 
 @dataclass(frozen=True)
@@ -79,16 +108,28 @@ class Dimensions:
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, database: str, schema: str) -> "Dimensions":
-        """Extract the dimension tables of a warehouse schema, in their declared layouts."""
-        tables = {name: warehouse.read_table(database, schema, name) for name in _DIMENSION_TABLES}
-        return cls.from_versions(*[rows.to(TABLES[name]) for name, rows in tables.items()])
+        """Extract the dimension tables of a warehouse schema, in their declared layouts.
+
+        Raises if a declared column other than the tie-breaking `version_id` is missing.
+        """
+
+        def extract(table: str) -> DataFrame:
+            name, declared = TableName(database, schema, table), TABLES[table]
+            rows = warehouse.read_table(*name)
+            require_columns([*rows.columns, "version_id"], declared.names, ".".join(name))
+            if table in _VERSIONED_BY:
+                order = [column for column in VERSION_ORDER if column in rows.columns]
+                rows = warehouse.read_newest(name, _VERSIONED_BY[table], order)
+            return rows.to(declared)
+
+        return cls.from_versions(*map(extract, _DIMENSION_TABLES))
 
     def stored(self) -> "Dimensions":
         """The same rows, computed once for use in several jobs."""
         return self._each(Dimension.stored)
 
     def used_by(self, events: DataFrame) -> "Dimensions":
-        """Cut dimensions down to the ids of a smaller batch, before their versions are sorted."""
+        """Cut dimensions down to the ids of stored `events`, before their versions are sorted."""
         return self._each(lambda dimension: dimension.used_by(events))
 
     def _each(self, change: Callable[[Dimension], Dimension]) -> "Dimensions":

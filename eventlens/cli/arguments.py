@@ -9,8 +9,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.analytics.enrichment import Dimensions
+from eventlens.operators.calendar import Span
 from eventlens.session import build_session
-from eventlens.sources.tables import Shop, batch_limit, load_table, read_table, stream_table
+from eventlens.sources.tables import Shop, load_events, read_table, stream_table
 from eventlens.sources.topics import open_topic, valid_events
 from eventlens.sources.warehouse import CatalogWarehouse, ConnectorWarehouse, Warehouse
 from eventlens.streaming.ingest import PointIngest
@@ -112,7 +113,7 @@ def session() -> SparkSession:
 
 def topic_stream(given: Namespace) -> DataFrame:
     if given.topic_log:
-        return stream_table(session(), given.topic_log, "topic_log", **batch_limit(session()))
+        return stream_table(session(), given.topic_log, "topic_log")
     return open_topic(given.topic, given.topic_options).stream(session())
 
 
@@ -122,12 +123,13 @@ def topic_records(given: Namespace) -> DataFrame:
     return open_topic(given.topic, given.topic_options).read(session())
 
 
-def stored_events(given: Namespace) -> DataFrame:
+def stored_events(given: Namespace, span: Span | None = None) -> DataFrame:
+    """The events, or at least those within `span`."""
     if given.events:
         return read_table(session(), given.events, "customer_events")
     if given.points:
         return PointIngest(session(), given.points).events()
-    return load_table(session(), given.event_source, "customer_events")
+    return load_events(session(), given.event_source, span)
 
 
 def event_stream(given: Namespace) -> DataFrame:

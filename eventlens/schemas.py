@@ -1,5 +1,7 @@
 """Declared layouts of the shop's tables. Timestamps carry no zone and mean UTC."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 TEXT, BYTES, BOOLEAN = T.StringType(), T.BinaryType(), T.BooleanType()
@@ -13,6 +15,13 @@ def layout(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def require_columns(found: Iterable[str], needed: Iterable[str], source: str) -> None:
+    """Raise if a column is missing in any case, since Spark would quietly fill it with nulls."""
+    present = {name.lower() for name in found}
+    if missing := [name for name in needed if name not in present]:
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
+
+
 EVENT_FACTS = layout(
     user_id=TEXT,
     session_id=TEXT,

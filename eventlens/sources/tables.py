@@ -1,24 +1,55 @@
 """The shop's tables, read with declared schemas."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens import files
-from eventlens.schemas import TABLES
+from eventlens.functions.time import as_utc
+from eventlens.operators.calendar import Span
+from eventlens.schemas import EVENT_FACTS, STORED_EVENT, TABLES, require_columns
+from eventlens.sources.warehouse import lower_case_columns
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
+# About the widest range that stores with 64-bit nanosecond times accept.
+_ALL_TIME = (datetime(1678, 1, 1), datetime(2262, 1, 1))
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the table `name` from a file or folder. Columns get their declared lower-case names."""
+    """Read the table `name` from a file or folder, and raise if it lacks a declared column.
+
+    Columns get their declared lower-case names.
+    """
+    _check_first_file(spark, path, name)
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def load_table(spark: SparkSession, settings: Mapping[str, str], name: str) -> DataFrame:
-    """Read the table `name` from any data source; `settings` hold its `format` and its options."""
-    return spark.read.load(**settings).to(TABLES[name])
+def load_events(
+    spark: SparkSession, settings: Mapping[str, str], span: Span | None = None
+) -> DataFrame:
+    """Read events from any data source; `settings` hold its `format` and its options.
+
+    `{first}` and `{last}` in an option, such as the text of a query, stand for the UTC bounds of
+    the `span` that is needed, so that the source sends no more. `category` and `ingested_at` may be
+    missing; an event then counts as arriving when it happened.
+    """
+    bounds = (f"{as_utc(bound).isoformat()}Z" for bound in span or _ALL_TIME)
+    for placeholder, bound in zip(("{first}", "{last}"), bounds):
+        settings = {name: value.replace(placeholder, bound) for name, value in settings.items()}
+    events = lower_case_columns(spark.read.load(**settings))
+    require_columns(events.columns, EVENT_FACTS.names, "the event source")
+    if "ingested_at" not in events.columns:
+        events = events.withColumn("ingested_at", events["event_timestamp"])
+    return events.to(STORED_EVENT)
+
+
+def _check_first_file(spark: SparkSession, path: str, name: str) -> None:
+    if first := files.first_data_file(spark, path):
+        found = [*files.parquet_columns(spark, first), *re.findall(r"/([^/=]+)=", first)]
+        require_columns(found, TABLES[name].names, path)
 
 
 def batch_limit(spark: SparkSession) -> dict[str, int]:
@@ -29,13 +60,14 @@ def batch_limit(spark: SparkSession) -> dict[str, int]:
 def stream_table(spark: SparkSession, path: str, name: str, **options) -> DataFrame:
     """Read the table `name` as a stream: first the files that are there, then each new one.
 
-    `options` go to Spark's file source, for example those of `batch_limit`.
+    `options` go to Spark's file source in place of `batch_limit`.
     """
+    _check_first_file(spark, path, name)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the one file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    stream = spark.readStream.schema(TABLES[name]).options(**options).parquet(path)
-    return stream.select(*TABLES[name].names)
+    reader = spark.readStream.schema(TABLES[name]).options(**options or batch_limit(spark))
+    return reader.parquet(path).select(*TABLES[name].names)
 
 
 @dataclass(frozen=True)
@@ -64,7 +96,7 @@ class Shop:
 
     @property
     def topic_stream(self) -> DataFrame:
-        return self.stream("topic_log", **batch_limit(self.spark))
+        return self.stream("topic_log")
 
     @property
     def user_versions(self) -> DataFrame:

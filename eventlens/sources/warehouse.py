@@ -1,9 +1,9 @@
 """Extracts from and loads into a warehouse: Spark's catalog, or one behind a connector."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +21,18 @@ class TableName(NamedTuple):
 
 
 class Warehouse(Protocol):
+    # Whether loading other rows under an earlier tag replaces that load.
+    replaces_loads: ClassVar[bool]
+
     def read_table(self, database: str, schema: str, table: str) -> DataFrame:
         """A whole table, with its column names in lower case."""
 
     def read_query(self, query: str) -> DataFrame:
         """The result of SQL text, with its column names in lower case."""
 
+    def read_newest(self, name: TableName, key: str, order: Sequence[str]) -> DataFrame:
+        """Rows of a table, among them each key's greatest by `order`, where nulls rank lowest."""
+
     def append_once(self, rows: DataFrame, name: TableName, column: str, load: str) -> None:
         """Add rows to a table, tagged with `load` in `column`. Repeating a load adds nothing."""
 
@@ -48,6 +54,7 @@ class CatalogWarehouse:
 
     spark: SparkSession
     location: str | None = None
+    replaces_loads: ClassVar[bool] = True
 
     def read_table(self, database: str, schema: str, table: str) -> DataFrame:
         return lower_case_columns(self.spark.read.table(_quoted(database, schema, table)))
@@ -55,6 +62,10 @@ class CatalogWarehouse:
     def read_query(self, query: str) -> DataFrame:
         return lower_case_columns(self.spark.sql(query))
 
+    def read_newest(self, name: TableName, key: str, order: Sequence[str]) -> DataFrame:
+        """All rows: Spark has to sort them itself, which is best left until after filters."""
+        return self.read_table(*name)
+
     def append_once(self, rows: DataFrame, name: TableName, column: str, load: str) -> None:
         """Each load is a partition of the table, so repeating it replaces its own rows."""
         table, tag = _quoted(*name), _quoted(column)
@@ -96,18 +107,35 @@ class ConnectorWarehouse:
     """A warehouse behind a Spark data source that takes `dbtable` and `query`, such as `jdbc`.
 
     `options` hold the connection settings. They go to the connector and are never stored or shown.
+    One named `TABLE:option` holds only for reads of that table, as `dim_user:partitionColumn` does
+    for reading it over several connections.
     """
 
     spark: SparkSession
     connector: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    replaces_loads: ClassVar[bool] = False
 
     def read_table(self, database: str, schema: str, table: str) -> DataFrame:
-        return self._read(dbtable=_dotted(database, schema, table))
+        return self._read(table, dbtable=_dotted(database, schema, table))
 
-    def read_query(self, query: str) -> DataFrame:
+    def read_query(self, query: str, table: str = "") -> DataFrame:
+        """Run `query` with the options for `table`."""
         # Connectors wrap the text in a subquery, where a closing semicolon is an error.
-        return self._read(query=query.strip().rstrip(";"))
+        query = query.strip().rstrip(";")
+        if "partitioncolumn" in map(str.lower, self._options_for(table)):
+            # JDBC splits a read only if it is given as a table.
+            return self._read(table, dbtable=f"({query}) extracted")
+        return self._read(table, query=query)
+
+    def read_newest(self, name: TableName, key: str, order: Sequence[str]) -> DataFrame:
+        """One row per key, chosen inside the warehouse."""
+        # Not every dialect has NULLS LAST.
+        ranks = [f"CASE WHEN {part} IS NULL THEN 1 ELSE 0 END, {part} DESC" for part in order]
+        place = f"ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY {', '.join(ranks)})"
+        ranked = f"SELECT v.*, {place} AS version_place FROM {_dotted(*name)} v"
+        query = f"SELECT * FROM ({ranked}) ranked WHERE version_place = 1"
+        return self.read_query(query, name.table).drop("version_place")
 
     def append_once(self, rows: DataFrame, name: TableName, column: str, load: str) -> None:
         """A connector can only append, so a repeated load adds just the rows still missing."""
@@ -122,12 +150,17 @@ class ConnectorWarehouse:
         else:
             raise ValueError(f"{_dotted(*name)} already holds other rows for {column} {load}")
 
-    def _read(self, **what: str) -> DataFrame:
-        reader = self.spark.read.format(self.connector).options(**self.options)
+    def _options_for(self, table: str) -> dict[str, str]:
+        scoped = sorted((*name.rpartition(":"), value) for name, value in self.options.items())
+        scopes = ("", table.lower())
+        return {name: value for scope, _, name, value in scoped if scope.lower() in scopes}
+
+    def _read(self, table: str, **what: str) -> DataFrame:
+        reader = self.spark.read.format(self.connector).options(**self._options_for(table))
         return lower_case_columns(reader.options(**what).load())
 
     def _append(self, rows: DataFrame, name: TableName) -> None:
-        writer = rows.write.format(self.connector).options(**self.options)
+        writer = rows.write.format(self.connector).options(**self._options_for(""))
         writer.option("dbtable", _dotted(*name)).mode("append").save()
 
 

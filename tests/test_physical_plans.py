@@ -89,6 +89,16 @@ def test_a_small_batch_narrows_the_versions_before_they_are_sorted(spark, small_
     assert plan.index("Join type: LeftSemi") < plan.index("partial_max_by")
 
 
+def test_a_batch_reads_only_its_buckets_of_a_stored_dimension(spark, small_tables):
+    shop = Shop(spark, small_tables)
+    sessions = Dimensions.of(shop).sessions
+    known = shop.session_versions.dropna().first().session_id
+    batch = frame(spark, [event(session_id=known)], "customer_events")
+    found = sessions.stored(bucket_bytes=2_000).used_by(batch).current()
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \d", _plan(found))
+    assert found.collect() == sessions.used_by(batch).current().collect() != []
+
+
 def test_the_funnel_shuffles_and_sorts_once(spark, small_tables):
     plan = _plan(behaviour.funnel_steps(spark, small_tables))
     assert _count(plan, "Exchange") == _count(plan, "Sort") == 1

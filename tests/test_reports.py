@@ -1,12 +1,10 @@
 """Worked examples of the reports' finer rules, with the answers written out by hand."""
 
 from datetime import date, timedelta
-from unittest.mock import Mock
 
 import pytest
 
 from eventlens.analytics import campaigns, delivery, dimensions, enrichment, revenue, sessions
-from eventlens.analytics.enrichment import Dimensions
 from eventlens.analytics.funnels import funnel_steps
 from tests.comparison import assert_same_rows
 from tests.made_up_shop import START, at, event, frame
@@ -32,21 +30,6 @@ def test_session_totals_are_null_only_when_there_is_nothing_to_add(events):
     )
 
 
-def test_warehouse_tables_may_have_other_types_and_no_load_numbers(spark, events):
-    tables = {
-        "dim_user": "'u000001' user_id, 'Zoë' user_name, 7BD region_id, now() updated_at",
-        "dim_session": "'session_000001_1000' session_id, 'mobile' device_type",
-        "dim_product": "'p1' product_id, 2 category_id, 19.99BD price",
-        "dim_category": "2BD category_id, 'Lights' category_name, 2 parent_category_id",
-    }
-    warehouse = Mock(read_table=lambda database, schema, name: spark.sql(f"SELECT {tables[name]}"))
-    enriched = enrichment.enrich_events(
-        events(event()), Dimensions.from_warehouse(warehouse, "shop", "public")
-    )
-    details = enriched.select("region_id", "device_type", "price", "parent_category_name")
-    assert_same_rows(details, [(7, "mobile", 19.99, "Lights")])
-
-
 def test_a_funnel_step_must_come_strictly_after_the_one_before(events):
     rows = events(event("view", 1), event("add_to_cart", 1), event("purchase", 2))
     assert_same_rows(funnel_steps(rows).drop("session_id"), [(at(1), None, None, 1)])

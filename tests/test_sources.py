@@ -7,7 +7,9 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.sources.tables import read_table
+from eventlens.analytics.enrichment import Dimensions, enrich_events
+from eventlens.schemas import EVENT_FACTS
+from eventlens.sources.tables import load_events, read_table, stream_table
 from eventlens.sources.text import read_lines, write_lines
 from eventlens.sources.topics import FolderTopic, from_kafka, open_topic, to_kafka
 from eventlens.sources.warehouse import (
@@ -18,7 +20,7 @@ from eventlens.sources.warehouse import (
     lower_case_columns,
 )
 from tests.comparison import assert_same_rows
-from tests.made_up_shop import START, frame
+from tests.made_up_shop import START, at, event, frame
 
 SECRET = {"password": "made-up"}
 
@@ -131,3 +133,74 @@ def test_a_connector_is_given_the_settings_and_the_table_or_query():
     assert "made-up" not in repr(warehouse)
     with pytest.raises(ValueError, match="not an identifier"):
         warehouse.read_table("SHOP", "PUBLIC", "USERS WHERE 1 = 1")
+
+
+def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path):
+    path = f"{tmp_path}/events"
+    renamed = frame(spark, [event()], "customer_events").withColumnRenamed("event_timestamp", "time")
+    renamed.write.partitionBy("category").parquet(path)
+    for read in (read_table, stream_table):
+        with pytest.raises(ValueError, match="lacks the columns event_timestamp$"):
+            read(spark, path, "customer_events")
+    with pytest.raises(ValueError, match="lacks the columns event_timestamp$"):
+        load_events(spark, {"format": "parquet", "path": path})
+
+
+def test_an_event_source_is_given_the_bounds_of_the_day(spark):
+    session = MagicMock(**{"read.load.return_value": frame(spark, [event()], EVENT_FACTS)})
+    settings = {"format": "store", "query": "WHERE time > '{first}' AND time <= '{last}'"}
+    events = load_events(session, settings, (START, at(days=1)))
+    assert session.read.load.call_args.kwargs["query"] == (
+        "WHERE time > '2025-03-03T00:00:00Z' AND time <= '2025-03-04T00:00:00Z'"
+    )
+    assert events.first().ingested_at == START
+
+
+WAREHOUSE_TABLES = {
+    "dim_user": """SELECT 'u000001' user_id, 'Zoë' user_name, '' email, * FROM
+        VALUES (6BD, NULL), (7BD, DATE '2025-01-02'), (8BD, DATE '2025-01-01') t(region_id, updated_at)""",
+    "dim_session": """SELECT 'session_000001_1000' session_id, '' user_id, now() start_time,
+        now() updated_at, * FROM VALUES (2, 'mobile'), (1, 'tv') t(version_id, device_type)""",
+    "dim_product": """SELECT 'p1' product_id, '' product_name, 2 category_id, 19.99BD price,
+        '' brand, now() updated_at""",
+    "dim_category": "SELECT 2BD category_id, 'Lights' category_name, 2 parent_category_id",
+}
+
+
+def _connector(spark, tables: dict[str, str], options: dict, reads: list) -> ConnectorWarehouse:
+    """A stand-in that runs the SQL it is sent on Spark and notes the options of each read."""
+
+    class Reader(dict):
+        def options(self, **more):
+            return Reader(self | more)
+
+        def load(self):
+            reads.append(self)
+            query = self.get("query") or f"SELECT * FROM {self['dbtable']}"
+            for table, rows in tables.items():
+                query = query.replace(f"shop.public.{table}", f"({rows})")
+            return spark.sql(query)
+
+    return ConnectorWarehouse(MagicMock(**{"read.format.return_value": Reader()}), "jdbc", options)
+
+
+def test_the_warehouse_picks_the_latest_versions_and_is_read_in_parts(spark):
+    options, reads = {"numPartitions": "1", "DIM_USER:numPartitions": "9", **SECRET}, []
+    options["dim_user:partitionColumn"] = "region_id"
+    warehouse = _connector(spark, WAREHOUSE_TABLES, options, reads)
+    dimensions = Dimensions.from_warehouse(warehouse, "shop", "public")
+    assert dimensions.users.rows.count() == dimensions.sessions.rows.count() == 1
+    enriched = enrich_events(frame(spark, [event()], "customer_events"), dimensions)
+    details = enriched.select("region_id", "device_type", "price", "parent_category_name")
+    assert_same_rows(details, [(7, "mobile", 19.99, "Lights")])
+
+    users, sessions, _ = (read for read in reads if "ROW_NUMBER" in str(read))
+    assert users.keys() == {"dbtable", "partitionColumn", "numPartitions", "password"}
+    assert sessions.keys() == {"query", "numPartitions", "password"}
+    assert (users["numPartitions"], sessions["numPartitions"]) == ("9", "1")
+
+
+def test_a_dimension_without_update_times_is_refused(spark):
+    tables = {name: rows.replace("updated_at", "changed") for name, rows in WAREHOUSE_TABLES.items()}
+    with pytest.raises(ValueError, match="dim_user lacks the columns updated_at"):
+        Dimensions.from_warehouse(_connector(spark, tables, {}, []), "shop", "public")
