@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 from eventlens.cli import arguments
 from eventlens.cli.arguments import DIMENSIONS, EVENTS, TARGET, command, option, session
+from eventlens.functions.time import DAY
 from eventlens.jobs.current_users import CurrentUsers
 from eventlens.jobs.daily_flat import DailyFlatJob
 from eventlens.jobs.event_history import EventHistory
@@ -16,6 +17,7 @@ from eventlens.operators.calendar import between_dates
 from eventlens.sinks.quarantine import Quarantine
 from eventlens.sinks.tables import open_table
 from eventlens.sources.tables import read_table
+from eventlens.streaming.ingest import PointIngest
 
 _AS_OF = option(
     "--as-of", "UTC time to run for (default: the newest event)", type=datetime.fromisoformat
@@ -41,7 +43,8 @@ _DAILY_TARGETS = arguments.together(
 )
 def daily_flat(given: Namespace) -> None:
     """Enrich the last day's events and write them to Parquet and to the warehouse."""
-    events, dimensions = arguments.stored_events(given), arguments.dimensions(given)
+    day = given.as_of and (given.as_of - DAY, given.as_of)
+    events, dimensions = arguments.stored_events(given, day), arguments.dimensions(given)
     _daily_job(given).run(events, dimensions, given.as_of, given.revision)
 
 
@@ -70,11 +73,19 @@ def backfill(given: Namespace) -> None:
     history.backfill(events, dimensions, given.first, given.last, given.rebuild)
 
 
-@command(EVENTS, DIMENSIONS, TARGET)
+@command(
+    EVENTS,
+    DIMENSIONS,
+    TARGET,
+    option("--audit", "with --points, recount all dates as for other sources", action="store_true"),
+)
 def repair(given: Namespace) -> None:
     """Rewrite the dates of the backfilled flat table that have gained events."""
-    history = FlatHistory(session(), given.target)
-    history.repair(arguments.stored_events(given), arguments.dimensions(given))
+    history, dimensions = FlatHistory(session(), given.target), arguments.dimensions(given)
+    if given.points and not given.audit:
+        history.repair_from_points(PointIngest(session(), given.points), dimensions)
+    else:
+        history.repair(arguments.stored_events(given), dimensions)
 
 
 @command(arguments.INCOMING_TOPIC, TARGET, option("--events", "events to start the history with"))

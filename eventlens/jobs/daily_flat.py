@@ -4,12 +4,14 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens import files
 from eventlens.analytics.enrichment import Dimensions, flat_events
-from eventlens.functions.time import as_utc
+from eventlens.functions.time import DAY, as_utc, time_literal
 from eventlens.operators.calendar import greatest_time, lookback
+from eventlens.operators.joins import null_safe_lookup
 from eventlens.schemas import EVENT_FACTS, FLAT_EVENT, TEXT, layout
 from eventlens.sinks.partitions import read_partitions, replace_partitions
 from eventlens.sinks.progress import Progress
@@ -28,8 +30,11 @@ TABLE = "flat_customer_events"
 class DailyFlatJob:
     """Writes to `<folder>/cust_data` and to `flat_customer_events` in the given warehouse schema.
 
-    In both, the rows of a run are tagged with its `as_of`. Running it again keeps the files if
-    they were finished and completes the table from them, so no row is ever repeated.
+    In both, the rows of a run are tagged with its `as_of`. A run takes over the time that it shares
+    with earlier runs, so every event is there once however the runs overlap. A warehouse that can
+    only append keeps the earlier rows instead and gets just the events it lacks.
+
+    A run is noted before it writes anything, and the next start finishes it first.
     """
 
     spark: SparkSession
@@ -49,26 +54,18 @@ class DailyFlatJob:
 
         To redo a run because its input has changed, give it another `revision`.
         """
+        progress = Progress(self.spark, f"{self.folder}/_progress")
+        if pending := progress.get("pending"):
+            self._publish(events, dimensions, *pending)
         as_of = as_of or greatest_time(events)
         if as_of is None:
             log.info("there are no events to publish")
             return self._files().drop("as_of").limit(0)
         run = as_utc(as_of).isoformat().replace(":", "")
-        table = TableName(self.database, self.schema, TABLE)
-        progress = Progress(self.spark, f"{self.folder}/_runs/{run}")
-
-        def of_this_run(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("as_of") == run).select(*FLAT_EVENT.names)
-
-        if progress.get("revision") != revision:
-            rows = _flat_day(events, dimensions, as_of).withColumn("as_of", F.lit(run))
-            replace_partitions(rows, f"{self.folder}/{FILES_FOLDER}", "as_of")
-            progress.save(revision=revision)
-            log.info("wrote the files as of %s", run)
-        # Loading from the files does the joins once and keeps both copies equal.
-        self.warehouse.append_once(of_this_run(self._files()), table, "as_of", run)
-        log.info("loaded the table as of %s", run)
-        return of_this_run(self.warehouse.read_table(*table))
+        progress.save(pending=[run, revision])
+        self._publish(events, dimensions, run, revision)
+        progress.save(pending=None)
+        return _of_runs(self._table(), run, *self._overlapping(run)).where(_is_covered_by(run))
 
     def run_from_topic(self, records: DataFrame, dimensions: Dimensions) -> DataFrame:
         """Take in what a stream of topic records holds as points, then publish their last day.
@@ -79,9 +76,73 @@ class DailyFlatJob:
         as_of, revision = ingest.table.newest_time(), ingest.table.last_label() or ""
         return self.run(ingest.events(), dimensions, as_of, revision)
 
+    def _publish(self, events: DataFrame, dimensions: Dimensions, run: str, revision: str) -> None:
+        """Do whichever of a run's steps are not yet done."""
+        progress = Progress(self.spark, f"{self.folder}/_runs/{run}")
+        if progress.get("revision") != revision:
+            rows = _flat_day(events, dimensions, _time_of(run)).withColumn("as_of", F.lit(run))
+            replace_partitions(rows, self._path, "as_of")
+            progress.save(revision=revision, to_trim=self._overlapping(run))
+            log.info("wrote the files as of %s", run)
+        while others := progress.get("to_trim"):
+            self._trim(others, run, progress)
+        # Loading from the files does the joins once and keeps both copies equal.
+        self._load(_of_runs(self._files(), run), run)
+        log.info("loaded the table as of %s", run)
+
+    def _trim(self, others: list[str], run: str, progress: Progress) -> None:
+        """Take the time of `run` out of the first of the `others`.
+
+        Overwriting is not atomic, so the rows to keep are first staged in full.
+        """
+        staging = None
+        if not progress.get("staged"):
+            staging = files.StagingFolder(self.spark, f"{self.folder}/_staging")
+            kept = _of_runs(self._files(), others[0]).where(~_is_covered_by(run))
+            kept.write.parquet(f"{staging.path}/rows")
+            progress.save(staged=f"{staging.path}/rows")
+        kept = self.spark.read.schema(FLAT_EVENT).parquet(progress.get("staged"))
+        kept.write.mode("overwrite").parquet(f"{self._path}/as_of={others[0]}")
+        if self.warehouse.replaces_loads:
+            self._load(kept, others[0])
+        progress.save(staged=None, to_trim=others[1:])
+        if staging:
+            staging.discard()
+
+    def _load(self, rows: DataFrame, run: str) -> None:
+        if not self.warehouse.replaces_loads and (others := self._overlapping(run)):
+            loaded = _of_runs(self._table(), *others).to(EVENT_FACTS).distinct()
+            rows = null_safe_lookup(rows, loaded, EVENT_FACTS.names, "left_anti")
+        self.warehouse.append_once(rows, TableName(self.database, self.schema, TABLE), "as_of", run)
+
+    def _overlapping(self, run: str) -> list[str]:
+        """The other runs whose 24 hours overlap those of `run`."""
+        partitions = (name.partition("=") for name in files.names(self.spark, self._path))
+        others = [tag for column, _, tag in partitions if column == "as_of" and tag != run]
+        return [other for other in others if abs(_time_of(other) - _time_of(run)) < DAY]
+
+    @property
+    def _path(self) -> str:
+        return f"{self.folder}/{FILES_FOLDER}"
+
+    def _table(self) -> DataFrame:
+        return self.warehouse.read_table(self.database, self.schema, TABLE)
+
     def _files(self) -> DataFrame:
-        schema = layout(FLAT_EVENT, as_of=TEXT)
-        return read_partitions(self.spark, f"{self.folder}/{FILES_FOLDER}", schema)
+        return read_partitions(self.spark, self._path, layout(FLAT_EVENT, as_of=TEXT))
+
+
+def _time_of(run: str) -> datetime:
+    return datetime.fromisoformat(run)
+
+
+def _of_runs(rows: DataFrame, *runs: str) -> DataFrame:
+    return rows.where(F.col("as_of").isin(*runs)).select(*FLAT_EVENT.names)
+
+
+def _is_covered_by(run: str) -> Column:
+    time, end = F.col("event_timestamp"), _time_of(run)
+    return (time > time_literal(end - DAY)) & (time <= time_literal(end))
 
 
 def _flat_day(events: DataFrame, dimensions: Dimensions, as_of: datetime) -> DataFrame:

@@ -14,6 +14,8 @@ from eventlens.operators.calendar import between_dates, on_dates
 from eventlens.schemas import DATE, FLAT_EVENT, TIME, layout
 from eventlens.sinks.partitions import read_partitions, replace_partitions
 from eventlens.sinks.progress import Progress
+from eventlens.streaming.ingest import PointIngest
+from eventlens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -83,10 +85,34 @@ class FlatHistory:
             return built[day.date] != day.contents if day.date in built else day.last_arrival > mark
 
         days = _days(events)
-        dates = self._build(events, dimensions, list(filter(has_gained, days)))
+        dates = self._rebuild(events, dimensions, list(filter(has_gained, days)))
         self._record_arrivals(days)
         return dates
 
+    def repair_from_points(self, ingest: PointIngest, dimensions: Dimensions) -> list[date]:
+        """A `repair` that asks the points table which dates its newer batches have touched.
+
+        Only those dates are read. The first such repair has no batch to start from and recounts.
+        """
+        batches, seen = ingest.table.last_batches(), self._progress.get("points_batch")
+        events = ingest.events()
+        if seen is None:
+            dates = self.repair(events, dimensions)
+        else:
+            days = _days(on_dates(events, [day for day, batch in batches.items() if batch > seen]))
+            dates = self._rebuild(events, dimensions, days)
+            self._record_arrivals(days)
+        self._progress.save(points_batch=max(batches.values(), default=-1))
+        return dates
+
+    def _rebuild(self, events: DataFrame, dimensions: Dimensions, days: list[_Day]) -> list[date]:
+        """Build a few dates at their own cost, with only the versions of their ids."""
+        if not days:
+            return []
+        touched = on_dates(events, [day.date for day in days])
+        ids = materialize(touched.select("user_id", "session_id", "product_id"), "repaired-ids")
+        return self._build(events, dimensions.used_by(ids), days)
+
     def _build(self, events: DataFrame, dimensions: Dimensions, days: Sequence[_Day]) -> list[date]:
         jobs = self._jobs(days)
         if len(jobs) > 1:
@@ -126,7 +152,9 @@ class FlatHistory:
 
     def _record_arrivals(self, days: Sequence[_Day]) -> None:
         if days:
-            self._progress.save(ingested_through=max(day.last_arrival for day in days).isoformat())
+            mark = self.ingested_through() or datetime.min
+            newest = max(mark, *(day.last_arrival for day in days))
+            self._progress.save(ingested_through=newest.isoformat())
 
 
 def _days(events: DataFrame) -> list[_Day]:

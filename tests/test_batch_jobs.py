@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 
 from eventlens.analytics.enrichment import Dimensions
-from eventlens.jobs import daily_flat, event_history
+from eventlens.jobs import daily_flat, event_history, flat_history
 from eventlens.jobs.current_users import CurrentUsers
 from eventlens.jobs.daily_flat import DailyFlatJob
 from eventlens.jobs.event_history import EventHistory
@@ -19,7 +19,8 @@ from eventlens.schemas import EVENT, FLAT_EVENT
 from eventlens.sinks.quarantine import Quarantine
 from eventlens.sources.tables import Shop
 from eventlens.sources.topics import decode_records
-from eventlens.sources.warehouse import SESSION_CATALOG, CatalogWarehouse
+from eventlens.sources.warehouse import SESSION_CATALOG, CatalogWarehouse, ConnectorWarehouse
+from eventlens.streaming.ingest import PointIngest
 from tests.comparison import assert_same_rows
 from tests.made_up_shop import START, at, deliver, event, frame, message, record, write_shop
 
@@ -119,6 +120,77 @@ def test_daily_runs_add_up_and_a_stopped_one_is_finished_from_its_files(
     assert_same_rows(spark.read.parquet(f"{daily_job.folder}/cust_data").drop("as_of"), table)
 
 
+@pytest.mark.parametrize("appends_only", [False, True])
+@pytest.mark.parametrize("stopped_run", [0, 1])
+def test_runs_on_a_live_topic_hold_each_point_once(
+    spark, tmp_path, daily_job, dimensions, appends_only, stopped_run
+):
+    if appends_only:
+        # Parquet acts as a connector that can only read and append.
+        connector = ConnectorWarehouse(spark, "parquet", {"path": f"{tmp_path}/connector"})
+        daily_job = replace(daily_job, warehouse=connector)
+
+    def run():
+        return daily_job.run_from_topic(Shop(spark, tmp_path).stream("topic_log"), dimensions)
+
+    deliveries = [[0, 20], [30]]
+    for number, hours in enumerate(deliveries):
+        times = {hour: f"{at(hours=hour).isoformat()}Z" for hour in hours}
+        deliver(tmp_path, "topic_log", [record(n, message(timestamp=t)) for n, t in times.items()])
+        if number == stopped_run:
+            with patch.object(type(daily_job.warehouse), "append_once", side_effect=InterruptedError):
+                pytest.raises(InterruptedError, run)
+        else:
+            run()
+    assert run().count() == 2
+    for whole in (_whole_table(daily_job), spark.read.parquet(f"{daily_job.folder}/cust_data")):
+        assert_same_rows(whole.select("event_timestamp"), [(at(hours=n),) for n in (0, 20, 30)])
+
+
+def test_a_run_takes_over_all_rows_of_one_that_it_covers(spark, daily_job, events, dimensions):
+    rows = events(event(minutes=0), event(minutes=1))
+    for minute in (0, 1, 0):
+        assert daily_job.run(rows, dimensions, as_of=at(minute)).count() == minute + 1
+    assert _whole_table(daily_job).count() == 2
+    assert spark.read.parquet(f"{daily_job.folder}/cust_data").count() == 2
+
+
+def test_only_versions_of_the_days_ids_are_reduced_at_any_size(large_spark, tmp_path, daily_job):
+    folder = write_shop(
+        tmp_path / "shop",
+        customer_events=[event(session_id=f"s{day}", minutes=day * DAY_MINUTES) for day in range(3)],
+        dim_session=[{"version_id": n, "session_id": f"s{n % 50}"} for n in range(200)],
+    )
+    shop, reduced = Shop(large_spark, folder), []
+    whole = Dimensions.of(shop)
+
+    def counting(versions):
+        reduced.append(versions.count())
+        return whole.sessions.reduce(versions)
+
+    dimensions = replace(whole, sessions=replace(whole.sessions, reduce=counting))
+    daily_job.run(shop.events, dimensions)
+    FlatHistory(large_spark, f"{tmp_path}/history").repair(shop.events, dimensions)
+    assert reduced == [4, 12]
+
+
+def test_a_repair_asks_the_points_table_for_its_changed_dates(spark, tmp_path, dimensions):
+    ingest, history = PointIngest(spark, f"{tmp_path}/ingest"), FlatHistory(spark, f"{tmp_path}/flat")
+
+    def repaired(*records) -> list[date]:
+        deliver(tmp_path, "topic_log", list(records))
+        ingest.drain(Shop(spark, tmp_path).topic_stream)
+        return history.repair_from_points(ingest, dimensions)
+
+    messages = [message(timestamp=f"{day}T00:00:00Z") for day in DATES]
+    assert repaired(*[record(10 + n, value) for n, value in enumerate(messages)]) == DATES
+    with patch.object(flat_history, "_days", wraps=flat_history._days) as count_days:
+        assert repaired(record(0, message(user_id="u2"), partition_id=1)) == DATES[:1]
+    assert count_days.call_args.args[0].count() == 2
+    assert history.repair_from_points(ingest, dimensions) == []
+    assert history.read().count() == 4
+
+
 def test_a_correction_on_the_topic_replaces_the_flat_row(spark, tmp_path, daily_job, dimensions):
     for offset, amount in enumerate([30.5, 12.0]):
         deliver(tmp_path, "topic_log", [record(offset, message(total_price=amount))])
