@@ -69,10 +69,12 @@ def decode_messages(rows: DataFrame, column: str) -> DataFrame:
     typed = _computed_once(objects, "_message", _typed_members())
 
     purchase = F.col("_message.action_type") == PURCHASE
-    bad_campaign = F.expr(
-        "_message.campaign_code IS NULL AND _object.campaign_code IS NOT NULL"
-        " AND NOT is_variant_null(_object.campaign_code)"
-    )
+    # A variant cannot hold an object that repeats a key, so such a member looks absent.
+    campaign = F.col("_object.campaign_code")
+    is_given = F.when(
+        campaign.isNull(), F.array_contains(F.json_object_keys(text), "campaign_code")
+    ).otherwise(~F.is_variant_null(campaign))
+    bad_campaign = F.isnull("_message.campaign_code") & is_given
     bad_field = _lacks("user_id", "session_id", "action_type", "product_id", "category")
     reason = (
         F.when(text.isNull() | (F.trim(text) == ""), BLANK)

@@ -47,6 +47,10 @@ VERDICTS = {
     "list of actions": (message(action_type=["view"]), "bad_field"),
     "null category": (message(category=None), "bad_field"),
     "nested id": (message(product_id={"id": "p1"}), "bad_field"),
+    "campaign object that repeats a key": (
+        message(campaign_code="?").replace('"?"', '{"a":1,"a":2}'),
+        "bad_field",
+    ),
     "numeric campaign": (message(campaign_code=5), "bad_field"),
     "upper-case member": (message(user_id=..., USER_ID="u000001"), "bad_field"),
     "last repeat is mistyped": (message()[:-1] + ', "user_id": 7}', "bad_field"),
