@@ -57,13 +57,20 @@ def any_spark(request):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(sample_tables):
+    return f"{sample_tables}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_tables):
+    return f"{sample_tables}/sf0.01"
 
 
 @pytest.fixture(scope="session")
