@@ -2,10 +2,12 @@
 
 Equal lines are first reduced to their earliest occurrence. The distinct lines then go through a
 segment-partition edit join (see `edit_distance`). Only hashes are shuffled for most lines; a text
-follows once its line shares a hash with another.
+follows once its line shares a hash with another. Where a great many lines share a segment, as those
+from one template do, the rest of each is partitioned again before any two are compared.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,15 @@ from eventlens.llm.edit_distance import (
     PAIRS_CHANGED_PER_EDIT,
     character_pair_bitmaps,
     is_within,
+    slots,
     substring_keys,
 )
 from eventlens.llm.frames import one_row_per_id, stored, unused_name
 from eventlens.llm.postings import Columns, Postings, Shard
 from eventlens.llm.texts import chunks
-from eventlens.llm.tiles import Pairs, compare_within_keys
+from eventlens.llm.tiles import Pairs, compare_within_keys, tile_side
 from eventlens.operators.bloom import BloomFilter, sparse_join
+from eventlens.operators.joins import lookup
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -89,20 +93,30 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _shared_keys(lines: DataFrame, edits: int) -> DataFrame:
     """The keys under which a line's segment meets another line's segment or substring."""
+    is_segment = np.array([slot.excess == slot.shift == 0 for slot in slots(edits)], np.uint8)
 
     def post(batch: pa.RecordBatch) -> Columns:
-        keys, kinds = zip(*substring_keys(batch["text"].to_numpy(zero_copy_only=False), edits))
-        places = {name: np.repeat(batch[name].to_numpy(), len(keys)) for name in _PLACE}
-        is_segment = np.tile(kinds, len(batch))
-        return {"key": np.column_stack(keys).ravel(), "is_segment": is_segment, **places}
+        keys = substring_keys(batch["text"].to_numpy(zero_copy_only=False), edits)
+        places = {name: np.repeat(batch[name].to_numpy(), len(is_segment)) for name in _PLACE}
+        numbers = np.tile(np.arange(len(is_segment), dtype=np.int16), len(batch))
+        return {"key": keys.ravel(), "slot": numbers, **places}
 
     def shared(shard: Shard) -> pa.Table:
-        indexed = shard.is_hot | shard.per_key(np.maximum, shard["is_segment"].view(np.uint8)) > 0
-        entries = pa.table({name: shard[name] for name in ("key", *_PLACE, "is_segment")})
+        indexed = shard.is_hot or shard.per_key(np.maximum, is_segment[shard["slot"]]) > 0
+        entries = pa.table({name: shard[name] for name in ("key", *_PLACE, "slot")})
         return entries.filter(indexed & (shard.counts() > 1))
 
-    postings = Postings(lines, post, {"line": np.int32, "is_segment": np.bool_})
-    return postings.by_key(shared, "key long, doc_id long, line int, is_segment boolean")
+    return (
+        Postings(lines, post, {"line": np.int32, "slot": np.int16})
+        .by_key(shared, "key long, doc_id long, line int, slot short")
+        .withColumn("slot", _slots(edits)[F.col("slot")])
+        .withColumn("is_segment", F.expr("slot.excess = 0 AND slot.shift = 0"))
+    )
+
+
+def _slots(edits: int) -> Column:
+    fields = (slot._asdict().items() for slot in slots(edits))
+    return F.array(*[F.struct(*[F.lit(n).alias(name) for name, n in slot]) for slot in fields])
 
 
 def _similar_to_earlier(entries: DataFrame, edits: int) -> DataFrame:
@@ -127,10 +141,45 @@ def _similar_to_earlier(entries: DataFrame, edits: int) -> DataFrame:
 
     def repeats(probes: DataFrame, indexed: DataFrame) -> DataFrame:
         weight = 1 + F.octet_length("text") / _BYTES_PER_TILE_ROW
-        found = compare_within_keys(probes, indexed, compare, "doc_id long, line int", weight)
-        return found.distinct()
+        sides = (rows.select("key", *_PLACE, "text", "is_segment") for rows in (probes, indexed))
+        return compare_within_keys(*sides, compare, "doc_id long, line int", weight).distinct()
 
     first = F.min(F.struct(*_PLACE, "text")).alias("first")
     heads = entries.groupBy("key").agg(first).selectExpr("key", "first.*", "true AS is_segment")
     settled = stored(repeats(entries, heads), "similar-lines")
-    return settled.union(repeats(sparse_join(entries, settled, _PLACE, "left_anti"), entries))
+    marked = sparse_join(entries, settled.withColumn("settled", F.lit(True)), _PLACE, "left")
+    narrowed = _narrowed(marked, edits)
+    return settled.union(repeats(narrowed.where("settled IS NULL"), narrowed))
+
+
+def _narrowed(entries: DataFrame, edits: int) -> DataFrame:
+    """Replace crowded keys by finer ones under which all similar lines still meet.
+
+    Lines that are similar and share a segment are as similar without it, so their `rest` shares a
+    segment too. Each round may double the entries, and so takes keys twice as crowded.
+    """
+    slot, length = F.col("slot"), F.length("rest") - F.col("slot.excess")
+    start, end = (
+        F.floor(length * (slot.segment + step) / (edits + 1)).cast("int") + slot.shift
+        for step in (0, 1)
+    )
+    finer = F.xxhash64("key", slot.segment, F.substring("rest", start + 1, end - start))
+    alike = F.filter(_slots(edits), lambda other: other.excess == slot.excess)
+
+    finished, most = [], tile_side(entries.sparkSession)
+    entries = entries.withColumn("rest", F.col("text"))
+    while True:
+        entries = entries.withColumn("rest", F.overlay("rest", F.lit(""), start + 1, end - start))
+        sizes = entries.where(F.isnull("settled") & (length > 2 * edits)).groupBy("key").count()
+        crowded = sizes.where(F.col("count") > most).select("key")
+        if not crowded.count():
+            return reduce(DataFrame.unionByName, finished, entries)
+        crowded, most = stored(crowded, "crowded-segments"), 2 * most
+        finished.append(lookup(entries, crowded, ["key"], "left_anti"))
+        split = (
+            lookup(entries, crowded, ["key"], "left_semi")
+            .withColumn("slot", F.explode(alike))
+            .withColumns({"key": finer, "is_segment": F.col("is_segment") & (slot.shift == 0)})
+        )
+        shared = BloomFilter(split.groupBy("key").count().where("count > 1"), F.col("key"))
+        entries = stored(shared.maybe(split, F.col("key")), "finer-segments")
