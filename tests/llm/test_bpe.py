@@ -40,7 +40,8 @@ def test_ids_and_decoding_equal_the_tokenizers_library(spark, library, vocabular
 
 
 def test_unknown_ids_are_skipped(spark, library, vocabulary):
-    rows = spark.createDataFrame([([320, None, -1, 10**6, 49407],), (None,)], "token_ids array<int>")
+    ids = [320, None, -1, 10**6, 49407]
+    rows = spark.createDataFrame([(ids,), (None,)], "token_ids array<int>")
     decoded = [row.decoded for row in decode(rows, vocabulary).collect()]
     assert decoded == [library.decode([320, 49407], skip_special_tokens=False), ""]
 

@@ -11,7 +11,7 @@ TURN = "conv_id long, turn long, role string, text string"
 
 
 def test_each_reply_is_one_example_with_the_turns_before_it(spark):
-    spoken = ["system:Be brief.", "user:Hi", "assistant:Hé</s>", "user:2+2?", "assistant:4", "user:ok"]
+    spoken = "system:Be brief.|user:Hi|assistant:Hé</s>|user:2+2?|assistant:4|user:ok".split("|")
     rows = [(1, turn, *said.split(":")) for turn, said in enumerate(spoken)]
     turns = spark.createDataFrame([*rows[::-1], (2, 0, "user", "Anyone?")], TURN)
     first = r"[SYS]Be brief.[/SYS][INST]Hi[/INST]<s>Hé<\/s></s>"
@@ -39,21 +39,22 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark):
     }
     conversations[-1] = [("assistant", f"reply {turn}") for turn in range(100)]
     conversations[-2] = [("user", "<s>é " * 100_000), ("assistant", "\\" * 300_000)]
-    rows = [(n, turn, *said) for n, spoken in conversations.items() for turn, said in enumerate(spoken)]
+    rows = [(n, turn, *said) for n in conversations for turn, said in enumerate(conversations[n])]
     examples = prefix_examples(spark.createDataFrame(rows, TURN), keep_unanswered=True)
-    read = examples.select("conv_id", "example", read_turns(F.col("text")), trained_text(), "is_last")
+    turns = read_turns(F.col("text"))
+    read = examples.select("conv_id", "example", turns, trained_text(), "is_last")
 
     expected = []
     for number, spoken in conversations.items():
-        ends = [n for n, (role, _) in enumerate(spoken, 1) if role == "assistant" or n == len(spoken)]
-        for example, end in enumerate(ends):
+        ends = {n for n, (role, _) in enumerate(spoken, 1) if role == "assistant"} | {len(spoken)}
+        for example, end in enumerate(sorted(ends)):
             reply = spoken[end - 1][1] if spoken[end - 1][0] == "assistant" else ""
             expected.append((number, example, spoken[:end], reply, end == len(spoken)))
     assert sorted(read.collect()) == sorted(expected)
 
 
 def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
-    rows = [(None, "user", "z"), (1, "user", "b"), (1, "user", "a"), (1, "user", "a"), (0, None, None)]
+    rows = [(None, "user", "z"), (1, "user", "b"), *[(1, "user", "a")] * 2, (0, None, None)]
     turns = spark.createDataFrame([(None, *row) for row in rows], TURN)
     examples = prefix_examples(turns, keep_unanswered=True)
     assert examples.select("conv_id", read_turns(F.col("text"))).collect() == [

@@ -54,7 +54,8 @@ def outcomes(request, spark, crowded_spark, small_tables, tmp_path_factory):
         folder = tmp_path_factory.mktemp("corpus")
         for name in TABLES:
             schema = pq.read_schema(f"{small_tables}/{name}.parquet")
-            pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), f"{folder}/{name}.parquet")
+            table = pa.Table.from_pylist(rows.get(name, []), schema)
+            pq.write_table(table, f"{folder}/{name}.parquet")
         return str(folder)
 
     set_ups = {

@@ -43,7 +43,8 @@ def test_recall_against_brute_force(request, planted, session, settings):
     sparse = linked.sum(axis=1) == 1
     assert found.n_links[sparse].mean() >= 0.95
     assert found.n_links.sum() >= 0.98 * linked.sum()
-    leaders = np.array(list(least_reachable(range(len(rows)), np.argwhere(linked).tolist()).values()))
+    reachable = least_reachable(range(len(rows)), np.argwhere(linked).tolist())
+    leaders = np.array(list(reachable.values()))
     assert (leaders[found.component_id] == leaders).all()
     assert (found.component_id == leaders).mean() >= 0.98
     assert (found.kept == (found.component_id == found.vec_id)).all()

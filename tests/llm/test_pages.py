@@ -33,13 +33,13 @@ LAYOUTS = {
         f"<article><header><h1>Harbour</h1></header><p>{FIRST}<div class='ad top'>{SECOND}</div>"
         f"<p>Yes.<span hidden>No.</span><form>Sign up <input></form><p>{SECOND}</article>"
     ),
-    "wrappers": f"<form><div class='with-sidebar'><div>{STORY}</div><div>{LINKS}</div></div></form>",
-    "notices": f"<div class='cookie-notice'>{FIRST}</div><p role=alert>{FIRST}</p><div>{STORY}</div>",
+    "wrappers": f"<form><div class='with-sidebar'><div>{STORY}</div>{LINKS}</div></form>",
+    "notices": f"<div class='cookie-notice'>{FIRST}</div><p role=alert>{FIRST}<div>{STORY}</div>",
     "sections": (
         f"{LINKS}<div><h1>Harbour</h1><div><p>{FIRST}</p><p>Yes.</p></div>{LINKS}"
         f"<div><p>{SECOND}</p></div></div>"
     ),
-    "cut off": f"<title>T</title><script>'</p><p>x'</script><![if x]><!-- <p>y --><div>{STORY}<a hr",
+    "cut off": f"<title>T</title><script>'</p><p>x'</script><![if x]><!--<p>y--><div>{STORY}<a hr",
 }
 
 
@@ -56,7 +56,7 @@ def test_only_the_article_is_taken(layout):
         (f"<nav>{LINKS}</nav><footer>Imprint</footer>", ""),
         ("<p> a\t\r\n b<br>c<b>d</b>&amp;lt;&#233;&nbsp;1 < 2</p>", "a b cd&lt;é\xa01 < 2"),
         (f"<div class=ad>{FIRST}</div><article><h1>A</h1><p><b>A<br></article>", "A A"),
-        ("<article><p>See <a href=x>this</a> now.<p><a href=y>Link</a></article>", "See this now. Link"),
+        ("<article><p>See <a href=x>this</a>.<p><a href=y>Link</a></article>", "See this. Link"),
     ],
 )
 def test_small_pages(page, text):
@@ -68,8 +68,11 @@ def test_deep_and_long_pages_are_taken_whole():
     assert main_text(f"<article>{f'<p>{FIRST}' * 20_000}") == " ".join([FIRST] * 20_000)
 
 
+SOUP = [*re.findall("<[^>]*>", "".join(LAYOUTS.values())), *"<>&x ", "<!["]
+
+
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), *"<>&x ", "<!["])))
+@given(st.lists(st.sampled_from(sorted(set(SOUP)))))
 def test_no_tag_soup_raises(parts):
     assert "  " not in main_text("".join(parts))
 

@@ -56,7 +56,8 @@ def test_long_texts_repeated_ids_and_clashing_columns(spark):
     rng = random.Random(4)
     long = prose(rng, 60_000)
     texts = {1: long, 2: reworded(rng, long, 40), 3: "-" * 150_000, 4: f"a{'-' * 90_000}b"}
-    docs = spark.createDataFrame([*texts.items(), (1, long), (3, None), (None, long)], ["doc_id", "text"])
+    rows = [*texts.items(), (1, long), (3, None), (None, long)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text"])
     assert removals(docs.selectExpr("*", "1 AS removed", "2 AS kept"), 50) == brute_force(texts, 50)
 
 

@@ -24,7 +24,8 @@ def results(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     docs = documents(spark, texts)
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.range(20).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.range(20).selectExpr("id AS doc_id", "1 AS quality")
+    labels.write.parquet(f"{folder}/labels.parquet")
 
     repeated = docs.where("doc_id = 2")
     docs = docs.union(repeated).union(repeated.withColumn("doc_id", F.lit(None).cast("long")))

@@ -10,7 +10,7 @@ from tests.llm.made_up_corpus import documents, prose
 
 
 def test_hand_worked_measures(spark):
-    docs = documents(spark, ["a b c a b c\n\né #\n \n \né #", None]).withColumn("kept", F.lit("old"))
+    docs = documents(spark, ["a b c a b c\n\né #\n \n \né #", None]).selectExpr("*", "0 AS kept")
     judged = judge_quality(docs, np.zeros(8), min_words=10, max_repeat_percent=60).orderBy("doc_id")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "kept"]
     assert judged.select(measures).collect() == [(10, 10, 2, 1, 6, True), (0, 0, 0, 0, 0, False)]
@@ -46,7 +46,8 @@ def test_without_trusted_text_only_the_base_rules_decide(spark):
 
 
 def test_verdicts_agree_with_labels_that_were_not_trusted(spark, medium_tables):
-    docs, labels = (queries.read_table(spark, medium_tables, name) for name in ("documents", "labels"))
+    docs = queries.read_table(spark, medium_tables, "documents")
+    labels = queries.read_table(spark, medium_tables, "labels")
     trusted = docs.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id")
     judged = judge_quality(docs, fit_log_ratios(trusted, docs)).where("NOT base_failed")
     held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
