@@ -168,5 +168,6 @@ def _is_settled(chances: DataFrame, tolerance: float) -> bool:
         "coalesce(max(value), 0)",
         "count_if(value = 0 AND residual <> 0)",
     ).first()
+    is_proven = 2 * residual * doubt <= tolerance
     # Zeros are exact only once no further state finds a way to success.
-    return not open_zeros and (2 * residual * doubt <= tolerance or residual <= _ROUNDING * greatest)
+    return not open_zeros and (is_proven or residual <= _ROUNDING * greatest)

@@ -138,7 +138,8 @@ def test_runs_on_a_live_topic_hold_each_point_once(
         times = {hour: f"{at(hours=hour).isoformat()}Z" for hour in hours}
         deliver(tmp_path, "topic_log", [record(n, message(timestamp=t)) for n, t in times.items()])
         if number == stopped_run:
-            with patch.object(type(daily_job.warehouse), "append_once", side_effect=InterruptedError):
+            kind = type(daily_job.warehouse)
+            with patch.object(kind, "append_once", side_effect=InterruptedError):
                 pytest.raises(InterruptedError, run)
         else:
             run()
@@ -158,7 +159,7 @@ def test_a_run_takes_over_all_rows_of_one_that_it_covers(spark, daily_job, event
 def test_only_versions_of_the_days_ids_are_reduced_at_any_size(large_spark, tmp_path, daily_job):
     folder = write_shop(
         tmp_path / "shop",
-        customer_events=[event(session_id=f"s{day}", minutes=day * DAY_MINUTES) for day in range(3)],
+        customer_events=[event(session_id=f"s{n}", minutes=n * DAY_MINUTES) for n in range(3)],
         dim_session=[{"version_id": n, "session_id": f"s{n % 50}"} for n in range(200)],
     )
     shop, reduced = Shop(large_spark, folder), []
@@ -175,7 +176,8 @@ def test_only_versions_of_the_days_ids_are_reduced_at_any_size(large_spark, tmp_
 
 
 def test_a_repair_asks_the_points_table_for_its_changed_dates(spark, tmp_path, dimensions):
-    ingest, history = PointIngest(spark, f"{tmp_path}/ingest"), FlatHistory(spark, f"{tmp_path}/flat")
+    ingest = PointIngest(spark, f"{tmp_path}/ingest")
+    history = FlatHistory(spark, f"{tmp_path}/flat")
 
     def repaired(*records) -> list[date]:
         deliver(tmp_path, "topic_log", list(records))

@@ -137,8 +137,8 @@ def test_a_connector_is_given_the_settings_and_the_table_or_query():
 
 def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path):
     path = f"{tmp_path}/events"
-    renamed = frame(spark, [event()], "customer_events").withColumnRenamed("event_timestamp", "time")
-    renamed.write.partitionBy("category").parquet(path)
+    events = frame(spark, [event()], "customer_events")
+    events.withColumnRenamed("event_timestamp", "time").write.partitionBy("category").parquet(path)
     for read in (read_table, stream_table):
         with pytest.raises(ValueError, match="lacks the columns event_timestamp$"):
             read(spark, path, "customer_events")
@@ -158,7 +158,8 @@ def test_an_event_source_is_given_the_bounds_of_the_day(spark):
 
 WAREHOUSE_TABLES = {
     "dim_user": """SELECT 'u000001' user_id, 'Zoë' user_name, '' email, * FROM
-        VALUES (6BD, NULL), (7BD, DATE '2025-01-02'), (8BD, DATE '2025-01-01') t(region_id, updated_at)""",
+        VALUES (6BD, NULL), (7BD, DATE '2025-01-02'), (8BD, DATE '2025-01-01')
+        t(region_id, updated_at)""",
     "dim_session": """SELECT 'session_000001_1000' session_id, '' user_id, now() start_time,
         now() updated_at, * FROM VALUES (2, 'mobile'), (1, 'tv') t(version_id, device_type)""",
     "dim_product": """SELECT 'p1' product_id, '' product_name, 2 category_id, 19.99BD price,
@@ -201,6 +202,6 @@ def test_the_warehouse_picks_the_latest_versions_and_is_read_in_parts(spark):
 
 
 def test_a_dimension_without_update_times_is_refused(spark):
-    tables = {name: rows.replace("updated_at", "changed") for name, rows in WAREHOUSE_TABLES.items()}
+    tables = {name: sql.replace("updated_at", "changed") for name, sql in WAREHOUSE_TABLES.items()}
     with pytest.raises(ValueError, match="dim_user lacks the columns updated_at"):
         Dimensions.from_warehouse(_connector(spark, tables, {}, []), "shop", "public")

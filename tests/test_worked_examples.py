@@ -79,7 +79,7 @@ def test_retention_shows_the_days_on_which_nobody_returned(events):
 
 
 def test_value_per_user_adds_up_over_the_weeks(events):
-    bought = [event("purchase", day * DAY, total_price=paid) for day, paid in [(6, 10.0), (7, 30.0)]]
+    bought = [event("purchase", n * DAY, total_price=paid) for n, paid in [(6, 10.0), (7, 30.0)]]
     table = cohorts.cohort_revenue(events(event(user_id="b"), *bought))
     assert_same_rows(table, [(MONDAY, 0, 2, 1, 10.0, 5.0), (MONDAY, 1, 2, 1, 30.0, 20.0)])
 
@@ -105,7 +105,8 @@ def test_delay_percentiles_are_delays_that_occurred(events):
 
 def test_partition_health_counts_holes_and_a_clock_that_goes_back(spark):
     first = [record(0, "ab"), record(1, None), record(4, "c"), record(6, "", appended_at=START)]
-    health = delivery.partition_health(frame(spark, [*first, record(9, "d", partition_id=1)], "topic_log"))
+    records = frame(spark, [*first, record(9, "d", partition_id=1)], "topic_log")
+    health = delivery.partition_health(records)
     assert_same_rows(health, [(0, 4, 3, 3, 2, 1, 180, 0.8), (1, 1, 1, 0, 0, 0, None, 0.2)])
 
 
