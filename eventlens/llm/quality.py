@@ -45,7 +45,7 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 2**18) ->
 def judge_quality(
     docs: DataFrame,
     log_ratios: np.ndarray,
-    min_log_ratio: float = -0.5,
+    min_log_ratio: float = -0.75,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
