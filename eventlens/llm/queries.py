@@ -16,6 +16,7 @@ from eventlens.llm.passages import remove_repeated_passages
 from eventlens.llm.quality import fit_log_ratios, judge_quality
 from eventlens.llm.toxicity import fit_toxicity
 from eventlens.operators.bloom import sparse_join
+from eventlens.operators.sizing import use_all_cores
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -29,6 +30,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def _on_all_cores(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    table = read_table(spark, folder, name)
+    return use_all_cores(table, by=table.columns[0])
+
+
 def expected_sql(name: str) -> str:
     """DuckDB SQL for what a query returns, or for the part of it that SQL can state."""
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
@@ -40,9 +46,14 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return similarity_classes(docs, shingle_words=3, similarity=0.9)
 
 
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """One training example for each assistant turn of the conversations."""
+    return chat.prefix_examples(read_table(spark, folder, "conversations"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, from a model that never saw the labels of the held-out fifth."""
-    docs, held_out = read_table(spark, folder, "documents"), _is_held_out()
+    docs, held_out = _on_all_cores(spark, folder, "documents"), _is_held_out()
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -68,7 +79,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
-    pages = extract_main_text(read_table(spark, folder, "pages"))
+    pages = extract_main_text(_on_all_cores(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -85,12 +96,12 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of their decoding."""
-    return token_digests(read_table(spark, folder, "documents")).drop("packed_ids")
+    return token_digests(_on_all_cores(spark, folder, "documents")).drop("packed_ids")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and whether it is kept."""
-    return with_quality(read_table(spark, folder, "documents"), folder).select(
+    return with_quality(_on_all_cores(spark, folder, "documents"), folder).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "log_ratio"),
     )

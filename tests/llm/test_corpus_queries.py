@@ -9,6 +9,8 @@ import pytest
 
 import corpus_pipeline
 from eventlens.llm import queries
+from eventlens.llm.__main__ import QUERIES as COMMANDS
+from eventlens.llm.command import run_from_command_line
 from tests.comparison import assert_same_rows
 from tests.llm.made_up_corpus import ODD_TEXTS, prose, reworded
 from tests.side_by_side import start_cases
@@ -86,3 +88,10 @@ CASES = [(set_up, name) for set_up in ("typical", "odd") for name in SQL_BY_QUER
 @pytest.mark.parametrize("case", [*(("empty", name) for name in QUERIES), *CASES], ids="-".join)
 def test_query(outcomes, case):
     outcomes[case].result()
+
+
+def test_the_command_line_writes_an_example_for_each_reply(spark, small_tables, tmp_path):
+    output = f"{tmp_path}/examples"
+    run_from_command_line(COMMANDS, ["chat_examples", "--data", small_tables, "--output", output])
+    replies = queries.read_table(spark, small_tables, "conversations").where("role = 'assistant'")
+    assert spark.read.parquet(output).count() == replies.count()
