@@ -8,11 +8,13 @@ operators' docstrings say what becomes of nulls and repeated rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.frames import keeping_columns, stored
+from eventlens.llm.command import run_from_command_line
+from eventlens.llm.frames import keeping_columns
 from eventlens.llm.jaccard import drop_near_duplicates
 from eventlens.llm.lines import HAS_WORD, dedupe_lines
 from eventlens.llm.mixing import take_copies
 from eventlens.llm.queries import read_table, token_digests, training_mix, with_quality
+from eventlens.workspace import new_folder, tidying_up
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +59,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` in `sf_dir`, writing each result as Parquet."""
+    """Apply the stages to the `documents` in `sf_dir`, writing each result as Parquet.
+
+    What a stage stores on the way is removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        path = new_folder(spark, name)
+        with tidying_up():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    run_from_command_line({"pipeline": run})
