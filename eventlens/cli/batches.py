@@ -5,7 +5,6 @@ from datetime import date, datetime
 
 from eventlens.cli import arguments
 from eventlens.cli.arguments import DIMENSIONS, EVENTS, TARGET, command, option, session
-from eventlens.functions.time import DAY
 from eventlens.jobs.current_users import CurrentUsers
 from eventlens.jobs.daily_flat import DailyFlatJob
 from eventlens.jobs.event_history import EventHistory
@@ -43,9 +42,9 @@ _DAILY_TARGETS = arguments.together(
 )
 def daily_flat(given: Namespace) -> None:
     """Enrich the last day's events and write them to Parquet and to the warehouse."""
-    day = given.as_of and (given.as_of - DAY, given.as_of)
-    events, dimensions = arguments.stored_events(given, day), arguments.dimensions(given)
-    _daily_job(given).run(events, dimensions, given.as_of, given.revision)
+    job = _daily_job(given)
+    events = arguments.stored_events(given, given.as_of and job.needed_span(given.as_of))
+    job.run(events, arguments.dimensions(given), given.as_of, given.revision)
 
 
 @command(arguments.INCOMING_TOPIC, DIMENSIONS, _DAILY_TARGETS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlens import files
 from eventlens.analytics.enrichment import Dimensions, flat_events
 from eventlens.functions.time import DAY, as_utc, time_literal
-from eventlens.operators.calendar import greatest_time, lookback
+from eventlens.operators.calendar import Span, greatest_time, lookback
 from eventlens.operators.joins import null_safe_lookup
 from eventlens.schemas import EVENT_FACTS, FLAT_EVENT, TEXT, layout
 from eventlens.sinks.partitions import read_partitions, replace_partitions
@@ -54,19 +54,24 @@ class DailyFlatJob:
 
         To redo a run because its input has changed, give it another `revision`.
         """
-        progress = Progress(self.spark, f"{self.folder}/_progress")
-        if pending := progress.get("pending"):
+        if pending := self._progress.get("pending"):
             self._publish(events, dimensions, *pending)
         as_of = as_of or greatest_time(events)
         if as_of is None:
             log.info("there are no events to publish")
             return self._files().drop("as_of").limit(0)
         run = as_utc(as_of).isoformat().replace(":", "")
-        progress.save(pending=[run, revision])
+        self._progress.save(pending=[run, revision])
         self._publish(events, dimensions, run, revision)
-        progress.save(pending=None)
+        self._progress.save(pending=None)
         return _of_runs(self._table(), run, *self._overlapping(run)).where(_is_covered_by(run))
 
+    def needed_span(self, as_of: datetime) -> Span:
+        """The time whose events a run needs, which includes that of an unfinished one."""
+        pending = self._progress.get("pending") or []
+        ends = [as_utc(as_of), *map(_time_of, pending[:1])]
+        return min(ends) - DAY, max(ends)
+
     def run_from_topic(self, records: DataFrame, dimensions: Dimensions) -> DataFrame:
         """Take in what a stream of topic records holds as points, then publish their last day.
 
@@ -121,6 +126,10 @@ class DailyFlatJob:
         others = [tag for column, _, tag in partitions if column == "as_of" and tag != run]
         return [other for other in others if abs(_time_of(other) - _time_of(run)) < DAY]
 
+    @property
+    def _progress(self) -> Progress:
+        return Progress(self.spark, f"{self.folder}/_progress")
+
     @property
     def _path(self) -> str:
         return f"{self.folder}/{FILES_FOLDER}"

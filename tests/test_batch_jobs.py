@@ -110,6 +110,7 @@ def test_daily_runs_add_up_and_a_stopped_one_is_finished_from_its_files(
     with patch.object(CatalogWarehouse, "append_once", side_effect=InterruptedError):
         with pytest.raises(InterruptedError):
             daily_job.run(rows, dimensions)
+    assert daily_job.needed_span(at(days=5)) == (at(days=1), at(days=5))
     with patch.object(daily_flat, "replace_partitions") as write_files:
         daily_job.run(rows, dimensions)
         daily_job.run(rows, dimensions)
