@@ -11,8 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.sizing import is_small
-
 BLOOM_BLOCKS_SETTING = "spark.eventlens.bloomBlocks"
 DEFAULT_BLOOM_BLOCKS = 2**20
 
@@ -48,10 +46,8 @@ def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Join wide `rows` to a narrow `table` that matches few of them.
 
     `how` is `inner`, `left_semi`, `left` or `left_anti`. The last two read `rows` twice, and all
-    read `table` twice, so both should be cheap to compute.
+    read `table` twice, so both should be cheap to compute. The plan is the same at every size.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), list(keys), how)
     # Equal keys hash alike only if they have the same type.
     hashed = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     bloom = BloomFilter(table, hashed)
