@@ -15,7 +15,7 @@ _PRIOR_SHARES = np.array([0.9, 0.1])
 _PRIOR_VOTE_SHARES = np.array([0.1, 0.9])
 _PRIOR_ROWS = 4.0
 
-_MOST_ROUNDS = 100
+_MOST_ITERATIONS = 100
 _SETTLED = 1e-6
 
 
@@ -36,7 +36,7 @@ class LabelModel:
         prior = np.stack((1 - rates, rates), axis=2)
         prior_joint = _PRIOR_ROWS * np.einsum("yia,yjb->yijab", prior, prior)
         belief = np.where(votes.sum(axis=1) > 1, 0.99, 0.01)
-        for _ in range(_MOST_ROUNDS):
+        for _ in range(_MOST_ITERATIONS):
             positive = np.where(np.isnan(known), belief, known)
             weights = np.stack((1 - positive, positive)) * counts
             joint = np.einsum("ypia,pjb->yijab", weights[:, :, None, None] * sides, sides)

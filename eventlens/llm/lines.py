@@ -156,7 +156,7 @@ def _narrowed(entries: DataFrame, edits: int) -> DataFrame:
     """Replace crowded keys by finer ones under which all similar lines still meet.
 
     Lines that are similar and share a segment are as similar without it, so their `rest` shares a
-    segment too. Each round may double the entries, and so takes keys twice as crowded.
+    segment too. Each pass may double the entries, and so takes keys twice as crowded.
     """
     slot, length = F.col("slot"), F.length("rest") - F.col("slot.excess")
     start, end = (

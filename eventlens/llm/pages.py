@@ -107,6 +107,8 @@ class _Tree(HTMLParser):
         self._link_chars = self._tags = self._link_tags = 0
         self._in_link = False
         self._skipped, self._skip_depth = None, 0
+        # Python refuses to read a number this long, which stands for no character anyway.
+        html = re.sub(r"&#\d{1000,}", "&#0", html)
         # A tag that the end of the page cuts off is no text.
         self.feed(html if html.endswith(">") else re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html))
         self.close()

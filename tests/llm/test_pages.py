@@ -53,6 +53,7 @@ def test_only_the_article_is_taken(layout):
     [
         ("", ""),
         ("just text", "just text"),
+        pytest.param(f"a&#{'9' * 5000};", "a\ufffd", id="endless reference"),
         (f"<nav>{LINKS}</nav><footer>Imprint</footer>", ""),
         ("<p> a\t\r\n b<br>c<b>d</b>&amp;lt;&#233;&nbsp;1 < 2</p>", "a b cd&lt;é\xa01 < 2"),
         (f"<div class=ad>{FIRST}</div><article><h1>A</h1><p><b>A<br></article>", "A A"),
