@@ -28,7 +28,7 @@ from eventlens.workspace import materialize
 _VERSIONED_BY = {"dim_user": "user_id", "dim_session": "session_id", "dim_product": "product_id"}
 _DIMENSION_TABLES = (*_VERSIONED_BY, "dim_category")
 
-_BUCKET_BYTES = 64 * 2**20
+BUCKET_BYTES = 64 * 2**20
 _MOST_BUCKETS = 2**16
 
 
@@ -47,7 +47,7 @@ class Dimension:
     def current(self) -> DataFrame:
         return self.reduce(self.rows)
 
-    def stored(self, bucket_bytes: int = _BUCKET_BYTES) -> "Dimension":
+    def stored(self, bucket_bytes: int = BUCKET_BYTES) -> "Dimension":
         """The current rows, laid out so that looking up a key reads about `bucket_bytes`."""
         rows = materialize(self.current(), "dimension")
         buckets = min(estimated_bytes(rows) // bucket_bytes, _MOST_BUCKETS)
@@ -57,6 +57,11 @@ class Dimension:
         rows = materialize(clustered_by(dealt, "bucket"), "dimension", partition_by=["bucket"])
         return Dimension(self.key, rows, lambda rows: rows.drop("bucket"), buckets)
 
+    def with_rows(self, more: DataFrame) -> "Dimension":
+        if self.buckets:
+            more = more.withColumn("bucket", self._bucket(self.buckets))
+        return replace(self, rows=self.rows.unionByName(more))
+
     def used_by(self, events: DataFrame) -> "Dimension":
         """Only the rows with the ids of `events`, of any number. No others are shuffled."""
         if is_small(self.rows) and estimated_bytes(self.rows) <= estimated_bytes(events):
@@ -65,7 +70,8 @@ class Dimension:
         if self.buckets:
             touched = events.select(self._bucket(self.buckets)).distinct().collect()
             rows = rows.where(F.col("bucket").isin([row[0] for row in touched]))
-        return replace(self, rows=sparse_join(rows, ids, [self.key], "left_semi"))
+        join = lookup if is_small(ids) else sparse_join
+        return replace(self, rows=join(rows, ids, [self.key], "left_semi"))
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.hash(self.key), buckets)
@@ -126,13 +132,13 @@ class Dimensions:
 
     def stored(self) -> "Dimensions":
         """The same rows, computed once for use in several jobs."""
-        return self._each(Dimension.stored)
+        return self.each(Dimension.stored)
 
     def used_by(self, events: DataFrame) -> "Dimensions":
         """Cut dimensions down to the ids of stored `events`, before their versions are sorted."""
-        return self._each(lambda dimension: dimension.used_by(events))
+        return self.each(lambda dimension: dimension.used_by(events))
 
-    def _each(self, change: Callable[[Dimension], Dimension]) -> "Dimensions":
+    def each(self, change: Callable[[Dimension], Dimension]) -> "Dimensions":
         changed = map(change, (self.users, self.sessions, self.products))
         return Dimensions(*changed, self.payment_methods)
 

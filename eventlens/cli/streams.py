@@ -3,6 +3,7 @@
 import signal
 import threading
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from eventlens.sources.text import stream_lines
 from eventlens.sources.topics import open_topic
 from eventlens.streaming import metrics
 from eventlens.streaming.dedupe import Deduplication
-from eventlens.streaming.enrich import LiveEnrichment
+from eventlens.streaming.enrich import LandingDimensions, LiveEnrichment
 from eventlens.streaming.funnel import LiveFunnel
 from eventlens.streaming.ingest import AuditedIngest, FeedFileLoad, PointIngest
 from eventlens.streaming.job import DEFAULT_FLUSH_SECONDS, StreamJob
@@ -89,7 +90,9 @@ def replay(given: Namespace) -> None:
 @command(EVENT_STREAM, arguments.DIMENSIONS, _RUNNING)
 def enrich(given: Namespace) -> None:
     """Enrich events as they arrive, picking up new dimension versions with every batch."""
-    job = LiveEnrichment(session(), given.target, lambda: arguments.dimensions(given))
+    load = partial(arguments.dimensions, given)
+    dimensions = LandingDimensions(load) if given.dimensions else load
+    job = LiveEnrichment(session(), given.target, dimensions)
     _run(job, arguments.event_stream(given), given)
 
 

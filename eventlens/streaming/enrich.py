@@ -1,10 +1,16 @@
 """Enrichment of events as they arrive."""
 
+import math
 from collections.abc import Callable
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.analytics.enrichment import Dimensions, enrich_events
+from eventlens.analytics.dimensions import current
+from eventlens.analytics.enrichment import BUCKET_BYTES, Dimension, Dimensions, enrich_events
+from eventlens.operators.sizing import estimated_bytes
 from eventlens.schemas import ENRICHED_EVENT, EVENT_FACTS
 from eventlens.sinks.tables import BatchTable
 from eventlens.streaming.job import TableJob
@@ -39,3 +45,43 @@ class LiveEnrichment(TableJob):
             # Storing the latest rows pays off once there is more than one batch.
             self._dimensions = self._dimensions.stored()
         return self._dimensions
+
+
+class _Snapshot(NamedTuple):
+    """The `latest` versions in some `files`, with the size and the last change of those."""
+
+    latest: Dimension
+    files: set[str]
+    size: int
+    modified_micros: int
+
+
+class LandingDimensions:
+    """A function for `LiveEnrichment` over version tables that `load` reads straight from files.
+
+    It keeps the latest versions of the files seen so far, in buckets by key, so a batch reads only
+    its own buckets and the files that have landed since. Those are merged in once they cost more
+    than a few buckets to read.
+    """
+
+    def __init__(self, load: Callable[[], Dimensions], bucket_bytes: int = BUCKET_BYTES):
+        self._load, self._bucket_bytes = load, bucket_bytes
+        self._snapshots: dict[str, _Snapshot] = {}
+
+    def __call__(self) -> Dimensions:
+        return self._load().each(self._condensed)
+
+    def _condensed(self, whole: Dimension) -> Dimension:
+        files, size = set(whole.rows.inputFiles()), estimated_bytes(whole.rows)
+        modified = F.unix_micros("_metadata.file_modification_time")
+        known, known_size, versions = self._snapshots.get(whole.key), 0, whole
+        if known and known.files <= files:
+            names = [path.rpartition("/")[2] for path in files - known.files]
+            is_new = F.col("_metadata.file_name").isin(names) | (modified > known.modified_micros)
+            known_size, versions = known.size, known.latest.with_rows(whole.rows.where(is_new))
+        if size - known_size > max(self._bucket_bytes, math.isqrt(known_size * self._bucket_bytes)):
+            latest = replace(versions, reduce=lambda rows: current(rows.drop("bucket"), whole.key))
+            versions = latest.stored(self._bucket_bytes)
+            last_change = whole.rows.agg(F.max(modified)).first()[0]
+            self._snapshots[whole.key] = _Snapshot(versions, files, size, last_change or 0)
+        return replace(versions, reduce=whole.reduce)

@@ -1,7 +1,9 @@
 """What the streaming jobs show between batches, as late events and new versions arrive."""
 
 import logging
+import os
 import threading
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -11,7 +13,7 @@ from eventlens.analytics.enrichment import Dimensions
 from eventlens.sources.tables import Shop
 from eventlens.sources.text import stream_lines
 from eventlens.sources.topics import FolderTopic
-from eventlens.streaming.enrich import LiveEnrichment
+from eventlens.streaming.enrich import LandingDimensions, LiveEnrichment
 from eventlens.streaming.funnel import LiveFunnel
 from eventlens.streaming.ingest import AuditedIngest, FeedFileLoad, PointIngest
 from eventlens.streaming.lateness import LateEventRouter
@@ -130,6 +132,23 @@ def test_a_running_enrichment_picks_up_a_new_price(spark, shop, folder):
     assert_same_rows(job.read().select("event_timestamp", "price"), [(at(0), 10.0), (at(1), 12.0)])
 
 
+def test_a_live_enrichment_reads_old_version_files_only_once(spark, shop, folder):
+    versions = [{"version_id": n, "product_id": f"p{n % 900}", "price": 1.0} for n in range(2_000)]
+    deliver(shop.folder, "dim_product", versions)
+    job = LiveEnrichment(spark, folder, LandingDimensions(lambda: Dimensions.of(shop), 3_000))
+    _after(job, shop, event())
+
+    # The history is spoilt for the test, so that reading it again would fail.
+    history = Path(shop.path("dim_product"), "1.parquet")
+    status = history.stat()
+    history.write_bytes(bytes(status.st_size))
+    os.utime(history, ns=(status.st_atime_ns, status.st_mtime_ns))
+    landed = [(5_000, "p1", "", 1, 2.0, "", None), (-1, "p2", "", 1, 3.0, "", None)]
+    deliver(shop.folder, "dim_product", landed)
+    enriched = _after(job, shop, event(), event(product_id="p2")).select("product_id", "price")
+    assert_same_rows(enriched, [("p1", 1.0), ("p1", 2.0), ("p2", 1.0)])
+
+
 def test_pending_points_are_written_on_shutdown(spark, shop, folder, caplog):
     stop = threading.Event()
 
