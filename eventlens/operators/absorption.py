@@ -22,7 +22,8 @@ _FIRST_CYCLE_STEPS = 24
 # A cycle ends once it has cut the residual by this factor; below it, rounding blurs the estimate.
 _CYCLE_GAIN = 1e-5
 _ROUNDING = 1e-14
-_NEGLIGIBLE_CHANCE = 1e-30
+# A state that fewer walks pass through than this share is no obstacle to the solver.
+_LEAST_CORRIDOR_PASSES = 0.1
 
 
 def success_chances(moves: DataFrame, tolerance: float) -> DataFrame:
@@ -81,10 +82,10 @@ def _skip_corridors(steps: DataFrame) -> DataFrame:
             steps.groupBy("state")
             .agg(F.min(way_on), F.max(way_on), F.sum("move"), F.sum("win"))
             .toDF("target", "exit", "other_exit", "passes", "wins")
-            .where("exit = other_exit")
+            .where(f"exit = other_exit AND passes > {_LEAST_CORRIDOR_PASSES}")
         )
         onward = lookup(steps, corridors, ["target"])
-        enters = F.isnotnull("exit") & (F.col("move") > _NEGLIGIBLE_CHANCE)
+        enters = F.isnotnull("exit") & (F.col("move") > 0)
         if onward.where(enters).isEmpty():
             return steps
         skipped = {"target": "exit", "move": "move * passes", "win": "win + move * wins"}
