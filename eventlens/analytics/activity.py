@@ -9,7 +9,7 @@ from eventlens.functions.rules import event_date, present, purchase_count, purch
 from eventlens.functions.time import DAY, HOUR, MINUTE, epoch_micros, floor_time, micros
 from eventlens.operators.calendar import fill_axis, time_axis
 from eventlens.operators.ordered import KeyedOrder
-from eventlens.workspace import materialize
+from eventlens.workspace import computed_once, materialize
 
 ACTIVE_USER_WINDOWS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
 
@@ -27,9 +27,9 @@ def hourly_activity(events: DataFrame) -> DataFrame:
 
 
 def _every_hour(events: DataFrame, *figures) -> DataFrame:
-    hour = floor_time("event_timestamp", HOUR)
-    hourly = events.groupBy(hour.alias("hour_start")).agg(*figures)
-    return fill_axis(time_axis(events, hour, HOUR, "hour_start"), hourly)
+    hour = floor_time("event_timestamp", HOUR).alias("hour_start")
+    hourly = computed_once(events.groupBy(hour).agg(*figures), events, "hours")
+    return fill_axis(time_axis(hourly, F.col("hour_start"), HOUR, "hour_start"), hourly)
 
 
 def activity_anomalies(events: DataFrame, days: int = 7, factor: float = 2) -> DataFrame:

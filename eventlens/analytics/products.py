@@ -12,7 +12,7 @@ from eventlens.operators.hot_keys import HotKeys
 from eventlens.operators.joins import lookup
 from eventlens.operators.ordered import KeyedOrder, as_of_join
 from eventlens.operators.quantiles import exact_percentiles
-from eventlens.workspace import materialize
+from eventlens.workspace import computed_once, materialize
 
 SHOPPER_PRODUCT = ["user_id", "product_id"]
 
@@ -27,6 +27,8 @@ def abandoned_carts(events: DataFrame, product_versions: DataFrame) -> DataFrame
     """Products left in a session's cart, their current price, and when the user bought them."""
     cart = ["user_id", "session_id", "product_id"]
     rows = events.where(present(*cart) & is_type(ADD_TO_CART, PURCHASE))
+    rows = computed_once(rows.select(*cart, "event_type", "event_timestamp"), events, "carts")
+    hot, best_sellers = HotKeys.for_each(rows, [SHOPPER_PRODUCT, ["product_id"]])
     abandoned = (
         rows.groupBy(*cart)
         .agg(
@@ -37,11 +39,9 @@ def abandoned_carts(events: DataFrame, product_versions: DataFrame) -> DataFrame
     )
     # The cart's own session has no later purchase, so the next one is from another session.
     just_after = F.col("last_carted_at") + F.lit(MICROSECOND)
-    hot = HotKeys(rows, SHOPPER_PRODUCT)
     followed = as_of_join(
         abandoned, purchase_times(rows), hot, just_after, "purchased_at", forward=True
     )
-    best_sellers = HotKeys(rows, ["product_id"])
     priced = with_current(followed, product_versions, "product_id", "price", hot=best_sellers)
     return priced.selectExpr(*cart, "last_carted_at", "purchased_at AS recovered_at", "price")
 

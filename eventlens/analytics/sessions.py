@@ -18,6 +18,7 @@ from eventlens.operators.hot_keys import HotKeys
 from eventlens.operators.joins import lookup
 from eventlens.operators.ordered import KeyedOrder
 from eventlens.operators.ranking import share_of_group
+from eventlens.workspace import materialize
 
 VISIT_GAP = timedelta(minutes=30)
 
@@ -92,18 +93,20 @@ def visits_by_gap(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     slot = ["user_id", "slot"]
     rows = events.where(present("user_id")).withColumn("slot", floor_time("event_timestamp", gap))
     shared_accounts, rushes = HotKeys.for_each(rows, [["user_id"], slot])
-    is_shared = F.lit(False) if shared_accounts.pieces is None else shared_accounts.pieces > 1
     reported = F.count_distinct("session_id").alias("reported_sessions")
 
-    spans = activity_spans(rows.where(~is_shared), gap, "session_id")
-    visits = merge_spans(number_visits(spans, gap), reported)
+    spans = activity_spans(rows, gap, "session_id")
     if shared_accounts.pieces is None:
-        return visits
+        return merge_spans(number_visits(spans, gap), reported)
+    spans, is_shared = materialize(spans, "slot-spans"), shared_accounts.pieces > 1
+    visits = merge_spans(number_visits(spans.where(~is_shared), gap), reported)
     # A shared account has too many sessions to sort, so its slots are numbered and joined back.
-    shared = rows.where(is_shared)
-    numbers = number_visits(activity_spans(shared, gap), gap).select(*slot, "visit_number")
-    numbered = lookup(activity_spans(shared, gap, "session_id"), numbers, slot, "inner", rushes)
-    return visits.unionByName(merge_spans(numbered, reported))
+    shared = spans.where(is_shared)
+    slots = shared.groupBy(*slot).agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+    )
+    numbers = number_visits(slots, gap).select(*slot, "visit_number")
+    return visits.unionByName(merge_spans(lookup(shared, numbers, slot, "inner", rushes), reported))
 
 
 def event_transitions(events: DataFrame) -> DataFrame:
