@@ -5,7 +5,7 @@ the one with the greatest conditional mutual information (Friedman, Geiger and G
 "Bayesian Network Classifiers", 1997), so voters that echo each other are not counted twice.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
@@ -26,6 +26,7 @@ class LabelModel:
     shares: np.ndarray
     joint: np.ndarray
     parents: np.ndarray  # the root of the tree is its own parent
+    labelled: dict[tuple, list[int]] = field(default_factory=dict)  # by votes, the rows per label
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> "LabelModel":
@@ -47,7 +48,10 @@ class LabelModel:
             earlier, belief = belief, model.posterior(votes)
             if np.abs(belief - earlier).max(initial=0) < _SETTLED:
                 break
-        return model
+        labelled = {}
+        for row in np.flatnonzero(~np.isnan(known)):
+            labelled.setdefault(tuple(votes[row].tolist()), [0, 0])[int(known[row])] += counts[row]
+        return replace(model, labelled=labelled)
 
     @property
     def vote_rates(self) -> np.ndarray:
@@ -55,7 +59,10 @@ class LabelModel:
         return np.einsum("yiib->yi", self.joint[:, :, :, 1])
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """For each row of `votes`, the chance that its label is 1."""
+        """For each row of `votes`, the chance that its label is 1.
+
+        No tree catches every dependency, so labelled rows with the same votes update its answer.
+        """
         odds = np.full(len(votes), np.log(self.shares[1] / self.shares[0]))
         for voter, parent in enumerate(self.parents):
             table = self.joint[:, voter, parent]
@@ -65,7 +72,9 @@ class LabelModel:
                 given_parent = table / table.sum(axis=1, keepdims=True)
                 chances = given_parent[:, votes[:, voter], votes[:, parent]]
             odds += np.log(chances[1] / chances[0])
-        return logistic(odds)
+        seen = [self.labelled.get(tuple(row), (0, 0)) for row in votes.tolist()]
+        zeros, ones = np.reshape(seen, (-1, 2)).T
+        return (_PRIOR_ROWS * logistic(odds) + ones) / (_PRIOR_ROWS + zeros + ones)
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -7,8 +7,10 @@
    learns terms that no voter knows. It alone gives the score, from the text alone.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,19 @@ from eventlens.llm.frames import one_row_per_id, stored
 from eventlens.llm.label_model import LabelModel, logistic
 from eventlens.llm.shingles import shingle_sets
 from eventlens.llm.texts import chunks, text_of, with_computed
-from eventlens.llm.voters import Terms, Voters
+from eventlens.llm.voters import STEM_CHARS, Terms, Voters
 
-MOST_VOTERS = 24
+# With the learned ones that makes 24 voters, which bounds the number of patterns of votes.
+MOST_GIVEN_VOTERS = 14
 
-_LEARNED_LEXICONS = 5
+_SURE_LEXICONS = ("learned 1", "learned 2", "learned 3")
+_UNSURE_LEXICONS = ("learned, ambiguous 1", "learned, ambiguous 2")
+_SURE_PRECISION = 0.9
 # A term is telling from this log-likelihood ratio on, which chance gives about one in 100,000.
 _LEAST_EVIDENCE = 9.0
+# Repeated use is a sign too, but no single text may make a term look toxic.
+_USES_PER_TEXT = 3
+_LEAST_TOXIC_TEXTS = 3
 _LEXICON_PRECISION = 0.5
 _FEATURE_PRECISION = 0.35
 _COPY_HASHES = 6
@@ -78,18 +86,14 @@ def fit_toxicity(
     Null labels are unknown, and a document with conflicting ones is toxic. Rows without `doc_id`
     teach nothing, and of rows that share one the greatest text counts. Other columns are ignored.
     """
-    if len(voters.names) + 2 * _LEARNED_LEXICONS > MOST_VOTERS:
-        raise ValueError(f"at most {MOST_VOTERS - 2 * _LEARNED_LEXICONS} voters can be given")
+    if len(voters.names) > MOST_GIVEN_VOTERS:
+        raise ValueError(f"at most {MOST_GIVEN_VOTERS} voters can be given")
     texts = one_row_per_id(docs.select("doc_id", text_of().alias("text")))
     known = labels.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
     examples = _examples(texts, known, max_examples)
 
     learned = _telling_terms(examples.where("label IS NOT NULL"), _LEXICON_PRECISION, max_terms)
-    lexicons = {
-        f"learned {number}": learned[number::_LEARNED_LEXICONS]
-        for number in range(min(_LEARNED_LEXICONS, len(learned)))
-    }
-    voters = replace(voters, lexicons={**voters.lexicons, **lexicons})
+    voters = replace(voters, lexicons={**voters.lexicons, **_as_lexicons(learned)})
     label_model = _fit_label_model(texts, known, voters)
 
     def posterior(column: pa.Array) -> dict:
@@ -133,32 +137,55 @@ def _min_hashes(column: pa.Array) -> dict:
     return {"marks": list(marks)}
 
 
-def _telling_terms(examples: DataFrame, precision: float, most: int) -> list[str]:
-    """The terms whose documents are toxic far beyond chance, best first; a `label` may be soft."""
+def _telling_terms(examples: DataFrame, precision: float, most: int) -> dict[str, float]:
+    """The terms that toxic texts use far beyond chance, best first, with their toxic share.
+
+    A `label` may lie between 0 and 1.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _COUNTED_BYTES):
             terms = Terms(chunk["text"])
-            owners, numbers, _ = terms.counts(terms.distinct)
-            docs = np.bincount(numbers, minlength=len(terms.distinct))
-            toxic = np.bincount(numbers, chunk["label"].to_numpy()[owners], len(docs)).astype(float)
-            counts = pa.record_batch({"term": terms.distinct, "docs": docs, "toxic": toxic})
-            yield counts.filter(docs > 0)
-
-    partial = examples.mapInArrow(count, "term string, docs long, toxic double")
-    sums = [F.sum(name).alias(name) for name in ("docs", "toxic")]
-    counts = stored(partial.groupBy("term").agg(*sums).where("docs > 1"), "term-counts")
-    overall = counts.agg(*sums).first()
-    base_rate = ((overall.toxic or 0) + 1) / ((overall.docs or 0) + 2)
+            owners, numbers, counts = terms.counts(terms.distinct)
+            uses, labels = np.minimum(counts, _USES_PER_TEXT), chunk["label"].to_numpy()[owners]
+            figures = {"uses": uses, "toxic_uses": uses * labels, "toxic_texts": labels}
+            sums = {
+                name: np.bincount(numbers, values, len(terms.distinct)).astype(float)
+                for name, values in figures.items()
+            }
+            yield pa.record_batch({"term": terms.distinct, **sums}).filter(sums["uses"] > 0)
+
+    columns = "term string, uses double, toxic_uses double, toxic_texts double"
+    partial = examples.mapInArrow(count, columns)
+    totals = [F.sum(name).alias(name) for name in partial.columns[1:]]
+    counts = stored(partial.groupBy("term").agg(*totals).where("uses > 1"), "term-counts")
+    overall = counts.agg(*totals).first()
+    base_rate = ((overall.toxic_uses or 0) + 1) / ((overall.uses or 0) + 2)
+    uses, toxic = F.col("uses"), F.col("toxic_uses")
 
     def surprise(seen: Column, rate: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / (F.col("docs") * rate))).otherwise(0.0)
+        return F.when(seen > 0, seen * F.log(seen / (uses * rate))).otherwise(0.0)
 
-    toxic = F.col("toxic")
-    evidence = surprise(toxic, base_rate) + surprise(F.col("docs") - toxic, 1 - base_rate)
-    least_share = base_rate + precision * (1 - base_rate)
-    telling = counts.where((toxic >= least_share * F.col("docs")) & (evidence >= _LEAST_EVIDENCE))
-    return [row.term for row in telling.orderBy(F.round(evidence, 6).desc(), "term").take(most)]
+    evidence = surprise(toxic, base_rate) + surprise(uses - toxic, 1 - base_rate)
+    telling = counts.where(
+        (toxic >= (base_rate + precision * (1 - base_rate)) * uses)
+        & (evidence >= _LEAST_EVIDENCE)
+        & (F.round("toxic_texts") >= _LEAST_TOXIC_TEXTS)
+    )
+    best = telling.orderBy(F.round(evidence, 6).desc(), "term").take(most)
+    return {row.term: row.toxic_uses / row.uses for row in best}
+
+
+def _as_lexicons(shares: dict[str, float]) -> dict[str, list[str]]:
+    """Deal terms out to lexicons of like precision. A stem stays with its words, which echo it."""
+    sure, unsure = cycle(_SURE_LEXICONS), cycle(_UNSURE_LEXICONS)
+    by_stem, lexicons = {}, defaultdict(list)
+    for term, share in shares.items():
+        stem = term[:STEM_CHARS]
+        if stem not in by_stem:
+            by_stem[stem] = next(sure if share >= _SURE_PRECISION else unsure)
+        lexicons[by_stem[stem]].append(term)
+    return lexicons
 
 
 def _fit_label_model(texts: DataFrame, known: DataFrame, voters: Voters) -> LabelModel:

@@ -25,8 +25,8 @@ PATTERNS = {
     "shouting": r"(?:[A-Z]{2,}[ ,]+){2}[A-Z]{2,}!",
 }
 
-# A lexicon's second voter wants a hit in every so many words, which chance hits in long texts lack.
-_WORDS_PER_DENSE_HIT = 500
+# A lexicon's second voter wants one more hit for every so many words, which chance rarely gives.
+_WORDS_PER_DENSE_HIT = 200
 _LETTERS = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
@@ -79,11 +79,14 @@ class Voters:
         """For each text a row of 0 and 1, in the order of `names`."""
         terms, known = Terms(column), pa.array(self.terms, "string")
         owners, numbers, counts = terms.counts(known)
-        votes = []
+        is_stem = pc.ends_with(known, "*").to_numpy(zero_copy_only=False)
+        places, votes = 2 * owners + is_stem[numbers], []
         for lexicon in self.lexicons.values():
             is_listed = pc.is_in(known, pa.array(lexicon, "string")).to_numpy(zero_copy_only=False)
-            hits = np.bincount(owners, counts * is_listed[numbers], len(column))
-            votes += [hits > 0, hits * _WORDS_PER_DENSE_HIT > terms.word_counts]
+            by_kind = np.bincount(places, counts * is_listed[numbers], 2 * len(column))
+            # A word that is listed along with its stem is one hit.
+            hits = by_kind.reshape(-1, 2).max(axis=1)
+            votes += [hits > 0, (hits - 1) * _WORDS_PER_DENSE_HIT > terms.word_counts]
         for pattern in self.patterns.values():
             votes.append(pc.match_substring_regex(column, pattern).to_numpy(zero_copy_only=False))
         return np.column_stack(votes).astype(np.int64)

@@ -33,7 +33,7 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
 
 def test_voters_see_words_through_case_and_punctuation():
     voters = Voters()
-    texts = ["“IDIOT”,you are so stupid", "go to hell", "idiot " + "word " * 999, "idiom", ""]
+    texts = ["“IDIOT”,you are so stupid", "go to hell", "idiot " * 3 + "word " * 999, "idiom", ""]
     fired = [set(np.array(voters.names)[row == 1]) for row in voters.vote(pa.array(texts))]
     attack = {"insults, present", "insults, dense", "personal attack"}
     assert fired == [attack, {"threat"}, {"insults, present"}, set(), set()]
