@@ -79,3 +79,9 @@ def test_held_out_labels_do_not_change_any_score(spark, small_tables, tmp_path):
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{small_tables}/documents.parquet")
     assert_same_rows(queries.toxicity_scores(spark, tmp_path), scores)
+
+
+def test_labelled_rows_overrule_the_model_for_their_own_votes():
+    votes, counts = np.array([[0, 0], [1, 1], [1, 0]]), np.array([900, 100, 40])
+    model = LabelModel.fit(votes, counts, np.array([np.nan, 1, 0]))
+    assert model.posterior(votes) == pytest.approx([0, 1, 0], abs=0.02)
