@@ -1,8 +1,9 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -53,12 +54,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """`path` if it is a file, or else the first file under it that Spark would not ignore."""
-    if is_file(spark, path):
-        return path
-    visible = (name for name in names(spark, path) if not name.startswith(("_", ".")))
-    return next(filter(None, (first_data_file(spark, f"{path}/{name}") for name in visible)), None)
+def first_input_file(scan: DataFrame) -> str | None:
+    """One of the files that a scan reads, without fetching the names of all."""
+    paths = scan._jdf.inputFiles()
+    return unquote(paths[0]) if len(paths) else None
 
 
 def parquet_columns(spark: SparkSession, path: str) -> list[str]:

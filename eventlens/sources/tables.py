@@ -23,8 +23,11 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     Columns get their declared lower-case names.
     """
-    _check_first_file(spark, path, name)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    if first := files.first_input_file(rows):
+        found = [*files.parquet_columns(spark, first), *re.findall(r"/([^/=]+)=", first)]
+        require_columns(found, TABLES[name].names, path)
+    return rows
 
 
 def load_events(
@@ -46,12 +49,6 @@ def load_events(
     return events.to(STORED_EVENT)
 
 
-def _check_first_file(spark: SparkSession, path: str, name: str) -> None:
-    if first := files.first_data_file(spark, path):
-        found = [*files.parquet_columns(spark, first), *re.findall(r"/([^/=]+)=", first)]
-        require_columns(found, TABLES[name].names, path)
-
-
 def batch_limit(spark: SparkSession) -> dict[str, int]:
     """File source options that cut a backlog into batches the cluster can cache and commit."""
     return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
@@ -62,7 +59,8 @@ def stream_table(spark: SparkSession, path: str, name: str, **options) -> DataFr
 
     `options` go to Spark's file source in place of `batch_limit`.
     """
-    _check_first_file(spark, path, name)
+    # Reading it as a table checks its columns.
+    read_table(spark, path, name)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the one file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -136,7 +136,7 @@ def test_a_connector_is_given_the_settings_and_the_table_or_query():
 
 
 def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path):
-    path = f"{tmp_path}/events"
+    path = f"{tmp_path}/shop events"
     events = frame(spark, [event()], "customer_events")
     events.withColumnRenamed("event_timestamp", "time").write.partitionBy("category").parquet(path)
     for read in (read_table, stream_table):
