@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from eventlens.analytics.dimensions import current
 from eventlens.analytics.enrichment import BUCKET_BYTES, Dimension, Dimensions, enrich_events
+from eventlens.files import StagingFolder
 from eventlens.operators.sizing import estimated_bytes
 from eventlens.schemas import ENRICHED_EVENT, EVENT_FACTS
 from eventlens.sinks.tables import BatchTable
 from eventlens.streaming.job import TableJob
+from eventlens.workspace import noting_folders
 
 
 class LiveEnrichment(TableJob):
@@ -54,6 +56,7 @@ class _Snapshot(NamedTuple):
     files: set[str]
     size: int
     modified_micros: int
+    folders: list[StagingFolder]
 
 
 class LandingDimensions:
@@ -81,7 +84,10 @@ class LandingDimensions:
             known_size, versions = known.size, known.latest.with_rows(whole.rows.where(is_new))
         if size - known_size > max(self._bucket_bytes, math.isqrt(known_size * self._bucket_bytes)):
             latest = replace(versions, reduce=lambda rows: current(rows.drop("bucket"), whole.key))
-            versions = latest.stored(self._bucket_bytes)
+            with noting_folders() as made:
+                versions = latest.stored(self._bucket_bytes)
             last_change = whole.rows.agg(F.max(modified)).first()[0]
-            self._snapshots[whole.key] = _Snapshot(versions, files, size, last_change or 0)
+            self._snapshots[whole.key] = _Snapshot(versions, files, size, last_change or 0, made)
+            for folder in known.folders if known else ():
+                folder.discard()
         return replace(versions, reduce=whole.reduce)

@@ -38,16 +38,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def tidying_up() -> Iterator[None]:
-    """Remove the new folders of a `with` block at its end. Store results before leaving it."""
+def noting_folders() -> Iterator[list[StagingFolder]]:
+    """List the new folders of a `with` block, for the caller to discard when it is done."""
     made = []
     token = _to_discard.set(made)
     try:
-        yield
+        yield made
     finally:
         _to_discard.reset(token)
-        for folder in made:
-            folder.discard()
+
+
+@contextmanager
+def tidying_up() -> Iterator[None]:
+    """Remove the new folders of a `with` block at its end. Store results before leaving it."""
+    with noting_folders() as made:
+        try:
+            yield
+        finally:
+            for folder in made:
+                folder.discard()
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -138,16 +138,22 @@ def test_a_live_enrichment_reads_old_version_files_only_once(spark, shop, folder
     job = LiveEnrichment(spark, folder, LandingDimensions(lambda: Dimensions.of(shop), 3_000))
     _after(job, shop, event())
 
-    # The history is spoilt for the test, so that reading it again would fail.
+    # The old rows are spoilt for the test, so that reading them again would fail.
     history = Path(shop.path("dim_product"), "1.parquet")
     status = history.stat()
-    history.write_bytes(bytes(status.st_size))
+    history.write_bytes(bytes(10_000) + history.read_bytes()[10_000:])
     os.utime(history, ns=(status.st_atime_ns, status.st_mtime_ns))
     landed = [(5_000, "p1", "", 1, 2.0, "", None), (-1, "p2", "", 1, 3.0, "", None)]
     deliver(shop.folder, "dim_product", landed)
     enriched = _after(job, shop, event(), event(product_id="p2")).select("product_id", "price")
     assert_same_rows(enriched, [("p1", 1.0), ("p1", 2.0), ("p2", 1.0)])
 
+    flood = [{"version_id": 6_000 + n, "product_id": f"q{n}", "price": 4.0} for n in range(3_000)]
+    deliver(shop.folder, "dim_product", flood)
+    enriched = _after(job, shop, event(minutes=1), event(minutes=1, product_id="q7"))
+    newest = enriched.where("minute(event_timestamp) = 1")
+    assert_same_rows(newest.select("product_id", "price"), [("p1", 2.0), ("q7", 4.0)])
+
 
 def test_pending_points_are_written_on_shutdown(spark, shop, folder, caplog):
     stop = threading.Event()
