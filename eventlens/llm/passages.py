@@ -2,11 +2,11 @@
 
 Equal windows of text must meet in a shard, so shards follow the content:
 
-1. A window's anchor is the least hash of its substrings of about half its length. Equal windows
-   have equal anchors, and neighbouring windows mostly do.
+1. A window's anchor is the least hash of its substrings of about two thirds its length. Equal
+   windows have equal anchors, and neighbouring windows mostly do.
 2. An anchor that occurs in several documents has its home where it occurs first. Neighbouring
    windows with one home form a span, so a copied passage travels in one piece.
-3. The spans of a home go to one shard, whose suffix array finds the equal windows.
+3. The spans of a home go to one shard. A suffix array of its distinct spans finds equal windows.
 4. A home with too many copies is split over shards. Each passes on only its first occurrences,
    which are then compared with those of the others.
 
@@ -15,6 +15,7 @@ Hashes decide only where text goes. Every removal rests on equal bytes.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +48,12 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), content))
 
     def search(shard: pa.Table) -> pa.Table:
-        return _repeats_in_shard(shard, min_bytes)
+        is_copy = _is_later_copy(shard)
+        copies = shard.filter(is_copy)
+        ends = pc.add(copies["start"], pc.binary_length(copies["text"])).cast(pa.int32())
+        whole = copies.select(["doc_id", "start"]).append_column("end", ends)
+        parts = _repeats_in_shard(shard.filter(~is_copy), min_bytes)
+        return pa.concat_tables([parts, whole], promote_options="default")
 
     spans = stored(_shared_spans(texts, min_bytes), "shared-spans")
     shards = spread_by(_in_shards(texts, spans), "shard").groupBy("shard")
@@ -126,7 +132,7 @@ def _anchors(text: bytes, window: int) -> np.ndarray:
     """For each position with a whole window, the least hash of a substring in that window."""
     if len(text) < window:
         return np.zeros(0, np.uint64)
-    length = 8 * max(1, window // 16)
+    length = 8 * max(1, window // 12)
     loads, count = eight_bytes_at(text).copy(), len(text) - length + 1
     hashes = loads[:count] * ODD
     for skipped in range(8, length, 8):
@@ -163,6 +169,14 @@ def _in_shards(texts: DataFrame, spans: DataFrame) -> DataFrame:
     return joined.select("doc_id", F.inline(F.transform(F.array("text"), cut)[0])).drop("length")
 
 
+def _is_later_copy(spans: pa.Table) -> np.ndarray:
+    """Whether a span equals one of an earlier document, so that all its windows repeat."""
+    ids, texts = spans["doc_id"].to_numpy(), spans["text"].combine_chunks().dictionary_encode()
+    numbers, first = texts.indices.to_numpy(), np.full(len(texts.dictionary), ids.max())
+    np.minimum.at(first, numbers, ids)
+    return ids > first[numbers]
+
+
 def _repeats_in_shard(spans: pa.Table, window: int) -> pa.Table:
     """Ranges that repeat an earlier document, and the first windows that other shards may have."""
     content = Texts(spans["text"].combine_chunks())

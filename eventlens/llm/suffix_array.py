@@ -13,6 +13,7 @@ from eventlens.llm.arrays import offsets_of, ranges, run_offsets
 from eventlens.llm.texts import eight_bytes_at
 
 _BYTE_SYMBOLS = 256
+_LEAST_MEAN_BUCKET = 8
 _COMPARISONS_AT_ONCE = 2**14
 
 
@@ -52,7 +53,7 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(is_leftmost)
 
     def induce(seeds: np.ndarray) -> np.ndarray:
-        if heads.max() <= _BYTE_SYMBOLS:
+        if heads.max() <= min(_BYTE_SYMBOLS, len(symbols) // _LEAST_MEAN_BUCKET):
             return _induce_buckets(symbols.astype(np.uint16), ranges(1, np.diff(runs)), seeds)
         return _induce_singly(symbols, is_smaller, seeds)
 

@@ -70,7 +70,7 @@ def assert_sorted_with_prefixes(text: bytes) -> None:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 255]), max_size=30).map(bytes), st.integers(1, 6))
+@given(st.lists(st.sampled_from([0, 1, 2]), max_size=30).map(bytes), st.integers(1, 6))
 def test_suffixes_of_repetitive_bytes(unit, times):
     assert_sorted_with_prefixes(unit * times)
 
