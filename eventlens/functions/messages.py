@@ -32,6 +32,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _VARIANT_MEMBERS = ", ".join(f"{name} variant" for name in MESSAGE.names)
 _SEALED_SCHEMA = f"array<struct<{_VARIANT_MEMBERS}, seal string>>"
 
+# The closing quote is optional, so that a string that was cut off is scanned only once.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_TYPES_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
+
 
 def encode_message() -> Column:
     """An event row as JSON text. Nulls are spelled out; only purchases carry purchase members."""
@@ -98,6 +102,30 @@ def decode_messages(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def message_members(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` is exactly one UTF-8 JSON object, with its top-level `members`.
+
+    Each has a `member_name` and a `json_type`. Of members with the same name, the last counts.
+    """
+    text = F.try_validate_utf8(F.col(column).cast("string"))
+    # Variants refuse nested objects that repeat a name, so values are read as text. With an `s` put
+    # at the start of every string, a value's first character tells its type, and no text can
+    # supply the `end` that shows that nothing follows the object.
+    marked = F.regexp_replace(text, _JSON_STRING, '"s$1')
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
+    values = F.from_json(sealed, "array<map<string, string>>", _STRICT_JSON)
+    sent, seal = F.get("_values", 0), F.get("_values", 1)["end"]
+    objects = _computed_once(rows, "_values", values).where(sent.isNotNull() & seal.isNotNull())
+
+    names, entries, count = F.map_keys(sent), F.map_entries(sent), F.size(sent)
+    last_entries = F.filter(
+        entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, count), entry.key)
+    )
+    has_repeats = F.size(F.array_distinct(names)) < count
+    members = F.transform(F.when(has_repeats, last_entries).otherwise(entries), _described_member)
+    return objects.select(*rows.columns, members.alias("members"))
+
+
 def is_accepted() -> Column:
     return F.isnull("reason")
 
@@ -112,6 +140,15 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _described_member(entry: Column) -> Column:
+    types = F.create_map(*[F.lit(part) for pair in _TYPES_BY_INITIAL.items() for part in pair])
+    kind = F.coalesce(F.try_element_at(types, F.substring(entry.value, 1, 1)), F.lit("number"))
+    return F.struct(
+        F.substr(entry.key, F.lit(2)).alias("member_name"),
+        F.when(entry.value.isNull(), "null").otherwise(kind).alias("json_type"),
+    )
+
+
 def _typed_members() -> Column:
     """Each member of `_object` as its declared type, or null if it has any other JSON type."""
     sent = {name: F.col(f"_object.{name}") for name in MESSAGE.names}

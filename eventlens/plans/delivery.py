@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.analytics import delivery
+from eventlens.analytics import delivery, drift
 from eventlens.sources.tables import Shop
 
 
@@ -11,6 +11,11 @@ def topic_partition_health(spark: SparkSession, data: str) -> DataFrame:
     return delivery.partition_health(Shop(spark, data).topic_log)
 
 
+def topic_schema_drift(spark: SparkSession, data: str) -> DataFrame:
+    """The members and JSON types that the topic's messages carry each day, expected or not."""
+    return drift.schema_drift(Shop(spark, data).topic_log)
+
+
 def arrival_delays(spark: SparkSession, data: str) -> DataFrame:
     """Each day's typical and extreme delays between an event and its arrival."""
     return delivery.arrival_delays(Shop(spark, data).events)
