@@ -16,6 +16,7 @@ from eventlens.sinks.tables import new_label
 from eventlens.sources.tables import Shop
 from eventlens.sources.text import read_lines
 from eventlens.sources.topics import FolderTopic, decode_records
+from eventlens.streaming.dashboard import LiveDashboard
 from eventlens.streaming.ingest import EventIngest, PointIngest
 from eventlens.streaming.publish import EventReplay, FeedBridge
 from eventlens.workspace import new_folder
@@ -52,6 +53,13 @@ def topic_to_points(spark: SparkSession, data: str) -> DataFrame:
     return job.drain(Shop(spark, data).topic_stream).read()
 
 
+def feed_to_live_dashboard(spark: SparkSession, data: str) -> DataFrame:
+    """Take the feed through topic and points to hourly figures that follow corrections."""
+    folder = new_folder(spark, "live-dashboard")
+    job = LiveDashboard(spark, folder, FolderTopic(f"{folder}/topic"))
+    return job.drain(Shop(spark, data).stream("event_feed")).read()
+
+
 def dedupe_points(spark: SparkSession, data: str) -> DataFrame:
     """Shape the stored events as points, keeping per tags and time the one that arrived last."""
     points = Shop(spark, data).events.select(*point_columns(), "ingested_at")

@@ -91,7 +91,11 @@ class BatchTable:
 
     def read_since(self, first: datetime) -> DataFrame:
         """The rows of a dated table from the time `first` on."""
-        return self._merged(*self._scan_spans([(first, datetime.max)])).select(*self.schema.names)
+        return self.read_within([(first, datetime.max)])
+
+    def read_within(self, spans: list[Span]) -> DataFrame:
+        """The rows of a dated table whose time lies in one of the spans."""
+        return self._merged(*self._scan_spans(spans)).select(*self.schema.names)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of the distinct rows of `keys`; nulls equal each other.

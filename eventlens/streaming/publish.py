@@ -12,6 +12,8 @@ from eventlens.streaming.job import StreamJob
 
 # The key under which the bridge publishes every line.
 FEED_KEY = "data"
+# The partition number that stands for the feed itself; no Kafka partition has it.
+FEED_PARTITION = -1
 
 
 class Publisher(StreamJob):
@@ -32,8 +34,8 @@ class Publisher(StreamJob):
 class FeedBridge(Publisher):
     """Publishes each line of the shop's feed unparsed, except the empty keep-alive lines.
 
-    The line id travels in a header. A constant key puts all lines in one Kafka partition; pass
-    `key=None` to spread them.
+    The line's id and arrival time travel in headers. A constant key puts all lines in one Kafka
+    partition; pass `key=None` to spread them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, topic: Topic, key: str | None = FEED_KEY):
@@ -41,10 +43,12 @@ class FeedBridge(Publisher):
         self.key = key
 
     def records(self, stream: DataFrame) -> DataFrame:
+        names = ["line_id", "received_at"]
+        values = F.array(*[F.col(name).cast("string") for name in names])
         return stream.where(F.col("line_text") != "").select(
             F.lit(self.key).cast("binary").alias("record_key"),
             F.col("line_text").cast("binary").alias("record_value"),
-            F.create_map(F.lit("line_id"), F.col("line_id").cast("string")).alias("headers"),
+            F.map_from_arrays(F.lit(names), values).alias("headers"),
         )
 
 
@@ -56,3 +60,18 @@ class EventReplay(Publisher):
             F.col("session_id").cast("binary").alias("record_key"),
             encode_message().cast("binary").alias("record_value"),
         )
+
+
+def in_feed_positions(records: DataFrame) -> DataFrame:
+    """Give bridged records the arrival time and the id of their line in place of the topic's.
+
+    Their order then no longer depends on when, or how often, the bridge published them. Records
+    from other publishers keep their positions.
+    """
+    line_id = F.try_element_at("headers", F.lit("line_id")).try_cast("long")
+    received_at = F.try_element_at("headers", F.lit("received_at")).try_cast("timestamp_ntz")
+    is_bridged = line_id.isNotNull() & received_at.isNotNull()
+    in_feed = {"appended_at": received_at, "partition_id": FEED_PARTITION, "record_offset": line_id}
+    return records.withColumns(
+        {name: F.when(is_bridged, value).otherwise(F.col(name)) for name, value in in_feed.items()}
+    )
