@@ -91,9 +91,14 @@ class StagingFolder:
     """A uniquely named folder that this run creates under `parent` and may discard again."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
-        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 
     def discard(self) -> None:
         self._system.delete(self._location, True)
+
+    def discard_entry(self, name: str) -> None:
+        """Discard one of the entries that this run has written into the folder."""
+        self._system.delete(self._location.suffix(f"/{name}"), True)
