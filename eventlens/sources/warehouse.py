@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,8 @@ class Warehouse(Protocol):
     def read_table(self, database: str, schema: str, table: str) -> DataFrame:
         """A whole table, with its column names in lower case."""
 
-    def read_query(self, query: str) -> DataFrame:
-        """The result of SQL text, with its column names in lower case."""
+    def read_query(self, query: str, table: str = "") -> DataFrame:
+        """The result of SQL text with lower-case column names, read with `table`'s settings."""
 
     def read_newest(self, name: TableName, key: str, order: Sequence[str]) -> DataFrame:
         """Rows of a table, among them each key's greatest by `order`, where nulls rank lowest."""
@@ -59,7 +60,7 @@ class CatalogWarehouse:
     def read_table(self, database: str, schema: str, table: str) -> DataFrame:
         return lower_case_columns(self.spark.read.table(_quoted(database, schema, table)))
 
-    def read_query(self, query: str) -> DataFrame:
+    def read_query(self, query: str, table: str = "") -> DataFrame:
         return lower_case_columns(self.spark.sql(query))
 
     def read_newest(self, name: TableName, key: str, order: Sequence[str]) -> DataFrame:
@@ -130,12 +131,7 @@ class ConnectorWarehouse:
 
     def read_newest(self, name: TableName, key: str, order: Sequence[str]) -> DataFrame:
         """One row per key, chosen inside the warehouse."""
-        # Not every dialect has NULLS LAST.
-        ranks = [f"CASE WHEN {part} IS NULL THEN 1 ELSE 0 END, {part} DESC" for part in order]
-        place = f"ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY {', '.join(ranks)})"
-        ranked = f"SELECT v.*, {place} AS version_place FROM {_dotted(*name)} v"
-        query = f"SELECT * FROM ({ranked}) ranked WHERE version_place = 1"
-        return self.read_query(query, name.table).drop("version_place")
+        return self.read_query(newest_query(name, key, order), name.table).drop("version_place")
 
     def append_once(self, rows: DataFrame, name: TableName, column: str, load: str) -> None:
         """A connector can only append, so a repeated load adds just the rows still missing."""
@@ -164,6 +160,24 @@ class ConnectorWarehouse:
         writer.option("dbtable", _dotted(*name)).mode("append").save()
 
 
+def newest_query(name: TableName, key: str, order: Sequence[str]) -> str:
+    """SQL for each key's greatest row by `order`, nulls lowest, with an added `version_place`."""
+    # Not every dialect has NULLS LAST.
+    ranks = [f"CASE WHEN {part} IS NULL THEN 1 ELSE 0 END, {part} DESC" for part in order]
+    place = f"ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY {', '.join(ranks)})"
+    ranked = f"SELECT v.*, {place} AS version_place FROM {_dotted(*name)} v"
+    return f"SELECT * FROM ({ranked}) ranked WHERE version_place = 1"
+
+
+def period_query(
+    name: TableName, columns: Sequence[str], time: str, after: datetime, until: datetime
+) -> str:
+    """SQL for the rows whose `time` is strictly after one zoneless moment and not after another."""
+    # Plain text takes the column's own type, where a typed literal could bring a time zone along.
+    bounds = f"{time} > '{after.isoformat(' ')}' AND {time} <= '{until.isoformat(' ')}'"
+    return f"SELECT {', '.join(columns)} FROM {_dotted(*name)} WHERE {bounds}"
+
+
 def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
