@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.keys import sort_lead
+from eventlens.workspace import materialize
 
 
 def latest_by_key(
@@ -33,6 +34,20 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows of each group from 1 in `place`, by an `order` without ties or null keys.
+
+    A large group is sorted in ranges by many tasks, each starting where the one before it ends.
+    """
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    # The bounds come from a sample, so they must not be drawn again for the second use.
+    ranges, piece = materialize(ranges, "ranges"), [*keys, "_range"]
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
+    starts = ranges.groupBy(*piece).count().select(*piece, before.alias("_start"))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    return ranges.join(starts, piece).select(*rows.columns, place.alias("place"))
+
+
 def share_of_group(value: str, keys: Sequence[str]) -> Column:
     """A row's part of its group's total. Meant for rows that are already aggregated."""
     return F.col(value) / F.sum(value).over(Window.partitionBy(*keys))

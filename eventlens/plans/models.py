@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.models import churn, clusters, purchase_intent
+from eventlens.models import churn, clusters, purchase_intent, recommender
 from eventlens.sources.tables import Shop
 from eventlens.workspace import new_folder
 
@@ -29,3 +29,9 @@ def session_purchase_model(spark: SparkSession, data: str) -> DataFrame:
     """Each session's chance of ending in a purchase, predicted at its first event."""
     shop, folder = Shop(spark, data), new_folder(spark, "purchase-model")
     return purchase_intent.evaluate_purchase_model(shop.events, shop.session_versions, folder)
+
+
+def product_recommendations(spark: SparkSession, data: str) -> DataFrame:
+    """Ten products for each user that are new to them, from a model judged on the last week."""
+    events, folder = Shop(spark, data).events, new_folder(spark, "recommendations")
+    return recommender.publish_recommendations(events, f"{folder}/model", f"{folder}/lists")
