@@ -1,21 +1,24 @@
 """Subcommands that run a batch job. Each is safe for a scheduler to retry."""
 
 from argparse import Namespace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from eventlens.cli import arguments
 from eventlens.cli.arguments import DIMENSIONS, EVENTS, TARGET, command, option, session
 from eventlens.jobs.current_users import CurrentUsers
+from eventlens.jobs.daily_extract import DailyExtract, Source
 from eventlens.jobs.daily_flat import DailyFlatJob
 from eventlens.jobs.event_history import EventHistory
 from eventlens.jobs.exports import publish_session_totals, store_category_visitors
 from eventlens.jobs.flat_history import FlatHistory
 from eventlens.jobs.recovery import RecoveredEvents
-from eventlens.models import churn
+from eventlens.jobs.retention import DEFAULT_RETENTION_DAYS, RetainedEvents
+from eventlens.models import churn, recommender
 from eventlens.operators.calendar import between_dates
 from eventlens.sinks.quarantine import Quarantine
 from eventlens.sinks.tables import open_table
 from eventlens.sources.tables import read_table
+from eventlens.sources.warehouse import CatalogWarehouse, ConnectorWarehouse
 from eventlens.streaming.ingest import PointIngest
 
 _AS_OF = option(
@@ -107,6 +110,51 @@ def merge_users(given: Namespace) -> None:
     CurrentUsers(session(), given.target).apply(versions, given.load)
 
 
+@command(
+    option("--as-of", "UTC time at which the day ends", type=datetime.fromisoformat, required=True),
+    arguments.dotted_name("--event-schema", "holds the events", "DATABASE.SCHEMA", required=True),
+    option("--event-connector", "data source of the event store (default: Spark's catalog)"),
+    arguments.settings_file("--event-options", "connection settings for the event store"),
+    arguments.dotted_name(
+        "--dimension-schema", "holds the dimensions", "DATABASE.SCHEMA", required=True
+    ),
+    arguments.WAREHOUSE,
+    TARGET,
+)
+def daily_extract(given: Namespace) -> None:
+    """Stage a day's events and the current dimensions, and show what was staged."""
+    store = CatalogWarehouse(session())
+    if given.event_connector:
+        store = ConnectorWarehouse(session(), given.event_connector, given.event_options)
+    events = Source(store, *given.event_schema)
+    dimensions = Source(arguments.warehouse(given), *given.dimension_schema)
+    manifest = DailyExtract(session(), given.target, given.as_of).run(events, dimensions)
+    manifest.show(100, truncate=False)
+
+
+@command(
+    option("--events", "Parquet file or folder with one load of events", required=True),
+    option("--load", "name of the load; a name that was added before is skipped", required=True),
+    option(
+        "--days",
+        "whole days for which events stay raw (default: %(default)s)",
+        type=int,
+        default=DEFAULT_RETENTION_DAYS,
+    ),
+    TARGET,
+)
+def retain(given: Namespace) -> None:
+    """Add events to a store and fold the expired ones into hourly summaries.
+
+    Prints the folders of earlier runs that the store no longer reads, for you to remove.
+    """
+    store = RetainedEvents(session(), given.target, given.days)
+    store.add(arguments.stored_events(given), given.load)
+    store.expire()
+    for folder in store.expired_folders():
+        print(folder)
+
+
 @command(option("--quarantine", "quarantine table of an ingest job", required=True), TARGET)
 def recover(given: Namespace) -> None:
     """Mend the quarantined records that are only wrapped or dated in another way."""
@@ -132,6 +180,18 @@ def score_churn(given: Namespace) -> None:
     churn.score_churn(arguments.stored_events(given), given.model, given.target, given.as_of)
 
 
+@command(
+    EVENTS,
+    option("--model", "new folder for the model and its held-out hits", required=True),
+    option("--held-out-days", "last days to judge on (default: %(default)s)", type=int, default=7),
+    TARGET,
+)
+def recommend(given: Namespace) -> None:
+    """Learn what each user likes and replace their list of ten new products."""
+    events, held_out = arguments.stored_events(given), timedelta(days=given.held_out_days)
+    recommender.publish_recommendations(events, given.model, given.target, held_out)
+
+
 @command(option("table", "folder of a table that no job is writing just now"))
 def compact(given: Namespace) -> None:
     """Fold all batches of a job's table into one folder."""

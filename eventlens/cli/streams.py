@@ -14,6 +14,7 @@ from eventlens.sources.tables import stream_table
 from eventlens.sources.text import stream_lines
 from eventlens.sources.topics import open_topic
 from eventlens.streaming import metrics
+from eventlens.streaming.dashboard import LiveDashboard
 from eventlens.streaming.dedupe import Deduplication
 from eventlens.streaming.enrich import LandingDimensions, LiveEnrichment
 from eventlens.streaming.funnel import LiveFunnel
@@ -37,6 +38,7 @@ LIVE_JOBS = {
     "cart-reminders": CartReminders,
 }
 
+_FEED = option("--feed", "Parquet folder of feed lines", required=True)
 _RUNNING = arguments.together(
     TARGET,
     option(
@@ -49,13 +51,20 @@ _RUNNING = arguments.together(
 )
 
 
-@command(option("--feed", "Parquet folder of feed lines", required=True), OUTGOING_TOPIC, _RUNNING)
+@command(_FEED, OUTGOING_TOPIC, _RUNNING)
 def bridge(given: Namespace) -> None:
     """Publish the lines of the shop's feed to the event topic."""
     job = FeedBridge(session(), given.target, open_topic(given.topic, given.topic_options))
     _run(job, stream_table(session(), given.feed, "event_feed"), given)
 
 
+@command(_FEED, OUTGOING_TOPIC, _RUNNING)
+def live_dashboard(given: Namespace) -> None:
+    """Run the bridge and the point ingest together, and keep hourly figures current."""
+    job = LiveDashboard(session(), given.target, open_topic(given.topic, given.topic_options))
+    _run(job, stream_table(session(), given.feed, "event_feed"), given)
+
+
 @command(option("--lines", "folder of JSON-lines files", required=True), _RUNNING)
 def load_feed(given: Namespace) -> None:
     """Load feed files into a typed event table, setting bad lines aside."""
@@ -102,7 +111,7 @@ def live(given: Namespace) -> None:
     _run(LIVE_JOBS[given.job](session(), given.target), arguments.event_stream(given), given)
 
 
-def _run(job: StreamJob, stream: DataFrame, given: Namespace) -> None:
+def _run(job: StreamJob | LiveDashboard, stream: DataFrame, given: Namespace) -> None:
     """Run once, or until SIGINT or SIGTERM, after which pending rows are still stored."""
     if given.once:
         job.drain(stream)

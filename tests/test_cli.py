@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from eventlens.cli import main
+from eventlens.jobs.daily_extract import REQUIRED_COLUMNS, DailyExtract
 from eventlens.plans.catalog import QUERIES
 from eventlens.sinks.tables import open_table
 from eventlens.sources.tables import Shop
@@ -159,3 +160,35 @@ def test_a_trained_model_outlives_its_command(spark, run, tmp_path):
     run("train-churn --events {events} --output {here}/model")
     run("score-churn --events {events} --model {here}/model --target {here}/scores")
     assert spark.read.parquet(f"{tmp_path}/scores").count() == 1
+
+
+def test_the_live_dashboard_runs_from_the_feed(spark, run, tmp_path):
+    run("live-dashboard --feed {shop}/event_feed.parquet --topic {here}/t --target {here}/j --once")
+    figures = open_table(spark, f"{tmp_path}/j/dashboard").read()
+    assert_same_rows(figures, [(START, "Books", 1, 1, 1, 1, 2, 30.5)])
+
+
+def test_old_events_are_folded_once(spark, run, tmp_path):
+    for _ in range(2):
+        run("retain --events {events} --load first --days 0 --target {here}/store")
+    summaries = open_table(spark, f"{tmp_path}/store/summaries").read()
+    assert_same_rows(summaries.select("event_type", "folded_events"), [("purchase", 1)])
+
+
+def test_the_daily_inputs_are_staged(spark, shop, schema, run, tmp_path, capsys):
+    spark.sql(f"CREATE SCHEMA {schema}")
+    for table in REQUIRED_COLUMNS:
+        spark.sql(f"CREATE VIEW {schema}.{table} AS SELECT * FROM parquet.`{shop.path(table)}`")
+    run(
+        "daily-extract --as-of 2025-03-03T01:00+01:00 --event-schema {schema}"
+        " --dimension-schema {schema} --target {here}/staged"
+    )
+    assert "postal_code" in capsys.readouterr().out
+    assert DailyExtract(spark, f"{tmp_path}/staged", START).read("customer_events").count() == 1
+
+
+def test_recommendations_are_published(spark, shop, run, tmp_path):
+    deliver(shop.folder, "customer_events", [event(user_id="u000002", product_id="p2")])
+    run("recommend --events {events} --model {here}/model --target {here}/lists --held-out-days 0")
+    lists = open_table(spark, f"{tmp_path}/lists").read().select("user_id", "product_id")
+    assert_same_rows(lists, [("u000001", "p2"), ("u000002", "p1")])
