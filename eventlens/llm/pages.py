@@ -7,8 +7,9 @@ declare themselves as menus, adverts and the like, count as link text and are ne
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +32,8 @@ _UNSEEN = _names(
     "audio button canvas iframe noscript object script select style svg template textarea title"
     " video"
 )
+# Only their own end tag ends these; other unseen elements also end with the block around them.
+_SEALED = _names("iframe noscript script style template textarea title")
 _FRAME = _names("html head body")
 _FURNITURE = _names("aside dialog footer form header menu nav search")
 
@@ -38,11 +41,14 @@ _FURNITURE = _names("aside dialog footer form header menu nav search")
 _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
-_FURNITURE_WORDS = _names(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies share sidebar social sponsor sponsored subscribe"
+_ADVERT_WORDS = _names("ad ads advert advertisement adverts promo sponsored")
+_FURNITURE_WORDS = _ADVERT_WORDS | _names(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header masthead"
+    " menu modal nav navbar navigation newsletter notice pagination popup related replies share"
+    " sidebar social sponsor subscribe"
 )
+# After these words a name, such as "has-sidebar", no longer says what the element itself is.
+_QUALIFIERS = _names("has no with without")
 
 # For a start tag, the open elements that it ends, and those that shield them from it.
 _IMPLIED_ENDS = {
@@ -92,7 +98,7 @@ class _Node:
         self.chars = self.link_chars = self.tags = self.link_tags = self.runs = 0
         self.density = self.density_sum = 0.0
         self.densest = number
-        self.is_furniture = self.has_headline = self.has_plain_text = False
+        self.is_furniture = self.has_headline = self.has_article = self.has_plain_text = False
 
 
 class _Tree(HTMLParser):
@@ -102,16 +108,16 @@ class _Tree(HTMLParser):
         super().__init__()
         self.nodes = [_Node("body", None, 0)]
         self._blocks = self.nodes[:]
-        self._open = Counter()
+        self._open: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = self._tags = self._link_tags = 0
         self._in_link = False
-        self._skipped, self._skip_depth = None, 0
+        self._skipped, self._open_in_skipped = None, Counter()
         # Python refuses to read a number this long, which stands for no character anyway.
-        html = re.sub(r"&#\d{1000,}", "&#0", html)
-        # A tag that the end of the page cuts off is no text.
-        self.feed(html if html.endswith(">") else re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html))
-        self.close()
+        self.feed(re.sub(r"&#\d{1000,}", "&#0", html))
+        # Markup that never ends is no text, and closing would scan it again from every `<` in it.
+        if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
+            self.close()
         self._end_run()
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
@@ -120,15 +126,15 @@ class _Tree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self._skipped:
-            self._skip_depth += tag == self._skipped
+            self._open_in_skipped[tag] += 1
         elif tag in _BLOCKS:
             self._start_block(tag, dict(attrs))
         elif tag in _EMPTY:
             self._tags += 1
             if tag in ("br", "hr"):
                 self._pieces.append(" ")
-        elif tag in _UNSEEN or (attrs and tag not in _FRAME and _is_hidden(dict(attrs))):
-            self._skipped, self._skip_depth = tag, 1
+        elif tag in _UNSEEN or (attrs and tag not in _FRAME and _is_unwanted_inline(dict(attrs))):
+            self._skipped, self._open_in_skipped = tag, Counter([tag])
         else:
             self._tags += 1
             if tag == "a":
@@ -137,9 +143,7 @@ class _Tree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._skipped:
-            self._skip_depth -= tag == self._skipped
-            if not self._skip_depth or tag == "head":
-                self._skipped = None
+            self._end_in_skipped(tag)
         elif tag == "a":
             self._in_link = False
         elif self._open.get(tag):
@@ -152,29 +156,38 @@ class _Tree(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data) * self._in_link
 
+    def _end_in_skipped(self, tag: str) -> None:
+        if self._open_in_skipped[tag]:
+            self._open_in_skipped[tag] -= 1
+            if not self._open_in_skipped[self._skipped]:
+                self._skipped = None
+        elif tag == "head" or (self._open.get(tag) and self._skipped not in _SEALED):
+            self._skipped = None
+            self.handle_endtag(tag)
+
     def _start_block(self, tag: str, attrs: dict) -> None:
         self._end_run()
         if self._open["p"]:
             self._close_through("p")
         if tag in _IMPLIED_ENDS:
             ended, shields = _IMPLIED_ENDS[tag]
-            enclosing = (node.tag for node in reversed(self._blocks))
-            nearest = next((name for name in enclosing if name in ended or name in shields), None)
+            enclosing = filter(self._open.get, ended | shields)
+            nearest = max(enclosing, key=lambda name: self._open[name][-1], default=None)
             if nearest in ended:
                 self._close_through(nearest)
         node = self._add(tag)
-        node.has_headline = tag in ("h1", "main")
+        node.has_headline, node.has_article = tag in ("h1", "main"), tag == "article"
         if attrs or tag in _FURNITURE:
-            node.is_furniture = _is_furniture(tag, attrs, in_article=self._open["article"] > 0)
+            node.is_furniture = _is_furniture(tag, attrs, in_article=bool(self._open["article"]))
         self._blocks.append(node)
-        self._open[tag] += 1
+        self._open[tag].append(node.number)
 
     def _close_through(self, tag: str) -> None:
         self._end_run()
         self._in_link, closed = False, None
         while closed != tag:
             closed = self._blocks.pop().tag
-            self._open[closed] -= 1
+            self._open[closed].pop()
 
     def _end_run(self) -> None:
         if self._pieces:
@@ -196,9 +209,22 @@ def _is_hidden(attrs: dict) -> bool:
     return "hidden" in attrs or bool(_HIDDEN_STYLE.search(attrs.get("style") or ""))
 
 
+def _declared_words(attrs: dict) -> set[str]:
+    """The words by which an element's classes and id say what it is."""
+    words = set()
+    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+        parts = map(str.lower, _NAME_PARTS.findall(name))
+        words.update(takewhile(lambda part: part not in _QUALIFIERS, parts))
+    return words
+
+
+def _is_unwanted_inline(attrs: dict) -> bool:
+    """Inside running text only adverts count: a "comment" there is likelier to be quoted code."""
+    return _is_hidden(attrs) or not _ADVERT_WORDS.isdisjoint(_declared_words(attrs))
+
+
 def _is_furniture(tag: str, attrs: dict, in_article: bool) -> bool:
-    parts = _NAME_PARTS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
-    signs = _FURNITURE_WORDS.intersection(map(str.lower, parts)) | (_FURNITURE & {tag})
+    signs = (_FURNITURE_WORDS & _declared_words(attrs)) | (_FURNITURE & {tag})
     if in_article:
         # An article's own header holds its headline.
         signs -= {"header"}
@@ -213,12 +239,14 @@ def _measure(nodes: list[_Node]) -> None:
         parent.chars += node.chars
         parent.tags += node.tags + bool(node.tag)
         parent.has_headline |= node.has_headline
+        parent.has_article |= node.has_article
         parent.has_plain_text |= node.has_plain_text
         parent.runs += node.runs
         parent.end = max(parent.end, node.end)
     for node in nodes[1:]:
-        # A form or a "with-sidebar" box around the headline and most of the text is a wrapper.
-        is_wrapper = node.has_headline and 2 * node.chars > body.chars and node.tag != "header"
+        # A form or a "sidebar-layout" box around the story and most of the text is a wrapper.
+        has_story = node.has_headline or (node.tag == "form" and node.has_article)
+        is_wrapper = has_story and 2 * node.chars > body.chars and node.tag != "header"
         is_menu = node.runs >= _LEAST_MENU_ITEMS and not node.has_plain_text
         is_declared = node.is_furniture and not is_wrapper
         node.is_furniture = node.parent.is_furniture or is_declared or is_menu

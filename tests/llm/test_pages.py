@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -40,6 +41,19 @@ LAYOUTS = {
         f"<div><p>{SECOND}</p></div></div>"
     ),
     "cut off": f"<title>T</title><script>'</p><p>x'</script><![if x]><!--<p>y--><div>{STORY}<a hr",
+    "endless comment": f"<div>{STORY}<!-- <p>{FIRST}</p>",
+    "unclosed controls": (
+        "<div><button>Menu</div><div><span hidden><div>x</div>y</div>"
+        f"<form><select><option>z</form><article>{STORY}</article>"
+    ),
+    "end tags in a template": f"<div><template></div>{FIRST}</template>{STORY}</div>",
+    "inline adverts": f"<article><ins class=advert>Buy</ins>{STORY}<a class=ad>Now</a></article>",
+    "qualified names": (
+        f"<div class='page-with-sidebar'><article class='post hasComments'>{STORY}</article></div>"
+        f"<div class='comments-with-replies'>{f'<p>{FIRST}' * 9}</div>"
+    ),
+    "layout names": f"<div class='sidebar-layout'><div>{STORY}</div>{LINKS}</div>",
+    "page in a form": f"<form>{LINKS}<article>{STORY.replace('h1', 'h2')}</article></form>",
 }
 
 
@@ -53,6 +67,7 @@ def test_only_the_article_is_taken(layout):
     [
         ("", ""),
         ("just text", "just text"),
+        ("<pre>x <span class=comment># y</span></pre>", "x # y"),
         pytest.param(f"a&#{'9' * 5000};", "a\ufffd", id="endless reference"),
         (f"<nav>{LINKS}</nav><footer>Imprint</footer>", ""),
         ("<p> a\t\r\n b<br>c<b>d</b>&amp;lt;&#233;&nbsp;1 < 2</p>", "a b cd&lt;é\xa01 < 2"),
@@ -69,6 +84,13 @@ def test_deep_and_long_pages_are_taken_whole():
     assert main_text(f"<article>{f'<p>{FIRST}' * 20_000}") == " ".join([FIRST] * 20_000)
 
 
+@pytest.mark.parametrize("flood", ["<li></li>", "<a ", "<!-- >", "</", "<?", "<a b='"])
+def test_floods_of_markup_take_no_quadratic_time(flood):
+    started = time.process_time()
+    assert main_text(f"<article>{STORY}</article>{'<div>' * 30_000}{flood * 30_000}") == STORY_TEXT
+    assert time.process_time() - started < 10
+
+
 SOUP = [*re.findall("<[^>]*>", "".join(LAYOUTS.values())), *"<>&x ", "<!["]
 
 
