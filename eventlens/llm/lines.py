@@ -1,57 +1,66 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or with a few edits.
 
 Equal lines are first reduced to their earliest occurrence. The distinct lines then go through a
-segment-partition edit join (see `edit_distance`). Only hashes are shuffled for most lines; a text
-follows once its line shares a hash with another. Where a great many lines share a segment, as those
-from one template do, the rest of each is partitioned again before any two are compared.
+segment-partition edit join (see `segment_index`). They are dealt into bands of similar lengths,
+each of which is indexed by one task and probed by its own lines and the slightly longer ones. A
+band that is too large for that is cut into a grid of tiles.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+import math
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.arrays import least_difference
-from eventlens.llm.edit_distance import (
-    PAIRS_CHANGED_PER_EDIT,
-    character_pair_bitmaps,
-    is_within,
-    slots,
-    substring_keys,
-)
-from eventlens.llm.frames import one_row_per_id, stored, unused_name
-from eventlens.llm.postings import Columns, Postings, Shard
-from eventlens.llm.texts import chunks
-from eventlens.llm.tiles import Pairs, compare_within_keys, tile_side
+from eventlens.llm.edit_distance import Threshold
+from eventlens.llm.frames import one_row_per_id, shard_count, shard_items, stored, unused_name
+from eventlens.llm.segment_index import Lines, SegmentIndex
 from eventlens.operators.bloom import BloomFilter, sparse_join
-from eventlens.operators.joins import lookup
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
 _PLACE = ["doc_id", "line"]
-_BYTES_PER_TILE_ROW = 4096
+_LENGTH_CLASSES_PER_DOUBLING = 128
+_INDEXED_CHARS_PER_ITEM = 24
+_PROBING_CHARS_PER_INDEXED = 4
+_WIDEST_BAND = 1.5
 
 
-def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 30) -> DataFrame:
+class _Span(NamedTuple):
+    """A range of line lengths, and the characters of all lines in it."""
+
+    shortest: int
+    longest: int
+    chars: int
+
+
+def dedupe_lines(
+    docs: DataFrame, min_edits: int = 2, min_fuzzy_chars: int = 30, chars_per_edit: int = 10
+) -> DataFrame:
     """`docs` without the lines that repeat earlier ones, whose number is `n_removed_lines`.
 
     Texts are split at line feeds, and lines are ordered by `doc_id` and position. A line repeats
     another if they are equal, or if both have at least `min_fuzzy_chars` code points and lie within
-    `max_edits` insertions, deletions and substitutions; a few edits make any two short lines alike.
-    The earlier line counts even if it is a repeat itself. Blank lines repeat nothing.
+    `max(min_edits, length // chars_per_edit)` insertions, deletions and substitutions, by the
+    length of the shorter one; a few edits make any two short lines alike. The earlier line counts
+    even if it is a repeat itself. Blank lines repeat nothing.
 
     The remaining lines keep their order, and a document that loses all has an empty text. A null
     text stays null. Rows without `doc_id` are left out, and of rows that share one the greatest
     text stays. Other columns pass through.
     """
-    if not 0 <= 2 * max_edits < min_fuzzy_chars:
-        raise ValueError("min_fuzzy_chars must exceed twice max_edits, which cannot be negative")
+    if not 0 <= 2 * min_edits < min_fuzzy_chars:
+        raise ValueError("min_fuzzy_chars must exceed twice min_edits, which cannot be negative")
+    if chars_per_edit < 2:
+        raise ValueError("chars_per_edit must be at least 2")
     docs = one_row_per_id(docs)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    repeats = _repeated_lines(texts, max_edits, min_fuzzy_chars)
+    repeats = _repeated_lines(texts, Threshold(min_edits, chars_per_edit), min_fuzzy_chars)
     removed = unused_name(docs, "removed")
     cuts = stored(repeats.groupBy("doc_id").agg(F.collect_list("line").alias(removed)), "cuts")
 
@@ -68,7 +77,7 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 30)
     return sparse_join(docs, cuts, ["doc_id"], "left").withColumns(changes).drop(removed)
 
 
-def _repeated_lines(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
+def _repeated_lines(texts: DataFrame, threshold: Threshold, min_chars: int) -> DataFrame:
     """The `doc_id` and `line` number of each line that repeats an earlier one."""
     lines, hashed = _lines(texts), F.xxhash64("text")
     counts = lines.groupBy(hashed.alias("hash")).count()
@@ -80,10 +89,7 @@ def _repeated_lines(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
 
     distinct = bloom.surely_not(lines, hashed).unionByName(firsts)
     is_long = F.substring("text", min_chars, 1) != ""
-    entries = stored(_shared_keys(distinct.where(is_long), edits), "segments")
-    concerned = sparse_join(texts, entries.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    entries = stored(sparse_join(_lines(concerned), entries, _PLACE, "inner"), "segment-lines")
-    return equal.union(_similar_to_earlier(entries, edits))
+    return equal.union(_similar_to_earlier(distinct.where(is_long), threshold))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -91,95 +97,73 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", numbered).where(F.ltrim("text", F.lit(" \t\v\f\r")) != "")
 
 
-def _shared_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """The keys under which a line's segment meets another line's segment or substring."""
-    is_segment = np.array([slot.excess == slot.shift == 0 for slot in slots(edits)], np.uint8)
-
-    def post(batch: pa.RecordBatch) -> Columns:
-        keys = substring_keys(batch["text"].to_numpy(zero_copy_only=False), edits)
-        places = {name: np.repeat(batch[name].to_numpy(), len(is_segment)) for name in _PLACE}
-        numbers = np.tile(np.arange(len(is_segment), dtype=np.int16), len(batch))
-        return {"key": keys.ravel(), "slot": numbers, **places}
-
-    def shared(shard: Shard) -> pa.Table:
-        indexed = shard.is_hot or shard.per_key(np.maximum, is_segment[shard["slot"]]) > 0
-        entries = pa.table({name: shard[name] for name in ("key", *_PLACE, "slot")})
-        return entries.filter(indexed & (shard.counts() > 1))
-
-    return (
-        Postings(lines, post, {"line": np.int32, "slot": np.int16})
-        .by_key(shared, "key long, doc_id long, line int, slot short")
-        .withColumn("slot", _slots(edits)[F.col("slot")])
-        .withColumn("is_segment", F.expr("slot.excess = 0 AND slot.shift = 0"))
-    )
-
-
-def _slots(edits: int) -> Column:
-    fields = (slot._asdict().items() for slot in slots(edits))
-    return F.array(*[F.struct(*[F.lit(n).alias(name) for name, n in slot]) for slot in fields])
-
-
-def _similar_to_earlier(entries: DataFrame, edits: int) -> DataFrame:
-    """Try each key's first line, which settles a flood of variants at once, and then all others."""
-
-    def compare(batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
-        texts = batch["text"].to_pylist()
-        parts = [character_pair_bitmaps(chunk["text"].to_pylist()) for chunk in chunks([batch])]
-        bitmaps = np.concatenate(parts)
-        ranks = np.argsort(np.lexsort((batch["line"].to_numpy(), batch["doc_id"].to_numpy())))
-        is_segment = batch["is_segment"].to_numpy(zero_copy_only=False)
-        found = np.zeros(len(batch), bool)
-        for later, earlier in pairs:
-            kept = (ranks[earlier] < ranks[later]) & (is_segment[later] | is_segment[earlier])
-            later, earlier = later[kept], earlier[kept]
-            kept = least_difference(bitmaps, later, earlier) <= PAIRS_CHANGED_PER_EDIT * edits
-            for row, other in zip(later[kept].tolist(), earlier[kept].tolist()):
-                # Lines are distinct by now, so an equal text is the line itself.
-                if not found[row] and texts[row] != texts[other]:
-                    found[row] = is_within(texts[row], texts[other], edits)
-        yield batch.select(_PLACE).filter(found)
-
-    def repeats(probes: DataFrame, indexed: DataFrame) -> DataFrame:
-        weight = 1 + F.octet_length("text") / _BYTES_PER_TILE_ROW
-        sides = (rows.select("key", *_PLACE, "text", "is_segment") for rows in (probes, indexed))
-        return compare_within_keys(*sides, compare, "doc_id long, line int", weight).distinct()
-
-    first = F.min(F.struct(*_PLACE, "text")).alias("first")
-    heads = entries.groupBy("key").agg(first).selectExpr("key", "first.*", "true AS is_segment")
-    settled = stored(repeats(entries, heads), "similar-lines")
-    marked = sparse_join(entries, settled.withColumn("settled", F.lit(True)), _PLACE, "left")
-    narrowed = _narrowed(marked, edits)
-    return settled.union(repeats(narrowed.where("settled IS NULL"), narrowed))
-
-
-def _narrowed(entries: DataFrame, edits: int) -> DataFrame:
-    """Replace crowded keys by finer ones under which all similar lines still meet.
-
-    Lines that are similar and share a segment are as similar without it, so their `rest` shares a
-    segment too. Each pass may double the entries, and so takes keys twice as crowded.
-    """
-    slot, length = F.col("slot"), F.length("rest") - F.col("slot.excess")
-    start, end = (
-        F.floor(length * (slot.segment + step) / (edits + 1)).cast("int") + slot.shift
-        for step in (0, 1)
+def _similar_to_earlier(lines: DataFrame, threshold: Threshold) -> DataFrame:
+    """The places of those distinct `lines` that lie within the `threshold` of an earlier one."""
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches, held, others = iter(batches), [], []
+        for batch in batches:
+            held.append(batch.filter(batch["indexed"]))
+            if len(held[-1]) < len(batch):
+                others.append(batch.filter(pc.invert(batch["indexed"])))
+                break
+        if not sum(map(len, held)):
+            return
+        indexed = Lines(pa.concat_batches(held))
+        held.clear()
+        pa.default_memory_pool().release_unused()
+        index = SegmentIndex(indexed, threshold)
+        for given in chain([indexed], map(Lines, chain(others, batches))):
+            probing = given.rows["probing"].to_numpy(zero_copy_only=False)
+            for _, probes in given.parts(np.flatnonzero(probing)):
+                index.probe(probes)
+                yield probes.repeats()
+        yield indexed.repeats()
+
+    tiles = _tiles(lines, threshold).sortWithinPartitions(F.desc("indexed"))
+    return tiles.mapInArrow(search, "doc_id long, line int").distinct()
+
+
+def _tiles(lines: DataFrame, threshold: Threshold) -> DataFrame:
+    """A partition per tile. A line is `indexed` in a column of tiles, and `probing` in rows."""
+    length = F.length("text")
+    lines = lines.withColumn("class", F.floor(F.log2(length) * _LENGTH_CLASSES_PER_DOUBLING))
+    sizes = lines.groupBy("class").agg(F.min(length), F.max(length), F.sum(length))
+    classes = {number: _Span(*span) for number, *span in sorted(sizes.collect())}
+
+    spark = lines.sparkSession
+    even_share = math.ceil(sum(span.chars for span in classes.values()) / shard_count(spark))
+    items = shard_items(spark)
+    size = min(max(even_share, items), _INDEXED_CHARS_PER_ITEM * items)
+    routes, tiles = [], 0
+    for band in _bands(classes.values(), size):
+        reach = band.longest + threshold.edits(band.longest)
+        near = {n: span for n, span in classes.items() if band.shortest <= span.shortest <= reach}
+        probing = sum(span.chars for span in near.values()) / _PROBING_CHARS_PER_INDEXED
+        wide, high = math.ceil(band.chars / size), math.ceil(probing / size)
+        routes += [(n, span.longest <= band.longest, tiles, wide, high) for n, span in near.items()]
+        tiles += wide * high
+    grids = spark.createDataFrame(routes, "class long, own boolean, first int, wide int, high int")
+
+    own, wide, high, tile = map(F.col, ("own", "wide", "high", "tile"))
+    column, row = F.pmod(F.hash(*_PLACE), wide), F.pmod(F.hash(*_PLACE[::-1]), high)
+    across = F.sequence(row * wide, (row + 1) * wide - 1)
+    down = F.sequence(column, wide * high - 1, wide)
+    placed = lines.join(F.broadcast(grids), "class").withColumn(
+        "tile", F.explode(F.when(own, F.array_union(across, down)).otherwise(across))
     )
-    finer = F.xxhash64("key", slot.segment, F.substring("rest", start + 1, end - start))
-    alike = F.filter(_slots(edits), lambda other: other.excess == slot.excess)
-
-    finished, most = [], tile_side(entries.sparkSession)
-    entries = entries.withColumn("rest", F.col("text"))
-    while True:
-        entries = entries.withColumn("rest", F.overlay("rest", F.lit(""), start + 1, end - start))
-        sizes = entries.where(F.isnull("settled") & (length > 2 * edits)).groupBy("key").count()
-        crowded = sizes.where(F.col("count") > most).select("key")
-        if not crowded.count():
-            return reduce(DataFrame.unionByName, finished, entries)
-        crowded, most = stored(crowded, "crowded-segments"), 2 * most
-        finished.append(lookup(entries, crowded, ["key"], "left_anti"))
-        split = (
-            lookup(entries, crowded, ["key"], "left_semi")
-            .withColumn("slot", F.explode(alike))
-            .withColumns({"key": finer, "is_segment": F.col("is_segment") & (slot.shift == 0)})
-        )
-        shared = BloomFilter(split.groupBy("key").count().where("count > 1"), F.col("key"))
-        entries = stored(shared.maybe(split, F.col("key")), "finer-segments")
+    roles = {"indexed": own & (tile % wide == column), "probing": F.floor(tile / wide) == row}
+    placed = placed.withColumns(roles).withColumn("tile", F.col("first") + tile)
+    return placed.select("tile", *_PLACE, "text", *roles).repartitionById(max(tiles, 1), "tile")
+
+
+def _bands(classes: Iterable[_Span], size: int) -> list[_Span]:
+    """Merge neighbouring classes while they have similar lengths and at most `size` characters."""
+    bands = []
+    for span in classes:
+        fits = bands and bands[-1].chars + span.chars <= size
+        if fits and span.longest <= _WIDEST_BAND * bands[-1].shortest:
+            bands[-1] = _Span(bands[-1].shortest, span.longest, bands[-1].chars + span.chars)
+        else:
+            bands.append(span)
+    return bands

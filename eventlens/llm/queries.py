@@ -89,8 +89,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one within two edits."""
-    deduplicated = dedupe_lines(read_table(spark, folder, "documents"), max_edits=2)
+    """Each document without the lines that repeat an earlier one within a tenth of its length."""
+    deduplicated = dedupe_lines(read_table(spark, folder, "documents"))
     return deduplicated.select("doc_id", "n_removed_lines", "text")
 
 

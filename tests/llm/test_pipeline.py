@@ -20,6 +20,7 @@ def results(spark, tmp_path_factory):
     texts |= {n: f"{prose(rng, 80)}\n{NOTICE}{'!' * (n - 40)}" for n in (40, 41)}
     texts |= {50: None, 51: "too short", 52: prose(rng, 400).replace(" ", " | ")}
     texts |= {60: texts[0], 70: "\n".join(f"{line} indeed" for line in texts[1].split("\n"))}
+    texts |= {80: texts[3].replace("\n", " ")}
 
     folder = str(tmp_path_factory.mktemp("corpus"))
     docs = documents(spark, texts)
@@ -41,8 +42,8 @@ def results(spark, tmp_path_factory):
     "before, stage, dropped",
     [
         ("input", "quality_rules", [50, 51, 52]),
-        ("quality_rules", "line_dedup", [60, 2, None]),
-        ("line_dedup", "jaccard_join", [70]),
+        ("quality_rules", "line_dedup", [60, 70, 2, None]),
+        ("line_dedup", "jaccard_join", [80]),
         ("source_mixing", "bpe_encoding", []),
     ],
 )
