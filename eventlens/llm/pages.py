@@ -27,6 +27,7 @@ _BLOCKS = _names(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p"
     " pre search section summary table tbody td tfoot th thead tr ul"
 )
+_PARAGRAPHS = _names("blockquote p pre")
 _EMPTY = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names(
     "audio button canvas iframe noscript object script select style svg template textarea title"
@@ -287,8 +288,8 @@ def _select(nodes: list[_Node]) -> list[_Node]:
     scope = next((node for node in path if node.tag in ("article", "main")), nodes[0])
 
     before = nodes[scope.number : path[0].number]
-    chosen = [node for node in before if node.tag == "h1" and node.density][-1:]
-    number = scope.number
+    chosen = [node for node in before if node.tag == "h1" and node.chars > node.link_chars][-1:]
+    number, main_end, around = scope.number, 0, set(path)
     while number < scope.end:
         node = nodes[number]
         if node.density < threshold:
@@ -297,8 +298,13 @@ def _select(nodes: list[_Node]) -> list[_Node]:
         if node is scope and node.tag == "article":
             # The short blocks of a dense article belong to it too.
             return [node]
-        # Links can push the threshold near zero, so a lone block must match the densest part.
-        if node.density_sum or node.density >= path[0].density:
+        if node.tag == "main":
+            main_end = max(main_end, node.end)
+        is_paragraph = node.tag in _PARAGRAPHS and node.parent in around
+        shares_box = node.parent is path[0].parent and node.parent is not nodes[0]
+        is_in_story = number < main_end or is_paragraph or shares_box
+        # Links can push the threshold near zero, so other lone blocks must match the densest part.
+        if is_in_story or node.density_sum or node.density >= path[0].density:
             chosen.append(nodes[node.densest])
         number += 1
     return chosen

@@ -79,6 +79,23 @@ def test_small_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<main><h1>T</h1><p>{}</p>{}<p>{}</p></main>",
+        "<main><h1>T</h1><div>{}</div><div>{}</div><div><p>{}</p></div></main>",
+        "<div><h1>T</h1><p>{}</p>{}<div>{}</div></div>",
+        "<div><h1>T</h1><p>{}</p><div>{}</div><p>{}</p></div>",
+        "<h1>T</h1><p>{}</p>{}<p>{}</p>",
+    ],
+)
+def test_a_lead_and_a_closing_paragraph_stay_beside_a_denser_section(frame):
+    lead, closing, inner = f"{FIRST} {FIRST}", f"{SECOND} {SECOND}", " ".join([FIRST, SECOND] * 2)
+    story = frame.format(lead, f"<section>{f'<p>{inner}</p>' * 5}</section>", closing)
+    page = f"<nav>{LINKS}</nav>{story}<div>© Us</div>"
+    assert main_text(page) == " ".join(["T", lead, *[inner] * 5, closing])
+
+
 def test_deep_and_long_pages_are_taken_whole():
     assert main_text("<div>" * 20_000 + STORY) == STORY_TEXT
     assert main_text(f"<article>{f'<p>{FIRST}' * 20_000}") == " ".join([FIRST] * 20_000)
