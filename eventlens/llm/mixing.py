@@ -3,30 +3,26 @@
 A source that is wanted 1.6 times gives one certain copy of each document. The rest is drawn by
 Pareto order sampling (Rosén, "On sampling with probability proportional to size", 1997): documents
 are ranked by random odds divided by their inclusion odds, and taken in that order until the
-sample has its fixed size in words. No text is shuffled and no source is sorted; the rank at which
-to stop is found from histograms.
+sample has its fixed size in words. No source is sorted; the rank at which to stop is found from
+histograms. All that is known per source is kept in tables, so there may be any number of sources.
+Text is shuffled only if they are too many to broadcast.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from itertools import cycle
+from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from eventlens.llm.frames import stored, total, unused_name
+from eventlens.llm.frames import shard_count, stored, total, unused_name
 from eventlens.llm.texts import WORDS, Texts, with_computed
 
 Source = str | None
 
-MOST_SOURCES = 10_000
-
+_BROADCAST_SOURCES = 10_000
 _RANK_BITS = 48
 _DIGIT_BITS = 12
 _SIZE_CLASSES_PER_DOUBLING = 4
@@ -34,32 +30,42 @@ _SIZE_CLASSES_PER_DOUBLING = 4
 _GREATEST_CHANCE = 1 - 1e-6
 
 
-def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> dict[Source, float]:
-    """Repeat `pattern` over the sources of `docs` in the order of their code points, null last."""
-    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    names = [row.source for row in ordered.take(MOST_SOURCES + 1)]
-    if len(names) > MOST_SOURCES:
-        raise ValueError(f"a mix can have at most {MOST_SOURCES} sources")
-    return dict(zip(names, cycle(pattern)))
+def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
+    """Each `source` with its `weight`: `pattern` repeated in code point order, null last."""
+    spark, order = docs.sparkSession, F.asc_nulls_last("source")
+    dealt = docs.select("source").distinct().repartitionByRange(shard_count(spark), order)
+    names = stored(dealt.withColumn("part", F.spark_partition_id()), "mix-sources")
+    counts = dict(sorted(names.groupBy("part").count().collect()))
+    starts = list(zip(counts, accumulate(counts.values(), initial=0)))
+    parts = F.broadcast(spark.createDataFrame(starts, "part int, start long"))
+    number = F.col("start") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
+    weight = F.lit(list(map(float, pattern)))[number % len(pattern)]
+    return names.join(parts, "part").select("source", weight.alias("weight"))
+
 
+def source_targets(sources: DataFrame, words: float, max_copies: int) -> DataFrame:
+    """Add each source's `target`, its share of `words` by `weight`.
 
-def source_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], words: float, max_copies: int
-) -> dict[Source, Fraction]:
-    """Share `words` by weight. What exceeds `max_copies` of a source is shared among the others."""
-    targets = dict.fromkeys(sizes, Fraction(0))
-    wanted = {source: Fraction(weights[source]) for source in sizes if weights[source] > 0}
-    left, weight_left = Fraction(words), sum(wanted.values())
-    for source in sorted(wanted, key=lambda source: sizes[source] / wanted[source]):
-        targets[source] = min(left * wanted[source] / weight_left, max_copies * sizes[source])
-        left -= targets[source]
-        weight_left -= wanted[source]
-    return targets
+    What exceeds `max_copies` of a source's `size` is shared among the others.
+    """
+    weight, most = F.col("weight"), max_copies * F.col("size")
+    # The words that a unit of weight gets. Each pass raises it, until no further source is full.
+    level, full_before = 0.0, None
+    while True:
+        is_full = (weight > 0) & (most <= level * weight)
+        full, taken, weight_left = sources.agg(
+            F.count_if(is_full), F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, weight))
+        ).first()
+        left = float(words - (taken or 0))
+        if full == full_before or not weight_left:
+            share = F.least(left * weight / (weight_left or 1), most)
+            return sources.withColumn("target", F.when(is_full, most).otherwise(share))
+        level, full_before = max(level, left / weight_left), full
 
 
 def plan_mix(
     docs: DataFrame,
-    weights: Mapping[Source, float],
+    weights: DataFrame | Mapping[Source, float],
     volume: float = 1.0,
     max_copies: int = 2,
     length_bias: float = 0.5,
@@ -67,6 +73,8 @@ def plan_mix(
 ) -> DataFrame:
     """Add each row's `size` in words, its source's `source_size` and `target`, and its `copies`.
 
+    `weights` is a mapping, or a table with one `weight` for each `source`.
+
     The mix has `volume` times the words of `docs`, shared out by `source_targets`. A document's
     chance of the last, partial copy is proportional to its size to the power of `length_bias`. Each
     source misses its target by at most half of one document, and equal inputs give equal results.
@@ -76,21 +84,27 @@ def plan_mix(
     and count as one document in the bound above. Other columns pass through unless they have one of
     the four names.
     """
-    if len(weights) > MOST_SOURCES or min(weights.values(), default=0) < 0:
-        raise ValueError(f"a mix needs at most {MOST_SOURCES} weights, none of them negative")
+    if isinstance(weights, Mapping):
+        listed = [(source, float(weight)) for source, weight in weights.items()]
+        weights = docs.sparkSession.createDataFrame(listed, "source string, weight double")
+    weights = stored(weights.select("source", F.col("weight").cast("double")), "mix-weights")
+    given = weights.groupBy("source").agg(F.count("*").alias("n"), F.min("weight").alias("weight"))
+    if given.where("n > 1 OR weight IS NULL OR isnan(weight) OR weight < 0").count():
+        raise ValueError("a mix needs one weight for each listed source, none of them negative")
     sized = with_computed(docs, F.col("text"), _count_words, "size long")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     tickets = stored(sized.select("source", "size", draw.alias("draw")), "mix-tickets")
 
-    histograms = _size_histograms(tickets, weights)
-    sizes = {source: sum(words for words, _ in bins) for source, bins in histograms.items()}
-    targets = source_targets(sizes, weights, Fraction(volume) * total(tickets, "size"), max_copies)
-    plans, rests = {}, {}
-    for source, target in targets.items():
-        whole, rests[source] = divmod(float(target), sizes[source] or 1)
-        scale = _chance_scale(histograms[source], rests[source], length_bias)
-        plans[source] = (sizes[source], float(target), int(whole), scale)
-    fields = "size long, target double, whole long, scale double"
+    histograms = stored(_size_histograms(tickets), "mix-histograms")
+    sizes = histograms.groupBy("source").agg(F.sum("words").alias("size"))
+    sources = stored(_by_source(sizes, weights), "mix-sizes")
+    targets = source_targets(sources, volume * total(histograms, "words"), max_copies)
+    target, size = F.col("target"), F.greatest("size", F.lit(1))
+    rest = target % size
+    shares = {"rest": rest, "whole": F.round((target - rest) / size).cast("long")}
+    targets = targets.withColumns(shares)
+    scales = _chance_scales(_by_source(histograms, targets), length_bias)
+    plans = stored(_by_source(targets, scales, "left").fillna(0.0, ["scale"]), "mix-scales")
 
     def rank(draw: Column, plan: Column) -> Column:
         chance = F.least(plan["scale"] * F.pow("size", length_bias), F.lit(_GREATEST_CHANCE))
@@ -98,11 +112,11 @@ def plan_mix(
         ratio = draw * (1 - chance) / (draw * (1 - chance) + chance * (1 - draw))
         return F.floor(ratio * (2**_RANK_BITS - 1))
 
-    ranked = _with_source_values(tickets.where("size > 0"), plans, "plan", fields).select(
+    ranked = _with_source_values(tickets.where("size > 0"), plans, "plan").select(
         "source", "size", rank(F.col("draw"), F.col("plan")).alias("rank")
     )
-    stops = _stopping_ranks(ranked, rests)
-    plans = {source: (*plan, stops[source]) for source, plan in plans.items()}
+    stops = _stopping_ranks(ranked, plans)
+    plans = stored(_by_source(plans, stops, "left").fillna(0, ["stop"]), "mix-plans")
 
     name = unused_name(sized, "plan")
     plan = F.col(name)
@@ -112,7 +126,7 @@ def plan_mix(
         "target": plan["target"],
         "copies": F.when(plan.isNotNull() & (F.col("size") > 0), copies).otherwise(0),
     }
-    planned = _with_source_values(sized, plans, name, f"{fields}, stop long")
+    planned = _with_source_values(sized, plans, name)
     return planned.withColumns(added).drop(name)
 
 
@@ -126,65 +140,62 @@ def _count_words(column: pa.Array) -> dict:
     return {"size": np.diff(Texts(column).tokens(WORDS).offsets)}
 
 
-def _with_source_values(
-    rows: DataFrame, values: Mapping[Source, tuple], name: str, fields: str
-) -> DataFrame:
-    """Add the struct `name` with the values of each row's source, or null if it has none."""
-    schema = StructType.fromDDL(f"source string, {name} struct<{fields}>")
-    listed = pa.table([list(values), list(values.values())], schema=to_arrow_schema(schema))
-    table = rows.sparkSession.createDataFrame(listed, schema)
-    same_source = rows["source"].eqNullSafe(table["source"])
-    return rows.join(F.broadcast(table), same_source, "left").drop(table["source"])
-
-
-def _size_histograms(
-    tickets: DataFrame, weights: Mapping[Source, float]
-) -> dict[Source, list[tuple[int, float]]]:
-    """For each weighted source, the words and the mean size of each class of similar sizes."""
-    marked = _with_source_values(tickets, dict.fromkeys(weights, (True,)), "mark", "listed boolean")
+def _by_source(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    key = unused_name(rows, "listed_source")
+    same_source = F.col("source").eqNullSafe(F.col(key))
+    return rows.join(table.withColumnRenamed("source", key), same_source, how).drop(key)
+
+
+def _with_source_values(rows: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Add the struct `name` with the stored `values` of each row's source, or null if it has none.
+
+    A few sources are built into the plan and broadcast; more are joined like any table.
+    """
+    table = values.select("source", F.struct(*values.drop("source").columns).alias(name))
+    if values.count() <= _BROADCAST_SOURCES:
+        table = F.broadcast(rows.sparkSession.createDataFrame(table.toArrow(), table.schema))
+    return _by_source(rows, table, "left")
+
+
+def _size_histograms(tickets: DataFrame) -> DataFrame:
+    """For each source, the `words` and the `mean` size of each class of similar sizes."""
     size_class = F.floor(F.log2(F.col("size") + 1) * _SIZE_CLASSES_PER_DOUBLING)
-    classes = marked.where("mark.listed").groupBy("source", size_class)
-    histograms = defaultdict(list)
-    for source, _, words, count in classes.agg(F.sum("size"), F.count("*")).collect():
-        histograms[source].append((words, words / count))
-    return histograms
+    classes = tickets.groupBy("source", size_class.alias("class"))
+    return classes.agg(F.sum("size").alias("words"), F.avg("size").alias("mean"))
 
 
-def _chance_scale(histogram: list[tuple[int, float]], wanted: float, length_bias: float) -> float:
-    """The factor on `size ** length_bias` at which chances, capped at 1, yield `wanted` words."""
-    classes = sorted((size**length_bias, words) for words, size in histogram if words)
-    scale = 0.0
-    while classes:
-        scale = wanted / math.fsum(measure * words for measure, words in classes)
-        if scale * classes[-1][0] <= 1:
-            break
-        wanted -= classes.pop()[1]
-    return scale
+def _chance_scales(classes: DataFrame, length_bias: float) -> DataFrame:
+    """The `scale` on `size ** length_bias` at which chances, capped at 1, yield `rest` words."""
+    measure, words = F.pow("mean", length_bias), F.col("words")
+    upwards = Window.partitionBy("source").orderBy(measure, "class")
+    certain = F.sum(words).over(Window.partitionBy("source")) - F.sum(words).over(upwards)
+    scale = (F.col("rest") - certain) / F.sum(measure * words).over(upwards)
+    # Taking too many or too few classes as certain overrates the yield, and so lowers the scale.
+    tried = classes.where(words > 0).withColumn("scale", scale)
+    return tried.groupBy("source").agg(F.max("scale").alias("scale"))
 
 
-def _stopping_ranks(ranked: DataFrame, wanted: Mapping[Source, float]) -> dict[Source, int]:
-    """For each source, the rank below which the words come nearest to those `wanted`.
+def _stopping_ranks(ranked: DataFrame, plans: DataFrame) -> DataFrame:
+    """For each source with a `rest`, the rank `stop` below which the words come nearest to it.
 
     Each pass fixes one more digit of the rank of the document that crosses the mark.
     """
-    stops = dict.fromkeys(wanted, 0)
-    searching = {source: (0, words) for source, words in wanted.items() if words}
+    searching = plans.where("rest > 0").selectExpr("source", "0L AS prefix", "rest AS wanted")
     summary = F.sum("size").alias("words"), F.min("rank").alias("low"), F.max("rank").alias("high")
     reached = F.sum("words").over(Window.partitionBy("source").orderBy("prefix"))
-    shift = _RANK_BITS
-    while searching:
+    stop = F.expr("low + CAST(2 * lacking >= words AS long) AS stop")
+    stops, shift = [], _RANK_BITS
+    while True:
         shift -= _DIGIT_BITS
         cells = (
-            _with_source_values(ranked, searching, "search", "prefix long, wanted double")
+            _with_source_values(ranked, searching, "search")
             .where(F.shiftright("rank", shift + _DIGIT_BITS) == F.col("search.prefix"))
             .groupBy("source", "search.wanted", F.shiftright("rank", shift).alias("prefix"))
             .agg(*summary)
             .withColumn("lacking", F.col("wanted") - (reached - F.col("words")))
         )
-        searching = {}
-        for cell in cells.where("0 < lacking AND lacking <= words").collect():
-            if cell.low == cell.high:
-                stops[cell.source] = cell.low + (2 * cell.lacking >= cell.words)
-            else:
-                searching[cell.source] = (cell.prefix, cell.lacking)
-    return stops
+        crossing = stored(cells.where("0 < lacking AND lacking <= words"), "mix-crossings")
+        stops.append(crossing.where("low = high").select("source", stop))
+        searching = crossing.where("low < high").selectExpr("source", "prefix", "lacking AS wanted")
+        if searching.isEmpty():
+            return reduce(DataFrame.unionByName, stops)

@@ -18,15 +18,21 @@ def docs(spark):
 
 
 def test_weights_follow_code_points_with_null_last(docs):
-    weights = cycled_weights(docs, (5, 2, 1))
+    weights = dict(cycled_weights(docs, (5, 2, 1)).orderBy(F.asc_nulls_last("source")).collect())
     assert list(weights) == ["Z", "blank", "hot", "é", "￿", "😀", None]
     assert list(weights.values()) == [5, 2, 1, 5, 2, 1, 5]
 
 
-def test_excess_is_shared_again_until_no_source_is_above_its_cap():
+def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
     sizes, weights = {"a": 10, "b": 40, "c": 100, "d": 50}, {"a": 5, "b": 2, "c": 1, "d": 0}
-    assert source_targets(sizes, weights, 225, 2) == {"a": 20, "b": 80, "c": 125, "d": 0}
-    assert source_targets(sizes, weights, 999, 2) == {"a": 20, "b": 80, "c": 200, "d": 0}
+    rows = [(source, sizes[source], weights[source]) for source in sizes]
+    sources = spark.createDataFrame(rows, ["source", "size", "weight"])
+
+    def targets(words: int) -> dict:
+        return dict(source_targets(sources, words, 2).select("source", "target").collect())
+
+    assert targets(225) == {"a": 20, "b": 80, "c": 125, "d": 0}
+    assert targets(999) == {"a": 20, "b": 80, "c": 200, "d": 0}
 
 
 @pytest.mark.parametrize("volume", [0.2, 1.5])
@@ -46,6 +52,20 @@ def test_every_source_is_within_half_a_document_of_its_target(docs, volume):
     assert_same_rows(plan_mix(docs.repartition(5), weights, volume), planned)
 
 
+def test_a_corpus_with_a_source_per_site_is_mixed_whole(large_spark):
+    sites = 12_000
+    docs = large_spark.range(4 * sites).selectExpr(
+        "id AS doc_id",
+        "'a b c' AS text",
+        f"nullif(format_string('site%05d', id % {sites}), 'site{sites - 1}') AS source",
+    )
+    planned = plan_mix(docs, cycled_weights(docs, (5, 2, 1)), 1.5)
+    taken = planned.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")))
+    names = [*(f"site{n:05d}" for n in range(sites - 1)), None]
+    shares = [(24.0, 24), (20.0, 21), (10.0, 9)]
+    assert_same_rows(taken, [(name, *shares[n % 3]) for n, name in enumerate(names)])
+
+
 @pytest.mark.parametrize("length_bias, ratio", [(0, 1), (0.5, 2), (1, 4)])
 def test_chances_follow_the_size(docs, length_bias, ratio):
     planned = plan_mix(docs.where("source = 'hot'"), {"hot": 1}, 0.5, length_bias=length_bias)
