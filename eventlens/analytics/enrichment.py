@@ -14,6 +14,7 @@ from eventlens.analytics.dimensions import (
     with_current,
 )
 from eventlens.functions import rules
+from eventlens.operators.blocks import Blocks
 from eventlens.operators.bloom import sparse_join
 from eventlens.operators.hot_keys import HotKeys
 from eventlens.operators.joins import lookup, require_unique
@@ -27,6 +28,7 @@ from eventlens.workspace import materialize
 
 _VERSIONED_BY = {"dim_user": "user_id", "dim_session": "session_id", "dim_product": "product_id"}
 _DIMENSION_TABLES = (*_VERSIONED_BY, "dim_category")
+_EVENT_ORDER = ("user_id", "session_id", "product_id", "event_timestamp")
 
 BUCKET_BYTES = 64 * 2**20
 _MOST_BUCKETS = 2**16
@@ -148,8 +150,7 @@ def enrich_events(events: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     Null and unknown ids give nulls; no event is lost or repeated. `events` may be a stream.
     """
-    joined = _join_dimensions(events, dimensions, dimensions.sessions.current(), ["session_id"])
-    return joined.select(*ENRICHED_EVENT.names)
+    return _join_dimensions(events, dimensions).select(*ENRICHED_EVENT.names)
 
 
 def flat_events(
@@ -162,36 +163,37 @@ def flat_events(
     arranged for writing. It and the columns in `keep` are passed through.
     """
     period = [per] if per else []
-    session = ["session_id", *period]
-    totals = events.groupBy(*session).agg(*rules.session_total_columns())
-    # Totals ride along with the session details, which saves one join of all events.
-    sessions = totals.join(dimensions.sessions.current(), "session_id", "left")
-    joined = _join_dimensions(events, dimensions, sessions, session, per)
+    joined = _join_dimensions(events, dimensions, rules.session_total_columns(), per)
     return joined.select(*period, *FLAT_EVENT.names, *keep)
 
 
 def _join_dimensions(
-    events: DataFrame,
-    dimensions: Dimensions,
-    sessions: DataFrame,
-    session_keys: list[str],
-    cluster_by: str | None = None,
+    events: DataFrame, dimensions: Dimensions, totals: Sequence[Column] = (), per: str | None = None
 ) -> DataFrame:
-    """All shuffles come before the broadcast joins, while the rows are still narrow."""
+    """Stored events are shuffled once at most, while they are still narrow."""
+    session = ["session_id", per] if per else ["session_id"]
+    sessions = dimensions.sessions.current()
+    tables = [(each.current(), [each.key]) for each in (dimensions.users, dimensions.products)]
+    summed = sessions
+    if totals:
+        # Totals ride along with the session details, which saves one join of all events.
+        summed = events.groupBy(*session).agg(*totals).join(sessions, "session_id", "left")
     small, large = [], []
-    for table, keys in [
-        (sessions, session_keys),
-        (dimensions.users.current(), ["user_id"]),
-        (dimensions.products.current(), ["product_id"]),
-    ]:
+    for table, keys in [(summed, session), *tables]:
         (small if is_small(table) else large).append((table, keys))
 
-    joined = events
-    for (table, keys), hot in zip(large, HotKeys.for_each(events, [keys for _, keys in large])):
-        joined = lookup(joined, table, keys, hot=hot)
-    if cluster_by:
-        joined = clustered_by(joined, cluster_by)
-    for table, keys in small:
+    if events.isStreaming or len(large) + bool(per) <= 1:
+        joined, left = clustered_by(events, per) if per else events, large + small
+    else:
+        blocks = Blocks(events, _EVENT_ORDER, per)
+
+        def answer(table: DataFrame, keys: list[str]) -> DataFrame:
+            if keys == session:
+                return blocks.wanted(keys, *totals).join(sessions, "session_id", "left")
+            return blocks.wanted(keys).join(table, keys)
+
+        joined, left = blocks.joined([(answer(table, keys), keys) for table, keys in large]), small
+    for table, keys in left:
         joined = lookup(joined, table, keys)
     return joined.withColumns(
         {
