@@ -61,3 +61,10 @@ def test_a_repair_shuffles_its_events_once(shop, tmp_path, monkeypatch):
     monkeypatch.setattr(flat_history, "replace_partitions", lambda rows, *_: written.append(rows))
     flat_history.FlatHistory(shop.spark, str(tmp_path)).repair(shop.events, Dimensions.of(shop))
     _assert_one_narrow_shuffle(*written)
+
+
+def test_a_backfill_shuffles_its_events_once(shop, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(flat_history, "replace_partitions", lambda rows, *_: written.append(rows))
+    flat_history.FlatHistory(shop.spark, str(tmp_path)).backfill(shop.events, Dimensions.of(shop))
+    _assert_one_narrow_shuffle(*written)
