@@ -1,9 +1,10 @@
 """How shoppers move from looking at products to buying them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.analytics.dimensions import with_current
+from eventlens.functions.keys import sort_lead
 from eventlens.functions.rules import ADD_TO_CART, PURCHASE, VIEW, is_type, present, time_of
 from eventlens.functions.time import HOUR, MICROSECOND, SECOND, periods_between
 from eventlens.operators.absorption import success_chances
@@ -90,16 +91,11 @@ def product_conversion_chain(events: DataFrame, tolerance: float = 1e-4) -> Data
     success or exit; all paths together make an absorbing Markov chain. `tolerance` is the largest
     relative error.
     """
-    in_session = events.where(present("session_id"))
-    first_purchases = (
-        in_session.where(is_type(PURCHASE))
-        .groupBy("session_id")
-        .agg(F.min("event_timestamp").alias("purchased_at"))
-    )
-    views = in_session.where(is_type(VIEW) & present("product_id"))
-    hot = HotKeys(views, ["session_id"])
-    pages = views.select("session_id", "event_timestamp", "product_id").distinct()
-    path = lookup(pages, first_purchases, ["session_id"], hot=hot).where(
+    viewed = F.when(is_type(VIEW), F.col("product_id"))
+    rows = events.where(present("session_id") & (is_type(PURCHASE) | viewed.isNotNull()))
+    rows = rows.select("session_id", "event_timestamp", viewed.alias("product_id"))
+    hot = HotKeys(rows, ["session_id"])
+    path = _views_with_first_purchase(rows, hot).where(
         "purchased_at IS NULL OR event_timestamp < purchased_at"
     )
     in_time = KeyedOrder.by_time(hot, "event_timestamp")
@@ -107,3 +103,16 @@ def product_conversion_chain(events: DataFrame, tolerance: float = 1e-4) -> Data
         "product_id AS state", "next.product_id AS target", "purchased_at IS NOT NULL AS success"
     )
     return success_chances(moves, tolerance).toDF("product_id", "views", "purchase_probability")
+
+
+def _views_with_first_purchase(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """The distinct views with their session's `purchased_at`. Purchases have no `product_id`."""
+    is_view = present("product_id")
+    first_purchase = F.min(F.when(~is_view, F.col("event_timestamp")))
+    if hot.pieces is None:
+        # Whole sessions fit in a task, so one shuffle serves this and the ordering that follows.
+        session = Window.partitionBy(sort_lead("session_id"), "session_id")
+        distinct = rows.repartition("session_id").distinct()
+        return distinct.withColumn("purchased_at", first_purchase.over(session)).where(is_view)
+    purchases = rows.where(~is_view).groupBy("session_id").agg(first_purchase.alias("purchased_at"))
+    return lookup(rows.where(is_view).distinct(), purchases, ["session_id"], hot=hot)

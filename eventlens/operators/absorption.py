@@ -8,14 +8,14 @@ walk.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.hot_keys import HotKeys
-from eventlens.operators.joins import lookup
+from eventlens.operators.joins import lookup, repeated_lookups
 from eventlens.workspace import Passes, materialize
 
 _FIRST_CYCLE_STEPS = 24
@@ -44,14 +44,15 @@ def success_chances(moves: DataFrame, tolerance: float) -> DataFrame:
     visits = tallies.groupBy("state").agg(F.expr("sum(onward + endings) AS visits"))
     steps = _skip_corridors(_step_chances(tallies))
 
-    # Lengths whose residuals are at most 1/2 are at least half the true ones.
-    for lengths in _approximations(steps, F.lit(1.0), 0.5):
-        if lengths.where("abs(residual) > 0.5").isEmpty():
-            break
-    lengths = lengths.selectExpr("state", "2 * value AS length")
-    for chances in _approximations(steps, F.sum("win"), 0):
-        if _is_settled(chances.join(lengths, "state"), tolerance):
-            break
+    with repeated_lookups(steps.drop("win"), ["target"]) as follow:
+        # Lengths whose residuals are at most 1/2 are at least half the true ones.
+        for lengths in _approximations(steps, follow, F.lit(1.0), 0.5):
+            if lengths.where("abs(residual) > 0.5").isEmpty():
+                break
+        lengths = lengths.selectExpr("state", "2 * value AS length")
+        for chances in _approximations(steps, follow, F.sum("win"), 0):
+            if _is_settled(chances.join(lengths, "state"), tolerance):
+                break
     chance = F.greatest(F.least("value", F.lit(1.0)), F.lit(0.0))
     return visits.join(chances, "state").select("state", "visits", chance.alias("chance"))
 
@@ -96,46 +97,47 @@ def _skip_corridors(steps: DataFrame) -> DataFrame:
         steps = onward.withColumns(changed).select(*steps.columns)
 
 
-def _approximations(steps: DataFrame, reward: Column, enough: float) -> Iterator[DataFrame]:
+def _approximations(
+    steps: DataFrame, follow: Callable[[DataFrame], DataFrame], reward: Column, enough: float
+) -> Iterator[DataFrame]:
     """Ever better solutions of value = reward + moves x value, with each state's `residual`.
 
-    `reward` is an aggregate over a state's steps. A cycle also ends once the residuals' norm is
-    small `enough`. Only the newest solution stays readable.
+    `follow` joins the steps to a table of targets, and `reward` is an aggregate over a state's
+    steps. A cycle also ends once the residuals' norm is small `enough`. Only the newest solution
+    stays readable.
     """
-    passes, hot = Passes(steps.sparkSession, "chances"), HotKeys(steps, ["target"])
+    passes = Passes(steps.sparkSession, "chances")
 
     def with_image(states: DataFrame, vector: Column) -> DataFrame:
-        """Store the states with `vector` and its `image`, which is vector - moves x vector."""
+        """Store the states with the `image` of a vector, which is vector - moves x vector."""
         states = states.withColumn("vector", vector)
-        reached = lookup(steps, states.selectExpr("state AS target", "vector"), ["target"], hot=hot)
+        reached = follow(states.selectExpr("state AS target", "vector"))
         moved = reached.groupBy("state").agg(F.expr("sum(move * vector) AS image"))
         joined = states.drop("image").join(moved, "state")
-        return passes.store(joined.withColumn("image", F.col("vector") - F.col("image")))
+        return passes.store(joined.withColumn("image", F.expr("vector - image")).drop("vector"))
 
     states = steps.groupBy("state").agg(reward.alias("reward"))
     states = passes.store(states.selectExpr("*", "0D AS value", "reward AS residual"))
     most_steps = _FIRST_CYCLE_STEPS
     while True:
         yield states
-        nothing = F.array().cast("array<double>")
-        states = states.withColumns({"vectors": nothing, "images": nothing})
+        states = states.withColumn("images", F.array().cast("array<double>"))
+        # Each vector is a mix of the residual and the earlier images, so only the mix is kept.
+        mixes = np.eye(most_steps + 1)
         for step in count():
             states = with_image(states, F.col("images")[step - 1] if step else F.col("residual"))
             start, length, overlaps, weights, left = _projections(states)
             if step == most_steps or left <= max(start * _CYCLE_GAIN, enough) or not length:
                 break
             # Images are kept orthogonal, and each vector stays the one that has that image.
-            states = states.withColumns(
-                {
-                    f"{name}s": F.array_append(
-                        f"{name}s", (F.col(name) - _combination(f"{name}s", overlaps)) / length
-                    )
-                    for name in ("vector", "image")
-                }
-            )
+            image = (F.col("image") - _combination(F.col("images"), overlaps)) / length
+            states = states.withColumn("images", F.array_append("images", image))
+            mixes[step] = (mixes[step] - overlaps @ mixes[:step]) / length
         if left > start / 10:
             most_steps *= 2
-        improved = (F.col("value") + _combination("vectors", weights)).alias("value")
+        mix = (weights @ mixes[:step, : step + 1]).tolist()
+        change = _combination(F.array_prepend("images", F.col("residual")), mix)
+        improved = (F.col("value") + change).alias("value")
         states = with_image(states.select("state", "reward", improved), F.col("value"))
         states = states.selectExpr("state", "reward", "value", "reward - image AS residual")
 
@@ -156,7 +158,7 @@ def _projections(states: DataFrame) -> tuple[float, float, list, list, float]:
     return math.sqrt(residual.axis), math.sqrt(image.axis), overlaps, weights, math.sqrt(left)
 
 
-def _combination(vectors: str, weights: list[float]) -> Column:
+def _combination(vectors: Column, weights: list[float]) -> Column:
     factors = F.expr(f"array({', '.join(f'{weight!r}D' for weight in weights)})")
     terms = F.zip_with(vectors, factors.cast("array<double>"), lambda value, weight: value * weight)
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -1,14 +1,19 @@
 """Key lookups that hold up when one key, or null, covers much of the data."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.keys import needs_sort_lead, sort_lead
 from eventlens.operators.hot_keys import HotKeys
-from eventlens.operators.sizing import is_small
+from eventlens.operators.sizing import estimated_bytes, is_small
 from eventlens.schemas import TIME
+from eventlens.workspace import cached
+
+_HELD_PARTITION_BYTES = 64 * 2**20
 
 
 def lookup(
@@ -53,6 +58,35 @@ def salted_join(
     return rows.join(table, [*extra_keys, *keys], how).drop(*extra_keys)
 
 
+@contextmanager
+def repeated_lookups(
+    rows: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that left-joins stored `rows` to one table after another, as `lookup` would.
+
+    Large rows are shuffled and sorted once and cached like that, so only the tables move.
+    """
+    hot = HotKeys(rows, keys)
+    if is_small(rows):
+        yield lambda table: lookup(rows, table, keys, hot=hot)
+        return
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, math.ceil(estimated_bytes(rows) / _HELD_PARTITION_BYTES))
+    if hot.pieces is not None:
+        rows, keys = rows.withColumn("_salt", F.pmod(F.hash("*"), hot.pieces)), [*keys, "_salt"]
+
+    def join(table: DataFrame) -> DataFrame:
+        if hot.pieces is not None:
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
+        dealt = table.repartition(partitions, *keys).hint("merge")
+        return held.join(dealt, list(keys), "left").drop("_salt")
+
+    with cached(rows.repartition(partitions, *keys).sortWithinPartitions(*keys)) as held:
+        # Spark knows how a cache is partitioned only once it is filled.
+        held.count()
+        yield join
+
+
 def null_safe_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", unique: bool = False
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from eventlens.analytics import products
 from eventlens.analytics.enrichment import Dimensions, enrich_events, session_totals
 from eventlens.functions.rules import event_date
 from eventlens.operators.calendar import lookback, on_dates
@@ -104,6 +105,12 @@ def test_the_funnel_shuffles_and_sorts_once(spark, small_tables):
     assert _count(plan, "Exchange") == _count(plan, "Sort") == 1
 
 
+def test_the_moves_between_products_take_one_shuffle(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(products, "success_chances", lambda moves, tolerance: moves)
+    plan = _plan(behaviour.product_conversion_chain(spark, small_tables))
+    assert _count(plan, "Exchange") == 1
+
+
 def test_a_message_is_parsed_once_and_without_python(spark, small_tables):
     plan = _plan(ingest.ingest_decode(spark, small_tables))
     assert plan.count("from_json(") == 1

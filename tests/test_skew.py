@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.hot_keys import HotKeys
-from eventlens.operators.joins import lookup, null_safe_lookup, require_unique
+from eventlens.operators.joins import lookup, null_safe_lookup, repeated_lookups, require_unique
 from eventlens.operators.ordered import KeyedOrder, as_of_join
 from eventlens.operators.quantiles import exact_percentiles
 from eventlens.operators.ranking import latest_by_key
@@ -63,6 +63,16 @@ def test_lookup_equals_a_plain_join(large_spark, readings, how):
     assert_same_rows(lookup(readings, table, ["key"], how), readings.join(table, "key", how))
 
 
+def test_repeated_lookups_equal_plain_joins_without_moving_the_rows_again(large_spark, readings):
+    with repeated_lookups(readings, ["key"]) as look_up:
+        for rows in ([("hot", 1), ("k1", 2), (None, 3)], [("k2", 4), ("k99", 5)]):
+            table = frame(large_spark, rows, "key string, n int")
+            joined = look_up(table)
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "InMemoryTableScan" in plan and "ENSURE_REQUIREMENTS" not in plan
+            assert_same_rows(joined, readings.join(table, "key", "left"))
+
+
 def test_lookup_matches_integers_of_different_width(large_spark):
     rows = frame(large_spark, [(1,)] * 100 + [(2,), (3,)], "key int")
     table = frame(large_spark, [(1, "a"), (2, "b")], "key long, name string")
