@@ -14,6 +14,7 @@ from eventlens.analytics.enrichment import Dimensions
 from eventlens.jobs import flat_history
 from eventlens.operators.blocks import BLOCK_ROWS_SETTING, Blocks
 from eventlens.sources.tables import Shop
+from eventlens.streaming.enrich import LandingDimensions, LiveEnrichment
 from tests.comparison import assert_same_rows
 from tests.made_up_shop import frame
 
@@ -68,3 +69,11 @@ def test_a_backfill_shuffles_its_events_once(shop, tmp_path, monkeypatch):
     monkeypatch.setattr(flat_history, "replace_partitions", lambda rows, *_: written.append(rows))
     flat_history.FlatHistory(shop.spark, str(tmp_path)).backfill(shop.events, Dimensions.of(shop))
     _assert_one_narrow_shuffle(*written)
+
+
+def test_a_batch_is_shuffled_once_while_dimensions_land(shop, tmp_path, monkeypatch):
+    landing, written = LandingDimensions(lambda: Dimensions.of(shop)), []
+    job = LiveEnrichment(shop.spark, str(tmp_path), landing)
+    monkeypatch.setattr(job.table, "append", lambda rows, _: written.append(rows))
+    job.write(shop.events, "0")
+    _assert_one_narrow_shuffle(*written)
