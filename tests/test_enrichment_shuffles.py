@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.analytics.enrichment import Dimensions
+from eventlens.analytics.enrichment import Dimensions, enrich_events
 from eventlens.jobs import flat_history
 from eventlens.operators.blocks import BLOCK_ROWS_SETTING, Blocks
 from eventlens.sources.tables import Shop
@@ -77,3 +77,7 @@ def test_a_batch_is_shuffled_once_while_dimensions_land(shop, tmp_path, monkeypa
     monkeypatch.setattr(job.table, "append", lambda rows, _: written.append(rows))
     job.write(shop.events, "0")
     _assert_one_narrow_shuffle(*written)
+
+
+def test_enriched_events_are_shuffled_once(shop):
+    _assert_one_narrow_shuffle(enrich_events(shop.events, Dimensions.of(shop)))
