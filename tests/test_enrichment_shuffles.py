@@ -81,3 +81,13 @@ def test_a_batch_is_shuffled_once_while_dimensions_land(shop, tmp_path, monkeypa
 
 def test_enriched_events_are_shuffled_once(shop):
     _assert_one_narrow_shuffle(enrich_events(shop.events, Dimensions.of(shop)))
+
+
+def test_a_batch_is_shuffled_once_before_and_after_dimensions_are_stored(
+    shop, tmp_path, monkeypatch
+):
+    job, written = LiveEnrichment(shop.spark, str(tmp_path), Dimensions.of(shop)), []
+    monkeypatch.setattr(job.table, "append", lambda rows, _: written.append(rows))
+    for label in "01":
+        job.write(shop.events, label)
+        _assert_one_narrow_shuffle(written.pop())
