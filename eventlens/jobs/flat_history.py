@@ -12,6 +12,7 @@ from eventlens.analytics.enrichment import Dimensions, flat_events
 from eventlens.functions.rules import event_date
 from eventlens.operators.calendar import between_dates, on_dates
 from eventlens.schemas import DATE, FLAT_EVENT, TIME, layout
+from eventlens.session import compact_codec
 from eventlens.sinks.partitions import read_partitions, replace_partitions
 from eventlens.sinks.progress import Progress
 from eventlens.streaming.ingest import PointIngest
@@ -129,7 +130,7 @@ class FlatHistory:
         """Replace the partitions of the given dates, in one Spark job."""
         dated = on_dates(events, dates).withColumn("event_date", event_date())
         rows = flat_events(dated, dimensions, per="event_date", keep=["ingested_at"])
-        replace_partitions(rows, self.path, "event_date")
+        replace_partitions(rows, self.path, "event_date", compact_codec(self.spark))
 
     def _jobs(self, days: Sequence[_Day]) -> list[list[_Day]]:
         jobs, room = [], 0

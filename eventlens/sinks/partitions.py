@@ -6,10 +6,10 @@ from pyspark.sql.types import StructType
 from eventlens import files
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, column: str, codec: str | None = None) -> None:
     """Write the partitions that occur in `rows` and leave all others as they are."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    writer.partitionBy(column).parquet(path, compression=codec)
 
 
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:

@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 from contextlib import redirect_stdout
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.analytics.enrichment import Dimensions, enrich_events
 from eventlens.jobs import flat_history
 from eventlens.operators.blocks import BLOCK_ROWS_SETTING, Blocks
+from eventlens.session import overridden
 from eventlens.sources.tables import Shop
 from eventlens.streaming.enrich import LandingDimensions, LiveEnrichment
 from tests.comparison import assert_same_rows
@@ -28,6 +31,11 @@ def _assert_one_narrow_shuffle(rows: DataFrame) -> None:
     assert not re.search("email#|device_type#|brand#", of_events[0])
 
 
+def _codecs(folder: Path) -> set[str]:
+    footers = [pq.read_metadata(file) for file in folder.rglob("*.parquet")]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 @pytest.fixture
 def shop(large_spark, small_tables):
     return Shop(large_spark, small_tables)
@@ -91,3 +99,14 @@ def test_a_batch_is_shuffled_once_before_and_after_dimensions_are_stored(
     for label in "01":
         job.write(shop.events, label)
         _assert_one_narrow_shuffle(written.pop())
+
+
+@pytest.mark.parametrize(
+    "settings, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_a_backfill_writes_compact_files(spark, small_tables, tmp_path, settings, codec):
+    shop, history = Shop(spark, small_tables), flat_history.FlatHistory(spark, str(tmp_path))
+    with overridden(spark, settings):
+        history.backfill(shop.events, Dimensions.of(shop))
+    assert _codecs(tmp_path) == {codec}
+    assert history.read().count() == shop.events.count()
