@@ -49,10 +49,17 @@ class Dimension:
     def current(self) -> DataFrame:
         return self.reduce(self.rows)
 
-    def stored(self, bucket_bytes: int = BUCKET_BYTES) -> "Dimension":
-        """The current rows, laid out so that looking up a key reads about `bucket_bytes`."""
-        rows = materialize(self.current(), "dimension")
-        buckets = min(estimated_bytes(rows) // bucket_bytes, _MOST_BUCKETS)
+    def stored(self, bucket_bytes: int = BUCKET_BYTES, size: int = 0) -> "Dimension":
+        """The current rows, laid out so that looking up a key reads about `bucket_bytes`.
+
+        Rows whose `size` in bytes is roughly known go straight to their buckets. Others are first
+        written as they are, to measure them.
+        """
+        rows = self.current()
+        if size < 2 * bucket_bytes:
+            rows = materialize(rows, "dimension")
+            size = estimated_bytes(rows)
+        buckets = min(size // bucket_bytes, _MOST_BUCKETS)
         if buckets < 2:
             return Dimension(self.key, rows, lambda rows: rows)
         dealt = rows.withColumn("bucket", self._bucket(buckets))

@@ -78,14 +78,16 @@ class LandingDimensions:
         files, size = set(whole.rows.inputFiles()), estimated_bytes(whole.rows)
         modified = F.unix_micros("_metadata.file_modification_time")
         known, known_size, versions = self._snapshots.get(whole.key), 0, whole
+        held = 0
         if known and known.files <= files:
             names = [path.rpartition("/")[2] for path in files - known.files]
             is_new = F.col("_metadata.file_name").isin(names) | (modified > known.modified_micros)
             known_size, versions = known.size, known.latest.with_rows(whole.rows.where(is_new))
+            held = estimated_bytes(known.latest.rows)
         if size - known_size > max(self._bucket_bytes, math.isqrt(known_size * self._bucket_bytes)):
             latest = replace(versions, reduce=lambda rows: current(rows.drop("bucket"), whole.key))
             with noting_folders() as made:
-                versions = latest.stored(self._bucket_bytes)
+                versions = latest.stored(self._bucket_bytes, held + size - known_size)
             last_change = whole.rows.agg(F.max(modified)).first()[0]
             self._snapshots[whole.key] = _Snapshot(versions, files, size, last_change or 0, made)
             for folder in known.folders if known else ():

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens import workspace
 from eventlens.analytics.enrichment import Dimensions, enrich_events
 from eventlens.jobs import flat_history
 from eventlens.operators.blocks import BLOCK_ROWS_SETTING, Blocks
@@ -110,3 +111,12 @@ def test_a_backfill_writes_compact_files(spark, small_tables, tmp_path, settings
         history.backfill(shop.events, Dimensions.of(shop))
     assert _codecs(tmp_path) == {codec}
     assert history.read().count() == shop.events.count()
+
+
+def test_landed_versions_are_written_only_into_their_buckets(shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
+    whole = Dimensions.of(shop)
+    landed = LandingDimensions(lambda: whole, bucket_bytes=1_000)()
+    folders = {file.parent.name.partition("=")[0] for file in tmp_path.rglob("*.parquet")}
+    assert folders == {"bucket"}
+    assert_same_rows(landed.sessions.current(), whole.sessions.current())
