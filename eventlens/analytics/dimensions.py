@@ -20,9 +20,9 @@ VERSION_ORDER = ("updated_at", "version_id")
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def current(versions: DataFrame, key: str, *columns: str) -> DataFrame:
+def current(versions: DataFrame, key: str, *columns: str, for_join: bool = False) -> DataFrame:
     """Each key with the `columns` (by default all) of its latest version."""
-    return latest_by_key(versions, [key], VERSION_ORDER, columns or None)
+    return latest_by_key(versions, [key], VERSION_ORDER, columns or None, for_join)
 
 
 def with_current(
@@ -44,9 +44,8 @@ def category_parents(categories: DataFrame) -> DataFrame:
 
 def product_catalogue(product_versions: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product's current details with the names of its category and that one's parent."""
-    products = current(
-        product_versions, "product_id", "product_name", "category_id", "price", "brand"
-    )
+    details = ["product_name", "category_id", "price", "brand"]
+    products = current(product_versions, "product_id", *details, for_join=True)
     tree = category_parents(categories)
     named = lookup(products, tree, ["category_id"], hot=HotKeys(product_versions, ["category_id"]))
     return named.select("product_id", "product_name", *tree.columns, "price", "brand")

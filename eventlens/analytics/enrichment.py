@@ -103,10 +103,10 @@ class Dimensions:
         require_unique(categories, "category_id")
 
         def current_users(versions: DataFrame) -> DataFrame:
-            return current(versions, "user_id", "user_name", "email", "region_id")
+            return current(versions, "user_id", "user_name", "email", "region_id", for_join=True)
 
         def current_sessions(versions: DataFrame) -> DataFrame:
-            return current(versions, "session_id", "start_time", "device_type")
+            return current(versions, "session_id", "start_time", "device_type", for_join=True)
 
         def current_products(versions: DataFrame) -> DataFrame:
             return product_catalogue(versions, categories).drop("category_id", "parent_category_id")

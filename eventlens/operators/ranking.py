@@ -14,16 +14,19 @@ def latest_by_key(
     keys: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str] | None = None,
+    for_join: bool = False,
 ) -> DataFrame:
     """Per key, the `columns` (by default all) of the row that is greatest by `order`.
 
     Nulls rank lowest, and a null key is a key like any other. Each task reduces its rows to one
     per key before the shuffle, so a key with very many versions costs no more than the others.
+    With `for_join` the result is partitioned and sorted by the keys alone, as a join on them needs.
     """
     if columns is None:
         columns = [name for name in rows.columns if name not in keys]
     winner = F.max_by(F.struct(*columns), F.struct(*order)).alias("_winner")
-    return rows.groupBy(sort_lead(*keys), *keys).agg(winner).select(*keys, "_winner.*")
+    lead = [] if for_join else [sort_lead(*keys)]
+    return rows.groupBy(*lead, *keys).agg(winner).select(*keys, "_winner.*")
 
 
 def top_per_group(

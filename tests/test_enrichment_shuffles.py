@@ -23,11 +23,14 @@ from tests.comparison import assert_same_rows
 from tests.made_up_shop import frame
 
 
-def _assert_one_narrow_shuffle(rows: DataFrame) -> None:
+def _shuffled_columns(rows: DataFrame) -> list[str]:
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")
-    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan.getvalue(), re.MULTILINE)
-    of_events = [columns for columns in shuffled if "event_type#" in columns]
+    return re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan.getvalue(), re.MULTILINE)
+
+
+def _assert_one_narrow_shuffle(rows: DataFrame) -> None:
+    of_events = [columns for columns in _shuffled_columns(rows) if "event_type#" in columns]
     assert len(of_events) == 1
     assert not re.search("email#|device_type#|brand#", of_events[0])
 
@@ -120,3 +123,9 @@ def test_landed_versions_are_written_only_into_their_buckets(shop, tmp_path, mon
     folders = {file.parent.name.partition("=")[0] for file in tmp_path.rglob("*.parquet")}
     assert folders == {"bucket"}
     assert_same_rows(landed.sessions.current(), whole.sessions.current())
+
+
+def test_current_rows_are_shuffled_only_to_the_blocks_that_need_them(shop):
+    shuffled = _shuffled_columns(enrich_events(shop.events, Dimensions.of(shop)))
+    for detail in ("email#", "device_type#"):
+        assert ["_block#" in columns for columns in shuffled if detail in columns] == [True]
