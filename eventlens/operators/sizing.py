@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+_IMPLAUSIBLE_BYTES = 2**55
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate for a frame that is no larger than its inputs together.
@@ -15,6 +17,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return min(plan.stats().sizeInBytes(), inputs)
 
 
+def has_known_size(rows: DataFrame) -> bool:
+    """False for sources without statistics, such as a topic, which Spark takes to be huge."""
+    return estimated_bytes(rows) < _IMPLAUSIBLE_BYTES
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the frame is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

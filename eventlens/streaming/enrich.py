@@ -13,6 +13,7 @@ from eventlens.analytics.enrichment import BUCKET_BYTES, Dimension, Dimensions,
 from eventlens.files import StagingFolder
 from eventlens.operators.sizing import estimated_bytes
 from eventlens.schemas import ENRICHED_EVENT, EVENT_FACTS
+from eventlens.session import compact_files
 from eventlens.sinks.tables import BatchTable
 from eventlens.streaming.job import TableJob
 from eventlens.workspace import noting_folders
@@ -37,7 +38,9 @@ class LiveEnrichment(TableJob):
         return stream.select(*EVENT_FACTS.names)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.table.append(enrich_events(batch, self._current_dimensions().used_by(batch)), label)
+        enriched = enrich_events(batch, self._current_dimensions().used_by(batch))
+        with compact_files(batch.sparkSession):
+            self.table.append(enriched, label)
         self._batches_written += 1
 
     def _current_dimensions(self) -> Dimensions:

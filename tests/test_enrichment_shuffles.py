@@ -129,3 +129,17 @@ def test_current_rows_are_shuffled_only_to_the_blocks_that_need_them(shop):
     shuffled = _shuffled_columns(enrich_events(shop.events, Dimensions.of(shop)))
     for detail in ("email#", "device_type#"):
         assert ["_block#" in columns for columns in shuffled if detail in columns] == [True]
+
+
+def test_a_batch_that_outweighs_a_dimension_does_not_narrow_it_first(shop):
+    sessions = Dimensions.of(shop).sessions
+    assert len(_shuffled_columns(sessions.used_by(shop.events).current())) == 1
+    of_unknown_size = shop.spark.createDataFrame(shop.events.rdd, shop.events.schema)
+    assert sessions.used_by(of_unknown_size) is not sessions
+
+
+def test_a_live_enrichment_writes_compact_files(spark, small_tables, tmp_path):
+    shop = Shop(spark, small_tables)
+    job = LiveEnrichment(spark, str(tmp_path), Dimensions.of(shop))
+    assert job.drain(shop.stream("customer_events")).read().count() == shop.events.count()
+    assert _codecs(tmp_path) == {"ZSTD"}
