flat_events_late_repair: fetch the repaired dates once

Symptom: Repairing a few dates read the whole event history eight times.
Evidence: On 2,958,836 events, seven scans each read every row to keep the same 457,366, because Parquet skips nothing by a zoneless timestamp.
Fix: Store the events of those dates instead of only their ids, then narrow the dimensions and rebuild from that copy, as the daily job does. A repair reads its source twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2246 -> 1731 s, shuffle 3.82 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.64 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 8600 -> 6196 s, shuffle 26.52 -> 26.83 GB, spill 5.17 -> 4.07 GB, read 33.52 -> 22.34 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 998 -> 1032 MB; with hot keys, at 1 GB of input CPU 1951 -> 2051 s, shuffle 3.83 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.60 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventlens.analytics.enrichment import Dimensions, flat_events
 from eventlens.functions.rules import event_date
 from eventlens.operators.calendar import between_dates, on_dates
-from eventlens.schemas import DATE, FLAT_EVENT, TIME, layout
+from eventlens.schemas import DATE, EVENT_FACTS, FLAT_EVENT, TIME, layout
 from eventlens.session import compact_codec
 from eventlens.sinks.partitions import read_partitions, replace_partitions
 from eventlens.sinks.progress import Progress
@@ -111,8 +111,9 @@ class FlatHistory:
         if not days:
             return []
         touched = on_dates(events, [day.date for day in days])
-        ids = materialize(touched.select("user_id", "session_id", "product_id"), "repaired-ids")
-        return self._build(events, dimensions.used_by(ids), days)
+        # Stored, or every pass over these dates would scan all of a source without `event_date`.
+        touched = materialize(touched.select(*EVENT_FACTS.names, "ingested_at"), "repaired-events")
+        return self._build(touched, dimensions.used_by(touched), days)
 
     def _build(self, events: DataFrame, dimensions: Dimensions, days: Sequence[_Day]) -> list[date]:
         jobs = self._jobs(days)
