@@ -16,7 +16,7 @@ from eventlens.analytics.dimensions import (
 from eventlens.functions import rules
 from eventlens.operators.blocks import Blocks
 from eventlens.operators.bloom import sparse_join
-from eventlens.operators.hot_keys import HotKeys
+from eventlens.operators.hot_keys import HotKeys, Tally, tally_groups
 from eventlens.operators.joins import lookup, require_unique
 from eventlens.operators.ordered import as_of_join
 from eventlens.operators.sizing import estimated_bytes, has_known_size, is_small
@@ -165,21 +165,35 @@ def enrich_events(events: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def flat_events(
-    events: DataFrame, dimensions: Dimensions, per: str | None = None, keep: Sequence[str] = ()
+    events: DataFrame,
+    dimensions: Dimensions,
+    per: str | None = None,
+    keep: Sequence[str] = (),
+    tallies: Mapping[object, Tally] | None = None,
 ) -> DataFrame:
     """Enriched events that also carry their session's totals over the given events.
 
     The totals repeat on every row of a session, so sum them from `session_totals` instead. `per`
     names a column, such as a date, that splits a session's totals and by which the rows come
-    arranged for writing. It and the columns in `keep` are passed through.
+    arranged for writing. It and the columns in `keep` are passed through. `tallies` from
+    `tally_events`, one for each of its values, save a scan.
     """
     period = [per] if per else []
-    joined = _join_dimensions(events, dimensions, rules.session_total_columns(), per)
+    joined = _join_dimensions(events, dimensions, rules.session_total_columns(), per, tallies)
     return joined.select(*period, *FLAT_EVENT.names, *keep)
 
 
+def tally_events(events: DataFrame, per: Column, *aggregates: Column) -> list[tuple]:
+    """Each value of `per` with the `Tally` that `flat_events` takes and any `aggregates`."""
+    return tally_groups(events, _EVENT_ORDER[:1], per, *aggregates)
+
+
 def _join_dimensions(
-    events: DataFrame, dimensions: Dimensions, totals: Sequence[Column] = (), per: str | None = None
+    events: DataFrame,
+    dimensions: Dimensions,
+    totals: Sequence[Column] = (),
+    per: str | None = None,
+    tallies: Mapping[object, Tally] | None = None,
 ) -> DataFrame:
     """Stored events are shuffled once at most, while they are still narrow."""
     session = ["session_id", per] if per else ["session_id"]
@@ -196,7 +210,7 @@ def _join_dimensions(
     if events.isStreaming or len(large) + bool(per) <= 1:
         joined, left = clustered_by(events, per) if per else events, large + small
     else:
-        blocks = Blocks(events, _EVENT_ORDER, per)
+        blocks = Blocks(events, _EVENT_ORDER, per, tallies)
 
         def answer(table: DataFrame, keys: list[str]) -> DataFrame:
             if keys == session:

@@ -1,16 +1,17 @@
 """The flat table over all history, partitioned by event date: backfill and repair."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.analytics.enrichment import Dimensions, flat_events
+from eventlens.analytics.enrichment import Dimensions, flat_events, tally_events
 from eventlens.functions.rules import event_date
 from eventlens.operators.calendar import between_dates, on_dates
+from eventlens.operators.hot_keys import Tally
 from eventlens.schemas import DATE, EVENT_FACTS, FLAT_EVENT, TIME, layout
 from eventlens.session import compact_codec
 from eventlens.sinks.partitions import read_partitions, replace_partitions
@@ -27,6 +28,7 @@ class _Day(NamedTuple):
     date: date
     events: int
     last_arrival: datetime
+    tally: Tally | None = None
 
     @property
     def contents(self) -> str:
@@ -67,7 +69,7 @@ class FlatHistory:
         rebuild: bool = False,
     ) -> list[date]:
         """Build and return the unfinished dates from `first` to `last`; with `rebuild`, all."""
-        days = _days(between_dates(events, first, last))
+        days = _days(between_dates(events, first, last), tallied=True)
         if self.ingested_through() is None:
             self._record_arrivals(days)
         complete = set() if rebuild else self.complete_dates()
@@ -121,16 +123,26 @@ class FlatHistory:
             dimensions = dimensions.stored()
         for job in jobs:
             dates = [day.date for day in job]
+            tallies = {day.date: day.tally for day in job if day.tally}
             self._record_built(dict.fromkeys(dates))
-            self.write_dates(events, dimensions, dates)
+            self.write_dates(events, dimensions, tallies or dates)
             self._record_built({day.date: day.contents for day in job})
             log.info("built %d dates from %s to %s", len(dates), dates[0], dates[-1])
         return [day.date for day in days]
 
-    def write_dates(self, events: DataFrame, dimensions: Dimensions, dates: Sequence[date]) -> None:
-        """Replace the partitions of the given dates, in one Spark job."""
-        dated = on_dates(events, dates).withColumn("event_date", event_date())
-        rows = flat_events(dated, dimensions, per="event_date", keep=["ingested_at"])
+    def write_dates(
+        self,
+        events: DataFrame,
+        dimensions: Dimensions,
+        dates: Sequence[date] | Mapping[date, Tally],
+    ) -> None:
+        """Replace the partitions of the given dates, in one Spark job.
+
+        Dates that come with their tallies are not counted and sampled again.
+        """
+        tallies = dates if isinstance(dates, Mapping) else None
+        dated = on_dates(events, list(dates)).withColumn("event_date", event_date())
+        rows = flat_events(dated, dimensions, "event_date", keep=["ingested_at"], tallies=tallies)
         replace_partitions(rows, self.path, "event_date", compact_codec(self.spark))
 
     def _jobs(self, days: Sequence[_Day]) -> list[list[_Day]]:
@@ -159,7 +171,13 @@ class FlatHistory:
             self._progress.save(ingested_through=newest.isoformat())
 
 
-def _days(events: DataFrame) -> list[_Day]:
-    """The dates with events, in order. The calendar bounds their number."""
+def _days(events: DataFrame, tallied: bool = False) -> list[_Day]:
+    """The dates with events, in order. The calendar bounds their number.
+
+    Having them `tallied` reads one more column, which pays off if most will be built.
+    """
+    if tallied:
+        found = tally_events(events, event_date(), F.max("ingested_at"))
+        return sorted(_Day(day, tally.rows, arrival, tally) for day, tally, arrival in found)
     per_date = events.groupBy(event_date()).agg(F.count("*"), F.max("ingested_at"))
     return sorted(_Day(*row) for row in per_date.collect())

@@ -5,13 +5,13 @@ sends a block one copy of every row that it needs, so a hot key costs no more th
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.hot_keys import HotKeys
+from eventlens.operators.hot_keys import HotKeys, Tally, tally_groups
 from eventlens.schemas import LONG, layout
 
 BLOCK_ROWS_SETTING = "spark.eventlens.blockRows"
@@ -23,16 +23,31 @@ class Blocks:
 
     `period` names a column with few values, such as a date, by which the rows come arranged for
     writing: small periods share a block and large ones are split. The rows are read several times,
-    so they should be stored.
+    so they should be stored. A caller that has the `tallies` of the first of `order` for every
+    period saves one of those scans.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], period: str | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        period: str | None = None,
+        tallies: Mapping[object, Tally] | None = None,
+    ):
         spark = rows.sparkSession
         self._order = [period, *order] if period else list(order)
-        spread, hot = F.xxhash64(order[0]), HotKeys(rows, order[:1])
+        if tallies is None:
+            tallies = dict(tally_groups(rows, order[:1], F.col(period) if period else F.lit(True)))
+        counts = {value: tally.rows for value, tally in tallies.items()}
+        total = sum(counts.values())
+
+        spread, hot = F.xxhash64(order[0]), HotKeys.tallied(rows, order[:1], tallies.values())
         if hot.pieces is not None:
             spread = F.when(hot.pieces > 1, F.xxhash64(*order)).otherwise(spread)
-        placed, total = _placed_by_period(rows, spread, period) if period else _placed(rows, spread)
+        if period:
+            placed = _placed_by_period(rows, spread, period, counts)
+        else:
+            placed = _placed(rows, spread, total)
 
         most_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         self._count = max(math.ceil(total / most_rows), spark.sparkContext.defaultParallelism)
@@ -57,19 +72,19 @@ class Blocks:
         return rows.repartitionById(self._count, "_block")
 
 
-def _placed(rows: DataFrame, spread: Column) -> tuple[DataFrame, int]:
-    """The rows with a place from 0 up to their number as `_block`, and that number."""
-    total = rows.count()
-    return rows.withColumn("_block", F.pmod(spread, max(total, 1))), total
+def _placed(rows: DataFrame, spread: Column, total: int) -> DataFrame:
+    """The rows with a place from 0 up to `total` as `_block`."""
+    return rows.withColumn("_block", F.pmod(spread, max(total, 1)))
 
 
-def _placed_by_period(rows: DataFrame, spread: Column, period: str) -> tuple[DataFrame, int]:
+def _placed_by_period(
+    rows: DataFrame, spread: Column, period: str, counts: Mapping[object, int]
+) -> DataFrame:
     """Like `_placed`, with the places of one period after those of another."""
-    counts = dict(rows.groupBy(period).count().collect())
     spans = rows.sparkSession.createDataFrame(
         list(zip(counts, counts.values(), accumulate(counts.values(), initial=0))),
         layout(_period=rows.schema[period].dataType, _count=LONG, _start=LONG),
     )
     placed = rows.join(F.broadcast(spans), F.col(period).eqNullSafe(F.col("_period")), "left")
     place = F.col("_start") + F.pmod(spread, F.col("_count"))
-    return placed.withColumn("_block", place).drop(*spans.columns), sum(counts.values())
+    return placed.withColumn("_block", place).drop(*spans.columns)

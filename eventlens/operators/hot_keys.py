@@ -5,11 +5,12 @@ A key is hot if it would fill over a quarter of a shuffle partition and has more
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.keys import fingerprint
@@ -20,6 +21,15 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _PIECES_PER_PARTITION = 4
+# A key can be hot through many groups together, so this part of a hot key's rows is worth noting.
+_FREQUENT_PART = 0.1
+
+
+class Tally(NamedTuple):
+    """A group's exact number of `rows`, and the estimated rows of its `frequent` fingerprints."""
+
+    rows: int
+    frequent: dict[int, float]
 
 
 class HotKeys:
@@ -40,6 +50,11 @@ class HotKeys:
         sample = _Sample(rows, key_sets)
         return [cls(rows, keys, sample) for keys in key_sets]
 
+    @classmethod
+    def tallied(cls, rows: DataFrame, keys: Sequence[str], tallies: Collection[Tally]) -> "HotKeys":
+        """The hot values of `keys` by the `tallies` of all groups of `rows`, without a scan."""
+        return cls(rows, keys, _TalliedSample(rows, keys, tallies))
+
     @cached_property
     def pieces(self) -> Column | None:
         """Into how many pieces to split a row's key (1 unless hot), or None if no key is hot."""
@@ -84,3 +99,58 @@ class _Sample:
                 pieces = min(4 ** math.ceil(math.log(excess, 4)), most)
                 found[self._key_sets[key_set]][pieces].append(value)
         return found
+
+
+class _TalliedSample(_Sample):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], tallies: Collection[Tally]):
+        super().__init__(rows, [keys])
+        self._tallies = tallies
+
+    @cached_property
+    def hot_fingerprints(self) -> dict[tuple[str, ...], dict[int, list[int]]]:
+        most, sizes = _most_pieces(self._rows), Counter()
+        for tally in self._tallies:
+            sizes.update(tally.frequent)
+        limit = max(sum(tally.rows for tally in self._tallies) / most, _hot_rows(self._rows))
+        hot = [value for value, size in sizes.items() if size > limit]
+        return {self._key_sets[0]: {most: hot}} if hot else {}
+
+
+def tally_groups(
+    rows: DataFrame, keys: Sequence[str], by: Column, *aggregates: Column
+) -> list[tuple]:
+    """Each of the few values of `by` with its `Tally` of `keys` and any `aggregates`, in one scan.
+
+    As with hot keys, a group has at most four frequent ones per shuffle partition.
+    """
+    hot_rows = _hot_rows(rows)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+
+    # Every row counts for its whole group, under null; a sampled one counts under its key as well.
+    counted = F.when(F.rand(0) < fraction, F.array(F.lit(None), fingerprint(*keys)))
+    is_whole = F.col("_value").isNull()
+    counts = (
+        rows.withColumn("_value", counted)
+        .withColumn("_value", F.explode_outer("_value"))
+        .groupBy(by.alias("_group"), "_value")
+        .agg(F.count("*").alias("count"), *aggregates)
+        .where(is_whole | (F.col("count") > _FREQUENT_PART * hot_rows * fraction))
+    )
+    limit = F.max("count").over(Window.partitionBy("_group")) * fraction / _most_pieces(rows)
+    largest = counts.withColumn("_limit", limit).where(is_whole | F.expr("count > _limit"))
+
+    wholes, frequent = [], defaultdict(dict)
+    for group, value, count, *figures in largest.drop("_limit").collect():
+        if value is None:
+            wholes.append((group, count, figures))
+        else:
+            frequent[group][value] = count / fraction
+    return [(group, Tally(count, frequent[group]), *figures) for group, count, figures in wholes]
+
+
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _most_pieces(rows: DataFrame) -> int:
+    return _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

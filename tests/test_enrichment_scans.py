@@ -4,10 +4,13 @@ from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.analytics.enrichment import Dimensions
 from eventlens.jobs.flat_history import FlatHistory
+from eventlens.operators.hot_keys import HOT_KEY_ROWS_SETTING, HotKeys, tally_groups
 from eventlens.plans.catalog import expected_sql
+from eventlens.session import overridden
 from eventlens.sources.tables import Shop
 from tests.comparison import assert_matches_sql
 
@@ -42,3 +45,37 @@ def test_a_repair_reads_its_source_to_count_and_to_fetch_the_dates(shop, tmp_pat
     assert set() < set(history.repair(events, dimensions)) < history.complete_dates()
     assert scans() == 2
     _assert_is_complete(history, shop)
+
+
+def test_a_backfill_counts_and_samples_its_events_in_one_scan(shop, tmp_path):
+    history = FlatHistory(shop.spark, str(tmp_path))
+    events, scans = _watched(shop.events)
+    history.backfill(events, Dimensions.of(shop))
+    # The others find the ids for each of three dimensions, and fetch the rows.
+    assert scans() == 5
+    assert history.repair(shop.events, Dimensions.of(shop)) == []
+    _assert_is_complete(history, shop)
+
+
+@pytest.mark.parametrize("hot_rows", ["500", "3000"], ids=["each day", "all days together"])
+def test_tallies_count_exactly_and_name_the_hot_keys(large_spark, hot_rows):
+    rows = large_spark.range(30_000).selectExpr(
+        "id",
+        "nullif(id % 3, 2) AS day",
+        "CASE id % 5 WHEN 0 THEN 'guest' WHEN 1 THEN NULL ELSE string(id) END AS user",
+    )
+    with overridden(large_spark, {HOT_KEY_ROWS_SETTING: hot_rows}):
+        found = tally_groups(rows, ["user"], F.col("day"), F.max("id"))
+        assert tally_groups(rows.where("id < 0"), ["user"], F.col("day")) == []
+        pieces = HotKeys.tallied(rows, ["user"], [tally for _, tally, _ in found]).pieces
+    exact = {(0, 10_000, 29_997), (1, 10_000, 29_998), (None, 10_000, 29_999)}
+    assert {(day, tally.rows, last) for day, tally, last in found} == exact
+    split = rows.where(pieces > 1).select("user").distinct()
+    assert {row.user for row in split.collect()} == {"guest", None}
+
+
+def test_many_equally_large_keys_are_not_fetched_as_frequent(large_spark):
+    rows = large_spark.range(10_000).selectExpr("id % 100 AS user")
+    [(_, tally)] = tally_groups(rows, ["user"], F.lit(True))
+    assert tally == (10_000, {})
+    assert HotKeys.tallied(rows, ["user"], [tally]).pieces is None
