stream_enrich: send users to their blocks without a scan

Symptom: Each batch was read and sorted once more only to learn which block holds which user.
Evidence: That stage read all 2,958,836 events, although blocks are chosen by a hash of user_id, which the user table has too.
Fix: A user table of up to 2 MB a block is placed whole by the same hash, idle users included, with hot users sent to every block. Heavier ones, sessions and products send only rows that match an event.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 792 s, shuffle 2.35 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.03 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5976 -> 4398 s, shuffle 20.42 -> 20.21 GB, spill 0.00 -> 0.00 GB, read 30.15 -> 25.17 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1223 -> 814 s, shuffle 2.55 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.01 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -213,9 +213,9 @@ def _join_dimensions(
         blocks = Blocks(events, _EVENT_ORDER, per, tallies)
 
         def answer(table: DataFrame, keys: list[str]) -> DataFrame:
-            if keys == session:
+            if totals and keys == session:
                 return blocks.wanted(keys, *totals).join(sessions, "session_id", "left")
-            return blocks.wanted(keys).join(table, keys)
+            return blocks.addressed(table, keys)
 
         joined, left = blocks.joined([(answer(table, keys), keys) for table, keys in large]), small
     for table, keys in left:

@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.hot_keys import HotKeys, Tally, tally_groups
+from eventlens.operators.sizing import estimated_bytes
 from eventlens.schemas import LONG, layout
 
 BLOCK_ROWS_SETTING = "spark.eventlens.blockRows"
 DEFAULT_BLOCK_ROWS = 500_000
 
+# Unpacked, this much of a stored table about fits the memory page that any hash join takes.
+_LIGHT_BYTES_PER_BLOCK = 2 * 2**20
+
 
 class Blocks:
     """`rows` in blocks that keep equal values of the first of `order` together, unless it is hot.
@@ -36,14 +40,15 @@ class Blocks:
     ):
         spark = rows.sparkSession
         self._order = [period, *order] if period else list(order)
+        self._placing_keys = None if period else [order[0]]
         if tallies is None:
             tallies = dict(tally_groups(rows, order[:1], F.col(period) if period else F.lit(True)))
         counts = {value: tally.rows for value, tally in tallies.items()}
-        total = sum(counts.values())
+        self._total = total = sum(counts.values())
 
-        spread, hot = F.xxhash64(order[0]), HotKeys.tallied(rows, order[:1], tallies.values())
-        if hot.pieces is not None:
-            spread = F.when(hot.pieces > 1, F.xxhash64(*order)).otherwise(spread)
+        hot = HotKeys.tallied(rows, order[:1], tallies.values())
+        self._is_hot = F.lit(False) if hot.pieces is None else hot.pieces > 1
+        spread = F.when(self._is_hot, F.xxhash64(*order)).otherwise(F.xxhash64(order[0]))
         if period:
             placed = _placed_by_period(rows, spread, period, counts)
         else:
@@ -51,15 +56,31 @@ class Blocks:
 
         most_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         self._count = max(math.ceil(total / most_rows), spark.sparkContext.defaultParallelism)
-        block = F.expr(f"int(coalesce(_block div {total // self._count + 1}, 0))")
-        self._rows = placed.withColumn("_block", block)
+        self._block = F.expr(f"int(coalesce(_block div {total // self._count + 1}, 0))")
+        self._rows = placed.withColumn("_block", self._block)
 
     def wanted(self, keys: Sequence[str], *aggregates: Column) -> DataFrame:
         """The distinct `keys` of the rows, with the blocks that hold them and any `aggregates`."""
         return self._rows.groupBy(*keys).agg(F.collect_set("_block").alias("_block"), *aggregates)
 
+    def addressed(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of a `table` by `keys`, with the blocks that may need them.
+
+        Where the key alone decides the block, a light table is placed as the rows are, which saves
+        scanning them for their keys. Hot keys then go to every block.
+        """
+        key = keys[0]
+        # Equal keys hash alike only if they have the same type.
+        hashes_alike = table.schema[key].dataType == self._rows.schema[key].dataType
+        is_light = estimated_bytes(table) <= _LIGHT_BYTES_PER_BLOCK * self._count
+        if not (list(keys) == self._placing_keys and hashes_alike and is_light):
+            return self.wanted(keys).join(table, list(keys))
+        everywhere = F.sequence(F.lit(0), F.lit(self._count - 1))
+        blocks = F.when(self._is_hot, everywhere).otherwise(F.array(self._block))
+        return _placed(table, F.xxhash64(key), self._total).withColumn("_block", blocks)
+
     def joined(self, answers: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-        """Left-join the rows to frames from `wanted`, with columns added, each by its keys."""
+        """Left-join the rows to frames made from `wanted` or `addressed`, each by its keys."""
         # Rows in order compress far better, and hash joins keep the order.
         joined = self._dealt(self._rows).sortWithinPartitions(*self._order)
         for answer, keys in answers:

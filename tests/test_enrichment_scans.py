@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.analytics.enrichment import Dimensions
+from eventlens.analytics.enrichment import Dimensions, enrich_events
 from eventlens.jobs.flat_history import FlatHistory
+from eventlens.operators import blocks
 from eventlens.operators.hot_keys import HOT_KEY_ROWS_SETTING, HotKeys, tally_groups
 from eventlens.plans.catalog import expected_sql
 from eventlens.session import overridden
 from eventlens.sources.tables import Shop
-from tests.comparison import assert_matches_sql
+from eventlens.streaming.enrich import LiveEnrichment
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.made_up_shop import frame
 
 
 def _watched(events: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
@@ -79,3 +82,40 @@ def test_many_equally_large_keys_are_not_fetched_as_frequent(large_spark):
     [(_, tally)] = tally_groups(rows, ["user"], F.lit(True))
     assert tally == (10_000, {})
     assert HotKeys.tallied(rows, ["user"], [tally]).pieces is None
+
+
+def test_events_are_not_scanned_to_find_the_blocks_of_their_users(shop):
+    events, scans = _watched(shop.events)
+    enriched = enrich_events(events, Dimensions.of(shop))
+    assert_matches_sql(enriched, shop.folder, expected_sql("enriched_events"))
+    # For the tally, the session ids, the product ids and the rows.
+    assert scans() == 4
+
+
+def test_a_batch_in_many_blocks_keeps_its_odd_rows(shop, tmp_path):
+    job = LiveEnrichment(shop.spark, str(tmp_path), Dimensions.of(shop))
+    with overridden(shop.spark, {blocks.BLOCK_ROWS_SETTING: "100"}):
+        job.drain(shop.stream("customer_events"))
+    assert_matches_sql(job.read(), shop.folder, expected_sql("stream_enrich"))
+
+
+@pytest.mark.parametrize(
+    "period, key_type, count",
+    [(None, "int", 600), (None, "int", 0), (None, "long", 600), ("day", "int", 600)],
+)
+def test_an_addressed_table_joins_like_a_plain_one(large_spark, period, key_type, count):
+    users = [0] * 40 + [None] * 30 + list(range(1, 51))
+    rows = [(users[n % len(users)], n % 3, n % 500) for n in range(count)]
+    rows = frame(large_spark, rows + rows[:50], "user int, day int, n int")
+    names = [(user, f"user {user}") for user in [None, *range(0, 80, 2)]]
+    names = frame(large_spark, names, f"user {key_type}, name string")
+    with overridden(large_spark, {blocks.BLOCK_ROWS_SETTING: "100"}):
+        dealt = blocks.Blocks(rows, ["user", "n"], period)
+    joined = dealt.joined([(dealt.addressed(names, ["user"]), ["user"])])
+    expected = rows.join(names, "user", "left")
+    assert_same_rows(joined.select(*expected.columns), expected)
+
+
+def test_a_heavy_table_sends_only_the_rows_that_are_wanted(large_spark):
+    dealt = blocks.Blocks(large_spark.range(10), ["id"])
+    assert dealt.addressed(large_spark.range(1_000_000), ["id"]).count() == 10
